@@ -79,8 +79,8 @@ def screen_rows(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
     for link in table.foreign_keys:
         found = f"{link.column}_parent"
         keys = _parent_keys(link, parents).toDF(found)
-        rows = rows.withColumn(found, keys.where(F.col(found) == _comparable(link.column).outer()).exists())
-        broken = F.isnotnull(link.column) & ~F.col(found)
+        rows = rows.join(keys, _comparable(link.column) == F.col(found), "left")
+        broken = F.isnotnull(link.column) & F.isnull(found)
         if link.column in table.required:
             faults[f"unknown {link.column}"] = broken
         else:
