@@ -1,6 +1,6 @@
 """Reading and editing JSON objects that are kept as text and may be damaged."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,8 +42,12 @@ def integer_value(value: Column) -> Column:
 
 def members(text: ColumnOrName) -> Column:
     """The object as a map of typed values, or null if it is none. A repeated key's last value counts."""
-    # The one-element array gives the parsed map a name, so that the text is parsed only once.
-    return F.transform(F.array(fields(text, _MEMBERS)), _without_repeated_keys)[0]
+    return _once(fields(text, _MEMBERS), _without_repeated_keys)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed a single time however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _without_repeated_keys(parsed: Column) -> Column:
@@ -74,7 +78,12 @@ def merged(text: ColumnOrName, patch: Column) -> Column:
     return F.to_json(F.map_concat(kept, patch.cast(_MEMBERS)))
 
 
-def scrubbed(compact_text: ColumnOrName, key: str) -> Column:
+def scrubbed(compact_text: Column, key: str) -> Column:
     """Remove the scalar members named `key`, at any depth, from JSON that Spark has written."""
     member = rf'"\Q{key}\E":{_SCALAR}'
-    return F.regexp_replace(compact_text, rf"(\{{)(?:{member},?)+|,{member}", "$1")
+
+    def scrub(text: Column) -> Column:
+        without_members = F.regexp_replace(text, rf"(\{{)(?:{member},?)+|,{member}", "$1")
+        return F.when(text.contains(key), without_members).otherwise(text)
+
+    return _once(compact_text, scrub)

@@ -9,6 +9,7 @@ from quotabook.functions.frames import with_costly_column
 from quotabook.functions.signatures import hmac_sha256
 from quotabook.functions.times import epoch_time, provider_time
 from quotabook.scaling import scans
+from quotabook.scaling.sizes import fits_one_task, spread_over_cores
 from quotabook.sources.scratch import materialize
 from quotabook.vocabulary import PASSWORD_KEY, SUBSCRIPTION_EVENT_FAMILY
 
@@ -37,7 +38,7 @@ def check_deliveries(deliveries: DataFrame, secret: str, tolerance_seconds: int
     parsed. The raw body is not passed on, and `payload` is free of the buyer's password.
     """
     refusal = _signature_refusal(deliveries, secret, tolerance_seconds)
-    signed = with_costly_column(deliveries, "refusal", refusal)
+    signed = with_costly_column(spread_over_cores(deliveries, "seq"), "refusal", refusal)
     parsed = with_costly_column(signed, "event", F.when(F.isnull("refusal"), json_text.fields("body", _BODY)))
     event_id, event_type = (non_empty(json_text.string_value(F.col("event")[key])) for key in ("id", "type"))
     well_formed = event_id.isNotNull() & event_type.isNotNull() & F.col("event.data.object").isNotNull()
@@ -58,14 +59,14 @@ def check_deliveries(deliveries: DataFrame, secret: str, tolerance_seconds: int
 
 def _signature_refusal(deliveries: DataFrame, secret: str, tolerance_seconds: int) -> Column:
     """Why a delivery is not authentic, or null if it is."""
-    stamp = F.regexp_extract("signature", r"(?s)^(?:.*,)?t=([^,]*)", 1)
-    codes = F.regexp_extract_all("signature", F.lit(r"(?:^|,)v1=([^,]*)"), 1)
-    expected = hmac_sha256(deliveries.sparkSession, secret, F.concat(stamp, F.lit("."), "body"))
-    has_header = F.col("signature").isNotNull() & stamp.rlike(r"^[0-9]{1,12}\z") & (F.size(codes) > 0)
+    # With a comma at either end, every item of the header stands between two commas.
+    items = F.concat(F.lit(","), F.coalesce("signature", F.lit("")), F.lit(","))
+    stamp = F.substring_index(F.substring_index(items, ",t=", -1), ",", 1)
+    code = hmac_sha256(deliveries.sparkSession, secret, F.concat(stamp, F.lit("."), "body"))
     return (
         F.when(non_empty("body").isNull(), "no_body")
-        .when(~has_header, "bad_header")
-        .when(~F.array_contains(codes, expected), "bad_signature")
+        .when(~items.contains(",v1=") | ~stamp.rlike(r"^[0-9]{1,12}\z"), "bad_header")
+        .when(~items.contains(F.concat(F.lit(",v1="), code, F.lit(","))), "bad_signature")
         .when(F.unix_seconds("received_at") - stamp.try_cast("bigint") > tolerance_seconds, "stale")
     )
 
@@ -130,10 +131,19 @@ def first_deliveries(events: DataFrame) -> DataFrame:
     )
 
 
+def unseen_events(events: DataFrame, seen: DataFrame) -> DataFrame:
+    """`first_deliveries` of the events whose `event_id` is not in `seen`."""
+    event_ids = events.select("event_id")
+    if not fits_one_task(seen) and fits_one_task(event_ids):
+        # Spark cannot broadcast the left side of an anti-join. Narrowing `seen` to a small batch's
+        # ids first gets by with one scan of it, instead of a shuffle.
+        seen = seen.join(event_ids, "event_id", "left_semi")
+    return first_deliveries(events).join(seen, "event_id", "left_anti")
+
+
 def dedupe_events(events: DataFrame, event_log: DataFrame) -> DataFrame:
     """The first delivery of each event that the log does not mark as processed."""
-    processed = event_log.where("processed").selectExpr("provider_event_id AS event_id")
-    return first_deliveries(events).join(processed, "event_id", "left_anti")
+    return unseen_events(events, event_log.where("processed").selectExpr("provider_event_id AS event_id"))
 
 
 def out_of_order_events(events: DataFrame) -> DataFrame:

@@ -59,15 +59,16 @@ def webhook_success_rate(event_log: DataFrame) -> DataFrame:
     )
 
 
-def log_events(event_log: DataFrame, routed: DataFrame, highest_id: int) -> DataFrame:
-    """The log rows that routed events add or change.
+def log_events(event_log: DataFrame, routed: DataFrame, payloads: DataFrame, highest_id: int) -> DataFrame:
+    """The log rows that routed events add or change; `payloads` has the `payload` for each `seq`.
 
     An event that is already logged keeps its id, payload and time, and takes the new result. Skipped
     events count as processed; only failed ones stay open for a retry. A failure that the log already
     shows yields no row, so handling the same deliveries again changes nothing.
     """
-    logged = event_log.selectExpr("provider_event_id AS event_id", "struct(*) AS logged")
-    results = routed.join(logged, "event_id", "left").withColumns(
+    logged = event_log.where("processed IS NOT TRUE").selectExpr("provider_event_id AS event_id", "struct(*) AS logged")
+    complete = routed.join(payloads.select("seq", "payload"), "seq", "left")
+    results = complete.join(logged, "event_id", "left").withColumns(
         {
             "processed": F.expr("outcome <> 'failed'"),
             "processed_at": F.expr("if(outcome = 'failed', last_received_at, received_at)"),

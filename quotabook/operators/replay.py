@@ -87,7 +87,7 @@ def subscription_steps(routed: DataFrame, subscriptions: DataFrame, highest_id:
     )
 
 
-def side_cancellations(steps: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def _side_cancellations(subscriptions: DataFrame, steps: DataFrame) -> DataFrame:
     """The further subscriptions of an account that its first deletion event, `deletion`, cancels.
 
     No other event ever touches a subscription that is not the primary one.
@@ -101,8 +101,8 @@ def side_cancellations(steps: DataFrame, subscriptions: DataFrame) -> DataFrame:
     return salted_join(running, first_deletions, "userid", spread_by="id").where("id <> deletion.subscription_id")
 
 
-def replay_subscriptions(subscriptions: DataFrame, steps: DataFrame, canceled: DataFrame) -> DataFrame:
-    """The subscriptions rows that the events add or change. `canceled` is from `side_cancellations`."""
+def replay_subscriptions(subscriptions: DataFrame, steps: DataFrame) -> DataFrame:
+    """The subscriptions rows that the events add or change."""
     inserts = F.isnull("old_status")
     ends = _is(words.SUBSCRIPTION_DELETED) & (F.col("old_status") != words.CANCELED)
     image = F.col("image").withField("canceled_at", F.when(~inserts, F.col("image.canceled_at")))
@@ -122,13 +122,13 @@ def replay_subscriptions(subscriptions: DataFrame, steps: DataFrame, canceled: D
         {"status": F.col("final_status"), "ended_at": F.coalesce("last_ended_at", "ended_at")}
     )
     deleted_at = F.col("deletion.received_at")
-    others = canceled.withColumns(
+    others = _side_cancellations(subscriptions, steps).withColumns(
         {"status": F.lit(words.CANCELED), "ended_at": deleted_at, "updated_at": deleted_at}
     )
     return primary.select(subscriptions.columns).unionByName(others.select(subscriptions.columns))
 
 
-def replay_history(steps: DataFrame, canceled: DataFrame) -> DataFrame:
+def replay_history(subscriptions: DataFrame, steps: DataFrame) -> DataFrame:
     """Every audit entry that the events cause, with its `event_id`, `turn` and `entry_order`."""
     payment = {"invoice_id": "object_id", "amount": "amount"}
     failed = audit.entry(
@@ -144,7 +144,7 @@ def replay_history(steps: DataFrame, canceled: DataFrame) -> DataFrame:
         .when(_is(words.INVOICE_FAILED), failed)
         .when(_is(words.INVOICE_PAID), paid)
     )
-    side_moves = lower_cased(canceled).selectExpr(
+    side_moves = lower_cased(_side_cancellations(subscriptions, steps)).selectExpr(
         "deletion.event_id",
         "deletion.turn",
         "deletion.received_at",

@@ -9,6 +9,7 @@ from quotabook.operators import deliveries, replay, routing
 from quotabook.operators.audit import ENTRY_ORDER
 from quotabook.operators.event_log import log_events
 from quotabook.scaling.numbering import numbered
+from quotabook.scaling.side_by_side import together
 from quotabook.sources.ids import UsedIds
 from quotabook.sources.outputs import ACCEPTED_DELIVERIES, FAILED_DELIVERIES, REFUSED_DELIVERIES
 from quotabook.sources.schemas import DELIVERIES, EVENT_LOG, HISTORY, PROVIDER_OBJECTS, SUBSCRIPTIONS, USERS
@@ -20,12 +21,16 @@ LIFECYCLE_TABLES = (USERS, SUBSCRIPTIONS, HISTORY, EVENT_LOG)
 
 
 class Replay:
-    """The stages from deduplicated events to the rows they change. Each runs once, when first needed."""
+    """The stages from accepted deliveries to the rows they change. Each runs once, when first needed.
 
-    def __init__(self, store: Store, events: DataFrame, ids: UsedIds):
+    Payloads are most of a delivery's bytes and only the log wants them, so the stages go without.
+    """
+
+    def __init__(self, store: Store, accepted: DataFrame, ids: UsedIds):
         self._store = store
-        self._events = numbered(events, deliveries.ARRIVAL, "turn")
         self._ids = ids
+        events = deliveries.dedupe_events(accepted.drop("payload"), store.event_log)
+        self._events, _ = together(store.spark, lambda: numbered(events, deliveries.ARRIVAL, "turn"), ids.refresh)
 
     @cached_property
     def accounts(self) -> DataFrame:
@@ -46,10 +51,6 @@ class Replay:
         held = self._store.subscriptions.join(self.accounts.select("userid"), "userid", "left_semi")
         return materialize(conform(held, SUBSCRIPTIONS))
 
-    @cached_property
-    def _side_cancellations(self) -> DataFrame:
-        return replay.side_cancellations(self.steps, self._held)
-
     def new_users(self) -> DataFrame:
         return routing.provision_accounts(self.accounts)
 
@@ -59,30 +60,19 @@ class Replay:
         return replay.replay_accounts(stored, conform(self.new_users(), USERS), self._held, self.steps)
 
     def changed_subscriptions(self) -> DataFrame:
-        return replay.replay_subscriptions(self._held, self.steps, self._side_cancellations)
+        return replay.replay_subscriptions(self._held, self.steps)
 
     def history_entries(self) -> DataFrame:
-        entries = replay.replay_history(self.steps, self._side_cancellations)
+        entries = replay.replay_history(self._held, self.steps)
         return numbered(entries, ["turn", "subscription_id", ENTRY_ORDER], after=self._ids.highest(HISTORY))
 
-    def changed_log_rows(self) -> DataFrame:
-        logged = _logged_of(self._store.event_log, self.routed)
-        return log_events(logged, self.routed, self._ids.highest(EVENT_LOG))
-
-    def failed_deliveries(self) -> DataFrame:
-        """The events that failed, as they were before routing."""
-        return self._events.join(self.routed.where("outcome = 'failed'").select("turn"), "turn", "left_semi")
-
-
-def _logged_of(event_log: DataFrame, events: DataFrame) -> DataFrame:
-    """The log rows of some events. For a small batch, Spark finds them without shuffling the log."""
-    event_ids = events.selectExpr("event_id AS provider_event_id").distinct()
-    return event_log.join(event_ids, "provider_event_id", "left_semi")
-
+    def changed_log_rows(self, payloads: DataFrame) -> DataFrame:
+        return log_events(self._store.event_log, self.routed, payloads, self._ids.highest(EVENT_LOG))
 
-def unprocessed_events(store: Store, accepted: DataFrame) -> DataFrame:
-    """`dedupe_events` against the store's log, for deliveries that have been materialized."""
-    return deliveries.dedupe_events(accepted, _logged_of(store.event_log, accepted))
+    def all_changes(self) -> list[DataFrame]:
+        """The changed users, the changed subscriptions and the history entries, prepared side by side."""
+        # Asking `steps` for the session also computes what the three have in common, before they start.
+        return together(self.steps.sparkSession, self.changed_users, self.changed_subscriptions, self.history_entries)
 
 
 def apply_deliveries(
@@ -97,14 +87,15 @@ def apply_deliveries(
     checked = materialize(deliveries.check_deliveries(raw, secret))
     accepted = deliveries.accepted(checked)
     retries = store.read(FAILED_DELIVERIES).join(accepted.select("event_id").distinct(), "event_id", "left_semi")
-    run = Replay(store, unprocessed_events(store, accepted.unionByName(retries)), ids)
+    run = Replay(store, accepted.unionByName(retries), ids)
+    users, subscriptions, history = run.all_changes()
     store.publish(
-        append={HISTORY: run.history_entries()},
+        append={HISTORY: history},
         upsert={
-            USERS: run.changed_users(),
-            SUBSCRIPTIONS: run.changed_subscriptions(),
-            EVENT_LOG: run.changed_log_rows(),
-            FAILED_DELIVERIES: run.failed_deliveries(),
+            USERS: users,
+            SUBSCRIPTIONS: subscriptions,
+            EVENT_LOG: run.changed_log_rows(accepted),
+            FAILED_DELIVERIES: accepted.join(run.routed.where("outcome = 'failed'"), "seq", "left_semi"),
             REFUSED_DELIVERIES: deliveries.refused(checked),
         },
         progress=progress,

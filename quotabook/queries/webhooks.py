@@ -18,6 +18,7 @@ from quotabook.queries.common import (
 from quotabook.sources.ids import UsedIds
 from quotabook.sources.outputs import ACCEPTED_DELIVERIES, BILLING_EVENTS, REFUSED_DELIVERIES
 from quotabook.sources.schemas import DELIVERIES, EVENT_LOG, HISTORY, SUBSCRIPTIONS, USERS, Table
+from quotabook.sources.scratch import materialize
 from quotabook.sources.store import Store
 from quotabook.vocabulary import BILLING_KEYS
 
@@ -50,11 +51,7 @@ def out_of_order_events(spark: SparkSession, folder: str, secret: str = SAMPLE_S
 
 
 def _replay(store: Store, secret: str, *written: Table) -> lifecycle.Replay:
-    accepted = accepted_deliveries(store, secret)
-    if EVENT_LOG not in written:
-        accepted = accepted.drop("payload")
-    events = deliveries.dedupe_events(accepted, store.event_log)
-    return lifecycle.Replay(store, events, UsedIds(store, USERS, *written))
+    return lifecycle.Replay(store, accepted_deliveries(store, secret), UsedIds(store, USERS, *written))
 
 
 def provision_accounts(spark: SparkSession, folder: str, secret: str = SAMPLE_SECRET) -> DataFrame:
@@ -130,8 +127,9 @@ def replay_history(spark: SparkSession, folder: str, secret: str = SAMPLE_SECRET
 def upsert_event_log(spark: SparkSession, folder: str, secret: str = SAMPLE_SECRET) -> DataFrame:
     """The event log after all events, with the outcome of those handled now."""
     store = rehearsal(spark, folder)
-    run = _replay(store, secret, EVENT_LOG)
-    store.publish(upsert={EVENT_LOG: run.changed_log_rows()})
+    accepted = materialize(accepted_deliveries(store, secret))
+    run = lifecycle.Replay(store, accepted, UsedIds(store, USERS, EVENT_LOG))
+    store.publish(upsert={EVENT_LOG: run.changed_log_rows(accepted)})
     outcomes = run.routed.selectExpr("event_id AS provider_event_id", "outcome")
     return store.event_log.join(outcomes, "provider_event_id", "left").selectExpr(
         "provider_event_id",

@@ -31,18 +31,14 @@ class HotKeys:
         return rows.join(F.broadcast(self.cuts), same_key, how).drop(*map(_hot, self.keys))
 
 
-def smallest_piece(spark: SparkSession) -> int:
-    """The number of rows below which a piece is not worth a task."""
-    return int(spark.conf.get(SMALLEST_PIECE_SETTING, str(_SMALLEST_PIECE_ROWS)))
-
-
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], position: Column, smallest: int) -> HotKeys | None:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], position: Column) -> HotKeys | None:
     """The keys that fill two or more pieces, a piece being a fraction of a shuffle partition.
 
     This counts and samples `rows`, so they should be cheap to read: a scan or a materialized table.
     """
     spark = rows.sparkSession
     most_pieces = _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    smallest = int(spark.conf.get(SMALLEST_PIECE_SETTING, str(_SMALLEST_PIECE_ROWS)))
     row_count = rows.count()
     piece_rows = max(row_count // most_pieces, smallest)
     if row_count < 2 * piece_rows:

@@ -10,10 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotabook.scaling.hot_keys import CUTS, find_hot_keys, smallest_piece
-
-# A join streams a key's rows instead of buffering them, so it takes larger pieces than a window.
-_PIECE_FACTOR = 16
+from quotabook.scaling.hot_keys import CUTS, find_hot_keys
+from quotabook.scaling.sizes import fits_one_task
 
 
 def salted_join(
@@ -27,7 +25,7 @@ def salted_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     spread = F.xxhash64(spread_by)
-    hot = find_hot_keys(many, keys, spread, _PIECE_FACTOR * smallest_piece(many.sparkSession))
+    hot = None if fits_one_task(many) else find_hot_keys(many, keys, spread)
     if hot is None:
         return many.join(one, keys, how)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quotabook.sources.scratch import materialize
@@ -17,8 +17,9 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str = "id", after: int
     Every range partition gets a stretch of numbers as long as the fullest one, so there are few
     gaps. The rows are written down first, so all readers of the result see the same numbers.
     """
-    slotted = materialize(rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id()))
     partition = F.shiftright("_slot", _ROW_BITS)
     row = F.col("_slot").bitwiseAND(2**_ROW_BITS - 1) + 1
-    stretch = slotted.agg(F.max(row)).first()[0] or 0
-    return slotted.withColumn(name, partition * stretch + row + after).drop("_slot")
+    fullest = Observation()
+    slotted = rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id())
+    slotted = materialize(slotted.observe(fullest, F.coalesce(F.max(row), F.lit(0)).alias("rows")))
+    return slotted.withColumn(name, partition * fullest.get["rows"] + row + after).drop("_slot")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotabook.functions.columns import ColumnOrName, as_column, last_written
-from quotabook.scaling.hot_keys import CUTS, HotKeys, find_hot_keys, smallest_piece
+from quotabook.scaling.hot_keys import CUTS, HotKeys, find_hot_keys
 
 _POSITION = "_position"
 _PIECE = "_piece"
@@ -66,7 +66,7 @@ def with_preceding(
     `rows` is read more than once, so it should be a scan or a materialized table.
     """
     position = F.struct(*order)
-    hot = find_hot_keys(rows, keys, position, smallest_piece(rows.sparkSession))
+    hot = find_hot_keys(rows, keys, position)
     rows = rows.withColumns({_POSITION: position} | {name: how.value for name, how in running.items()})
 
     groups, openings = keys, start

@@ -19,3 +19,8 @@ def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: I
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items
         ]
     return [future.result() for future in started]
+
+
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """`side_by_side` for actions that differ from each other."""
+    return side_by_side(spark, lambda action: action(), actions)

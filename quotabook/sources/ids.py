@@ -54,10 +54,14 @@ class UsedIds:
         self._scanned_version: int | None = None
 
     def highest(self, table: Table) -> int:
+        self.refresh()
+        return self._highest[table]
+
+    def refresh(self) -> None:
+        """Catch up with the store's present version."""
         if self._scanned_version != self._store.version:
             self._scan_new_folders()
             self._scanned_version = self._store.version
-        return self._highest[table]
 
     def _scan_new_folders(self) -> None:
         holders = dict.fromkeys(holder for table in self._highest for holder in _ID_COLUMNS[table])

@@ -73,17 +73,9 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows, with upserted ones in place of those they replace."""
-        entry = self._entry(table)
-        if entry["rows"]:
-            rows = read_table(self.spark, table, *entry["rows"])
-        elif table.starts_empty or entry["changes"]:
-            rows = empty_table(self.spark, table)
-        else:
-            raise FileNotFoundError(f"there is no table {table.name} at {self.location}")
-        if not entry["changes"]:
-            return rows
-        changes = self._latest_changes(table, entry["changes"])
-        return overlaid(rows, changes, table)
+        if table not in self._frames:
+            self._frames[table] = self._assemble(table)
+        return self._frames[table]
 
     def folders(self, table: Table) -> list[str]:
         """Where the table's files are; what lies in a listed folder never changes."""
@@ -163,6 +155,7 @@ class Store:
 
     def _open(self, version: int) -> None:
         self.version = version
+        self._frames: dict[Table, DataFrame] = {}
         if version:
             self._manifest = json.loads(self._folder.read_text(_manifest_name(version)))
         else:
@@ -170,8 +163,7 @@ class Store:
 
     def _commit(self, manifest: dict) -> None:
         self._folder.create_text(_manifest_name(self.version + 1), json.dumps(manifest, indent=1))
-        self.version += 1
-        self._manifest = manifest
+        self._open(self.version + 1)
 
     def _entry(self, table: Table) -> dict[str, list[str]]:
         if table.name in self._manifest["tables"]:
@@ -180,6 +172,16 @@ class Store:
         folder = self._folder if exports == self.location else Folder(self.spark, exports)
         return {"rows": [f"{exports}/{name}"] if folder.contains(name) else [], "changes": []}
 
+    def _assemble(self, table: Table) -> DataFrame:
+        entry = self._entry(table)
+        if entry["rows"]:
+            rows = read_table(self.spark, table, *entry["rows"])
+        elif table.starts_empty or entry["changes"]:
+            rows = empty_table(self.spark, table)
+        else:
+            raise FileNotFoundError(f"there is no table {table.name} at {self.location}")
+        return overlaid(rows, self._latest_changes(table, entry["changes"]), table) if entry["changes"] else rows
+
     def _latest_changes(self, table: Table, change_sets: list[str]) -> DataFrame:
         if len(change_sets) == 1:
             return read_table(self.spark, table, *change_sets)

@@ -48,10 +48,8 @@ def take_in(batch: DataFrame, output: Store, secret: str, memory: timedelta | No
     remembered = output.read(BILLING_EVENTS)
     if memory is not None:
         remembered = remembered.where(F.col("received_at") >= instant(first_arrival - memory))
-    firsts = deliveries.first_deliveries(deliveries.accepted(checked))
-    # Narrowing the feed to this batch's ids first lets a small batch get by without shuffling the feed.
-    seen = remembered.select("event_id").join(firsts.select("event_id"), "event_id", "left_semi")
-    events = materialize(firsts.drop("deliveries", "last_received_at").join(seen, "event_id", "left_anti"))
+    unseen = deliveries.unseen_events(deliveries.accepted(checked), remembered.select("event_id"))
+    events = materialize(unseen.drop("deliveries", "last_received_at"))
     return Intake(events, deliveries.refused(checked), first_arrival, last_arrival)
 
 
