@@ -16,7 +16,7 @@ def device_sharing_groups(
 ) -> DataFrame:
     """Every user with the organisation that shared devices tie them into, and its pooled quota use."""
     ties = ownership.selectExpr("ownerid AS node", "deviceid").union(access.select("userid", "deviceid"))
-    components = connected_components(links_through(materialize(_of_known_users(ties, users).distinct()), "deviceid"))
+    components = _linked_users(ties, "deviceid", users)
     limits = entitled(subscriptions).groupBy(F.col("userid").alias("id")).agg(F.sum("device_limit").alias("limit"))
     members = (
         with_owned_devices(users.select("id"), ownership)
@@ -32,14 +32,14 @@ def device_sharing_groups(
 def duplicate_account_groups(users: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """The users who share a payer with another: by email, however padded or cased, or by customer id."""
     emails = users.select(F.col("id").alias("node"), ascii_lower(F.trim("email")).alias("value"))
-    customers = _of_known_users(subscriptions.selectExpr("userid AS node", "provider_customer_id AS value"), users)
+    customers = subscriptions.selectExpr("userid AS node", "provider_customer_id AS value")
     ties = (
         emails.withColumn("kind", F.lit("email"))
         .unionByName(customers.withColumn("kind", F.lit("customer")))
         .where("value <> ''")
         .selectExpr("node", "concat(kind, ':', value) AS payer")
     )
-    components = connected_components(links_through(materialize(ties.distinct()), "payer"))
+    components = _linked_users(ties, "payer", users)
     held = entitled(subscriptions).groupBy(F.col("userid").alias("id")).count()
     members = (
         users.join(components.withColumnRenamed("node", "id"), "id")
@@ -51,8 +51,10 @@ def duplicate_account_groups(users: DataFrame, subscriptions: DataFrame) -> Data
     )
 
 
-def _of_known_users(ties: DataFrame, users: DataFrame) -> DataFrame:
-    return ties.join(users.selectExpr("id AS node"), "node", "left_semi")
+def _linked_users(ties: DataFrame, shared: str, users: DataFrame) -> DataFrame:
+    """The components of the users, named in `node`, that share a value. Unknown ids link nobody."""
+    known = ties.distinct().join(users.selectExpr("id AS node"), "node", "left_semi")
+    return connected_components(links_through(materialize(known), shared))
 
 
 def _with_group_totals(members: DataFrame, **sums: str) -> DataFrame:

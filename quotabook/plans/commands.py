@@ -150,3 +150,15 @@ def erase(store: Store) -> DataFrame:
         append={ERASED_ROWS: erased, HANDLED_COMMANDS: commands},
     )
     return written[ERASED_ROWS]
+
+
+def work_off_queue(store: Store, as_of: datetime) -> None:
+    """Run all of these jobs. Queue order holds within each; among them, openings come first and erasures last."""
+    create_subscriptions(store, as_of)
+    upsert_subscriptions(store, as_of)
+    edit_subscriptions(store, as_of)
+    sync_entitlements(store)
+    patch_accounts(store)
+    append_history(store, as_of)
+    change_ownership(store, as_of)
+    erase(store)

@@ -13,7 +13,7 @@ from quotabook.sources.outputs import QUARANTINED_ROWS
 from quotabook.sources.schemas import BILLING_TABLES, Table
 from quotabook.sources.scratch import materialize
 from quotabook.sources.store import Store
-from quotabook.sources.tables import read_export
+from quotabook.sources.tables import EXPORT_FORMAT, read_export
 
 
 def load_store(exports: str, store: Store, as_of: datetime) -> DataFrame:
@@ -28,8 +28,9 @@ def load_store(exports: str, store: Store, as_of: datetime) -> DataFrame:
 
     def screen(table: Table) -> DataFrame:
         rows = screen_rows(read_export(store.spark, table, f"{exports}/{table.name}.jsonl", as_of), table, admitted)
-        reason = F.expr("if(readable, reason, 'unreadable')")
-        return materialize(rows.withColumns({"reason": reason, "line": F.when(reason.isNotNull(), F.col("line"))}))
+        reason = F.expr("if(unreadable IS NULL, reason, 'unreadable')")
+        line = F.coalesce("unreadable", F.to_json(F.struct(*table.columns), EXPORT_FORMAT))
+        return materialize(rows.withColumns({"reason": reason, "line": F.when(reason.isNotNull(), line)}))
 
     while waiting := [table for table in BILLING_TABLES if table not in screened]:
         ready = [table for table in waiting if all(link.parent in screened for link in table.foreign_keys)]

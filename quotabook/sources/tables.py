@@ -1,6 +1,8 @@
 """Reading files as declared tables, and bringing rows into a table's shape."""
 
+import operator
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,9 @@ from quotabook.functions import json_text
 from quotabook.functions.times import instant
 from quotabook.sources.schemas import Table
 
+# The JSON options under which rows are written so that `read_export` gets them back unchanged.
+EXPORT_FORMAT = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
+
 _CORRUPT = "_corrupt_record"
 
 
@@ -21,22 +26,21 @@ def read_table(spark: SparkSession, table: Table, *locations: str, file_format:
 def read_export(spark: SparkSession, table: Table, location: str, as_of: datetime) -> DataFrame:
     """Read a JSON-lines export. A column that a line omits takes its default; a null stays null.
 
-    Beside the table's columns come `line`, the text as exported, and `readable`, which is false if
-    the line is no JSON object or holds a value of the wrong type.
+    A line that is no JSON object, or holds a value of the wrong type, is returned in `unreadable`.
     """
-    lines = spark.read.text(location).where(F.trim("value") != "")
-    parsed = lines.select(
-        F.col("value").alias("line"),
-        json_text.fields("value", f"{table.ddl}, {_CORRUPT} string").alias("row"),
-        F.json_object_keys("value").alias("given"),
-    )
+    defaults = _defaults(table, instant(as_of))
     values = {name: F.col("row")[name] for name in table.columns}
-    for name, default in _defaults(table, instant(as_of)).items():
-        values[name] = F.when(F.array_contains("given", name), values[name]).otherwise(default)
-    readable = F.col("row").isNotNull() & F.col("row")[_CORRUPT].isNull()
-    return parsed.select(
-        *(value.alias(name) for name, value in values.items()), "line", readable.alias("readable")
+    may_omit = reduce(operator.or_, (values[name].isNull() for name in defaults), F.lit(False))
+    parsed = (
+        spark.read.text(location)
+        .where(F.trim("value") != "")
+        .withColumn("row", json_text.fields("value", f"{table.ddl}, {_CORRUPT} string"))
+        .withColumn("given", F.when(may_omit, F.json_object_keys("value")))
     )
+    for name, default in defaults.items():
+        values[name] = F.when(~F.array_contains("given", name), default).otherwise(values[name])
+    values["unreadable"] = F.when(F.isnull("row") | F.col("row")[_CORRUPT].isNotNull(), F.col("value"))
+    return parsed.select(*(value.alias(name) for name, value in values.items()))
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
