@@ -7,6 +7,9 @@ from end to end by one task. Time is cut into blocks of a few window lengths:
 2. Per key, these short tables are chained to find the time until which each block is closed.
 3. Knowing that, every block walks its own hits.
 
+That needs a block's distinct times in one task. A key that is too busy even for this is followed by
+joins instead, which gather nothing but take a pass for every doubling of the number of windows.
+
 Rows have `time` and the window `length`, both in microseconds.
 """
 
@@ -15,6 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotabook.scaling import scans
+from quotabook.sources.scratch import materialize
+
 _WINDOWS_PER_BLOCK = 24
 _LONG_AGO = f"{-(2**62)}L"
 
@@ -24,9 +30,9 @@ def cell_of(time: str, lengths: int = 1) -> Column:
     return F.expr(f"({time} - pmod({time}, length * {lengths})) div (length * {lengths})")
 
 
-def with_window_start(hits: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_window_start(hits: DataFrame, keys: Sequence[str], most_per_task: int = 1_000_000) -> DataFrame:
     """Add `window_start`. `hits` is read more than once, so it should be a materialized table."""
-    starts = _starts_by_blocks(hits, keys)
+    starts = _window_starts(hits, keys, most_per_task)
     cell = cell_of("window_start")
     covered_cells = starts.select(*keys, "window_start", F.explode(F.array(cell, cell + 1)).alias("cell"))
     return (
@@ -37,6 +43,50 @@ def with_window_start(hits: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _window_starts(hits: DataFrame, keys: Sequence[str], most_per_task: int) -> DataFrame:
+    if hits.count() <= most_per_task:
+        return _starts_by_blocks(hits, keys)
+    may_open_block = F.pmod(cell_of("time"), _WINDOWS_PER_BLOCK) == 0
+    too_busy = materialize(
+        hits.groupBy(*keys, cell_of("time", _WINDOWS_PER_BLOCK))
+        .agg(F.count("*").alias("hits"), (F.count_if(may_open_block) + 1).alias("openers"))
+        .groupBy(*keys)
+        .agg(F.greatest(F.max("hits"), F.sum("openers")).alias("gathered"))
+        .where(F.col("gathered") > most_per_task)
+    )
+    starts = _starts_by_blocks(hits.join(too_busy, keys, "left_anti"), keys)
+    if too_busy.isEmpty():
+        return starts
+    return starts.unionByName(_starts_by_doubling(hits.join(too_busy, keys, "left_semi"), keys))
+
+
+def _starts_by_doubling(hits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Knowing a key's first n starts, and where n windows lead from any time, gives its first 2n starts."""
+    times = materialize(hits.select(*keys, "length", "time").distinct())
+    # Scanning from late to early, the end of each time's window meets the first hit at or after it.
+    marks = times.withColumn("is_end", F.explode(F.lit([False, True]))).withColumn(
+        "latest_first", F.expr("~if(is_end, time + length, time)")
+    )
+    following = {"target": scans.least(F.expr("if(is_end, NULL, time)"))}
+    jumps = materialize(
+        scans.with_preceding(marks, keys, ["latest_first", "is_end"], following)
+        .where("is_end AND target IS NOT NULL")
+        .select(*keys, "time", "target")
+    )
+    starts = times.groupBy(*keys, "length").agg(F.min("time").alias("time"))
+    while not jumps.isEmpty():
+        reached = starts.join(jumps, [*keys, "time"]).selectExpr(*keys, "length", "target AS time")
+        starts = materialize(starts.unionByName(reached))
+        # Every start not yet known is the target of a jump, and ever fewer times are.
+        possible_starts = starts.select(*keys, "time").union(jumps.select(*keys, "target")).distinct()
+        jumps = materialize(
+            jumps.join(possible_starts, [*keys, "time"], "left_semi")
+            .join(jumps.toDF(*keys, "target", "beyond"), [*keys, "target"])
+            .selectExpr(*keys, "time", "beyond AS target")
+        )
+    return starts.withColumnRenamed("time", "window_start")
+
+
 def _starts_by_blocks(hits: DataFrame, keys: Sequence[str]) -> DataFrame:
     blocks = hits.groupBy(*keys, "length", cell_of("time", _WINDOWS_PER_BLOCK).alias("block")).agg(
         F.sort_array(F.collect_set("time")).alias("times")

@@ -29,14 +29,12 @@ def salted_join(
     if hot is None:
         return many.join(one, keys, how)
 
-    is_hot = F.col(CUTS).isNotNull()
-    pieces = F.when(is_hot, F.size(CUTS)).otherwise(1)
+    pieces = F.when(F.isnotnull(CUTS), F.size(CUTS)).otherwise(1)
     salted = hot.attach(many).withColumn("_salt", F.pmod(spread, pieces).cast("int")).drop(CUTS)
-    copies = (
-        hot.attach(one)
-        .withColumns({"_copied": is_hot, "_salt": F.explode(F.sequence(F.lit(0), pieces - 1))})
-        .drop(CUTS)
-    )
+    # Null can be a hot key, but it matches nothing, so it needs no copies.
+    copied = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in (CUTS, *keys)))
+    salts = F.sequence(F.lit(0), F.when(copied, pieces - 1).otherwise(0))
+    copies = hot.attach(one).withColumns({"_copied": copied, "_salt": F.explode(salts)}).drop(CUTS)
     joined = salted.join(copies, [*keys, "_salt"], how)
     if how in ("right", "full"):
         # A hot key has partners, so a copy that met none of them is no unmatched row.

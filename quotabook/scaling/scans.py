@@ -76,7 +76,7 @@ def with_preceding(
     if openings is not None:
         # Opening values have no position, and so sort ahead of the rows proper.
         rows = rows.unionByName(openings, allowMissingColumns=True)
-    return _scan(rows, groups, _POSITION, running).where(F.col(_POSITION).isNotNull()).drop(_POSITION)
+    return _scan(rows, groups, _POSITION, running).where(F.col(_POSITION).isNotNull()).drop(_POSITION, _PIECE)
 
 
 def _scan(rows: DataFrame, groups: Sequence[str], order: str, running: Mapping[str, Running]) -> DataFrame:
