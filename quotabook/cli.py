@@ -115,7 +115,7 @@ def _stream(store: Store, options: Options) -> None:
     """Run a streaming job that writes to the store."""
     source = Source(options.source, options.format, options.files_per_batch, options.interval)
     if options.name == "quotas":
-        stream = start_quota_watch(source, store, options.checkpoint)
+        stream = start_quota_watch(source, store, options.checkpoint, lateness=options.lateness)
     else:
         stream = _DELIVERY_STREAMS[options.name](source, store, options.checkpoint, _secret(options))
     stream.awaitTermination()
@@ -200,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--interval", help='keep running, with a batch every so often, such as "1 minute"')
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--lateness", help='for quotas: how late a request can be at most, such as "2 days"')
     command("commands", _commands)
     command("migrate", _migrate).add_argument("--quick", action="store_true", help="go by device limits alone")
     command("strip-attributes", _strip_attributes)

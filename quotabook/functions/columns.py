@@ -33,6 +33,10 @@ def labels_that_apply(conditions: dict[str, Column]) -> Column:
     return F.array_compact(F.array(*labels).cast("array<string>"))
 
 
+def map_of(values: dict[str, Column]) -> Column:
+    return F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
+
+
 def last_written(value: ColumnOrName, position: ColumnOrName) -> Column:
     """Aggregate: the non-null value at the greatest position.
 

@@ -5,29 +5,34 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotabook.functions.columns import ColumnOrName
+from quotabook.functions.columns import ColumnOrName, as_column
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 _MEMBERS = "map<string,variant>"
 _SCALAR = r'(?:"(?:[^"\\]++|\\.)*+"|[\w.+-]++)'
 
 
 def is_object(text: ColumnOrName) -> Column:
-    """Whether the text is one valid JSON object and nothing more; never null.
+    """Whether the text is one valid JSON object and nothing more; never null."""
+    return flawless(text, "struct<>").isNotNull()
 
-    Spark stops reading after the first value and would accept `{} junk`. As the first of two array
-    elements, the text has to end where its object ends.
-    """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), "array<struct<>>", _STRICT)
-    return F.to_json(pair).eqNullSafe("[{},{}]")
+
+def flawless(text: ColumnOrName, data_type: str) -> Column:
+    """The object as a struct or map; null if the text is no object or any value has the wrong type."""
+    # Spark stops reading after the first value and would accept `{} junk`. As the first of two
+    # array elements, the text has to end where its object ends.
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",{}]}"))
+    parsed = F.from_json(wrapped, f"pair array<{data_type}>, flaw string", _STRICT)
+    return _once(parsed, lambda read: F.when(read["flaw"].isNull() & (F.size(read["pair"]) == 2), read["pair"][0]))
 
 
 def fields(text: ColumnOrName, schema: str) -> Column:
-    """The object read with a schema, or null if the text is no object.
+    """The object read with a schema such as `a string, b variant`, or null if the text is no object.
 
-    A `string` field takes a value of any type as text; a `variant` field keeps its JSON type.
+    A `string` field takes a value of any type as text and a `variant` field keeps its JSON type.
+    Any other field is null where the value does not fit it; only then is the text parsed again.
     """
-    return F.when(is_object(text), F.from_json(text, schema, _STRICT))
+    return F.coalesce(flawless(text, f"struct<{schema}>"), F.when(is_object(text), F.from_json(text, schema)))
 
 
 def string_value(value: Column) -> Column:
@@ -42,7 +47,7 @@ def integer_value(value: Column) -> Column:
 
 def members(text: ColumnOrName) -> Column:
     """The object as a map of typed values, or null if it is none. A repeated key's last value counts."""
-    return _once(fields(text, _MEMBERS), _without_repeated_keys)
+    return _once(flawless(text, _MEMBERS), _without_repeated_keys)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -73,9 +78,15 @@ def without_keys(text: ColumnOrName, keys: Iterable[str]) -> Column:
 
 def merged(text: ColumnOrName, patch: Column) -> Column:
     """The object with the members of `patch` set on top; text that is no object counts as `{}`."""
-    stored = F.coalesce(members(text), F.create_map().cast(_MEMBERS))
-    kept = F.map_filter(stored, lambda key, _: ~F.map_contains_key(patch, key))
-    return F.to_json(F.map_concat(kept, patch.cast(_MEMBERS)))
+
+    def merge(stored: Column) -> Column:
+        kept = F.map_filter(F.coalesce(stored, F.create_map()), lambda key, _: ~F.map_contains_key(patch, key))
+        # An object that Spark cannot hold as variants is left as it is, rather than emptied.
+        return F.when(stored.isNull() & is_object(text), as_column(text)).otherwise(
+            F.to_json(F.map_concat(kept, patch.cast(_MEMBERS)))
+        )
+
+    return _once(members(text), merge)
 
 
 def scrubbed(compact_text: Column, key: str) -> Column:

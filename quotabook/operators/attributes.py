@@ -53,11 +53,12 @@ def extract_attributes(users: DataFrame) -> DataFrame:
 
 def strip_attributes(users: DataFrame) -> DataFrame:
     """The rows of the users whose attributes name a provider id, without the legacy billing keys."""
+    stripped = json_text.without_keys("attributes", BILLING_KEYS.values())
     return (
         with_billing_keys(users)
         .where("provider_customer_id IS NOT NULL OR provider_subscription_id IS NOT NULL")
         .select(users.columns)
-        .withColumn("attributes", json_text.without_keys("attributes", BILLING_KEYS.values()))
+        .withColumn("attributes", F.coalesce(stripped, "attributes"))
     )
 
 
@@ -68,7 +69,7 @@ def string_attribute(key: str) -> Column:
 
 def judge_patches(commands: DataFrame, users: DataFrame) -> DataFrame:
     """Add the `reason` to reject each patch as a whole, null for a valid one."""
-    malformed = F.isnotnull("details") & ~json_text.is_object("details")
+    malformed = F.isnotnull("details") & json_text.members("details").isNull()
     reason = F.when(~F.col("userid_known"), "unknown_user").when(malformed, "malformed_details")
     return with_known(commands, "userid", users).withColumn("reason", reason)
 

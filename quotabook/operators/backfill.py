@@ -93,24 +93,25 @@ def backfill_from_limits(
     as_of: datetime,
     skip_linked: bool = True,
     keep_expiry: bool = True,
+    term_months: int | None = 12,
 ) -> DataFrame:
     """A subscription for each ordinary user who has a device limit but none yet; they keep their limit.
 
     `skip_linked` leaves out the users whose attributes name a provider subscription. The period
-    runs for a year, unless `keep_expiry` is set and the account has an expiry of its own.
+    runs for `term_months` (None: without end), unless `keep_expiry` finds an expiry on the account.
     """
     limited = without_subscription(users.where(is_ordinary() & (F.col("devicelimit") > 0)), subscriptions)
     if skip_linked:
         limited = with_billing_keys(limited).where(non_empty("provider_subscription_id").isNull())
     fitting = [F.when(F.col("devicelimit") <= bound, plan_id) for plan_id, bound in TIERS.items()]
-    next_year = instant(shift_months(as_of, 12))
+    term_end = F.lit(None).cast("timestamp") if term_months is None else instant(shift_months(as_of, term_months))
     return limited.select(
         F.col("id").alias("userid"),
         F.coalesce(*fitting, F.lit(TOP_TIER)).alias("plan_id"),
         F.lit(ACTIVE).alias("status"),
         F.col("devicelimit").alias("device_limit"),
         instant(as_of).alias("start_date"),
-        (F.coalesce("expirationtime", next_year) if keep_expiry else next_year).alias("current_period_end"),
+        (F.coalesce("expirationtime", term_end) if keep_expiry else term_end).alias("current_period_end"),
     )
 
 

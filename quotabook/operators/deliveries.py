@@ -9,7 +9,8 @@ from quotabook.functions.frames import with_costly_column
 from quotabook.functions.signatures import hmac_sha256
 from quotabook.functions.times import epoch_time, provider_time
 from quotabook.scaling import scans
-from quotabook.scaling.sizes import fits_one_task, spread_over_cores
+from quotabook.scaling.joins import narrowed
+from quotabook.scaling.sizes import spread_over_cores
 from quotabook.sources.scratch import materialize
 from quotabook.vocabulary import PASSWORD_KEY, SUBSCRIPTION_EVENT_FAMILY
 
@@ -52,6 +53,7 @@ def check_deliveries(deliveries: DataFrame, secret: str, tolerance_seconds: int
         "seq",
         "received_at",
         "verdict",
+        F.when(F.isnull("event"), F.col("signature")).alias("signature"),
         F.octet_length("body").alias("body_bytes"),
         *(value.alias(name) for name, value in _event_fields().items()),
     )
@@ -106,12 +108,12 @@ def first_price(items: Column) -> Column:
 
 
 def accepted(checked: DataFrame) -> DataFrame:
-    return checked.where("verdict = 'accepted'").drop("verdict", "body_bytes")
+    return checked.where("verdict = 'accepted'").drop("verdict", "signature", "body_bytes")
 
 
 def refused(checked: DataFrame) -> DataFrame:
     """Refused deliveries by their `seq`. The body is left behind: a password cannot be cut out of it."""
-    return checked.where("verdict <> 'accepted'").select("seq", "received_at", "verdict", "body_bytes")
+    return checked.where("verdict <> 'accepted'").select("seq", "received_at", "verdict", "signature", "body_bytes")
 
 
 def first_deliveries(events: DataFrame) -> DataFrame:
@@ -133,12 +135,7 @@ def first_deliveries(events: DataFrame) -> DataFrame:
 
 def unseen_events(events: DataFrame, seen: DataFrame) -> DataFrame:
     """`first_deliveries` of the events whose `event_id` is not in `seen`."""
-    event_ids = events.select("event_id")
-    if not fits_one_task(seen) and fits_one_task(event_ids):
-        # Spark cannot broadcast the left side of an anti-join. Narrowing `seen` to a small batch's
-        # ids first gets by with one scan of it, instead of a shuffle.
-        seen = seen.join(event_ids, "event_id", "left_semi")
-    return first_deliveries(events).join(seen, "event_id", "left_anti")
+    return first_deliveries(events).join(narrowed(seen, events, "event_id"), "event_id", "left_anti")
 
 
 def dedupe_events(events: DataFrame, event_log: DataFrame) -> DataFrame:

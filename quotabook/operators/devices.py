@@ -32,6 +32,7 @@ def device_details(devices: DataFrame, ownership: DataFrame, users: DataFrame, a
     """The device view: every device with a known owner, and who can see it.
 
     `users_with_access` counts all grants; `shared_with` names the known users among them, sorted.
+    That list is never cut short, so it is the one value here that grows with a device's popularity.
     """
     viewers = (
         access.join(users.selectExpr("id AS userid", "name"), "userid", "left")
@@ -70,7 +71,7 @@ def devices_by_owner(
     owners = lookups.selectExpr("userid AS ownerid").distinct()
     owned = salted_join(ownership, owners, "ownerid", "left_semi", spread_by="deviceid")
     return (
-        device_details(devices, owned, users, access)
+        device_details(devices, owned, users, access.join(owned, "deviceid", "left_semi"))
         .select(
             "deviceid", "ownerid", "device_name", "uniqueid", "device_status", "users_with_access", "shared_with"
         )

@@ -59,34 +59,38 @@ def webhook_success_rate(event_log: DataFrame) -> DataFrame:
     )
 
 
-def log_events(event_log: DataFrame, routed: DataFrame, payloads: DataFrame, highest_id: int) -> DataFrame:
-    """The log rows that routed events add or change; `payloads` has the `payload` for each `seq`.
+def log_events(
+    event_log: DataFrame, routed: DataFrame, payloads: DataFrame, highest_id: int
+) -> tuple[DataFrame, DataFrame]:
+    """The log rows that routed events add, and those they change. `payloads` has each `seq`'s `payload`.
 
     An event that is already logged keeps its id, payload and time, and takes the new result. Skipped
     events count as processed; only failed ones stay open for a retry. A failure that the log already
-    shows yields no row, so handling the same deliveries again changes nothing.
+    shows is no change, so handling the same deliveries again leaves the log as it is.
     """
-    logged = event_log.where("processed IS NOT TRUE").selectExpr("provider_event_id AS event_id", "struct(*) AS logged")
-    complete = routed.join(payloads.select("seq", "payload"), "seq", "left")
-    results = complete.join(logged, "event_id", "left").withColumns(
-        {
-            "processed": F.expr("outcome <> 'failed'"),
-            "processed_at": F.expr("if(outcome = 'failed', last_received_at, received_at)"),
-        }
+    still_open = event_log.where("processed IS NOT TRUE")
+    results = routed.selectExpr(
+        f"turn + {highest_id}L AS id",
+        "event_id AS provider_event_id",
+        "event_type",
+        "customer_id AS provider_customer_id",
+        "provider_subscription_id",
+        "userid",
+        "outcome <> 'failed' AS processed",
+        "error_message",
+        "received_at AS created_at",
+        "if(outcome = 'failed', last_received_at, received_at) AS processed_at",
+        "seq",
+    )
+    added = results.join(still_open, "provider_event_id", "left_anti").join(
+        payloads.select("seq", "payload"), "seq", "left"
     )
-    first_sight = {
-        "id": f"turn + {highest_id}L",
-        "event_type": "event_type",
-        "provider_customer_id": "customer_id",
-        "provider_subscription_id": "provider_subscription_id",
-        "payload": "payload",
-        "created_at": "received_at",
-    }
+
     result = ("processed", "error_message", "processed_at")
-    is_news = " OR ".join(f"{column} IS DISTINCT FROM logged.{column}" for column in result)
-    return results.where(is_news).selectExpr(
-        "event_id AS provider_event_id",
-        *(f"if(logged IS NULL, {value}, logged.{name}) AS {name}" for name, value in first_sight.items()),
-        "coalesce(userid, logged.userid) AS userid",
-        *result,
+    retries = results.select("provider_event_id", F.col("userid").alias("resolved"), F.struct(*result).alias("result"))
+    changed = (
+        still_open.join(retries, "provider_event_id")
+        .where(F.col("result") != F.struct(*result))
+        .withColumns({"userid": F.coalesce("resolved", "userid")} | {name: F.col("result")[name] for name in result})
     )
+    return added.select(event_log.columns), changed.select(event_log.columns)

@@ -86,6 +86,7 @@ def upgrade_candidates(
         F.col("owned_devices") * 100 >= F.col("device_limit").cast("bigint") * percent_full
     )
     offer = F.struct("price", "id", "device_limit", F.lower("plan_id").alias("plan_id"))
+    # The plans on sale are a short list that does not grow with the business.
     price_list = plans.where("active").agg(F.sort_array(F.collect_list(offer))).scalar()
     needed = F.greatest("owned_devices", "device_limit")
     cheapest = F.get(F.filter("price_list", lambda plan: plan["device_limit"] > needed), 0)

@@ -1,5 +1,6 @@
 """The API's rate limits, applied after the fact to the request log."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -81,10 +82,13 @@ def blocked_requests(requests: DataFrame, rules: Sequence[Rule] = RULES) -> Data
 
 def quota_breaches(requests: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The clock-aligned windows in which a client exceeded a rule's limit, over a table or a stream."""
+    window_start = F.timestamp_micros(cell_of("time") * F.col("length")).alias("window_start")
+    # Every rule's windows nest inside this one, by which a watermark on `ts` can retire their counts.
+    enclosing = F.window("ts", f"{math.lcm(*(micros(rule.window) for rule in rules))} microseconds")
     return (
         _hits(requests, rules)
         .where("counted")
-        .groupBy(*_CALLER, "limit", F.timestamp_micros(cell_of("time") * F.col("length")).alias("window_start"))
+        .groupBy(*_CALLER, "limit", window_start, enclosing)
         .agg(F.count("*").alias("requests"))
         .where("requests > limit")
         .selectExpr(*_CALLER, "window_start", "requests", "requests - limit AS excess")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quotabook import vocabulary as words
 from quotabook.functions import json_text
-from quotabook.functions.columns import last_written
+from quotabook.functions.columns import as_column, last_written, map_of
 from quotabook.functions.times import iso_text
 from quotabook.operators import audit
 from quotabook.operators.subscription_changes import write_images
@@ -181,15 +181,11 @@ def replay_accounts(
         _is(words.SUBSCRIPTION_UPDATED) & (F.col("status") == words.ACTIVE)
     )
     sync = F.struct("event_type", "status", "device_limit", "current_period_end")
-    attributes = [
-        last_written(F.when(written, F.struct(F.lit(key).alias("key"), value.alias("value"))), "turn")
-        for key, (written, value) in _attribute_writes().items()
-    ]
     outcomes = steps.groupBy("userid").agg(
         last_written(F.when(_is(*words.STATE_EVENTS), sync), "turn").alias("sync"),
         F.bool_or(deletes).alias("ever_deleted"),
         last_written(F.when(deletes, True).when(enables, False), "turn").alias("now_disabled"),
-        F.map_from_entries(F.array_compact(F.array(*attributes))).alias("patch"),
+        _attribute_patch().alias("patch"),
     )
 
     # The last event that changed the subscription decides. If it left the primary one without
@@ -224,24 +220,35 @@ def replay_accounts(
     )
 
 
-def _attribute_writes() -> dict[str, tuple[Column, Column]]:
-    """Per attribute key: which events write it, and what they write."""
-    keys, checkout, now = words.BILLING_KEYS, _is(words.CHECKOUT_COMPLETED), iso_text("received_at")
+def _attribute_patch() -> Column:
+    """Aggregate: the attributes that an account's events write, each with its last value."""
+
+    def last_of(value: Column | str, *event_types: str) -> Column:
+        return last_written(F.when(_is(*event_types), as_column(value)), "turn")
+
+    def last_time(event_type: str) -> Column:
+        return iso_text(F.max(F.when(_is(event_type), F.col("received_at"))))
+
     status = (
         F.when(_is(words.CHECKOUT_COMPLETED, words.INVOICE_PAID), words.ACTIVE)
         .when(_is(words.SUBSCRIPTION_UPDATED), F.col("status"))
         .when(_is(words.SUBSCRIPTION_DELETED), words.CANCELED)
         .when(_is(words.INVOICE_FAILED), "payment_failed")
     )
-    return {
-        keys["plan_id"]: (_is(*words.PLAN_EVENTS), F.col("plan_id")),
-        keys["status"]: (status.isNotNull(), status),
-        keys["provider_customer_id"]: (checkout, F.col("image.provider_customer_id")),
-        keys["provider_subscription_id"]: (checkout, F.col("image.provider_subscription_id")),
-        keys["raw_date"]: (checkout, now),
-        words.LAST_ATTEMPT_KEY: (_is(words.INVOICE_FAILED), now),
-        words.LAST_PAYMENT_KEY: (_is(words.INVOICE_PAID), now),
+    keys = words.BILLING_KEYS
+    values = {
+        keys["plan_id"]: last_of("plan_id", *words.PLAN_EVENTS),
+        keys["status"]: last_written(status, "turn"),
+        keys["raw_date"]: last_time(words.CHECKOUT_COMPLETED),
+        words.LAST_ATTEMPT_KEY: last_time(words.INVOICE_FAILED),
+        words.LAST_PAYMENT_KEY: last_time(words.INVOICE_PAID),
     }
+    # A checkout writes both provider ids, even one that is null.
+    provider_ids = {keys[name]: F.col("image")[name] for name in ("provider_customer_id", "provider_subscription_id")}
+    return F.map_concat(
+        F.map_filter(map_of(values), lambda _, value: value.isNotNull()),
+        F.coalesce(last_of(map_of(provider_ids), words.CHECKOUT_COMPLETED), F.create_map()),
+    )
 
 
 def _fallback_grants(subscriptions: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotabook.functions import json_text
-from quotabook.functions.columns import is_true, labels_that_apply, non_empty
+from quotabook.functions.columns import is_true, labels_that_apply, map_of, non_empty
 from quotabook.functions.frames import with_costly_column
 from quotabook.functions.times import micros, utc_date
 from quotabook.operators.catalogue import attach_plan
@@ -121,9 +121,9 @@ def checkout_intents(judged: DataFrame) -> DataFrame:
         "deviceLimit": F.col("device_limit").cast("string"),
         "userEmail": F.lower("email"),
     }
-    from_plan = F.to_json(F.struct(*(value.alias(key) for key, value in plan_keys.items())))
-    from_caller = F.coalesce("metadata", F.lit("{}"))
-    return judged.where("outcome = 'accepted'").select(
+    from_plan = F.to_json(map_of(plan_keys))
+    from_caller = json_text.members(F.coalesce("metadata", F.lit("{}")))
+    return with_costly_column(judged.where("outcome = 'accepted'"), "from_caller", from_caller).select(
         "seq",
         "ts",
         F.lower("email").alias("email"),
@@ -132,8 +132,8 @@ def checkout_intents(judged: DataFrame) -> DataFrame:
         "provider_price_id",
         "device_limit",
         from_plan.alias("subscription_metadata"),
-        json_text.merged(from_plan, json_text.members(from_caller)).alias("session_metadata"),
-        F.arrays_overlap(F.json_object_keys(from_caller), F.lit(list(plan_keys))).alias("overrides_plan"),
+        json_text.merged(from_plan, F.col("from_caller")).alias("session_metadata"),
+        F.arrays_overlap(F.map_keys("from_caller"), F.lit(list(plan_keys))).alias("overrides_plan"),
     )
 
 

@@ -5,9 +5,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from quotabook.operators import deliveries, replay, routing
+from quotabook.operators import deliveries, replay
 from quotabook.operators.audit import ENTRY_ORDER
 from quotabook.operators.event_log import log_events
+from quotabook.operators.routing import provision_accounts, resolve_accounts, route_events
+from quotabook.scaling.joins import narrowed
 from quotabook.scaling.numbering import numbered
 from quotabook.scaling.side_by_side import together
 from quotabook.sources.ids import UsedIds
@@ -20,59 +22,57 @@ from quotabook.sources.tables import conform, read_table
 LIFECYCLE_TABLES = (USERS, SUBSCRIPTIONS, HISTORY, EVENT_LOG)
 
 
-class Replay:
-    """The stages from accepted deliveries to the rows they change. Each runs once, when first needed.
+class Routing:
+    """The first half of the way: which events are new, whose they are, and whether they apply.
 
-    Payloads are most of a delivery's bytes and only the log wants them, so the stages go without.
+    Payloads are most of a delivery's bytes and only the log wants them, so the events go without.
     """
 
     def __init__(self, store: Store, accepted: DataFrame, ids: UsedIds):
-        self._store = store
-        self._ids = ids
+        self.store = store
+        self.ids = ids
         events = deliveries.dedupe_events(accepted.drop("payload"), store.event_log)
         self._events, _ = together(store.spark, lambda: numbered(events, deliveries.ARRIVAL, "turn"), ids.refresh)
-
-    @cached_property
-    def accounts(self) -> DataFrame:
-        return materialize(routing.resolve_accounts(self._events, self._store.users, self._ids.highest(USERS)))
+        self.accounts = materialize(resolve_accounts(self._events, store.users, ids.highest(USERS)))
 
     @cached_property
     def routed(self) -> DataFrame:
-        provider_objects = self._store.read(PROVIDER_OBJECTS)
-        return materialize(routing.route_events(self._events, self.accounts, self._store.plans, provider_objects))
+        provider_objects = self.store.read(PROVIDER_OBJECTS)
+        return materialize(route_events(self._events, self.accounts, self.store.plans, provider_objects))
 
-    @cached_property
-    def steps(self) -> DataFrame:
-        return materialize(replay.subscription_steps(self.routed, self._held, self._ids.highest(SUBSCRIPTIONS)))
+    def new_users(self) -> DataFrame:
+        return provision_accounts(self.accounts)
 
-    @cached_property
-    def _held(self) -> DataFrame:
-        """The subscriptions of the accounts in these events, so that later stages shuffle no others."""
-        held = self._store.subscriptions.join(self.accounts.select("userid"), "userid", "left_semi")
-        return materialize(conform(held, SUBSCRIPTIONS))
+    def log_rows(self, payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The event log's rows to append, and those to upsert."""
+        return log_events(self.store.event_log, self.routed, payloads, self.ids.highest(EVENT_LOG))
 
-    def new_users(self) -> DataFrame:
-        return routing.provision_accounts(self.accounts)
+
+class Replay:
+    """The second half: what the applied events do to accounts, subscriptions and the history.
+
+    The stored tables are first narrowed to the accounts in the events, so no other row is shuffled.
+    """
+
+    def __init__(self, routing: Routing):
+        self._routing = routing
+        store, userids = routing.store, routing.accounts.select("userid")
+        held = conform(store.subscriptions.join(userids, "userid", "left_semi"), SUBSCRIPTIONS)
+        self._users = store.users.join(userids.toDF("id"), "id", "left_semi")
+        routed, self._held = together(store.spark, lambda: routing.routed, lambda: materialize(held))
+        self.steps = materialize(replay.subscription_steps(routed, self._held, routing.ids.highest(SUBSCRIPTIONS)))
 
     def changed_users(self) -> DataFrame:
         """The users rows to upsert: every new account, and the stored ones that an event applied to."""
-        stored = self._store.users.join(self.accounts.selectExpr("userid AS id"), "id", "left_semi")
-        return replay.replay_accounts(stored, conform(self.new_users(), USERS), self._held, self.steps)
+        new_users = conform(self._routing.new_users(), USERS)
+        return replay.replay_accounts(self._users, new_users, self._held, self.steps)
 
     def changed_subscriptions(self) -> DataFrame:
         return replay.replay_subscriptions(self._held, self.steps)
 
     def history_entries(self) -> DataFrame:
         entries = replay.replay_history(self._held, self.steps)
-        return numbered(entries, ["turn", "subscription_id", ENTRY_ORDER], after=self._ids.highest(HISTORY))
-
-    def changed_log_rows(self, payloads: DataFrame) -> DataFrame:
-        return log_events(self._store.event_log, self.routed, payloads, self._ids.highest(EVENT_LOG))
-
-    def all_changes(self) -> list[DataFrame]:
-        """The changed users, the changed subscriptions and the history entries, prepared side by side."""
-        # Asking `steps` for the session also computes what the three have in common, before they start.
-        return together(self.steps.sparkSession, self.changed_users, self.changed_subscriptions, self.history_entries)
+        return numbered(entries, ["turn", "subscription_id", ENTRY_ORDER], after=self._routing.ids.highest(HISTORY))
 
 
 def apply_deliveries(
@@ -87,17 +87,21 @@ def apply_deliveries(
     checked = materialize(deliveries.check_deliveries(raw, secret))
     accepted = deliveries.accepted(checked)
     retries = store.read(FAILED_DELIVERIES).join(accepted.select("event_id").distinct(), "event_id", "left_semi")
-    run = Replay(store, accepted.unionByName(retries), ids)
-    users, subscriptions, history = run.all_changes()
+    routing = Routing(store, accepted.unionByName(retries), ids)
+    effects = Replay(routing)
+    users, subscriptions, history, (newly_logged, retried) = together(
+        store.spark,
+        effects.changed_users,
+        effects.changed_subscriptions,
+        effects.history_entries,
+        lambda: routing.log_rows(accepted),
+    )
+    refused = deliveries.refused(checked)
+    newly_refused = refused.join(narrowed(store.read(REFUSED_DELIVERIES), refused, "seq"), "seq", "left_anti")
+    failed = accepted.join(routing.routed.where("outcome = 'failed'"), "seq", "left_semi")
     store.publish(
-        append={HISTORY: history},
-        upsert={
-            USERS: users,
-            SUBSCRIPTIONS: subscriptions,
-            EVENT_LOG: run.changed_log_rows(accepted),
-            FAILED_DELIVERIES: accepted.join(run.routed.where("outcome = 'failed'"), "seq", "left_semi"),
-            REFUSED_DELIVERIES: deliveries.refused(checked),
-        },
+        append={HISTORY: history, EVENT_LOG: newly_logged, REFUSED_DELIVERIES: newly_refused},
+        upsert={USERS: users, SUBSCRIPTIONS: subscriptions, EVENT_LOG: retried, FAILED_DELIVERIES: failed},
         progress=progress,
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotabook.functions import json_text
 from quotabook.operators import audit, deliveries
 from quotabook.operators.subscriptions import lower_cased
-from quotabook.plans import lifecycle
+from quotabook.plans.lifecycle import Replay, Routing, process_archive, split_deliveries
 from quotabook.queries.common import (
     SAMPLE_SECRET,
     accepted_deliveries,
@@ -26,7 +26,7 @@ from quotabook.vocabulary import BILLING_KEYS
 def verify_deliveries(spark: SparkSession, folder: str, secret: str = SAMPLE_SECRET) -> DataFrame:
     """The verdict on each delivery's signature, age and shape."""
     output = new_output(spark)
-    lifecycle.split_deliveries(Store(spark, folder).read(DELIVERIES), output, secret)
+    split_deliveries(Store(spark, folder).read(DELIVERIES), output, secret)
     accepted = output.read(ACCEPTED_DELIVERIES).selectExpr("seq", "'accepted' AS verdict", "event_id")
     return accepted.unionByName(output.read(REFUSED_DELIVERIES), allowMissingColumns=True).selectExpr(
         "seq", "verdict", "verdict IN ('bad_event', 'accepted') AS authentic", "event_id"
@@ -50,14 +50,14 @@ def out_of_order_events(spark: SparkSession, folder: str, secret: str = SAMPLE_S
     return deliveries.out_of_order_events(accepted_deliveries(Store(spark, folder), secret))
 
 
-def _replay(store: Store, secret: str, *written: Table) -> lifecycle.Replay:
-    return lifecycle.Replay(store, accepted_deliveries(store, secret), UsedIds(store, USERS, *written))
+def _routing(store: Store, secret: str, *written: Table) -> Routing:
+    return Routing(store, accepted_deliveries(store, secret), UsedIds(store, USERS, *written))
 
 
 def provision_accounts(spark: SparkSession, folder: str, secret: str = SAMPLE_SECRET) -> DataFrame:
     """The accounts that are opened for buyers with an unknown email."""
     store = rehearsal(spark, folder)
-    opened = _replay(store, secret).new_users()
+    opened = _routing(store, secret).new_users()
     store.publish(append={USERS: opened})
     return opened.selectExpr(
         "email", "id AS userid", "event_id", "name", "devicelimit", "administrator", "disabled"
@@ -66,18 +66,35 @@ def provision_accounts(spark: SparkSession, folder: str, secret: str = SAMPLE_SE
 
 def route_events(spark: SparkSession, folder: str, secret: str = SAMPLE_SECRET) -> DataFrame:
     """Each event's stored account and plan, and whether it applies or why not."""
-    return _replay(Store(spark, folder), secret).routed.selectExpr(
+    return _routing(Store(spark, folder), secret).routed.selectExpr(
         "event_id", "seq", "event_type", "email", "if(provisioned, NULL, userid) AS userid", "plan_id", "outcome"
     )
 
 
+def event_effects(spark: SparkSession, folder: str, secret: str = SAMPLE_SECRET) -> DataFrame:
+    """What each applied event finds and leaves in its account's subscription, for tracing a wrong state."""
+    store = Store(spark, folder)
+    return Replay(_routing(store, secret, SUBSCRIPTIONS)).steps.select(
+        "event_id",
+        "event_type",
+        stable_key("userid", store.users, "email").alias("account_key"),
+        "received_at",
+        "old_plan_id",
+        "old_status",
+        "plan_id",
+        "status",
+        "device_limit",
+        "current_period_end",
+    )
+
+
 def replay_subscriptions(spark: SparkSession, folder: str, secret: str = SAMPLE_SECRET) -> DataFrame:
     """The subscriptions table after all events."""
     store = rehearsal(spark, folder)
     key = stable_key("id", store.subscriptions, "email")
-    run = _replay(store, secret, SUBSCRIPTIONS)
-    store.publish(upsert={SUBSCRIPTIONS: run.changed_subscriptions()})
-    return lower_cased(store.subscriptions.join(run.accounts, "userid", "left")).select(
+    routing = _routing(store, secret, SUBSCRIPTIONS)
+    store.publish(upsert={SUBSCRIPTIONS: Replay(routing).changed_subscriptions()})
+    return lower_cased(store.subscriptions.join(routing.accounts, "userid", "left")).select(
         key.alias("subscription_key"),
         "plan_id",
         "status",
@@ -95,7 +112,7 @@ def replay_accounts(spark: SparkSession, folder: str, secret: str = SAMPLE_SECRE
     """Each account's limit, expiry, flag and billing attributes after all events."""
     store = rehearsal(spark, folder)
     key = stable_key("id", store.users, "email")
-    store.publish(upsert={USERS: _replay(store, secret, SUBSCRIPTIONS).changed_users()})
+    store.publish(upsert={USERS: Replay(_routing(store, secret, SUBSCRIPTIONS)).changed_users()})
     plan, status = BILLING_KEYS["plan_id"], BILLING_KEYS["status"]
     return store.users.withColumn("billing", json_text.fields("attributes", f"{plan} string, {status} string")).select(
         key.alias("account_key"),
@@ -110,7 +127,7 @@ def replay_accounts(spark: SparkSession, folder: str, secret: str = SAMPLE_SECRE
 def replay_history(spark: SparkSession, folder: str, secret: str = SAMPLE_SECRET) -> DataFrame:
     """The audit entries that the events cause, passing states included."""
     store = rehearsal(spark, folder)
-    entries = _replay(store, secret, SUBSCRIPTIONS, HISTORY).history_entries()
+    entries = Replay(_routing(store, secret, SUBSCRIPTIONS, HISTORY)).history_entries()
     store.publish(append={HISTORY: entries})
     return entries.select(
         "event_id",
@@ -128,9 +145,10 @@ def upsert_event_log(spark: SparkSession, folder: str, secret: str = SAMPLE_SECR
     """The event log after all events, with the outcome of those handled now."""
     store = rehearsal(spark, folder)
     accepted = materialize(accepted_deliveries(store, secret))
-    run = lifecycle.Replay(store, accepted, UsedIds(store, USERS, EVENT_LOG))
-    store.publish(upsert={EVENT_LOG: run.changed_log_rows(accepted)})
-    outcomes = run.routed.selectExpr("event_id AS provider_event_id", "outcome")
+    routing = Routing(store, accepted, UsedIds(store, USERS, EVENT_LOG))
+    newly_logged, retried = routing.log_rows(accepted)
+    store.publish(append={EVENT_LOG: newly_logged}, upsert={EVENT_LOG: retried})
+    outcomes = routing.routed.selectExpr("event_id AS provider_event_id", "outcome")
     return store.event_log.join(outcomes, "provider_event_id", "left").selectExpr(
         "provider_event_id",
         "event_type",
@@ -148,5 +166,5 @@ def webhook_lifecycle_batch(spark: SparkSession, folder: str, secret: str = SAMP
     """Every account as the whole archive of deliveries leaves it."""
     store = rehearsal(spark, folder)
     (archive,) = store.folders(DELIVERIES)
-    lifecycle.process_archive(archive, store, secret)
+    process_archive(archive, store, secret)
     return account_outcomes(store, Store(spark, folder))

@@ -202,6 +202,12 @@ QUALIFY seconds_behind > 0
 
 ROUTE_EVENTS = f"{_WITH_ROUTED} SELECT event_id, seq, event_type, email, userid, plan_id, outcome FROM routed"
 
+EVENT_EFFECTS = f"""{WITH_STATES}
+SELECT a.event_id, a.event_type, a.account_key, a.received_at, s.old_plan_id, s.old_status, s.plan_id, s.status,
+       s.device_limit, s.current_period_end
+FROM applied a LEFT JOIN (FROM states WHERE place = 1) s ON s.turn = a.turn
+"""
+
 REPLAY_SUBSCRIPTIONS = f"""{WITH_STATES}
 SELECT subscription_key, plan_id, status, device_limit, provider_customer_id, provider_subscription_id,
        start_date, {", ".join(_PERIOD)}, canceled_at,

@@ -26,7 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = _simplified(edges)
     while not edges.isEmpty():
-        merge = materialize(_lowest_neighbours(edges, seed=len(merges)))
+        # Each order serves twice: a star's hub takes the lowest name first, and then all leaves follow.
+        merge = materialize(_lowest_neighbours(edges, seed=len(merges) // 2))
         merges.append(merge)
         for end in ("a", "b"):
             edges = edges.join(merge.toDF(end, "merged"), end).withColumn(end, F.col("merged")).drop("merged")

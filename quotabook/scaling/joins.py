@@ -1,6 +1,6 @@
-"""A many-to-one join for the cases in which adaptive execution cannot split a skewed partition.
+"""Joins for the few cases that Spark does not plan well by itself.
 
-Spark does that by itself when both sides of a join come straight from a shuffle, so lookups into a
+It splits a skewed partition when both sides of a join come straight from a shuffle, so lookups into a
 stored or materialized table are plain joins throughout this library. It cannot when the other side
 is an aggregate or a join on the same key, or when the skewed side is the one padded with nulls.
 """
@@ -40,3 +40,15 @@ def salted_join(
         # A hot key has partners, so a copy that met none of them is no unmatched row.
         joined = joined.where(F.col(spread_by).isNotNull() | ~F.col("_copied"))
     return joined.drop("_salt", "_copied")
+
+
+def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The `key` column of a large table, less rows that a small batch cannot match.
+
+    Spark cannot broadcast the left side of an anti-join, and would shuffle the table for every
+    micro-batch. A semi-join the other way gets by with a scan.
+    """
+    table_keys, batch_keys = table.select(key), batch.select(key)
+    if fits_one_task(table_keys) or not fits_one_task(batch_keys):
+        return table_keys
+    return table_keys.join(batch_keys, key, "left_semi")

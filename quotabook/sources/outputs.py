@@ -25,7 +25,7 @@ REJECTED_USERS = _output("rejected_users", {"userid": "bigint", "reason": "strin
 
 REFUSED_DELIVERIES = _output(
     "refused_deliveries",
-    {"seq": "bigint", "received_at": "timestamp", "verdict": "string", "body_bytes": "int"},
+    {"seq": "bigint", "received_at": "timestamp", "verdict": "string", "signature": "string", "body_bytes": "int"},
     key=("seq",),
 )
 

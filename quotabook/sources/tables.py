@@ -14,8 +14,6 @@ from quotabook.sources.schemas import Table
 # The JSON options under which rows are written so that `read_export` gets them back unchanged.
 EXPORT_FORMAT = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
 
-_CORRUPT = "_corrupt_record"
-
 
 def read_table(spark: SparkSession, table: Table, *locations: str, file_format: str = "parquet") -> DataFrame:
     """Scan Parquet, ORC or JSON-lines files with the table's declared types."""
@@ -34,12 +32,12 @@ def read_export(spark: SparkSession, table: Table, location: str, as_of: datetim
     parsed = (
         spark.read.text(location)
         .where(F.trim("value") != "")
-        .withColumn("row", json_text.fields("value", f"{table.ddl}, {_CORRUPT} string"))
+        .withColumn("row", json_text.flawless("value", f"struct<{table.ddl}>"))
         .withColumn("given", F.when(may_omit, F.json_object_keys("value")))
     )
     for name, default in defaults.items():
         values[name] = F.when(~F.array_contains("given", name), default).otherwise(values[name])
-    values["unreadable"] = F.when(F.isnull("row") | F.col("row")[_CORRUPT].isNotNull(), F.col("value"))
+    values["unreadable"] = F.when(F.isnull("row"), F.col("value"))
     return parsed.select(*(value.alias(name) for name, value in values.items()))
 
 

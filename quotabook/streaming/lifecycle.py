@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quotabook.operators.replay import subscription_changes
-from quotabook.plans.lifecycle import LIFECYCLE_TABLES, Replay, apply_deliveries
+from quotabook.plans.lifecycle import LIFECYCLE_TABLES, Replay, Routing, apply_deliveries
 from quotabook.sources.ids import UsedIds
 from quotabook.sources.outputs import SUBSCRIPTION_CHANGES
 from quotabook.sources.schemas import DELIVERIES, SUBSCRIPTIONS, USERS
@@ -37,10 +37,12 @@ def start_change_feed(source: Source, output: Store, checkpoint: str, secret: st
 
     def handle_batch(batch: DataFrame, progress: Progress) -> None:
         intake = take_in(batch, output, secret, memory=None)
-        run = Replay(output, intake.events, ids)
+        routing = Routing(output, intake.events, ids)
+        effects = Replay(routing)
+        changes = subscription_changes(effects.steps)
         output.publish(
-            append={SUBSCRIPTION_CHANGES: subscription_changes(run.steps), USERS: run.new_users(), **intake.appends},
-            upsert={SUBSCRIPTIONS: run.changed_subscriptions()},
+            append={SUBSCRIPTION_CHANGES: changes, USERS: routing.new_users(), **intake.appends},
+            upsert={SUBSCRIPTIONS: effects.changed_subscriptions()},
             progress=progress,
         )
 

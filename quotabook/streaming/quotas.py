@@ -13,12 +13,17 @@ from quotabook.streaming.runner import Progress, Source, start_publishing
 
 
 def start_quota_watch(
-    source: Source, output: Store, checkpoint: str, rules: Sequence[Rule] = RULES
+    source: Source, output: Store, checkpoint: str, rules: Sequence[Rule] = RULES, lateness: str | None = None
 ) -> StreamingQuery:
-    """Keep quota_breaches current. Counts only ever rise, so a listed breach is updated but never withdrawn."""
+    """Keep quota_breaches current. Counts only ever rise, so a listed breach is updated but never withdrawn.
+
+    A request counts however late it is, for which every window's count has to be kept. Where the log
+    guarantees a greatest `lateness`, such as "2 days", older counts are dropped from the state.
+    """
 
     def handle_batch(breaches: DataFrame, progress: Progress) -> None:
         output.publish(upsert={QUOTA_BREACHES: breaches}, progress=progress)
 
-    breaches = quota_breaches(source.read(output.spark, REQUESTS), rules)
+    requests = source.read(output.spark, REQUESTS)
+    breaches = quota_breaches(requests.withWatermark("ts", lateness) if lateness else requests, rules)
     return start_publishing(breaches, source, output, checkpoint, handle_batch, output_mode="update")

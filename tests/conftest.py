@@ -1,15 +1,14 @@
 import os
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from quotabook.scaling.hot_keys import SMALLEST_PIECE_SETTING
 from quotabook.session import create_session
 from quotabook.sources.store import Store
 from tests.building import Rows, write_tables
+from tests.settings import AS_IF_LARGE, FAR_FROM_UTC, applied
 from tests.unruly import unruly_tables
 
 
@@ -25,29 +24,15 @@ def spark() -> SparkSession:
     return session
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
-
-
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of large ones: nothing is broadcast, and hot keys are split."""
-    with _settings(spark, {SMALLEST_PIECE_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with applied(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture
 def far_from_utc(spark: SparkSession) -> Iterator[None]:
-    with _settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with applied(spark, FAR_FROM_UTC):
         yield
 
 

@@ -1,6 +1,7 @@
 import hashlib
 import hmac
 import json
+import random
 from datetime import UTC, date, datetime, timedelta, timezone
 
 import pyarrow as pa
@@ -27,6 +28,27 @@ def test_only_a_whole_strict_object_is_an_object(spark):
     }
 
 
+def test_every_reader_agrees_with_python_on_randomly_damaged_json(spark):
+    sound = '{"id": "a\\"b", "n": [1, {"x": null}], "data": {"object": {"name": "é", "count": 12, "on": true}}}'
+    chance = random.Random(5)
+    texts = {sound}
+    while len(texts) < 4000:
+        at = chance.randrange(len(sound) + 1)
+        junk = "".join(chance.choices('{}[]",:\\\t\' x1', k=chance.randrange(3)))
+        texts.add(sound[:at] + junk + sound[at + chance.randrange(3) :])
+
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    nested = json_text.fields("value", "id variant, data struct<object: struct<name: string, count: bigint>>")
+    readers = F.array(json_text.is_object("value"), nested.isNotNull(), json_text.members("value").isNotNull())
+    verdicts = evaluate(spark, readers, list(texts))
+    assert {text: verdict for text, verdict in verdicts.items() if verdict != [is_object(text)] * 3} == {}
+
+
 def test_merging_keeps_types_and_the_last_of_a_repeated_key(spark):
     stored = '{"n": 1, "s": "1", "o": {"b": true}, "z": null, "k": "first", "old": 0, "k": "last"}'
     patch = json_text.members(F.lit('{"old": {"x": [2.5]}, "new": 1, "new": null}'))
@@ -70,7 +92,8 @@ def test_an_empty_secret_is_refused():
 @pytest.mark.usefixtures("far_from_utc")
 def test_dates_and_text_are_utc_in_any_session(spark):
     moments = [datetime(2024, 3, 10, 2, 30, 0, 999999, UTC), datetime(1969, 12, 31, 23, 59, 59, 500000, UTC)]
-    assert evaluate(spark, times.utc_date("value"), moments) == dict(zip(moments, [date(2024, 3, 10), date(1969, 12, 31)]))
+    dates = [date(2024, 3, 10), date(1969, 12, 31)]
+    assert evaluate(spark, times.utc_date("value"), moments) == dict(zip(moments, dates))
     assert evaluate(spark, times.iso_text("value"), moments)[moments[0]] == "2024-03-10T02:30:00.999Z"
 
 

@@ -1,12 +1,16 @@
 """Each query against the plain SQL that states its result."""
 
 import importlib
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from quotabook.queries import streams
 from quotabook.queries.catalog import all_queries
-from tests.comparing import assert_matches_sql
+from tests import settings
+from tests.comparing import assert_same_rows, run_sql
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -18,17 +22,42 @@ STATEMENTS = {
 BATCH_QUERIES = [name for name in STATEMENTS if QUERIES[name].__module__ != streams.__name__]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, sample_folder, name):
-    result = QUERIES[name](spark, sample_folder)
-    assert_matches_sql(result, STATEMENTS[name], sample_folder)
+def run_all(spark, folder: str, names: Iterable[str]) -> dict[str, Future]:
+    """Each query's rows and plan. On tables this small one query leaves most cores idle, so they overlap."""
+
+    def run(name: str) -> tuple[pa.Table, str]:
+        result = QUERIES[name](spark, folder)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in reversed(list(names))}
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(spark, sample_folder) -> dict[str, Future]:
+    return run_all(spark, sample_folder, STATEMENTS)
+
 
-    plan = result._jdf.queryExecution().executedPlan().toString()
+@pytest.fixture(scope="module")
+def on_unruly_tables(spark, unruly_folder) -> dict[str, Future]:
+    with settings.applied(spark, settings.AS_IF_LARGE | settings.FAR_FROM_UTC):
+        return run_all(spark, unruly_folder, BATCH_QUERIES)
+
+
+def check(outcome: Future, statement: str, folder: str) -> None:
+    (rows, plan), expected = outcome.result(), run_sql(statement, folder)
+    assert rows.column_names == expected.column_names
+    assert expected.num_rows > 0
+    assert_same_rows(rows.to_pylist(), expected.to_pylist())
     for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
         assert slow_operator not in plan
 
 
-@pytest.mark.usefixtures("as_if_large", "far_from_utc")
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_sample_tables(on_sample_tables, sample_folder, name):
+    check(on_sample_tables[name], STATEMENTS[name], sample_folder)
+
+
 @pytest.mark.parametrize("name", BATCH_QUERIES)
-def test_on_unruly_tables(spark, unruly_folder, name):
-    assert_matches_sql(QUERIES[name](spark, unruly_folder), STATEMENTS[name], unruly_folder)
+def test_on_unruly_tables(on_unruly_tables, unruly_folder, name):
+    check(on_unruly_tables[name], STATEMENTS[name], unruly_folder)

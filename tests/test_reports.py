@@ -82,7 +82,8 @@ def test_viewers_are_listed_in_code_point_order_with_repeats(spark, tmp_path):
 
 
 def test_start_dates_lose_their_fraction_without_rounding(spark, tmp_path):
-    folder = write_tables(tmp_path, {USERS: [user(1, attributes='{"subscriptionStartDate":"2025-11-11T03:51:01.998Z"}')]})
+    attributes = '{"subscriptionStartDate":"2025-11-11T03:51:01.998Z"}'
+    folder = write_tables(tmp_path, {USERS: [user(1, attributes=attributes)]})
     start_dates = pairs(migration.extract_attributes(spark, folder), "userid", "start_date")
     assert start_dates == {1: datetime(2025, 11, 11, 3, 51, 1, tzinfo=UTC)}
 

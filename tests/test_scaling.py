@@ -13,6 +13,7 @@ from quotabook.scaling.hot_keys import CUTS, find_hot_keys
 from quotabook.scaling.joins import salted_join
 from quotabook.scaling.numbering import numbered
 from tests.comparing import assert_same_rows, pairs, rows_of
+from tests.settings import applied
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -26,9 +27,10 @@ def skewed() -> list[dict]:
     """A third of the rows have key 0, all at one time, and another third have no key."""
     chance = random.Random(7)
     keys = [chance.choice([0, None, chance.randrange(1, 200)]) for _ in range(3000)]
+    times = [5 if key == 0 else chance.randrange(9) for key in keys]
     return [
-        {"key": key, "time": 5 if key == 0 else chance.randrange(9), "id": n, "value": chance.choice([n, -n, *[None] * 99])}
-        for n, key in enumerate(keys)
+        {"key": key, "time": time, "id": n, "value": chance.choice([n, -n, *[None] * 99])}
+        for n, (key, time) in enumerate(zip(keys, times))
     ]
 
 
@@ -68,11 +70,8 @@ def test_salted_join_equals_the_plain_one(spark, skewed, how):
 
 
 def test_numbers_rise_with_the_order_and_leave_few_gaps(spark, skewed):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with applied(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         result = rows_of(numbered(table(spark, skewed), ["time", "id"], "number", after=2**50))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     numbers = [row["number"] for row in sorted(result, key=lambda row: (row["time"], row["id"]))]
 
     assert numbers == sorted(set(numbers))

@@ -101,3 +101,15 @@ def test_intake_remembers_an_event_for_ninety_days(spark, tmp_path):
 
     assert by("seq", output.read(outputs.BILLING_EVENTS)).keys() == {1, 4}
     assert by("seq", output.read(outputs.REFUSED_DELIVERIES)).keys() == {0}
+
+
+def test_quota_watch_can_retire_the_counts_of_old_windows(spark, tmp_path):
+    output, source = Store(spark, str(tmp_path / "output")), Source(str(tmp_path / "inbox"))
+    times = [NOW] * 101 + [NOW + 3 * DAY]
+    log = [{"seq": seq, "ts": ts, "client": "192.0.2.1", "url_path": "/health"} for seq, ts in enumerate(times)]
+    write_file(tmp_path / "inbox" / "log.parquet", REQUESTS, log)
+    stream = start_quota_watch(source, output, str(tmp_path / "checkpoint"), lateness="2 days")
+    stream.awaitTermination()
+
+    assert by("window_start", output.read(outputs.QUOTA_BREACHES))[NOW]["excess"] == 1
+    assert stream.lastProgress.stateOperators[0].numRowsTotal == 1

@@ -28,7 +28,8 @@ def checkout(event_id: str) -> str:
 
 
 def change(event_id: str, event_type: str, price: str = "price_moderate", status: str = "active") -> str:
-    return event_body(event_id, event_type, id="sub_1", status=status, items=priced(price), metadata={"userEmail": EMAIL})
+    fields = {"id": "sub_1", "status": status, "items": priced(price), "metadata": {"userEmail": EMAIL}}
+    return event_body(event_id, event_type, **fields)
 
 
 def invoice(event_id: str, event_type: str) -> str:
