@@ -10,6 +10,8 @@ from quotabook.functions.columns import ColumnOrName, as_column
 from quotabook.functions.times import instant
 from quotabook.operators.subscriptions import lower_cased, primary_subscriptions
 from quotabook.scaling.joins import salted_join
+from quotabook.scaling.numbering import with_ids
+from quotabook.sources.schemas import HISTORY
 
 ENTRY_ORDER = "entry_order"
 
@@ -70,27 +72,16 @@ def old_value() -> Column:
     return F.coalesce(moved["old_status"], moved["old_plan"])
 
 
-def derive_history(before: DataFrame, after: DataFrame, as_of: datetime) -> DataFrame:
-    """The entries that explain the difference between two snapshots of the subscriptions.
+def derive_history(before: DataFrame, after: DataFrame, as_of: datetime, highest_id: int) -> DataFrame:
+    """The history rows that explain the difference between two snapshots of the subscriptions.
 
     `after` may hold just the rows that were written. Only plan and status are compared, without case.
     """
-    old = before.selectExpr("id", "lower(plan_id) AS old_plan_id", "lower(status) AS old_status")
-    moves = lower_cased(after).select("id", "userid", "plan_id", "status", "device_limit").join(old, "id", "left")
-    return (
-        with_entries(moves, *change_entries())
-        .selectExpr(
-            "id AS subscription_id",
-            "userid",
-            "plan_id",
-            "status",
-            "event_type",
-            "description",
-            "metadata",
-            ENTRY_ORDER,
-        )
-        .withColumn("created_at", instant(as_of))
-    )
+    old = lower_cased(before).selectExpr("id AS subscription_id", "plan_id AS old_plan_id", "status AS old_status")
+    new = lower_cased(after).selectExpr("id AS subscription_id", "userid", "plan_id", "status", "device_limit")
+    entries = with_entries(new.join(old, "subscription_id", "left"), *change_entries())
+    dated = entries.withColumn("created_at", instant(as_of))
+    return with_ids(dated, ["subscription_id", ENTRY_ORDER], highest_id).select(*HISTORY.columns)
 
 
 def stamp_entries(commands: DataFrame, subscriptions: DataFrame, users: DataFrame, as_of: datetime) -> DataFrame:

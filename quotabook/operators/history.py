@@ -72,19 +72,18 @@ def subscription_periods(history: DataFrame) -> DataFrame:
 
     Of several entries with the same time, the one with the highest id counts.
     """
-    states = materialize(
-        recorded_states(history)
-        .groupBy("subscription_id", F.col("created_at").alias("valid_from"))
-        .agg(F.max_by(F.struct("plan_id", "status"), "id").alias("state"))
-    )
+    key = ["subscription_id"]
+    states = recorded_states(history).withColumn("state", F.struct("plan_id", "status"))
+    # Most entries repeat the state before them. Of the rest, those at one time may cancel each other out.
     openings = materialize(
-        scans.with_preceding(states, ["subscription_id"], ["valid_from"], {"before": scans.latest("state")})
+        scans.with_preceding(states, key, ["created_at", "id"], {"before": scans.nearest("state")})
         .where("before IS DISTINCT FROM state")
-        .selectExpr("subscription_id", "valid_from", "state.*", "~unix_micros(valid_from) AS newest_first")
-    )
-    periods = scans.with_preceding(
-        openings, ["subscription_id"], ["newest_first"], {"valid_to": scans.least("valid_from")}
+        .groupBy(*key, F.col("created_at").alias("valid_from"))
+        .agg(F.min_by("before", "id").alias("before"), F.max_by("state", "id").alias("state"))
+        .where("before IS DISTINCT FROM state")
+        .select(*key, "valid_from", "state.*")
     )
+    periods = scans.with_following(openings, key, ["valid_from"], {"valid_to": scans.least("valid_from")})
     return periods.select("subscription_id", "valid_from", "valid_to", "plan_id", "status")
 
 

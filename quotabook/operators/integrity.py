@@ -1,6 +1,7 @@
 """Enforcing the rules in the table definitions, which files cannot enforce by themselves."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from graphlib import TopologicalSorter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,17 +9,30 @@ from pyspark.sql import functions as F
 from quotabook.functions.columns import labels_that_apply
 from quotabook.functions.frames import union_all
 from quotabook.scaling.joins import salted_join
+from quotabook.scaling.side_by_side import side_by_side
 from quotabook.sources.schemas import ForeignKey, Table, Tables
 from quotabook.sources.scratch import materialize
 
 
+def parents_first(tables: Iterable[Table]) -> Iterator[tuple[Table, ...]]:
+    """The tables in waves that can be worked on side by side, each after the waves of its parents."""
+    tables = tuple(tables)
+    order = TopologicalSorter(
+        {table: [link.parent for link in table.foreign_keys if link.parent in tables] for table in tables}
+    )
+    order.prepare()
+    while wave := order.get_ready():
+        yield wave
+        order.done(*wave)
+
+
 def _comparable(column: str) -> Column:
     """Plan ids are the same whatever their case; everything else is compared exactly."""
     return F.lower(column) if column == "plan_id" else F.col(column)
 
 
 def _parent_keys(link: ForeignKey, tables: Tables) -> DataFrame:
-    return tables[link.parent].select(_comparable(link.parent_column).alias("parent_key"))
+    return tables[link.parent].select(_comparable(link.parent_column))
 
 
 def _row_id(table: Table) -> Column:
@@ -31,41 +45,46 @@ def check_constraints(tables: Tables) -> DataFrame:
     The rules are primary_key, required, unique, length and foreign_key. The parents of each given
     table must be given too.
     """
+    checks = (_bad_values, _repeated_keys, _missing_parents)
     return union_all(
-        breaches.select(F.lit(table.name).alias("table_name"), "row_id", "column_name", "rule")
+        breaches.selectExpr(f"'{table.name}' AS table_name", "row_id", "breach.*")
         for table in tables
-        for breaches in _breaches(table, tables)
+        for check in checks
+        for breaches in check(table, tables)
     )
 
 
-def _breaches(table: Table, tables: Tables) -> Iterator[DataFrame]:
-    rows = tables[table]
+def _breach(column: str, rule: str) -> Column:
+    return F.expr(f"struct('{column}' AS column_name, '{rule}' AS rule)")
+
 
-    def breach(column: str, rule: str) -> str:
-        return f"'{column}' AS column_name, '{rule}' AS rule"
+def _values(table: Table, column: str, tables: Tables) -> DataFrame:
+    return tables[table].select(_row_id(table), _comparable(column).alias("value")).where("value IS NOT NULL")
 
-    def listed(offenders: DataFrame, column: str, rule: str) -> DataFrame:
-        return offenders.selectExpr("row_id", f"inline(array(struct({breach(column, rule)})))")
 
-    row_rules = [f"if({name} IS NULL, struct({breach(name, 'required')}), NULL)" for name in table.required]
-    row_rules += [
-        f"if(length({name}) > {longest}, struct({breach(name, 'length')}), NULL)"
-        for name, longest in table.max_lengths.items()
-    ]
-    yield rows.select(_row_id(table), F.expr(f"inline(array_compact(array({', '.join(row_rules)})))"))
+def _bad_values(table: Table, tables: Tables) -> Iterator[DataFrame]:
+    found = [F.when(F.isnull(column), _breach(column, "required")) for column in table.required]
+    found += [F.when(F.length(column) > most, _breach(column, "length")) for column, most in table.max_lengths.items()]
+    offenders = tables[table].where(F.coalesce(*found).isNotNull())
+    yield offenders.select(_row_id(table), F.explode(F.array_compact(F.array(*found))).alias("breach"))
 
-    for column, rule in (dict.fromkeys(table.key, "primary_key") | dict.fromkeys(table.unique, "unique")).items():
-        values = rows.select(_row_id(table), _comparable(column).alias("value")).where("value IS NOT NULL")
+
+def _repeated_keys(table: Table, tables: Tables) -> Iterator[DataFrame]:
+    for column in (*table.key, *table.unique):
+        values = _values(table, column, tables)
         repeated = values.groupBy("value").count().where("count > 1")
-        if rule == "primary_key":
-            yield listed(repeated.withColumnRenamed("value", "row_id"), column, rule)
+        if column in table.key:
+            yield repeated.select(F.col("value").alias("row_id"), _breach(column, "primary_key").alias("breach"))
         else:
-            yield listed(salted_join(values, repeated, "value", "left_semi", spread_by="row_id"), column, rule)
+            sharing = salted_join(values, repeated, "value", "left_semi", spread_by="row_id")
+            yield sharing.withColumn("breach", _breach(column, "unique"))
+
 
+def _missing_parents(table: Table, tables: Tables) -> Iterator[DataFrame]:
     for link in table.foreign_keys:
-        named = rows.select(_row_id(table), _comparable(link.column).alias("parent_key"))
-        orphans = named.where("parent_key IS NOT NULL").join(_parent_keys(link, tables), "parent_key", "left_anti")
-        yield listed(orphans, link.column, "foreign_key")
+        parents = _parent_keys(link, tables).toDF("value")
+        orphans = _values(table, link.column, tables).join(parents, "value", "left_anti")
+        yield orphans.withColumn("breach", _breach(link.column, "foreign_key"))
 
 
 def screen_rows(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
@@ -78,7 +97,8 @@ def screen_rows(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
     cleared = {}
     for link in table.foreign_keys:
         found = f"{link.column}_parent"
-        keys = _parent_keys(link, parents).toDF(found)
+        # An export may repeat a parent. Rebalancing lets adaptive execution still split a skewed join.
+        keys = _parent_keys(link, parents).toDF(found).distinct().hint("rebalance")
         rows = rows.join(keys, _comparable(link.column) == F.col(found), "left")
         broken = F.isnotnull(link.column) & F.isnull(found)
         if link.column in table.required:
@@ -96,13 +116,15 @@ def screen_rows(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
 
 
 def erasure_effects(tables: Tables, requested: Tables) -> dict[Table, DataFrame]:
-    """What deleting the `id`s in `requested` does to each table; parents must be listed first.
+    """What deleting the `id`s in `requested` does to each table.
 
     Per affected `row_id`: whether it is `deleted`, and otherwise which columns are `cleared`. A row
     goes with a parent that it requires, and merely forgets one that it does not.
     """
     effects: dict[Table, DataFrame] = {}
-    for table, rows in tables.items():
+
+    def effects_on(table: Table) -> DataFrame:
+        rows = tables[table]
         causes = [
             (link.column, effects[link.parent].where("deleted").select("row_id"))
             for link in table.foreign_keys
@@ -114,12 +136,15 @@ def erasure_effects(tables: Tables, requested: Tables) -> dict[Table, DataFrame]
             rows.join(gone.toDF(column), column, "left_semi").select(_row_id(table), F.lit(column).alias("column"))
             for column, gone in causes
         )
-        effects[table] = materialize(
+        return materialize(
             hits.groupBy("row_id").agg(
                 F.bool_or(F.col("column").isin(*table.required)).alias("deleted"),
                 F.collect_set("column").alias("cleared"),
             )
         )
+
+    for wave in parents_first(tables):
+        effects.update(zip(wave, side_by_side(tables[wave[0]].sparkSession, effects_on, wave)))
     return effects
 
 

@@ -32,7 +32,7 @@ def apply_ownership_changes(ownership: DataFrame, commands: DataFrame, as_of: da
     moves = commands.select(
         "deviceid", *QUEUE_ORDER, F.when(F.col("kind") == ASSIGN, F.col("userid")).alias("new_owner")
     )
-    previous = {"previous": scans.latest(F.struct("new_owner"))}
+    previous = {"previous": scans.nearest(F.struct("new_owner"))}
     outcomes = (
         scans.with_preceding(moves, ["deviceid"], QUEUE_ORDER, previous)
         .groupBy("deviceid")

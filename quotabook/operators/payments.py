@@ -23,14 +23,14 @@ def failure_alerts(events: DataFrame, streaks: DataFrame) -> DataFrame:
 
     `streaks` holds the streaks that were open before these events, as from `open_streaks`.
     """
-    payments = {"payments": scans.total(F.col("paid").cast("bigint"))}
+    payments = {"payments": scans.total("paid")}
     failures = materialize(
         scans.with_preceding(_invoices(events), ["customer_id"], ARRIVAL, payments)
         .where("NOT paid")
         .fillna(0, "payments")
     )
     # Failures with the same number of payments before them form one streak.
-    so_far = {"streak": scans.total(F.lit(1).cast("bigint")), "streak_started_at": scans.least("received_at")}
+    so_far = {"streak": scans.total(F.lit(1)), "streak_started_at": scans.least("received_at")}
     carried = streaks.where("streak > 0").withColumn("payments", F.lit(0).cast("bigint"))
     return scans.with_preceding(failures, ["customer_id", "payments"], ARRIVAL, so_far, carried).selectExpr(
         "event_id",
@@ -58,29 +58,19 @@ def open_streaks(events: DataFrame, alerts: DataFrame) -> DataFrame:
 def match_payments(events: DataFrame, tolerance: timedelta) -> DataFrame:
     """Each checkout of a subscription, with its earliest payment within `tolerance` either side of it.
 
-    Checkouts are moved back by the tolerance and scanned together with the payments from late to
-    early. The payment seen last is then the earliest candidate, and no pairs are ever formed.
+    Checkouts are moved back by the tolerance and put on one timeline with the payments. The next
+    payment is then the earliest candidate, and no pairs are ever formed.
     """
     subscription, reach = "provider_subscription_id", micros(tolerance)
-    is_checkout = F.col("event_type") == CHECKOUT_COMPLETED
-    arrival = F.unix_micros("received_at")
+    is_payment, arrival = F.col("event_type") == INVOICE_PAID, F.unix_micros("received_at")
     timeline = events.where(
         F.col("event_type").isin(CHECKOUT_COMPLETED, INVOICE_PAID) & F.isnotnull(subscription)
-    ).select(
-        "event_id",
-        subscription,
-        "received_at",
-        "amount_paid",
-        is_checkout.alias("is_checkout"),
-        F.bitwise_not(F.when(is_checkout, arrival - reach).otherwise(arrival)).alias("latest_first"),
-        F.bitwise_not("seq").alias("highest_first"),
-    )
-    payment = F.when(~F.col("is_checkout"), F.struct("event_id", "received_at", "amount_paid"))
-    order = ["latest_first", "is_checkout", "highest_first"]
+    ).withColumns({"is_payment": is_payment, "time": F.when(is_payment, arrival).otherwise(arrival - reach)})
+    next_payment = scans.nearest(F.when(is_payment, F.struct("event_id", "received_at", "amount_paid")))
     in_time = F.unix_micros("payment.received_at") <= arrival + reach
     return (
-        scans.with_preceding(timeline, [subscription], order, {"payment": scans.latest(payment)})
-        .where("is_checkout")
+        scans.with_following(timeline, [subscription], ["time", "is_payment", "seq"], {"payment": next_payment})
+        .where("NOT is_payment")
         .withColumn("payment", F.when(in_time, F.col("payment")))
         .selectExpr(
             "event_id",

@@ -49,7 +49,7 @@ def admit_new_devices(
         ["userid"],
         ["requested_at", "id"],
         {
-            "ahead": scans.total(F.lit(1).cast("bigint")),
+            "ahead": scans.total(F.lit(1)),
             "free_slots": scans.opening_value("bigint"),
             "known": scans.opening_value("boolean"),
         },

@@ -72,7 +72,7 @@ def blocked_requests(requests: DataFrame, rules: Sequence[Rule] = RULES) -> Data
     )
     watched = materialize(hits.join(busy_callers, _CALLER, "left_semi"))
     placed = materialize(with_window_start(watched, _CALLER))
-    used = {"used": scans.total(F.col("counted").cast("bigint"))}
+    used = {"used": scans.total("counted")}
     return (
         scans.with_preceding(placed, [*_CALLER, "window_start"], ["time", "seq"], used)
         .where("coalesce(used, 0) >= limit")

@@ -70,8 +70,8 @@ def subscription_steps(routed: DataFrame, subscriptions: DataFrame, highest_id:
     )
     before = {
         "old_id": scans.least(own_id),
-        "old_terms": scans.latest(own_terms),
-        "old_status": scans.latest(own_status),
+        "old_terms": scans.nearest(own_terms),
+        "old_status": scans.nearest(own_status),
     }
     scanned = scans.with_preceding(
         effects, ["userid"], ["turn"], before, start=primary_subscriptions(stored, *before)

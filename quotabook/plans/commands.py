@@ -4,7 +4,6 @@ A job publishes its changes together with the ids of the commands it handled, so
 applies none of them twice. Commands that it cannot apply go to rejected_commands with the reason.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,8 +12,10 @@ from pyspark.sql import functions as F
 from quotabook.functions.frames import union_all
 from quotabook.operators import attributes, audit, entitlements, integrity, ownership_changes
 from quotabook.operators import subscription_changes as changes
+from quotabook.operators import subscription_edits as edits
 from quotabook.operators.commands import of_kind, valid
 from quotabook.scaling.numbering import numbered
+from quotabook.scaling.side_by_side import together
 from quotabook.sources.ids import UsedIds
 from quotabook.sources.outputs import ERASED_ROWS, HANDLED_COMMANDS, REJECTED_COMMANDS
 from quotabook.sources.schemas import COMMANDS, DEVICES, EVENT_LOG, HISTORY, OWNERSHIP, SUBSCRIPTIONS, USERS, Tables
@@ -40,17 +41,10 @@ def _receipts(judged: DataFrame) -> Tables:
 
 
 def _publish_subscriptions(
-    store: Store,
-    ids: UsedIds,
-    changed: DataFrame,
-    entries: DataFrame,
-    entry_order: Sequence[str],
-    touched: DataFrame,
-    receipts: Tables,
+    store: Store, changed: DataFrame, history: DataFrame, touched: DataFrame, receipts: Tables
 ) -> Tables:
     """Publish changed subscriptions with their audit entries and the `touched` accounts brought in step."""
     after = overlaid(store.subscriptions, changed, SUBSCRIPTIONS)
-    history = numbered(entries, [*entry_order, audit.ENTRY_ORDER], after=ids.highest(HISTORY))
     return store.publish(
         upsert={SUBSCRIPTIONS: changed, USERS: entitlements.sync_entitlements(store.users, after, touched)},
         append={HISTORY: history, **receipts},
@@ -59,13 +53,11 @@ def _publish_subscriptions(
 
 def upsert_subscriptions(store: Store, as_of: datetime) -> Tables:
     """Write queued subscription images, note their net changes, and sync the users. Returns what it wrote."""
-    ids = UsedIds(store, SUBSCRIPTIONS, HISTORY)
+    ids, stored = UsedIds(store, SUBSCRIPTIONS, HISTORY), store.subscriptions
     judged = materialize(changes.judge_upserts(pending(store, "upsert_subscription"), store.users, store.plans))
-    changed = materialize(
-        changes.upsert_subscriptions(store.subscriptions, valid(judged), as_of, ids.highest(SUBSCRIPTIONS))
-    )
-    entries = audit.derive_history(store.subscriptions, changed, as_of)
-    return _publish_subscriptions(store, ids, changed, entries, ["subscription_id"], changed, _receipts(judged))
+    changed = materialize(changes.upsert_subscriptions(stored, valid(judged), as_of, ids.highest(SUBSCRIPTIONS)))
+    history = audit.derive_history(stored, changed, as_of, ids.highest(HISTORY))
+    return _publish_subscriptions(store, changed, history, changed, _receipts(judged))
 
 
 def create_subscriptions(store: Store, as_of: datetime) -> DataFrame:
@@ -73,25 +65,24 @@ def create_subscriptions(store: Store, as_of: datetime) -> DataFrame:
     ids = UsedIds(store, SUBSCRIPTIONS, HISTORY)
     judged = materialize(changes.judge_creations(pending(store, "create_subscription"), store.users, store.plans))
     opened = changes.create_subscriptions(valid(judged), as_of, ids.highest(SUBSCRIPTIONS))
-    entries = audit.derive_history(opened.limit(0), opened, as_of)
-    _publish_subscriptions(store, ids, opened, entries, ["subscription_id"], opened, _receipts(judged))
+    history = audit.derive_history(opened.limit(0), opened, as_of, ids.highest(HISTORY))
+    _publish_subscriptions(store, opened, history, opened, _receipts(judged))
     return judged
 
 
 def edit_subscriptions(store: Store, as_of: datetime) -> Tables:
     """Apply plan changes, cancellations, reactivations and endings. Returns what it wrote."""
-    commands = pending(store, *changes.EDIT_KINDS)
-    edits = materialize(changes.sequence_edits(commands, store.subscriptions, store.plans))
-    changed = materialize(changes.apply_edits(store.subscriptions, edits, as_of))
-    return _publish_subscriptions(
-        store,
-        UsedIds(store, HISTORY),
-        changed,
-        changes.edit_history(store.subscriptions, edits, as_of),
-        ["requested_at", "command_id", "subscription_id"],
-        touched=changed.select("userid").union(of_kind(edits, changes.END).select("userid")),
-        receipts={HANDLED_COMMANDS: commands},
+    commands, stored = pending(store, *edits.KINDS), store.subscriptions
+    sequenced = materialize(edits.sequence_edits(commands, stored, store.plans))
+    entries = edits.edit_history(stored, sequenced, as_of)
+    entry_order = ["requested_at", "command_id", "subscription_id", audit.ENTRY_ORDER]
+    changed, history = together(
+        store.spark,
+        lambda: materialize(edits.apply_edits(stored, sequenced, as_of)),
+        lambda: numbered(entries, entry_order, after=UsedIds(store, HISTORY).highest(HISTORY)),
     )
+    touched = changed.select("userid").union(of_kind(sequenced, edits.END).select("userid"))
+    return _publish_subscriptions(store, changed, history, touched, {HANDLED_COMMANDS: commands})
 
 
 def sync_entitlements(store: Store) -> Tables:

@@ -32,7 +32,7 @@ class Routing:
         self.store = store
         self.ids = ids
         events = deliveries.dedupe_events(accepted.drop("payload"), store.event_log)
-        self._events, _ = together(store.spark, lambda: numbered(events, deliveries.ARRIVAL, "turn"), ids.refresh)
+        self._events, _ = together(store.spark, lambda: numbered(events, deliveries.ARRIVAL, name="turn"), ids.refresh)
         self.accounts = materialize(resolve_accounts(self._events, store.users, ids.highest(USERS)))
 
     @cached_property

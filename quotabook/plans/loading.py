@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotabook.functions.frames import union_all
-from quotabook.operators.integrity import screen_rows
+from quotabook.operators.integrity import parents_first, screen_rows
 from quotabook.plans.views import register_views
 from quotabook.scaling.side_by_side import side_by_side
 from quotabook.sources.outputs import QUARANTINED_ROWS
@@ -32,10 +32,9 @@ def load_store(exports: str, store: Store, as_of: datetime) -> DataFrame:
         line = F.coalesce("unreadable", F.to_json(F.struct(*table.columns), EXPORT_FORMAT))
         return materialize(rows.withColumns({"reason": reason, "line": F.when(reason.isNotNull(), line)}))
 
-    while waiting := [table for table in BILLING_TABLES if table not in screened]:
-        ready = [table for table in waiting if all(link.parent in screened for link in table.foreign_keys)]
-        screened.update(zip(ready, side_by_side(store.spark, screen, ready)))
-        admitted.update({table: screened[table].where("reason IS NULL") for table in ready})
+    for wave in parents_first(BILLING_TABLES):
+        screened.update(zip(wave, side_by_side(store.spark, screen, wave)))
+        admitted.update({table: screened[table].where("reason IS NULL") for table in wave})
 
     verdicts = union_all(
         rows.select(F.lit(table.name).alias("table_name"), "reason", "line", "cleared")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quotabook.functions.frames import metrics, union_all
 from quotabook.functions.times import instant
 from quotabook.operators import accounts, attributes, backfill, entitlements, revenue
-from quotabook.scaling.numbering import numbered
+from quotabook.scaling.numbering import with_ids
 from quotabook.sources import outputs
 from quotabook.sources.ids import UsedIds
 from quotabook.sources.schemas import HISTORY, OWNERSHIP, SUBSCRIPTIONS, USERS, Tables
@@ -21,7 +21,7 @@ from quotabook.sources.tables import apply_defaults, conform
 
 
 def _as_subscriptions(rows: DataFrame, ids: UsedIds, as_of: datetime) -> DataFrame:
-    opened = numbered(rows, ["userid"], after=ids.highest(SUBSCRIPTIONS))
+    opened = with_ids(rows, ["userid"], after=ids.highest(SUBSCRIPTIONS))
     return conform(apply_defaults(opened, SUBSCRIPTIONS, instant(as_of)), SUBSCRIPTIONS)
 
 
@@ -29,7 +29,7 @@ def _migration_entries(store: Store, subscriptions: DataFrame, ids: UsedIds, as_
     # An entry that has moved to the archive still counts as written.
     history = store.history.unionByName(store.read(outputs.HISTORY_ARCHIVE))
     entries = backfill.backfill_history(subscriptions, history, as_of)
-    return numbered(entries, ["subscription_id"], after=ids.highest(HISTORY))
+    return with_ids(entries, ["subscription_id"], after=ids.highest(HISTORY))
 
 
 def _judged_attributes(store: Store, as_of: datetime) -> DataFrame:
@@ -95,7 +95,8 @@ def legacy_migration(store: Store, as_of: datetime) -> DataFrame:
     # One backfill takes users who name a provider subscription and the other those who do not, so
     # neither needs to see the other's rows.
     from_limits = backfill.backfill_from_limits(store.users, store.subscriptions, as_of)
-    opened = _as_subscriptions(_inserted(judged).unionByName(from_limits, allowMissingColumns=True), ids, as_of)
+    wanted = _inserted(judged).unionByName(from_limits, allowMissingColumns=True)
+    opened = materialize(_as_subscriptions(wanted, ids, as_of))
     subscriptions = store.subscriptions.unionByName(opened)
     written = store.publish(
         append={
@@ -135,7 +136,7 @@ def quick_migration(store: Store, as_of: datetime) -> Tables:
     limited = backfill.backfill_from_limits(
         store.users, store.subscriptions, as_of, skip_linked=False, keep_expiry=False
     )
-    opened = _as_subscriptions(limited, ids, as_of)
+    opened = materialize(_as_subscriptions(limited, ids, as_of))
     subscriptions = store.subscriptions.unionByName(opened)
     written = store.publish(
         append={SUBSCRIPTIONS: opened, HISTORY: _migration_entries(store, subscriptions, ids, as_of)},

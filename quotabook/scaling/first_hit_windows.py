@@ -63,14 +63,14 @@ def _window_starts(hits: DataFrame, keys: Sequence[str], most_per_task: int) ->
 def _starts_by_doubling(hits: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Knowing a key's first n starts, and where n windows lead from any time, gives its first 2n starts."""
     times = materialize(hits.select(*keys, "length", "time").distinct())
-    # Scanning from late to early, the end of each time's window meets the first hit at or after it.
-    marks = times.withColumn("is_end", F.explode(F.lit([False, True]))).withColumn(
-        "latest_first", F.expr("~if(is_end, time + length, time)")
+    # On one timeline of hits and of the ends of their windows, each end finds the next hit.
+    marks = times.withColumn("is_hit", F.explode(F.lit([False, True]))).withColumn(
+        "at", F.expr("if(is_hit, time, time + length)")
     )
-    following = {"target": scans.least(F.expr("if(is_end, NULL, time)"))}
+    next_hit = {"target": scans.least(F.expr("if(is_hit, time, NULL)"))}
     jumps = materialize(
-        scans.with_preceding(marks, keys, ["latest_first", "is_end"], following)
-        .where("is_end AND target IS NOT NULL")
+        scans.with_following(marks, keys, ["at", "is_hit"], next_hit)
+        .where("NOT is_hit AND target IS NOT NULL")
         .select(*keys, "time", "target")
     )
     starts = times.groupBy(*keys, "length").agg(F.min("time").alias("time"))

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotabook.scaling.sizes import shuffle_partitions
+
 SMALLEST_PIECE_SETTING = "spark.quotabook.smallestPieceRows"
 CUTS = "_cuts"
 
@@ -37,7 +39,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], position: Column) -> Hot
     This counts and samples `rows`, so they should be cheap to read: a scan or a materialized table.
     """
     spark = rows.sparkSession
-    most_pieces = _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most_pieces = _PIECES_PER_PARTITION * shuffle_partitions(spark)
     smallest = int(spark.conf.get(SMALLEST_PIECE_SETTING, str(_SMALLEST_PIECE_ROWS)))
     row_count = rows.count()
     piece_rows = max(row_count // most_pieces, smallest)

@@ -1,17 +1,32 @@
-"""Numbering rows in order without bringing them together in one task."""
+"""Giving rows distinct numbers without bringing them together in one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from quotabook.scaling.sizes import shuffle_partitions
 from quotabook.sources.scratch import materialize
 
 # monotonically_increasing_id() holds the partition above this many bits and the row below them.
 _ROW_BITS = 33
+_LANES_PER_PARTITION = 16
 
 
-def numbered(rows: DataFrame, order: Sequence[str], name: str = "id", after: int = 0) -> DataFrame:
+def with_ids(rows: DataFrame, key: Sequence[str], after: int, name: str = "id") -> DataFrame:
+    """Add distinct numbers above `after`, in one shuffle and the same on every evaluation.
+
+    Rows are dealt into lanes that count independently, each in its own residue class. `key` must
+    identify a row. Its first column picks the lane, so only a few rows may share a value there;
+    among those few, the numbers rise with the rest of the key.
+    """
+    lanes = _LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    place = F.row_number().over(Window.partitionBy("_lane").orderBy(*key)).cast("bigint") - 1
+    dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(key[0]), lanes))
+    return dealt.withColumn(name, place * lanes + F.col("_lane") + (after + 1)).drop("_lane")
+
+
+def numbered(rows: DataFrame, order: Sequence[str], after: int = 0, name: str = "id") -> DataFrame:
     """Add distinct numbers above `after` that rise with `order`, which must identify each row.
 
     Every range partition gets a stretch of numbers as long as the fullest one, so there are few

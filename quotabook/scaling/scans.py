@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotabook.functions.columns import ColumnOrName, as_column, last_written
+from quotabook.functions.columns import ColumnOrName, as_column
 from quotabook.scaling.hot_keys import CUTS, HotKeys, find_hot_keys
 
 _POSITION = "_position"
@@ -19,37 +19,40 @@ _PIECE = "_piece"
 
 @dataclass(frozen=True)
 class Running:
-    """A value per row and how such values add up, along a window and within an unordered group."""
+    """A value per row and the aggregate that combines such values; without one, the nearest counts."""
 
     value: Column
-    along_window: Callable[[str], Column]
-    within_group: Callable[[str], Column]
+    aggregate: Callable[[str], Column] | None = None
+
+    def along_window(self, name: str) -> Column:
+        return self.aggregate(name) if self.aggregate else F.last(name, ignorenulls=True)
+
+    def within_piece(self, name: str, backwards: bool) -> Column:
+        if self.aggregate:
+            return self.aggregate(name)
+        return (F.min_by if backwards else F.max_by)(name, F.when(F.isnotnull(name), F.col(_POSITION)))
 
 
 def total(value: ColumnOrName) -> Running:
-    return Running(as_column(value), F.sum, F.sum)
+    return Running(as_column(value).cast("bigint"), F.sum)
 
 
 def least(value: ColumnOrName) -> Running:
-    return Running(as_column(value), F.min, F.min)
+    return Running(as_column(value), F.min)
 
 
 def greatest(value: ColumnOrName) -> Running:
-    return Running(as_column(value), F.max, F.max)
+    return Running(as_column(value), F.max)
 
 
-def latest(value: ColumnOrName) -> Running:
-    """The most recent value that is not null."""
-    return Running(
-        as_column(value),
-        lambda name: F.last(name, ignorenulls=True),
-        lambda name: last_written(name, _POSITION),
-    )
+def nearest(value: ColumnOrName) -> Running:
+    """The value of the closest row in which it is not null."""
+    return Running(as_column(value))
 
 
 def opening_value(data_type: str) -> Running:
     """The key's value in `start`, handed to each of its rows."""
-    return latest(F.lit(None).cast(data_type))
+    return nearest(F.lit(None).cast(data_type))
 
 
 def with_preceding(
@@ -65,23 +68,53 @@ def with_preceding(
     one row per key with opening values under the same names, which count as that key's first row.
     `rows` is read more than once, so it should be a scan or a materialized table.
     """
-    position = F.struct(*order)
-    hot = find_hot_keys(rows, keys, position)
-    rows = rows.withColumns({_POSITION: position} | {name: how.value for name, how in running.items()})
+    return _Scan(running, backwards=False).run(rows, keys, order, start)
 
-    groups, openings = keys, start
-    if hot is not None:
-        groups, openings = [*keys, _PIECE], _piece_openings(rows, hot, running, start)
-        rows = _with_piece(hot.attach(rows), hot)
-    if openings is not None:
-        # Opening values have no position, and so sort ahead of the rows proper.
-        rows = rows.unionByName(openings, allowMissingColumns=True)
-    return _scan(rows, groups, _POSITION, running).where(F.col(_POSITION).isNotNull()).drop(_POSITION, _PIECE)
+
+def with_following(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], running: Mapping[str, Running]
+) -> DataFrame:
+    """Like `with_preceding`, over the later rows of each row's key."""
+    return _Scan(running, backwards=True).run(rows, keys, order, None)
 
 
-def _scan(rows: DataFrame, groups: Sequence[str], order: str, running: Mapping[str, Running]) -> DataFrame:
-    earlier = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumns({name: how.along_window(name).over(earlier) for name, how in running.items()})
+@dataclass(frozen=True)
+class _Scan:
+    running: Mapping[str, Running]
+    backwards: bool
+
+    def run(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], start: DataFrame | None) -> DataFrame:
+        position = F.struct(*order)
+        hot = find_hot_keys(rows, keys, position)
+        rows = rows.withColumns({_POSITION: position} | {name: how.value for name, how in self.running.items()})
+
+        groups, openings = keys, start
+        if hot is not None:
+            groups, openings = [*keys, _PIECE], self._piece_openings(rows, hot, start)
+            rows = _with_piece(hot.attach(rows), hot)
+        if openings is not None:
+            # Opening values have no position, and so sort ahead of the rows proper.
+            rows = rows.unionByName(openings, allowMissingColumns=True)
+        return self._window(rows, groups, _POSITION).where(F.isnotnull(_POSITION)).drop(_POSITION, _PIECE)
+
+    def _window(self, rows: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
+        direction = F.desc_nulls_first if self.backwards else F.asc_nulls_first
+        passed = Window.partitionBy(*groups).orderBy(direction(order)).rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumns({name: how.along_window(name).over(passed) for name, how in self.running.items()})
+
+    def _piece_openings(self, rows: DataFrame, hot: HotKeys, start: DataFrame | None) -> DataFrame:
+        """What each piece inherits from the opening values and the pieces scanned before it."""
+        summaries = (
+            _with_piece(hot.attach(rows, "inner"), hot)
+            .groupBy(*hot.keys, _PIECE)
+            .agg(*(how.within_piece(name, self.backwards).alias(name) for name, how in self.running.items()))
+        )
+        if start is None:
+            return self._window(summaries, hot.keys, _PIECE)
+        hot_start = hot.attach(start, "left_semi").withColumn(_PIECE, F.lit(-1))
+        summaries = summaries.unionByName(hot_start, allowMissingColumns=True)
+        later_pieces = self._window(summaries, hot.keys, _PIECE).where(F.col(_PIECE) > 0)
+        return later_pieces.unionByName(start.withColumn(_PIECE, F.lit(0)), allowMissingColumns=True)
 
 
 def _with_piece(rows: DataFrame, hot: HotKeys) -> DataFrame:
@@ -91,20 +124,3 @@ def _with_piece(rows: DataFrame, hot: HotKeys) -> DataFrame:
         reached = f"try_element_at({CUTS}, {_PIECE} + {2**bit}) <= {_POSITION}"
         rows = rows.withColumn(_PIECE, F.expr(f"{_PIECE} + if({reached}, {2**bit}, 0)"))
     return rows.drop(CUTS)
-
-
-def _piece_openings(
-    rows: DataFrame, hot: HotKeys, running: Mapping[str, Running], start: DataFrame | None
-) -> DataFrame:
-    """What each piece inherits from the opening values and the pieces before it."""
-    summaries = (
-        _with_piece(hot.attach(rows, "inner"), hot)
-        .groupBy(*hot.keys, _PIECE)
-        .agg(*(how.within_group(name).alias(name) for name, how in running.items()))
-    )
-    if start is None:
-        return _scan(summaries, hot.keys, _PIECE, running)
-    hot_start = hot.attach(start, "left_semi").withColumn(_PIECE, F.lit(-1))
-    summaries = summaries.unionByName(hot_start, allowMissingColumns=True)
-    later_pieces = _scan(summaries, hot.keys, _PIECE, running).where(F.col(_PIECE) > 0)
-    return later_pieces.unionByName(start.withColumn(_PIECE, F.lit(0)), allowMissingColumns=True)

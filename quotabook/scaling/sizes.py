@@ -1,12 +1,18 @@
-"""Decisions that go by Catalyst's size estimate, which for a scan is the size of its files."""
+"""Sizing work by the session's settings and Catalyst's estimate, which for a scan is its files' size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _BYTES_WORTH_A_CORE = 256 * 1024
 # Spark does not split the files of a scan any finer than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with, before adaptive execution merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 

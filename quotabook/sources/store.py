@@ -146,7 +146,7 @@ class Store:
             self._open(version)
 
     def unused_folders(self) -> list[str]:
-        """Folders of older versions and stopped jobs. The library leaves removing them to you."""
+        """Folders of older versions and stopped jobs. Remove them once no fork or running job needs them."""
         unused = []
         for name, entry in self._manifest["tables"].items():
             folders = {f"{self.location}/{name}/{folder}" for folder in self._folder.names(name)}

@@ -4,7 +4,7 @@ The feed is its own memory of what has been seen. Spark's streaming deduplicatio
 arbitrary copy of an event rather than the first, and shuffle a flood of copies to one task.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -37,6 +37,10 @@ class Intake:
         """The rows that have to be published for later batches to recognize these events."""
         return {BILLING_EVENTS: self.events, REFUSED_DELIVERIES: self.refused}
 
+    def materialized(self) -> "Intake":
+        """For a stream that goes on to read the events several times."""
+        return replace(self, events=materialize(self.events))
+
 
 def take_in(batch: DataFrame, output: Store, secret: str, memory: timedelta | None) -> Intake:
     """Verify a batch and drop the events that `output` has seen, within `memory` if that is given."""
@@ -49,7 +53,7 @@ def take_in(batch: DataFrame, output: Store, secret: str, memory: timedelta | No
     if memory is not None:
         remembered = remembered.where(F.col("received_at") >= instant(first_arrival - memory))
     unseen = deliveries.unseen_events(deliveries.accepted(checked), remembered.select("event_id"))
-    events = materialize(unseen.drop("deliveries", "last_received_at"))
+    events = unseen.drop("deliveries", "last_received_at")
     return Intake(events, deliveries.refused(checked), first_arrival, last_arrival)
 
 

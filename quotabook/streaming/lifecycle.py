@@ -36,7 +36,7 @@ def start_change_feed(source: Source, output: Store, checkpoint: str, secret: st
     ids = UsedIds(output, USERS, SUBSCRIPTIONS)
 
     def handle_batch(batch: DataFrame, progress: Progress) -> None:
-        intake = take_in(batch, output, secret, memory=None)
+        intake = take_in(batch, output, secret, memory=None).materialized()
         routing = Routing(output, intake.events, ids)
         effects = Replay(routing)
         changes = subscription_changes(effects.steps)

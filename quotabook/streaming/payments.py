@@ -26,7 +26,7 @@ def start_failure_alerts(
     """
 
     def handle_batch(batch: DataFrame, progress: Progress) -> None:
-        intake = take_in(batch, output, secret, memory)
+        intake = take_in(batch, output, secret, memory).materialized()
         customers = intake.events.select("customer_id").distinct()
         streaks = output.read(FAILURE_STREAKS).join(customers, "customer_id", "left_semi")
         alerts = materialize(payments.failure_alerts(intake.events, streaks))
@@ -54,7 +54,7 @@ def start_checkout_payments(
     """
 
     def handle_batch(batch: DataFrame, progress: Progress) -> None:
-        intake = take_in(batch, output, secret, memory)
+        intake = take_in(batch, output, secret, memory).materialized()
 
         def near_batch(time: str, margin: timedelta) -> Column:
             return F.col(time).between(instant(intake.first_arrival - margin), instant(intake.last_arrival + margin))

@@ -241,7 +241,7 @@ def test_checkout_intents_carry_both_sets_of_metadata_and_refusals_every_reason(
 def test_loading_round_trips_fills_defaults_and_quarantines(spark, store_of, tmp_path):
     given = store_of(
         {
-            USERS: [user(1, name="Zoë\n", expirationtime=NOW + TICK)],
+            USERS: [user(1, name="Zoë\n", expirationtime=NOW + TICK)] * 2,
             HISTORY: [{"id": 1, "userid": 1, "subscription_id": 3, "event_type": "migrated"}],
         }
     )
@@ -271,4 +271,4 @@ def test_loading_round_trips_fills_defaults_and_quarantines(spark, store_of, tmp
     reasons = sorted(row["reason"] for row in rows_of(store.read(outputs.QUARANTINED_ROWS)))
     assert reasons == ["missing device_limit, unknown userid, unknown plan_id", "unreadable", "unreadable"]
     view_sizes = [spark.table(view).count() for view in ("account_status", "device_details", "plan_analytics")]
-    assert view_sizes == [2, 0, 4]
+    assert view_sizes == [4, 0, 4]

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from quotabook.queries import accounts, devices, history, migration, revenue
+from quotabook.queries import accounts, devices, history, migration, requests, revenue
 from quotabook.sources.schemas import ACCESS, DEVICES, EVENT_LOG, OWNERSHIP, PLANS, SUBSCRIPTIONS, USERS
 from tests.building import DAY, FOUR_PLANS, HOUR, NOW, plan, subscription, user, write_tables
 from tests.comparing import by, pairs, rows_of
@@ -132,3 +132,20 @@ def test_listing_order(spark, unruly_folder, report, column, descending):
 def test_reports_on_the_account_view_read_only_the_tables_they_need(spark, small_business):
     read = {path.rpartition("/")[2] for path in accounts.renewals_due(spark, small_business).inputFiles()}
     assert read == {"users.parquet", "subscriptions.parquet", "subscription_plans.parquet"}
+
+
+@pytest.mark.parametrize(
+    ("report", "pushed_filter", "unread_column"),
+    [
+        (revenue.monthly_trend, "GreaterThanOrEqual(created_at", "description"),
+        (history.plan_changes, "EqualTo(event_type,plan_changed)", "description"),
+        (history.webhook_success_rate, "IsNotNull(created_at)", "payload"),
+        (accounts.recent_signups, "GreaterThanOrEqual(created_at", "attributes"),
+        (requests.plan_lookups, "StringStartsWith(url_path", "body"),
+    ],
+)
+def test_filters_and_column_choices_reach_the_scan(spark, small_business, capsys, report, pushed_filter, unread_column):
+    report(spark, small_business).explain("formatted")
+    plan_text = capsys.readouterr().out
+    assert pushed_filter in plan_text
+    assert f"{unread_column}:string" not in plan_text

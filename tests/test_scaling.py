@@ -11,7 +11,7 @@ from quotabook.scaling import first_hit_windows, scans
 from quotabook.scaling.components import connected_components
 from quotabook.scaling.hot_keys import CUTS, find_hot_keys
 from quotabook.scaling.joins import salted_join
-from quotabook.scaling.numbering import numbered
+from quotabook.scaling.numbering import numbered, with_ids
 from tests.comparing import assert_same_rows, pairs, rows_of
 from tests.settings import applied
 
@@ -44,22 +44,26 @@ def test_only_hot_keys_are_cut_and_no_piece_is_large(spark, skewed):
     assert find_hot_keys(rows, ["id"], F.col("id")) is None
 
 
-@pytest.mark.parametrize("opening", [None, 40])
-def test_running_aggregates_carry_across_pieces(spark, skewed, opening):
-    running = {name: getattr(scans, name)("value") for name in ("total", "least", "greatest", "latest")}
+@pytest.mark.parametrize(("backwards", "opening"), [(False, None), (False, 40), (True, None)])
+@pytest.mark.parametrize("partitions", ["8", "2000"])
+def test_running_aggregates_carry_across_pieces(spark, skewed, backwards, opening, partitions):
+    running = {name: getattr(scans, name)("value") for name in ("total", "least", "greatest", "nearest")}
     started = [0, 3, 999] if opening else []
     start = table(spark, [{"key": key} | dict.fromkeys(running, opening) for key in started]) if started else None
 
     expected, seen = [], defaultdict(list, {key: [opening] for key in started})
-    for row in sorted(skewed, key=lambda row: (row["time"], row["id"])):
+    for row in sorted(skewed, key=lambda row: (row["time"], row["id"]), reverse=backwards):
         values = seen[row["key"]]
         aggregates = (sum(values), min(values), max(values), values[-1]) if values else [None] * 4
         expected.append(row | dict(zip(running, aggregates)))
         if row["value"] is not None:
             values.append(row["value"])
 
-    scanned = scans.with_preceding(table(spark, skewed), ["key"], ["time", "id"], running, start)
-    assert_same_rows(rows_of(scanned), expected)
+    arguments = (table(spark, skewed), ["key"], ["time", "id"], running)
+    with applied(spark, {"spark.sql.shuffle.partitions": partitions}):
+        scanned = scans.with_following(*arguments) if backwards else scans.with_preceding(*arguments, start)
+        assert_same_rows(rows_of(scanned), expected)
+    assert len(scanned._jdf.queryExecution().optimizedPlan().toString()) < 20_000
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "right", "full", "left_semi", "left_anti"])
@@ -71,7 +75,7 @@ def test_salted_join_equals_the_plain_one(spark, skewed, how):
 
 def test_numbers_rise_with_the_order_and_leave_few_gaps(spark, skewed):
     with applied(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        result = rows_of(numbered(table(spark, skewed), ["time", "id"], "number", after=2**50))
+        result = rows_of(numbered(table(spark, skewed), ["time", "id"], after=2**50, name="number"))
     numbers = [row["number"] for row in sorted(result, key=lambda row: (row["time"], row["id"]))]
 
     assert numbers == sorted(set(numbers))
@@ -79,6 +83,14 @@ def test_numbers_rise_with_the_order_and_leave_few_gaps(spark, skewed):
     assert 2**50 < numbers[0] and numbers[-1] < 2**50 + 2 * len(skewed)
 
 
+def test_ids_are_distinct_and_do_not_depend_on_the_order_of_the_rows(spark, skewed):
+    ids = pairs(with_ids(table(spark, skewed), ["id"], 2**50, "number"), "id", "number")
+
+    assert len(set(ids.values())) == len(skewed)
+    assert all(2**50 < number < 2**50 + 3 * len(skewed) for number in ids.values())
+    assert pairs(with_ids(table(spark, skewed[::-1]).repartition(3), ["id"], 2**50, "number"), "id", "number") == ids
+
+
 def test_components_of_a_long_chain_a_star_and_odd_edges(spark):
     chain, star = range(300), range(1000, 1200)
     edges = [*zip(chain, chain[1:]), *((star[-1], leaf) for leaf in star), (-5, -6), (-6, -5), (-5, -6), (777, 777)]
