@@ -1,11 +1,10 @@
-"""Looking up plans.
-
-The catalogue is joined without a broadcast hint: Spark broadcasts it after checking its file size.
-"""
+"""Looking up plans."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotabook.scaling.sizes import broadcast_if_tiny
+
 
 def catalogue(plans: DataFrame) -> DataFrame:
     """The plans under their lower-cased `plan_id`, with column names that no other table uses."""
@@ -21,7 +20,7 @@ def catalogue(plans: DataFrame) -> DataFrame:
 
 def attach_plan(rows: DataFrame, plans: DataFrame, *columns: str) -> DataFrame:
     """Lower-case `plan_id` and add the given catalogue columns, which are null for an unknown plan."""
-    known = catalogue(plans).select("plan_id", *columns)
+    known = broadcast_if_tiny(catalogue(plans).select("plan_id", *columns))
     return rows.withColumn("plan_id", F.lower("plan_id")).join(known, "plan_id", "left")
 
 
@@ -31,4 +30,4 @@ def attach_plan_by_price(rows: DataFrame, plans: DataFrame) -> DataFrame:
         F.lower(F.min_by("plan_id", "id")).alias("plan_id"),
         F.min_by("device_limit", "id").alias("plan_limit"),
     )
-    return rows.join(by_price, "price_id", "left")
+    return rows.join(broadcast_if_tiny(by_price), "price_id", "left")

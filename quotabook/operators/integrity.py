@@ -10,7 +10,8 @@ from quotabook.functions.columns import labels_that_apply
 from quotabook.functions.frames import union_all
 from quotabook.scaling.joins import salted_join
 from quotabook.scaling.side_by_side import side_by_side
-from quotabook.sources.schemas import ForeignKey, Table, Tables
+from quotabook.scaling.sizes import broadcast_if_tiny
+from quotabook.sources.schemas import PLANS, ForeignKey, Table, Tables
 from quotabook.sources.scratch import materialize
 
 
@@ -31,8 +32,12 @@ def _comparable(column: str) -> Column:
     return F.lower(column) if column == "plan_id" else F.col(column)
 
 
-def _parent_keys(link: ForeignKey, tables: Tables) -> DataFrame:
-    return tables[link.parent].select(_comparable(link.parent_column))
+def _parent_keys(link: ForeignKey, tables: Tables, distinct: bool = False) -> DataFrame:
+    keys = tables[link.parent].select(_comparable(link.parent_column))
+    if link.parent is PLANS:
+        return broadcast_if_tiny(keys.distinct())
+    # Rebalancing after the aggregate lets adaptive execution still split a skewed join with it.
+    return keys.distinct().hint("rebalance") if distinct else keys
 
 
 def _row_id(table: Table) -> Column:
@@ -97,8 +102,7 @@ def screen_rows(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
     cleared = {}
     for link in table.foreign_keys:
         found = f"{link.column}_parent"
-        # An export may repeat a parent. Rebalancing lets adaptive execution still split a skewed join.
-        keys = _parent_keys(link, parents).toDF(found).distinct().hint("rebalance")
+        keys = _parent_keys(link, parents, distinct=True).toDF(found)
         rows = rows.join(keys, _comparable(link.column) == F.col(found), "left")
         broken = F.isnotnull(link.column) & F.isnull(found)
         if link.column in table.required:

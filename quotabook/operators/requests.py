@@ -10,6 +10,7 @@ from quotabook.functions.columns import is_true, labels_that_apply, map_of, non_
 from quotabook.functions.frames import with_costly_column
 from quotabook.functions.times import micros, utc_date
 from quotabook.operators.catalogue import attach_plan
+from quotabook.scaling.sizes import broadcast_if_tiny
 from quotabook.sources.scratch import materialize
 from quotabook.vocabulary import CHECKOUT_COMPLETED, PASSWORD_KEY
 
@@ -82,7 +83,7 @@ def validate_requests(requests: DataFrame, plans: DataFrame) -> DataFrame:
         .when(F.col("kind") == "checkout", labels_that_apply(checkout_errors))
         .otherwise(labels_that_apply({"customerId": non_empty("customer_id").isNull()}))
     )
-    on_sale = plans.select("plan_id", "price", "provider_price_id", "device_limit")
+    on_sale = broadcast_if_tiny(plans.select("plan_id", "price", "provider_price_id", "device_limit"))
     return read.join(on_sale, "plan_id", "left").withColumn("errors", errors).drop("is_object")
 
 

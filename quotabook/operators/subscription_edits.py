@@ -51,12 +51,12 @@ def sequence_edits(commands: DataFrame, subscriptions: DataFrame, plans: DataFra
     return sequenced.where("primary IS NOT NULL")
 
 
-def apply_edits(subscriptions: DataFrame, edits: DataFrame, as_of: datetime) -> DataFrame:
+def apply_edits(subscriptions: DataFrame, edits: DataFrame, as_of: datetime, cancel_trials: bool = True) -> DataFrame:
     """The final form of each subscription that some command from `sequence_edits` applies to.
 
-    Plan changes and reactivations reach active subscriptions, cancels and undos reach trials too,
-    and an ending reaches all that are not yet canceled. The queue is first reduced to one row per
-    user, so a user's subscriptions are never paired with each of their commands.
+    All kinds reach active subscriptions; with `cancel_trials`, cancels and undos reach trials too;
+    an ending reaches all that are not yet canceled. The queue is first reduced to one row per user,
+    so a user's subscriptions are never paired with each of their commands.
     """
     position = F.struct("requested_at", "command_id")
     # A reactivation needs the flag set: by a cancel just before it, or, if it comes first, in storage.
@@ -74,7 +74,7 @@ def apply_edits(subscriptions: DataFrame, edits: DataFrame, as_of: datetime) ->
             F.bool_or(_is(END)).alias("ends"),
         )
     )
-    now, active, trial = instant(as_of), has_status(ACTIVE), has_status(TRIALING)
+    now, active, trial = instant(as_of), has_status(ACTIVE), has_status(TRIALING) & F.lit(cancel_trials)
     replanned = active & F.isnotnull("chosen")
     reactivated = active & F.col("reactivates_stored") & is_true("cancel_at_period_end")
     flag = F.coalesce(F.when(active, F.col("flag")).when(trial, F.col("trial_flag")), F.when(reactivated, False))

@@ -17,7 +17,7 @@ from quotabook.operators.commands import of_kind, valid
 from quotabook.scaling.numbering import numbered
 from quotabook.scaling.side_by_side import together
 from quotabook.sources.ids import UsedIds
-from quotabook.sources.outputs import ERASED_ROWS, HANDLED_COMMANDS, REJECTED_COMMANDS
+from quotabook.sources.outputs import ERASED_ROWS, HANDLED_COMMANDS, HISTORY_ARCHIVE, REJECTED_COMMANDS
 from quotabook.sources.schemas import COMMANDS, DEVICES, EVENT_LOG, HISTORY, OWNERSHIP, SUBSCRIPTIONS, USERS, Tables
 from quotabook.sources.scratch import materialize
 from quotabook.sources.store import Store
@@ -131,6 +131,8 @@ def erase(store: Store) -> DataFrame:
         table: of_kind(commands, kind).select(F.col(column).alias("id")) for table, (kind, column) in _ERASURES.items()
     }
     tables = {table: store.read(table) for table in (*_ERASURES, HISTORY, EVENT_LOG, OWNERSHIP)}
+    if store.folders(HISTORY_ARCHIVE):
+        tables[HISTORY_ARCHIVE] = store.read(HISTORY_ARCHIVE)
     effects = integrity.erasure_effects(tables, requested)
     erased = union_all(
         rows.selectExpr(f"'{table.name}' AS table_name", "row_id", "if(deleted, 'deleted', 'cleared') AS effect")

@@ -16,12 +16,14 @@ from quotabook.streaming.payments import start_checkout_payments, start_failure_
 from quotabook.streaming.quotas import start_quota_watch
 from quotabook.streaming.runner import Source
 
-_DeliveryStream = Callable[[Source, Store, str, str], StreamingQuery]
 
+def _play_deliveries(
+    folder: str, start: Callable[..., StreamingQuery], output: Store, secret: str, batches: int, **options
+) -> Store:
+    def resume(source: Source, checkpoint: str) -> StreamingQuery:
+        return start(source, output, checkpoint, secret, **options)
 
-def _play_deliveries(folder: str, start: _DeliveryStream, output: Store, secret: str, batches: int) -> Store:
-    archive = Store(output.spark, folder).read(DELIVERIES)
-    play_archive(archive, "received_at", lambda source, checkpoint: start(source, output, checkpoint, secret), batches)
+    play_archive(Store(output.spark, folder).read(DELIVERIES), "received_at", resume, batches)
     return output
 
 
@@ -37,7 +39,7 @@ def subscription_change_stream(
     spark: SparkSession, folder: str, secret: str = SAMPLE_SECRET, batches: int = 3
 ) -> DataFrame:
     """The feed of subscription states, each with the state before it."""
-    output = _play_deliveries(folder, start_change_feed, rehearsal(spark, folder), secret, batches)
+    output = _play_deliveries(folder, start_change_feed, rehearsal(spark, folder), secret, batches, memory=None)
     return output.read(outputs.SUBSCRIPTION_CHANGES).select(
         "event_id",
         stable_key("userid", Store(spark, folder).users, "email").alias("account_key"),
@@ -65,7 +67,7 @@ def payment_failure_alert_stream(
     spark: SparkSession, folder: str, secret: str = SAMPLE_SECRET, batches: int = 3
 ) -> DataFrame:
     """The alerts raised for failed payments."""
-    output = _play_deliveries(folder, start_failure_alerts, new_output(spark), secret, batches)
+    output = _play_deliveries(folder, start_failure_alerts, new_output(spark), secret, batches, memory=None)
     return output.read(outputs.PAYMENT_ALERTS)
 
 
@@ -73,7 +75,7 @@ def checkout_payment_stream(
     spark: SparkSession, folder: str, secret: str = SAMPLE_SECRET, batches: int = 3
 ) -> DataFrame:
     """Completed checkouts with their first payment, or without one."""
-    output = _play_deliveries(folder, start_checkout_payments, new_output(spark), secret, batches)
+    output = _play_deliveries(folder, start_checkout_payments, new_output(spark), secret, batches, memory=None)
     return output.read(outputs.CHECKOUT_PAYMENTS)
 
 

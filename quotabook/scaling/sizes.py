@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+_MOST_BROADCAST_BYTES = 1024 * 1024
 _BYTES_WORTH_A_CORE = 256 * 1024
 # Spark does not split the files of a scan any finer than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
@@ -23,6 +24,14 @@ def fits_one_task(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def broadcast_if_tiny(lookup: DataFrame) -> DataFrame:
+    """Ask for a broadcast if the lookup table is tiny, and otherwise leave the join to Spark.
+
+    For a join on a handful of distinct keys, which a shuffle could not spread over the cluster.
+    """
+    return lookup.hint("broadcast") if _estimated_bytes(lookup) <= _MOST_BROADCAST_BYTES else lookup
+
+
 def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
     """Repartition a small scan ahead of costly per-row work; a large one has enough tasks as it is."""
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows)

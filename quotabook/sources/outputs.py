@@ -1,6 +1,7 @@
 """The tables that jobs write beside the billing tables: feeds, refusals, reports and job state."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from quotabook.sources.schemas import COMMANDS, HISTORY, Table
 
@@ -11,7 +12,7 @@ def _output(name: str, columns: Mapping[str, str], **options) -> Table:
 
 QUARANTINED_ROWS = _output("quarantined_rows", {"table_name": "string", "reason": "string", "line": "string"})
 
-HISTORY_ARCHIVE = _output("history_archive", HISTORY.columns, key=HISTORY.key, cluster_by="created_at")
+HISTORY_ARCHIVE = replace(HISTORY, name="history_archive", starts_empty=True)
 
 RETIRED_ROWS = _output("retired_rows", {"table_name": "string", "id": "bigint", "created_at": "timestamp"})
 

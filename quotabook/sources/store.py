@@ -8,6 +8,7 @@ import copy
 import json
 import uuid
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,10 +20,30 @@ from quotabook.sources.schemas import Table, Tables
 from quotabook.sources.tables import conform, empty_table, overlaid, read_table
 
 _VERSIONS = "_versions"
+# A table has two parts: folders of plain rows, and folders of changes that override them by key.
+_ROWS = "rows"
+_CHANGES = "changes"
 _CHANGED_IN = "_changed_in"
 _MOST_CHANGE_SETS = 16
 
 
+@dataclass(frozen=True)
+class _Write:
+    """A new folder for one part of a table, which joins that part's folders or supersedes them."""
+
+    table: Table
+    rows: DataFrame
+    location: str
+    part: str
+    supersedes: bool
+
+    def run(self) -> tuple[DataFrame, bool]:
+        """Write the folder; return its rows, and whether the table needs to list it."""
+        self.rows.write.parquet(self.location)
+        written = read_table(self.rows.sparkSession, self.table, self.location)
+        return written, self.supersedes or not written.isEmpty()
+
+
 class Store:
     """The tables at `location`, as of its latest version or a given one.
 
@@ -77,10 +98,18 @@ class Store:
             self._frames[table] = self._assemble(table)
         return self._frames[table]
 
+    def appended_since(self, table: Table, version: int) -> DataFrame:
+        """The rows appended after an earlier version, for a consumer that follows a feed."""
+        known, present = Store(self.spark, self.location, version).folders(table), self._entry(table)[_ROWS]
+        if present[: len(known)] != known:
+            raise ValueError(f"{table.name} has been rewritten since version {version}; read it whole")
+        new = present[len(known) :]
+        return read_table(self.spark, table, *new) if new else empty_table(self.spark, table)
+
     def folders(self, table: Table) -> list[str]:
         """Where the table's files are; what lies in a listed folder never changes."""
         entry = self._entry(table)
-        return entry["rows"] + entry["changes"]
+        return entry[_ROWS] + entry[_CHANGES]
 
     def progress(self, name: str) -> int | None:
         """The mark that a job last published under this name."""
@@ -100,36 +129,25 @@ class Store:
         key, that take the place of stored ones or are added. Appends and upserts write only the
         given rows, so their cost does not grow with the table.
         """
+        writes = [self._new_write(table, rows, _ROWS, supersedes=True) for table, rows in (replace or {}).items()]
+        writes += [self._new_write(table, rows, _ROWS) for table, rows in (append or {}).items()]
+        for table, rows in (upsert or {}).items():
+            if len(self._entry(table)[_CHANGES]) >= _MOST_CHANGE_SETS:
+                earlier = self._latest_changes(table).join(rows, list(table.key), "left_anti")
+                writes.append(self._new_write(table, earlier, _CHANGES, supersedes=True))
+            writes.append(self._new_write(table, rows, _CHANGES))
+        outcomes = side_by_side(self.spark, _Write.run, writes)
+
         manifest = copy.deepcopy(self._manifest)
         manifest["progress"].update(progress or {})
-        writes: dict[str, DataFrame] = {}
-        written: dict[Table, str] = {}
-
-        def stage(table: Table, rows: DataFrame, part: str) -> str:
-            location = f"{self.location}/{table.name}/{self.version + 1:010d}-{uuid.uuid4().hex}"
-            rows = conform(rows, table)
-            if part == "changes":
-                rows = rows.withColumn(_CHANGED_IN, F.lit(self.version + 1).cast("bigint"))
-            writes[location] = rows.sortWithinPartitions(table.cluster_by) if table.cluster_by else rows
-            manifest["tables"].setdefault(table.name, self._entry(table))[part].append(location)
-            return location
-
-        for table, rows in (replace or {}).items():
-            manifest["tables"][table.name] = {"rows": [], "changes": []}
-            written[table] = stage(table, rows, "rows")
-        for table, rows in (append or {}).items():
-            written[table] = stage(table, rows, "rows")
-        for table, rows in (upsert or {}).items():
-            change_sets = self._entry(table)["changes"]
-            if len(change_sets) >= _MOST_CHANGE_SETS:
-                manifest["tables"][table.name]["changes"] = []
-                earlier = self._latest_changes(table, change_sets)
-                stage(table, earlier.join(rows, list(table.key), "left_anti"), "changes")
-            written[table] = stage(table, rows, "changes")
-
-        side_by_side(self.spark, lambda location: writes[location].write.parquet(location), writes)
+        for write, (_, needed) in zip(writes, outcomes):
+            entry = manifest["tables"].setdefault(write.table.name, self._entry(write.table))
+            if write.supersedes:
+                entry.update({_CHANGES: [], write.part: []})
+            if needed:
+                entry[write.part].append(write.location)
         self._commit(manifest)
-        return {table: read_table(self.spark, table, location) for table, location in written.items()}
+        return {write.table: written for write, (written, _) in zip(writes, outcomes)}
 
     def fork(self, location: str) -> "Store":
         """A new store that starts from this version without copying or ever changing its files."""
@@ -150,9 +168,19 @@ class Store:
         unused = []
         for name, entry in self._manifest["tables"].items():
             folders = {f"{self.location}/{name}/{folder}" for folder in self._folder.names(name)}
-            unused += sorted(folders.difference(entry["rows"], entry["changes"]))
+            unused += sorted(folders.difference(entry[_ROWS], entry[_CHANGES]))
         return unused
 
+    def _new_write(self, table: Table, rows: DataFrame, part: str, supersedes: bool = False) -> _Write:
+        version = self.version + 1
+        rows = conform(rows, table)
+        if part == _CHANGES:
+            rows = rows.withColumn(_CHANGED_IN, F.lit(version).cast("bigint"))
+        if table.cluster_by:
+            rows = rows.sortWithinPartitions(table.cluster_by)
+        location = f"{self.location}/{table.name}/{version:010d}-{uuid.uuid4().hex}"
+        return _Write(table, rows, location, part, supersedes)
+
     def _open(self, version: int) -> None:
         self.version = version
         self._frames: dict[Table, DataFrame] = {}
@@ -170,19 +198,20 @@ class Store:
             return self._manifest["tables"][table.name]
         exports, name = self._manifest["exports"], f"{table.name}.parquet"
         folder = self._folder if exports == self.location else Folder(self.spark, exports)
-        return {"rows": [f"{exports}/{name}"] if folder.contains(name) else [], "changes": []}
+        return {_ROWS: [f"{exports}/{name}"] if folder.contains(name) else [], _CHANGES: []}
 
     def _assemble(self, table: Table) -> DataFrame:
         entry = self._entry(table)
-        if entry["rows"]:
-            rows = read_table(self.spark, table, *entry["rows"])
-        elif table.starts_empty or entry["changes"]:
+        if entry[_ROWS]:
+            rows = read_table(self.spark, table, *entry[_ROWS])
+        elif table.starts_empty or entry[_CHANGES]:
             rows = empty_table(self.spark, table)
         else:
             raise FileNotFoundError(f"there is no table {table.name} at {self.location}")
-        return overlaid(rows, self._latest_changes(table, entry["changes"]), table) if entry["changes"] else rows
+        return overlaid(rows, self._latest_changes(table), table) if entry[_CHANGES] else rows
 
-    def _latest_changes(self, table: Table, change_sets: list[str]) -> DataFrame:
+    def _latest_changes(self, table: Table) -> DataFrame:
+        change_sets = self._entry(table)[_CHANGES]
         if len(change_sets) == 1:
             return read_table(self.spark, table, *change_sets)
         changes = self.spark.read.schema(f"{table.ddl}, {_CHANGED_IN} bigint").parquet(*change_sets)

@@ -19,7 +19,8 @@ from quotabook.sources.scratch import materialize
 from quotabook.sources.store import Store
 from quotabook.streaming.runner import Progress, Source, start_publishing
 
-# How long the event log is kept, and so how long a redelivery is recognized elsewhere.
+# How far back a stream looks for an earlier delivery, which bounds what each batch reads. The event
+# log is kept just as long. A `memory` of None looks all the way back.
 EVENT_MEMORY = timedelta(days=90)
 
 

@@ -13,17 +13,14 @@ from quotabook.sources.schemas import DELIVERIES
 from quotabook.sources.scratch import materialize
 from quotabook.sources.store import Store
 from quotabook.sources.tables import conform
-from quotabook.streaming.intake import take_in
+from quotabook.streaming.intake import EVENT_MEMORY, take_in
 from quotabook.streaming.runner import Progress, Source, start_publishing
 
 
 def start_failure_alerts(
-    source: Source, output: Store, checkpoint: str, secret: str, memory: timedelta | None = None
+    source: Source, output: Store, checkpoint: str, secret: str, memory: timedelta | None = EVENT_MEMORY
 ) -> StreamingQuery:
-    """Append every failed payment to payment_alerts, with the customer's run of failures so far.
-
-    `memory` limits how far back redeliveries are looked for.
-    """
+    """Append every failed payment to payment_alerts, with the customer's run of failures so far."""
 
     def handle_batch(batch: DataFrame, progress: Progress) -> None:
         intake = take_in(batch, output, secret, memory).materialized()
@@ -45,7 +42,7 @@ def start_checkout_payments(
     checkpoint: str,
     secret: str,
     tolerance: timedelta = timedelta(hours=1),
-    memory: timedelta | None = None,
+    memory: timedelta | None = EVENT_MEMORY,
 ) -> StreamingQuery:
     """Keep checkout_payments current: a checkout is listed at once, and completed when its payment comes.
 

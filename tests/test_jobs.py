@@ -153,6 +153,15 @@ def test_erasure_deletes_dependants_and_unlinks_the_rest(store_of):
     assert pairs(store.ownership, "deviceid", "transferred_from") == {2: None}
 
 
+def test_erasure_reaches_archived_history(store_of):
+    old_entries = [{"id": n, "userid": n, "event_type": "migrated", "created_at": NOW - 999 * DAY} for n in (1, 2)]
+    erasure = queue({"kind": "delete_user", "userid": 1})
+    store = store_of({USERS: [user(1), user(2)], HISTORY: old_entries, COMMANDS: erasure})
+    upkeep.monthly_cleanup(store, NOW)
+    commands.erase(store)
+    assert pairs(store.read(outputs.HISTORY_ARCHIVE), "id", "userid") == {2: 2}
+
+
 def test_expiry_is_noted_once(store_of):
     ends = {1: NOW - 10 * DAY - TICK, 2: NOW - 10 * DAY, 3: None}
     store = store_of(

@@ -31,6 +31,18 @@ def test_versions_add_up_and_old_ones_stay_readable(spark, store_of):
     assert names(Store(spark, store.location, version=1)) == {1: "a", 2: "b", 3: "c"}
 
 
+def test_a_consumer_follows_appends_until_the_table_is_rewritten(spark, store_of):
+    store = store_of({USERS: [user(1)]})
+    for batch in ([user(2)], [], [user(3), user(4)]):
+        store.publish(append={USERS: frame(spark, USERS, batch)})
+
+    assert len(store.folders(USERS)) == 3
+    assert [store.appended_since(USERS, version).count() for version in range(4)] == [3, 2, 2, 0]
+    upkeep.compact(store)
+    with pytest.raises(ValueError, match="rewritten"):
+        store.appended_since(USERS, 3)
+
+
 def test_a_failed_write_publishes_nothing(spark, store_of):
     store = store_of({USERS: [user(1, name="a")], DEVICES: [{"id": 1}]})
     broken = store.devices.withColumn("name", F.raise_error("made to fail").cast("string"))
