@@ -11,6 +11,7 @@ from quotabook.functions.times import days_between, in_utc, instant
 from quotabook.operators.subscriptions import lower_cased
 from quotabook.scaling import scans
 from quotabook.scaling.joins import salted_join
+from quotabook.scaling.sizes import spread_over_cores
 from quotabook.sources.scratch import materialize
 from quotabook.vocabulary import ENTRY_PAYMENT_FAILED, ENTRY_PAYMENT_SUCCEEDED, ENTRY_PLAN_CHANGED
 
@@ -93,7 +94,7 @@ def payment_recovery(history: DataFrame) -> DataFrame:
     payments = history.where(F.col("event_type").isin(ENTRY_PAYMENT_FAILED, ENTRY_PAYMENT_SUCCEEDED))
     details = json_text.fields("metadata", "invoice_id variant, amount variant")
     attempts = materialize(
-        with_costly_column(payments, "details", details)
+        with_costly_column(spread_over_cores(payments, "id"), "details", details)
         .select(
             "id",
             "userid",

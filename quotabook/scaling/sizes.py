@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 _MOST_BROADCAST_BYTES = 1024 * 1024
 _BYTES_WORTH_A_CORE = 256 * 1024
-# Spark does not split the files of a scan any finer than this.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+# A scan cannot give a Parquet row group, which is usually up to this large, to more than one task.
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -36,4 +36,4 @@ def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
     """Repartition a small scan ahead of costly per-row work; a large one has enough tasks as it is."""
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows)
     tasks = min(cores, size // _BYTES_WORTH_A_CORE)
-    return rows.repartition(tasks, key) if tasks > 2 * max(size // _SMALLEST_SPLIT_BYTES, 1) else rows
+    return rows.repartition(tasks, key) if tasks > 2 * max(size // _ROW_GROUP_BYTES, 1) else rows
