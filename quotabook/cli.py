@@ -93,12 +93,12 @@ def _database(options: Options) -> Database:
 
 def _pull(store: Store, options: Options) -> None:
     """Fill the store from the live database."""
-    database_sync.pull(_database(options), store)
+    database_sync.pull(store, _database(options))
 
 
-def _push(store: Store, options: Options) -> None:
+def _push(store: Store, options: Options) -> DataFrame:
     """Write the rows that jobs have changed back to the live database."""
-    database_sync.push(store, _database(options))
+    return database_sync.push(store, _database(options))
 
 
 def _webhooks(store: Store, options: Options) -> None:

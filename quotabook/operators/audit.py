@@ -87,48 +87,31 @@ def derive_history(before: DataFrame, after: DataFrame, as_of: datetime, highest
 def stamp_entries(commands: DataFrame, subscriptions: DataFrame, users: DataFrame, as_of: datetime) -> DataFrame:
     """Turn queued entries into history rows that show their subscription's present plan and status.
 
-    An entry goes on the subscription it names, or else on its user's lowest-id one. Per `command_id`,
-    the `outcome` is appended, skipped (there is no subscription), or rejected with a `reason`.
+    An entry goes on the subscription it names, or else on its user's lowest-id one; without either,
+    `subscription_id` is null. Each row keeps its `command_id` and has a `reason` if it is rejected.
     """
-    stamps = subscriptions.selectExpr(
-        "id", "userid", "struct(id, lower(plan_id) AS plan_id, lower(status) AS status) AS stamp"
-    )
+    stamps = lower_cased(subscriptions).selectExpr("id", "userid", "struct(id, plan_id, status) AS stamp")
     accounts = users.selectExpr("id AS userid", "true AS known").join(
         primary_subscriptions(stamps, "stamp"), "userid", "left"
     )
-    judged = (
+    return (
         salted_join(commands, accounts, "userid", "left", spread_by="id")
         .join(stamps.selectExpr("id AS subscription_id", "stamp AS named"), "subscription_id", "left")
+        .withColumns({"stamp": F.expr("if(subscription_id IS NULL, stamp, named)"), "created_at": instant(as_of)})
         .selectExpr(
             "id AS command_id",
             "requested_at",
             "userid",
+            "stamp.id AS subscription_id",
+            "stamp.plan_id",
+            "stamp.status",
             "event_type",
             "description",
-            "details",
-            "if(subscription_id IS NULL, stamp, named) AS stamp",
+            "details AS metadata",
+            "created_at",
             """CASE WHEN event_type IS NULL THEN 'missing_event_type'
                     WHEN known IS NULL THEN 'unknown_user'
                     WHEN subscription_id IS NOT NULL AND named IS NULL THEN 'unknown_subscription'
                END AS reason""",
         )
     )
-    appended = F.expr("reason IS NULL AND stamp IS NOT NULL")
-    content = {
-        "subscription_id": F.col("stamp.id"),
-        "plan_id": F.col("stamp.plan_id"),
-        "status": F.col("stamp.status"),
-        "description": F.col("description"),
-        "metadata": F.col("details"),
-        "created_at": instant(as_of),
-    }
-    outcome = F.when(appended, "appended").when(F.isnull("reason"), "skipped").otherwise("rejected")
-    return judged.select(
-        "command_id",
-        "userid",
-        "event_type",
-        outcome.alias("outcome"),
-        *(F.when(appended, value).alias(name) for name, value in content.items()),
-        "reason",
-        "requested_at",
-    )

@@ -2,6 +2,7 @@
 
 A job publishes its changes together with the ids of the commands it handled, so running it again
 applies none of them twice. Commands that it cannot apply go to rejected_commands with the reason.
+Every job returns the rows it wrote, by table.
 """
 
 from datetime import datetime
@@ -14,6 +15,7 @@ from quotabook.operators import attributes, audit, entitlements, integrity, owne
 from quotabook.operators import subscription_changes as changes
 from quotabook.operators import subscription_edits as edits
 from quotabook.operators.commands import of_kind, valid
+from quotabook.plans.tidy import tidy
 from quotabook.scaling.numbering import numbered
 from quotabook.scaling.side_by_side import together
 from quotabook.sources.ids import UsedIds
@@ -36,8 +38,15 @@ def pending(store: Store, *kinds: str) -> DataFrame:
     return of_kind(store.read(COMMANDS), *kinds).join(store.read(HANDLED_COMMANDS), "id", "left_anti")
 
 
-def _receipts(judged: DataFrame) -> Tables:
-    return {HANDLED_COMMANDS: judged, REJECTED_COMMANDS: judged.where("reason IS NOT NULL")}
+def _handled(commands: DataFrame, made: DataFrame | None = None) -> Tables:
+    """Mark commands as handled; `made` has the rows they made, each with its `command_id`."""
+    if made is None:
+        return {HANDLED_COMMANDS: commands.withColumn("row_id", F.lit(None))}
+    return {HANDLED_COMMANDS: commands.join(made.selectExpr("command_id AS id", "id AS row_id"), "id", "left")}
+
+
+def _receipts(judged: DataFrame, made: DataFrame | None = None) -> Tables:
+    return {**_handled(judged, made), REJECTED_COMMANDS: judged.where("reason IS NOT NULL")}
 
 
 def _publish_subscriptions(
@@ -51,8 +60,9 @@ def _publish_subscriptions(
     )
 
 
+@tidy
 def upsert_subscriptions(store: Store, as_of: datetime) -> Tables:
-    """Write queued subscription images, note their net changes, and sync the users. Returns what it wrote."""
+    """Write queued subscription images, note their net changes, and sync the users."""
     ids, stored = UsedIds(store, SUBSCRIPTIONS, HISTORY), store.subscriptions
     judged = materialize(changes.judge_upserts(pending(store, "upsert_subscription"), store.users, store.plans))
     changed = materialize(changes.upsert_subscriptions(stored, valid(judged), as_of, ids.highest(SUBSCRIPTIONS)))
@@ -60,18 +70,19 @@ def upsert_subscriptions(store: Store, as_of: datetime) -> Tables:
     return _publish_subscriptions(store, changed, history, changed, _receipts(judged))
 
 
-def create_subscriptions(store: Store, as_of: datetime) -> DataFrame:
-    """Open the requested subscriptions and sync their users. Returns the commands with their `reason`."""
+@tidy
+def create_subscriptions(store: Store, as_of: datetime) -> Tables:
+    """Open the requested subscriptions and sync their users."""
     ids = UsedIds(store, SUBSCRIPTIONS, HISTORY)
     judged = materialize(changes.judge_creations(pending(store, "create_subscription"), store.users, store.plans))
     opened = changes.create_subscriptions(valid(judged), as_of, ids.highest(SUBSCRIPTIONS))
     history = audit.derive_history(opened.limit(0), opened, as_of, ids.highest(HISTORY))
-    _publish_subscriptions(store, opened, history, opened, _receipts(judged))
-    return judged
+    return _publish_subscriptions(store, opened, history, opened, _receipts(judged, made=opened))
 
 
+@tidy
 def edit_subscriptions(store: Store, as_of: datetime) -> Tables:
-    """Apply plan changes, cancellations, reactivations and endings. Returns what it wrote."""
+    """Apply plan changes, cancellations, reactivations and endings."""
     commands, stored = pending(store, *edits.KINDS), store.subscriptions
     sequenced = materialize(edits.sequence_edits(commands, stored, store.plans))
     entries = edits.edit_history(stored, sequenced, as_of)
@@ -82,49 +93,53 @@ def edit_subscriptions(store: Store, as_of: datetime) -> Tables:
         lambda: numbered(entries, entry_order, after=UsedIds(store, HISTORY).highest(HISTORY)),
     )
     touched = changed.select("userid").union(of_kind(sequenced, edits.END).select("userid"))
-    return _publish_subscriptions(store, changed, history, touched, {HANDLED_COMMANDS: commands})
+    return _publish_subscriptions(store, changed, history, touched, _handled(commands))
 
 
 def sync_entitlements(store: Store) -> Tables:
-    """Recompute the limit and expiry of the users that commands name. Returns what it wrote."""
+    """Recompute the limit and expiry of the users that commands name."""
     commands = pending(store, "sync_user")
     synced = entitlements.sync_entitlements(store.users, store.subscriptions, commands)
-    return store.publish(upsert={USERS: synced}, append={HANDLED_COMMANDS: commands})
+    return store.publish(upsert={USERS: synced}, append=_handled(commands))
 
 
-def append_history(store: Store, as_of: datetime) -> DataFrame:
-    """Add queued audit entries to the history. Returns each command's outcome."""
+@tidy
+def append_history(store: Store, as_of: datetime) -> Tables:
+    """Add queued audit entries to the history, skipping those of users without a subscription."""
     commands = pending(store, "add_history")
     stamped = numbered(
         audit.stamp_entries(commands, store.subscriptions, store.users, as_of),
         ["requested_at", "command_id"],
         after=UsedIds(store, HISTORY).highest(HISTORY),
     )
+    entries = valid(stamped).where("subscription_id IS NOT NULL")
     judged = commands.join(stamped.selectExpr("command_id AS id", "reason"), "id")
-    store.publish(append={HISTORY: stamped.where("outcome = 'appended'"), **_receipts(judged)})
-    return stamped.drop("id", "reason", "requested_at")
+    return store.publish(append={HISTORY: entries, **_receipts(judged, made=entries)})
 
 
+@tidy
 def change_ownership(store: Store, as_of: datetime) -> Tables:
-    """Assign, transfer and remove the owners of devices. Returns what it wrote."""
+    """Assign, transfer and remove the owners of devices."""
     commands = pending(store, ownership_changes.ASSIGN, ownership_changes.REMOVE)
     judged = materialize(ownership_changes.judge_ownership_changes(commands, store.users, store.devices))
     ownership = ownership_changes.apply_ownership_changes(store.ownership, valid(judged), as_of)
     return store.publish(replace={OWNERSHIP: ownership}, append=_receipts(judged))
 
 
+@tidy
 def patch_accounts(store: Store) -> Tables:
-    """Apply queued changes to limits, disabled flags and attributes. Returns what it wrote."""
+    """Apply queued changes to limits, disabled flags and attributes."""
     judged = materialize(attributes.judge_patches(pending(store, "patch_account"), store.users))
     patched = attributes.patch_accounts(store.users, valid(judged))
     return store.publish(upsert={USERS: patched}, append=_receipts(judged))
 
 
-def erase(store: Store) -> DataFrame:
+@tidy
+def erase(store: Store) -> Tables:
     """Delete the requested users, devices and subscriptions with all that depends on them.
 
-    Returns the affected rows, which are also kept in erased_rows. The data is gone from disk once
-    the store's unused folders have been removed.
+    The affected rows are listed in erased_rows. Their data is gone from disk once the store's
+    unused folders have been removed.
     """
     commands = pending(store, *(kind for kind, _ in _ERASURES.values()))
     requested = {
@@ -138,11 +153,10 @@ def erase(store: Store) -> DataFrame:
         rows.selectExpr(f"'{table.name}' AS table_name", "row_id", "if(deleted, 'deleted', 'cleared') AS effect")
         for table, rows in effects.items()
     )
-    written = store.publish(
+    return store.publish(
         replace={table: integrity.after_erasure(rows, table, effects[table]) for table, rows in tables.items()},
-        append={ERASED_ROWS: erased, HANDLED_COMMANDS: commands},
+        append={ERASED_ROWS: erased, **_handled(commands)},
     )
-    return written[ERASED_ROWS]
 
 
 def work_off_queue(store: Store, as_of: datetime) -> None:

@@ -2,16 +2,16 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotabook.functions.frames import union_all
 from quotabook.operators.integrity import parents_first, screen_rows
 from quotabook.plans.views import register_views
 from quotabook.scaling.side_by_side import side_by_side
-from quotabook.sources.outputs import QUARANTINED_ROWS
-from quotabook.sources.schemas import BILLING_TABLES, Table
-from quotabook.sources.scratch import materialize
+from quotabook.sources.outputs import LOAD_REPORT, QUARANTINED_ROWS
+from quotabook.sources.schemas import BILLING_TABLES, Table, Tables
+from quotabook.sources.scratch import materialize, scratch_scope
 from quotabook.sources.store import Store
 from quotabook.sources.tables import EXPORT_FORMAT, read_export
 
@@ -21,28 +21,38 @@ def load_store(exports: str, store: Store, as_of: datetime) -> DataFrame:
 
     A row that is unreadable, lacks a required value or depends on a missing row goes to
     quarantined_rows with the reason. The report views are registered on the loaded store. Returns
-    the counts per table; running it again gives the same store.
+    load_report, the counts per table. Running it again gives the same store.
     """
+    with scratch_scope(store.spark):
+        screened = _screened(store.spark, exports, as_of)
+        verdicts = union_all(
+            rows.select(F.lit(table.name).alias("table_name"), "reason", "line", "cleared")
+            for table, rows in screened.items()
+        )
+        store.publish(replace={**_admitted(screened), QUARANTINED_ROWS: verdicts.where("reason IS NOT NULL")})
+        report = store.publish(replace={LOAD_REPORT: _load_report(store, verdicts)})[LOAD_REPORT]
+    register_views(store, as_of)
+    return report
+
+
+def _admitted(screened: Tables) -> Tables:
+    return {table: rows.where("reason IS NULL") for table, rows in screened.items()}
+
+
+def _screened(spark: SparkSession, exports: str, as_of: datetime) -> Tables:
+    """Every exported row, with the `reason` and the `line` to quarantine if it is refused."""
     screened: dict[Table, DataFrame] = {}
-    admitted: dict[Table, DataFrame] = {}
 
     def screen(table: Table) -> DataFrame:
-        rows = screen_rows(read_export(store.spark, table, f"{exports}/{table.name}.jsonl", as_of), table, admitted)
+        exported = read_export(spark, table, f"{exports}/{table.name}.jsonl", as_of)
+        rows = screen_rows(exported, table, _admitted(screened))
         reason = F.expr("if(unreadable IS NULL, reason, 'unreadable')")
         line = F.coalesce("unreadable", F.to_json(F.struct(*table.columns), EXPORT_FORMAT))
         return materialize(rows.withColumns({"reason": reason, "line": F.when(reason.isNotNull(), line)}))
 
     for wave in parents_first(BILLING_TABLES):
-        screened.update(zip(wave, side_by_side(store.spark, screen, wave)))
-        admitted.update({table: screened[table].where("reason IS NULL") for table in wave})
-
-    verdicts = union_all(
-        rows.select(F.lit(table.name).alias("table_name"), "reason", "line", "cleared")
-        for table, rows in screened.items()
-    )
-    store.publish(replace={**admitted, QUARANTINED_ROWS: verdicts.where("reason IS NOT NULL")})
-    register_views(store, as_of)
-    return _load_report(store, verdicts)
+        screened.update(zip(wave, side_by_side(spark, screen, wave)))
+    return screened
 
 
 def _load_report(store: Store, verdicts: DataFrame) -> DataFrame:

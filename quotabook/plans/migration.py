@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quotabook.functions.frames import metrics, union_all
 from quotabook.functions.times import instant
 from quotabook.operators import accounts, attributes, backfill, entitlements, revenue
+from quotabook.plans.tidy import tidy
 from quotabook.scaling.numbering import with_ids
 from quotabook.sources import outputs
 from quotabook.sources.ids import UsedIds
@@ -53,12 +54,12 @@ def _table_counts(store: Store) -> DataFrame:
     return backfill.migration_summary(store.users, store.subscriptions, store.ownership, store.history)
 
 
-def backfill_from_attributes(store: Store, as_of: datetime) -> DataFrame:
-    """Open subscriptions from legacy attributes and write rejected_users. Returns each user's outcome."""
+@tidy
+def backfill_from_attributes(store: Store, as_of: datetime) -> Tables:
+    """Open subscriptions from legacy attributes and write rejected_users. Returns the rows it wrote."""
     judged = _judged_attributes(store, as_of)
     opened = _as_subscriptions(_inserted(judged), UsedIds(store, SUBSCRIPTIONS), as_of)
-    store.publish(append={SUBSCRIPTIONS: opened}, replace=_rejected(judged))
-    return judged
+    return store.publish(append={SUBSCRIPTIONS: opened}, replace=_rejected(judged))
 
 
 def backfill_from_limits(store: Store, as_of: datetime) -> DataFrame:
@@ -84,6 +85,7 @@ def strip_attributes(store: Store) -> DataFrame:
     return store.publish(upsert={USERS: attributes.strip_attributes(store.users)})[USERS]
 
 
+@tidy
 def legacy_migration(store: Store, as_of: datetime) -> DataFrame:
     """Run all backfills and sync the accounts, then write the reports to check the result by.
 
@@ -126,6 +128,7 @@ def legacy_migration(store: Store, as_of: datetime) -> DataFrame:
     return store.publish(replace=reports)[outputs.MIGRATION_SUMMARY]
 
 
+@tidy
 def quick_migration(store: Store, as_of: datetime) -> Tables:
     """Give every limited account without a subscription one for a year, whatever its attributes say.
 

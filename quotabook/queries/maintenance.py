@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotabook.functions import json_text
-from quotabook.functions.times import instant
 from quotabook.operators.attributes import string_attribute
 from quotabook.operators.audit import old_value
 from quotabook.operators.deliveries import PROVIDER_TIMES
@@ -14,9 +13,10 @@ from quotabook.operators.subscriptions import lower_cased
 from quotabook.plans import commands, upkeep
 from quotabook.queries.common import SAMPLE_TIME, flagged, rehearsal, stable_key
 from quotabook.scaling.joins import salted_join
-from quotabook.sources.schemas import HISTORY, OWNERSHIP, USERS
+from quotabook.sources.outputs import ERASED_ROWS, HANDLED_COMMANDS, REJECTED_COMMANDS
+from quotabook.sources.schemas import COMMANDS, HISTORY, OWNERSHIP, SUBSCRIPTIONS, USERS, Table, Tables
 from quotabook.sources.store import Store
-from quotabook.vocabulary import ACTIVE, BILLING_KEYS
+from quotabook.vocabulary import BILLING_KEYS
 
 
 def upsert_subscriptions(spark: SparkSession, folder: str, as_of: datetime = SAMPLE_TIME) -> DataFrame:
@@ -57,23 +57,32 @@ def derive_history(spark: SparkSession, folder: str, as_of: datetime = SAMPLE_TI
     )
 
 
+def _with_fate(store: Store, written: Tables, made_in: Table) -> DataFrame:
+    """The commands that a job handled, with the `reason` for rejecting each, or the row that it `made`."""
+    made = written[made_in].selectExpr("id AS row_id", "struct(*) AS made")
+    return (
+        store.read(COMMANDS)
+        .join(written[HANDLED_COMMANDS], "id")
+        .join(written[REJECTED_COMMANDS].select("id", "reason"), "id", "left")
+        .join(made, "row_id", "left")
+    )
+
+
 def create_subscriptions(spark: SparkSession, folder: str, as_of: datetime = SAMPLE_TIME) -> DataFrame:
     """What became of each request to open a subscription, and how many its user then holds."""
     store = rehearsal(spark, folder)
-    judged = commands.create_subscriptions(store, as_of)
+    written = commands.create_subscriptions(store, as_of)
     held = store.subscriptions.groupBy("userid").count()
-    if_created = {
-        "device_limit": F.col("plan_limit"),
-        "status": F.lit(ACTIVE),
-        "start_date": instant(as_of),
-        "user_subscriptions": F.col("count"),
-    }
-    return salted_join(judged, held, "userid", "left", spread_by="id").select(
-        F.col("id").alias("command_id"),
+    opened = salted_join(written[SUBSCRIPTIONS], held, "userid", spread_by="id")
+    return _with_fate(store, {**written, SUBSCRIPTIONS: opened}, SUBSCRIPTIONS).selectExpr(
+        "id AS command_id",
         "userid",
-        "plan_id",
-        F.coalesce("reason", F.lit("created")).alias("outcome"),
-        *(F.when(F.isnull("reason"), value).alias(name) for name, value in if_created.items()),
+        "lower(plan_id) AS plan_id",
+        "coalesce(reason, 'created') AS outcome",
+        "made.device_limit",
+        "made.status",
+        "made.start_date",
+        "made.count AS user_subscriptions",
     )
 
 
@@ -114,7 +123,14 @@ def bulk_sync(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_history(spark: SparkSession, folder: str, as_of: datetime = SAMPLE_TIME) -> DataFrame:
     """What became of each queued audit entry."""
-    return commands.append_history(rehearsal(spark, folder), as_of)
+    store = rehearsal(spark, folder)
+    return _with_fate(store, commands.append_history(store, as_of), HISTORY).selectExpr(
+        "id AS command_id",
+        "userid",
+        "event_type",
+        "CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN made IS NULL THEN 'skipped' ELSE 'appended' END AS outcome",
+        *(f"made.{name}" for name in ("subscription_id", "plan_id", "status", "description", "metadata", "created_at")),
+    )
 
 
 def apply_ownership_changes(spark: SparkSession, folder: str, as_of: datetime = SAMPLE_TIME) -> DataFrame:
@@ -138,7 +154,7 @@ def patch_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that the queued erasures delete or unlink."""
-    return commands.erase(rehearsal(spark, folder))
+    return commands.erase(rehearsal(spark, folder))[ERASED_ROWS]
 
 
 def expire_past_due(

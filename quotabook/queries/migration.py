@@ -9,6 +9,7 @@ from quotabook.functions import json_text
 from quotabook.operators import attributes, backfill, entitlements, integrity, provider
 from quotabook.plans import migration
 from quotabook.queries.common import SAMPLE_TIME, flagged, rehearsal
+from quotabook.sources.outputs import REJECTED_USERS
 from quotabook.sources.schemas import BILLING_TABLES, HISTORY, PROVIDER_OBJECTS, SUBSCRIPTIONS
 from quotabook.sources.store import Store
 
@@ -45,7 +46,22 @@ def quick_migration(spark: SparkSession, folder: str, as_of: datetime = SAMPLE_T
 
 def backfill_from_attributes(spark: SparkSession, folder: str, as_of: datetime = SAMPLE_TIME) -> DataFrame:
     """The subscriptions that legacy attributes yield, and the accounts whose attributes are unusable."""
-    return migration.backfill_from_attributes(rehearsal(spark, folder), as_of)
+    written = migration.backfill_from_attributes(rehearsal(spark, folder), as_of)
+    inserted = written[SUBSCRIPTIONS].selectExpr(
+        "userid",
+        "'inserted' AS outcome",
+        "plan_id",
+        "status",
+        "device_limit",
+        "provider_customer_id",
+        "provider_subscription_id",
+        "provider_payment_method_id",
+        "start_date",
+        "current_period_end",
+        "cancel_at_period_end",
+    )
+    rejected = written[REJECTED_USERS].withColumnRenamed("reason", "outcome")
+    return inserted.unionByName(rejected, allowMissingColumns=True)
 
 
 def backfill_from_limits(spark: SparkSession, folder: str, as_of: datetime = SAMPLE_TIME) -> DataFrame:

@@ -3,16 +3,14 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
 
-
-def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def side_by_side[Item, Result](
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
     """Run `action` on every item, under the caller's job group, and return the results in order."""
     with ThreadPoolExecutor() as pool:
         started = [
@@ -21,6 +19,6 @@ def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: I
     return [future.result() for future in started]
 
 
-def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+def together[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """`side_by_side` for actions that differ from each other."""
     return side_by_side(spark, lambda action: action(), actions)

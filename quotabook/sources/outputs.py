@@ -18,7 +18,8 @@ RETIRED_ROWS = _output("retired_rows", {"table_name": "string", "id": "bigint",
 
 ERASED_ROWS = _output("erased_rows", {"table_name": "string", "row_id": "bigint", "effect": "string"})
 
-HANDLED_COMMANDS = _output("handled_commands", {"id": "bigint"})
+# `row_id` is the subscription or audit entry that a command made, if it made exactly one.
+HANDLED_COMMANDS = _output("handled_commands", {"id": "bigint", "row_id": "bigint"})
 
 REJECTED_COMMANDS = _output("rejected_commands", {**COMMANDS.columns, "reason": "string"})
 
@@ -160,7 +161,9 @@ REFUSED_CHECKOUTS = _output(
     key=("seq",),
 )
 
-# Reports for people to read after a migration; they have the columns of their operators.
+# Reports for people to read after a job; they have whatever columns they are written with.
+LOAD_REPORT = Table("load_report")
+SYNC_REPORT = Table("sync_report")
 MIGRATION_SUMMARY = Table("migration_summary")
 SUBSCRIBERS_BY_PLAN = Table("subscribers_by_plan")
 SUBSCRIPTION_ROSTER = Table("subscription_roster")
@@ -185,6 +188,8 @@ OUTPUT_TABLES = (
     QUOTA_BREACHES,
     CHECKOUT_INTENTS,
     REFUSED_CHECKOUTS,
+    LOAD_REPORT,
+    SYNC_REPORT,
     MIGRATION_SUMMARY,
     SUBSCRIBERS_BY_PLAN,
     SUBSCRIPTION_ROSTER,

@@ -40,7 +40,7 @@ class _Write:
     def run(self) -> tuple[DataFrame, bool]:
         """Write the folder; return its rows, and whether the table needs to list it."""
         self.rows.write.parquet(self.location)
-        written = read_table(self.rows.sparkSession, self.table, self.location)
+        written = self.rows.sparkSession.read.schema(self.rows.schema).parquet(self.location).drop(_CHANGED_IN)
         return written, self.supersedes or not written.isEmpty()
 
 

@@ -71,7 +71,7 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
 def overlaid(rows: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
     """The rows with `changes` added, each in place of any row that has its key."""
     unchanged = rows.join(changes.select(*table.key), list(table.key), "left_anti")
-    return changes.unionByName(unchanged)
+    return changes.select(rows.columns).unionByName(unchanged)
 
 
 def _defaults(table: Table, now: Column) -> dict[str, Column]:
