@@ -107,9 +107,9 @@ def _closed_until(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     # one past that can open the block. Of neighbours that lead to the same end, the last suffices.
     openers = f"slice(times, 1, {_rank(f'(block * {_WINDOWS_PER_BLOCK} + 1) * length')} + 1)"
     last_end = f"""aggregate(
-        sequence(2, least(size(times), {_WINDOWS_PER_BLOCK})),
+        sequence(1, least(size(times), {_WINDOWS_PER_BLOCK})),
         opener + length,
-        (end, _) -> coalesce(get(times, {_rank("end")}) + length, end)
+        (end, _) -> if(end > element_at(times, -1), end, times[{_rank("end")}] + length)
     )"""
     outcomes = blocks.selectExpr(
         *keys, f"transform({openers}, opener -> struct(opener, {last_end} AS last_end, block)) AS ways"
