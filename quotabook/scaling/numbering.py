@@ -30,7 +30,8 @@ def numbered(rows: DataFrame, order: Sequence[str], after: int = 0, name: str =
     """Add distinct numbers above `after` that rise with `order`, which must identify each row.
 
     Every range partition gets a stretch of numbers as long as the fullest one, so there are few
-    gaps. The rows are written down first, so all readers of the result see the same numbers.
+    gaps. A retried task sorts the same rows into the same places, and the rows are written down at
+    once, so all readers of the result see the same numbers.
     """
     partition = F.shiftright("_slot", _ROW_BITS)
     row = F.col("_slot").bitwiseAND(2**_ROW_BITS - 1) + 1
