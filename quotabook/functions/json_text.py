@@ -40,6 +40,11 @@ def string_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
+def string_member(text: ColumnOrName, key: str) -> Column:
+    """The object's top-level member if that is a JSON string, else null."""
+    return _once(fields(text, f"`{key}` variant")[key], string_value)
+
+
 def integer_value(value: Column) -> Column:
     """A variant's number if it is a JSON integer, else null."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
@@ -50,11 +55,6 @@ def members(text: ColumnOrName) -> Column:
     return _once(flawless(text, _MEMBERS), _without_repeated_keys)
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with the value computed a single time however often `use` mentions it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _without_repeated_keys(parsed: Column) -> Column:
     keys = F.map_keys(parsed)
     final_entries = F.filter(
@@ -98,3 +98,8 @@ def scrubbed(compact_text: Column, key: str) -> Column:
         return F.when(text.contains(key), without_members).otherwise(text)
 
     return _once(compact_text, scrub)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed a single time however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]

@@ -17,6 +17,7 @@ from quotabook.operators.subscriptions import (
     entitled,
     has_status,
     lower_cased,
+    primary_subscriptions,
     with_holders,
     without_subscription,
 )
@@ -213,25 +214,22 @@ def migration_issues(users: DataFrame, subscriptions: DataFrame, ownership: Data
 
     `issue_compat` is the older report's label, which cannot tell an inactive subscription from none.
     """
-    accounts = with_owned_devices(users.select("id", "email"), ownership)
-    listed = ("userid", "subscription_id", "email", "device_limit", "owned_devices")
-    over_limit = (
-        with_holders(entitled(subscriptions), accounts)
-        .where("owned_devices > device_limit")
-        .selectExpr(*listed, "'Over limit' AS issue", "'Over limit' AS issue_compat")
+    first_held = primary_subscriptions(lower_cased(subscriptions), "id", "device_limit", "status").selectExpr(
+        "userid AS id", "struct(id, device_limit, status) AS first"
     )
-    holdings = subscriptions.groupBy("userid").agg(
-        F.bool_or(has_status(*ENTITLED)).alias("is_entitled"),
-        F.expr("min(struct(id AS subscription_id, device_limit, lower(status) AS status)) AS first"),
-    )
-    not_entitled = (
-        accounts.withColumnRenamed("id", "userid")
-        .join(holdings.select("userid", "is_entitled", "first.*"), "userid", "left")
-        .where("is_entitled IS NOT TRUE")
-        .selectExpr(
-            *listed,
-            "coalesce(concat('Inactive: ', status), 'No subscription found') AS issue",
-            "'No subscription found' AS issue_compat",
+    accounts = with_owned_devices(users, ownership).join(first_held, "id", "left")
+    is_entitled, none_found = F.isnotnull("subscription_id"), F.lit("No subscription found")
+    over_limit = F.when(is_entitled, "Over limit")
+    return (
+        with_holders(entitled(subscriptions), accounts, keep_all_users=True)
+        .where(~is_entitled | F.expr("owned_devices > device_limit"))
+        .select(
+            "userid",
+            F.coalesce("subscription_id", "first.id").alias("subscription_id"),
+            "email",
+            F.coalesce("device_limit", "first.device_limit").alias("device_limit"),
+            "owned_devices",
+            F.coalesce(over_limit, F.concat(F.lit("Inactive: "), "first.status"), none_found).alias("issue"),
+            F.coalesce(over_limit, none_found).alias("issue_compat"),
         )
     )
-    return over_limit.unionByName(not_entitled)

@@ -27,3 +27,9 @@ def purge_events(
 def archive_history(history: DataFrame, as_of: datetime, months: int = 24) -> tuple[DataFrame, DataFrame]:
     """The entries to keep and those to archive: the ones older than `months` months."""
     return _split(history, F.col("created_at") < instant(shift_months(as_of, -months)))
+
+
+def still_failing(failed_deliveries: DataFrame, event_log: DataFrame) -> DataFrame:
+    """The deliveries kept for a retry whose event has not gone through since."""
+    still_open = event_log.where("processed IS NOT TRUE").selectExpr("provider_event_id AS event_id")
+    return failed_deliveries.join(still_open, "event_id", "left_semi")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotabook.functions import json_text
-from quotabook.operators.attributes import string_attribute
 from quotabook.operators.audit import old_value
 from quotabook.operators.deliveries import PROVIDER_TIMES
 from quotabook.operators.subscriptions import lower_cased
@@ -148,7 +147,7 @@ def patch_accounts(spark: SparkSession, folder: str) -> DataFrame:
         "disabled",
         "attributes",
         json_text.sorted_keys("attributes").alias("attribute_keys"),
-        string_attribute(BILLING_KEYS["status"]).alias("status_attribute"),
+        json_text.string_member("attributes", BILLING_KEYS["status"]).alias("status_attribute"),
     )
 
 

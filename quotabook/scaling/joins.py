@@ -1,8 +1,8 @@
 """Joins for the few cases that Spark does not plan well by itself.
 
-It splits a skewed partition when both sides of a join come straight from a shuffle, so lookups into a
-stored or materialized table are plain joins throughout this library. It cannot when the other side
-is an aggregate or a join on the same key, or when the skewed side is the one padded with nulls.
+Adaptive execution splits a skewed partition when both sides of a join come straight from a shuffle, so
+lookups into a stored or materialized table are plain joins throughout this library. It cannot when the
+other side is an aggregate or a join on the same key, or when the skewed side is padded with nulls.
 """
 
 from collections.abc import Sequence

@@ -7,7 +7,8 @@ import pytest
 from quotabook import vocabulary as words
 from quotabook.operators.deliveries import check_deliveries
 from quotabook.plans.lifecycle import LIFECYCLE_TABLES, process_archive
-from quotabook.sources.outputs import OUTPUT_TABLES, REFUSED_DELIVERIES
+from quotabook.plans.upkeep import monthly_cleanup
+from quotabook.sources.outputs import FAILED_DELIVERIES, OUTPUT_TABLES, REFUSED_DELIVERIES
 from quotabook.sources.schemas import DELIVERIES, EVENT_LOG, HISTORY, PROVIDER_OBJECTS, SUBSCRIPTIONS, USERS
 from quotabook.sources.store import Store
 from tests.building import DAY, MINUTE, NOW, SECRET, delivery, event_body, frame, priced, sign, subscription, user
@@ -137,11 +138,15 @@ def test_a_failed_checkout_goes_through_once_the_export_has_its_subscription(spa
     (failure,) = rows_of(store.event_log)
     assert not failure["processed"] and failure["error_message"]
     assert store.subscriptions.isEmpty()
+    monthly_cleanup(store, NOW)
+    assert store.read(FAILED_DELIVERIES).count() == 1
 
     store.publish(replace={PROVIDER_OBJECTS: frame(spark, PROVIDER_OBJECTS, [exported("active")])})
     process(store)
     assert rows_of(store.event_log) == [failure | {"processed": True, "error_message": None}]
     assert pairs(store.subscriptions, "userid", "plan_id") == dict.fromkeys(by("id", store.users), "basic")
+    monthly_cleanup(store, NOW)
+    assert store.read(FAILED_DELIVERIES).isEmpty()
 
 
 def test_a_second_run_changes_nothing_and_no_secret_is_written(store_of, unruly):
