@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotabook.functions.frames import newest
 from quotabook.functions.times import utc_date
-from quotabook.scaling.joins import salted_join
+from quotabook.scaling.joins import narrowed, salted_join
 
 
 def latest_events(event_log: DataFrame, count: int = 50) -> DataFrame:
@@ -68,7 +68,6 @@ def log_events(
     events count as processed; only failed ones stay open for a retry. A failure that the log already
     shows is no change, so handling the same deliveries again leaves the log as it is.
     """
-    still_open = event_log.where("processed IS NOT TRUE")
     results = routed.selectExpr(
         f"turn + {highest_id}L AS id",
         "event_id AS provider_event_id",
@@ -82,6 +81,7 @@ def log_events(
         "if(outcome = 'failed', last_received_at, received_at) AS processed_at",
         "seq",
     )
+    still_open = narrowed(event_log.where("processed IS NOT TRUE"), results, "provider_event_id")
     added = results.join(still_open, "provider_event_id", "left_anti").join(
         payloads.select("seq", "payload"), "seq", "left"
     )

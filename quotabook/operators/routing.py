@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quotabook.functions.columns import non_empty
 from quotabook.operators.catalogue import attach_plan_by_price
 from quotabook.operators.provider import provider_subscriptions
+from quotabook.scaling.joins import narrowed
 from quotabook.vocabulary import CHECKOUT_COMPLETED, HANDLED_EVENTS, NO_LIMIT_SET, PLAN_EVENTS
 
 # What a checkout does not say itself, and takes from the provider's subscription.
@@ -29,7 +30,7 @@ def resolve_accounts(events: DataFrame, users: DataFrame, highest_userid: int) -
     opens_account = _is_checkout() & F.col("provider_subscription_id").isNotNull()
     opening = F.when(opens_account, F.struct("turn", "event_id", "buyer_name", "requested_limit"))
     mentioned = events.where("email IS NOT NULL").groupBy("email").agg(F.min(opening).alias("opening"))
-    stored = users.groupBy("email").agg(F.min("id").alias("stored_id"))
+    stored = narrowed(users, events, "email").groupBy("email").agg(F.min("id").alias("stored_id"))
     return (
         mentioned.join(stored, "email", "left")
         .where("stored_id IS NOT NULL OR opening IS NOT NULL")
@@ -69,7 +70,7 @@ def enrich_checkouts(events: DataFrame, provider_objects: DataFrame) -> DataFram
     checkouts = (
         events.where(_is_checkout())
         .drop(*_FETCHED_TEXTS, *_FETCHED_TIMES)
-        .join(fetched, "provider_subscription_id", "left")
+        .join(narrowed(fetched, events, "provider_subscription_id"), "provider_subscription_id", "left")
     )
     return events.where(~_is_checkout()).unionByName(checkouts)
 

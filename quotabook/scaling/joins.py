@@ -43,12 +43,12 @@ def salted_join(
 
 
 def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The `key` column of a large table, less rows that a small batch cannot match.
+    """A large table less the rows that a small batch cannot match by `key`; otherwise the table as it is.
 
-    Spark cannot broadcast the left side of an anti-join, and would shuffle the table for every
+    Spark cannot broadcast the left side of a left or anti-join, and would shuffle the table for every
     micro-batch. A semi-join the other way gets by with a scan.
     """
-    table_keys, batch_keys = table.select(key), batch.select(key)
-    if fits_one_task(table_keys) or not fits_one_task(batch_keys):
-        return table_keys
-    return table_keys.join(batch_keys, key, "left_semi")
+    batch_keys = batch.select(key)
+    if fits_one_task(table.select(key)) or not fits_one_task(batch_keys):
+        return table
+    return table.join(batch_keys, key, "left_semi")

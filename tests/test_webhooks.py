@@ -13,6 +13,7 @@ from quotabook.sources.schemas import DELIVERIES, EVENT_LOG, HISTORY, PROVIDER_O
 from quotabook.sources.store import Store
 from tests.building import DAY, MINUTE, NOW, SECRET, delivery, event_body, frame, priced, sign, subscription, user
 from tests.comparing import assert_same_rows, by, pairs, rows_of
+from tests.settings import applied
 from tests.unruly import PASSWORD
 
 EMAIL = "buyer@example.com"
@@ -149,6 +150,28 @@ def test_a_failed_checkout_goes_through_once_the_export_has_its_subscription(spa
     assert store.read(FAILED_DELIVERIES).isEmpty()
 
 
+def test_a_small_batch_finds_its_rows_in_large_tables(spark, store_of):
+    noise = [(n, sign("noise", n)) for n in range(2, 5000)]
+    logged = {"event_type": "ping", "processed": False}
+    store = store_of(
+        {
+            USERS: [user(9000, email=EMAIL), user(1, email=EMAIL), *(user(n, email=text) for n, text in noise)],
+            PROVIDER_OBJECTS: [exported("active"), *(exported("active") | {"id": text} for _, text in noise)],
+            EVENT_LOG: [
+                logged | {"id": 0, "provider_event_id": "bought"},
+                logged | {"id": 1, "provider_event_id": "deleted", "processed": True},
+                *(logged | {"id": n, "provider_event_id": text} for n, text in noise),
+            ],
+            DELIVERIES: arriving(checkout("bought"), change("deleted", words.SUBSCRIPTION_DELETED)),
+        }
+    )
+    with applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "10000"}):
+        process(store)
+
+    assert pairs(store.subscriptions, "userid", "status") == {1: "active"}
+    assert pairs(store.event_log.where("processed"), "id", "provider_event_id") == {0: "bought", 1: "deleted"}
+
+
 def test_a_second_run_changes_nothing_and_no_secret_is_written(store_of, unruly):
     store = store_of(unruly)
     process(store)
