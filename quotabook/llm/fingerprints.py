@@ -39,11 +39,16 @@ def fingerprint(text: ColumnOrName = "text") -> Column:
 def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
     """The share of coordinates on which two fingerprints agree; its standard error is at most 0.045."""
 
-    def agrees(start: Column) -> Column:
-        return F.substring(one, start, _COORDINATE_BYTES) == F.substring(other, start, _COORDINATE_BYTES)
+    def agreeing(pair: Column) -> Column:
+        def agrees(start: Column) -> Column:
+            first, second = (F.substring(pair[side], start, _COORDINATE_BYTES) for side in (0, 1))
+            return first == second
 
-    starts = F.sequence(F.lit(1), F.lit(COORDINATES * _COORDINATE_BYTES), F.lit(_COORDINATE_BYTES))
-    return F.size(F.filter(starts, agrees)) / COORDINATES
+        starts = F.sequence(F.lit(1), F.lit(COORDINATES * _COORDINATE_BYTES), F.lit(_COORDINATE_BYTES))
+        return F.size(F.filter(starts, agrees))
+
+    # Inside a lambda, Spark would take a column's name for a like-named alias of the same select.
+    return F.transform(F.array(F.array(one, other)), agreeing)[0] / COORDINATES
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
