@@ -1,38 +1,63 @@
-"""Reading and editing JSON objects that are kept as text and may be damaged."""
+"""Reading and editing JSON objects that are kept as text and may be damaged.
 
+Edits work on the members' own text, so whatever they leave alone keeps its exact spelling: numbers of
+any size, escapes, and keys repeated inside a value. No result depends on a setting of the session.
+"""
+
+import secrets
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotabook.functions.columns import ColumnOrName, as_column
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
-_MEMBERS = "map<string,variant>"
-_SCALAR = r'(?:"(?:[^"\\]++|\\.)*+"|[\w.+-]++)'
+# Keys that no input can know, for the wrapper in which a text is parsed.
+_OPENING_KEY, _CLOSING_KEY = (f"_{secrets.token_hex(8)}" for _ in range(2))
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Valid JSON falls into steps that each run up to and including the next bracket or comma outside a string.
+_STEP = rf'(?:{_STRING}|[^"{{}}\[\],]++)*+[{{}}\[\],]'
+_KEY = rf"\A\s*+({_STRING})\s*+:\s*+"
 
 
 def is_object(text: ColumnOrName) -> Column:
     """Whether the text is one valid JSON object and nothing more; never null."""
-    return flawless(text, "struct<>").isNotNull()
+    return flawless(text).isNotNull()
+
 
+def flawless(text: ColumnOrName, schema: str = "") -> Column:
+    """The object as a struct with the schema's fields; null if the text is no object or a value has the wrong type."""
+    # Spark stops reading after the first value and would accept `{} junk`. Only if the text is exactly
+    # one value does the closing key come back in the second element.
+    wrapped = F.concat(F.lit(f'{{"{_OPENING_KEY}":['), text, F.lit(f',{{"{_CLOSING_KEY}":true}}]}}'))
+    element = ", ".join(filter(None, [schema, f"{_CLOSING_KEY} boolean"]))
 
-def flawless(text: ColumnOrName, data_type: str) -> Column:
-    """The object as a struct or map; null if the text is no object or any value has the wrong type."""
-    # Spark stops reading after the first value and would accept `{} junk`. As the first of two
-    # array elements, the text has to end where its object ends.
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",{}]}"))
-    parsed = F.from_json(wrapped, f"pair array<{data_type}>, flaw string", _STRICT)
-    return _once(parsed, lambda read: F.when(read["flaw"].isNull() & (F.size(read["pair"]) == 2), read["pair"][0]))
+    def first_of_pair(read: Column) -> Column:
+        pair = read[_OPENING_KEY]
+        return F.when(read["flaw"].isNull() & (F.size(pair) == 2) & F.get(pair, 1)[_CLOSING_KEY], pair[0])
+
+    return _once(F.from_json(wrapped, f"{_OPENING_KEY} array<struct<{element}>>, flaw string", _STRICT), first_of_pair)
 
 
 def fields(text: ColumnOrName, schema: str) -> Column:
     """The object read with a schema such as `a string, b variant`, or null if the text is no object.
 
-    A `string` field takes a value of any type as text and a `variant` field keeps its JSON type.
-    Any other field is null where the value does not fit it; only then is the text parsed again.
+    A `string` field takes a value of any type as text and a `variant` field keeps a scalar's JSON type.
+    A field is null where the value does not fit it; only then is the text parsed again, member by member.
     """
-    return F.coalesce(flawless(text, f"struct<{schema}>"), F.when(is_object(text), F.from_json(text, schema)))
+
+    def one_by_one(found: Column) -> Column:
+        parsed = F.transform_values(found, lambda _, member: F.from_json(_braced(member), schema))
+        names = StructType.fromDDL(schema).fieldNames()
+        return _once(parsed, lambda read: F.struct(*(read[name][name].alias(name) for name in names)))
+
+    def leniently(found: Column) -> Column:
+        return F.when(found.isNotNull(), one_by_one(found).withField(_CLOSING_KEY, F.lit(False)))
+
+    return F.coalesce(flawless(text, schema), _once(members(text), leniently))
 
 
 def string_value(value: Column) -> Column:
@@ -51,18 +76,35 @@ def integer_value(value: Column) -> Column:
 
 
 def members(text: ColumnOrName) -> Column:
-    """The object as a map of typed values, or null if it is none. A repeated key's last value counts."""
-    return _once(flawless(text, _MEMBERS), _without_repeated_keys)
+    """A map from each top-level key to the text of its member, `"key": value`; null if the text is no object.
+
+    Of a repeated key, the last member counts.
+    """
+
+    def read(state: Column, step: Column) -> Column:
+        depth, member = state["depth"], state["member"]
+        ends_member = (depth == 1) & _ends_with(step, ",}")
+        whole_member = F.btrim(F.concat(member, _less_last(step)), F.lit(" \t\r\n"))
+        return F.struct(
+            (depth + _nesting(step)).alias("depth"),
+            F.when(ends_member | (depth == 0), "").otherwise(F.concat(member, step)).alias("member"),
+            F.when(ends_member, F.array_append(state["done"], whole_member)).otherwise(state["done"]).alias("done"),
+        )
+
+    start = F.expr("named_struct('depth', 0, 'member', '', 'done', cast(array() AS array<string>))")
+    found = F.array_remove(F.aggregate(_steps(text), start, read)["done"], "")
+    entries = F.transform(found, lambda member: F.struct(_key_of(member).alias("key"), member))
+    return F.when(is_object(text), _once(entries, _last_per_key))
+
+
+def member_text(text: ColumnOrName, key: str) -> Column:
+    """The JSON text of a top-level member's value; null if it is absent or the text is no object."""
+    return F.regexp_replace(members(text)[key], _KEY, "")
 
 
-def _without_repeated_keys(parsed: Column) -> Column:
-    keys = F.map_keys(parsed)
-    final_entries = F.filter(
-        F.map_entries(parsed),
-        lambda entry, index: F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - index,
-    )
-    repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-    return F.when(repeats, F.map_from_entries(final_entries)).otherwise(parsed)
+def as_members(values: Column) -> Column:
+    """A map of plain values in the form that `members` returns."""
+    return F.transform_values(values, lambda key, value: _less_last(F.substr(F.to_json(F.create_map(key, value)), F.lit(2))))
 
 
 def sorted_keys(text: ColumnOrName) -> Column:
@@ -73,31 +115,82 @@ def sorted_keys(text: ColumnOrName) -> Column:
 
 def without_keys(text: ColumnOrName, keys: Iterable[str]) -> Column:
     """The object less some top-level keys, or null if the text is no object."""
-    return F.to_json(F.map_filter(members(text), lambda key, _: ~key.isin(*keys)))
+    return _object_of(F.map_filter(members(text), lambda key, _: ~key.isin(*keys)))
 
 
 def merged(text: ColumnOrName, patch: Column) -> Column:
-    """The object with the members of `patch` set on top; text that is no object counts as `{}`."""
+    """The object with the `members` in `patch` set on top; text that is no object counts as `{}`."""
+    stored = F.coalesce(members(text), F.create_map())
+    return _object_of(F.map_concat(F.map_filter(stored, lambda key, _: ~F.map_contains_key(patch, key)), patch))
 
-    def merge(stored: Column) -> Column:
-        kept = F.map_filter(F.coalesce(stored, F.create_map()), lambda key, _: ~F.map_contains_key(patch, key))
-        # An object that Spark cannot hold as variants is left as it is, rather than emptied.
-        return F.when(stored.isNull() & is_object(text), as_column(text)).otherwise(
-            F.to_json(F.map_concat(kept, patch.cast(_MEMBERS)))
-        )
 
-    return _once(members(text), merge)
+def scrubbed(valid_text: ColumnOrName, key: str) -> Column:
+    """Valid JSON without the members named `key`, at any depth and whatever their value."""
+
+    def copy(state: Column, step: Column) -> Column:
+        # `inside` is how deep the fold is within an unwanted member, and null outside of one.
+        def advance(inside: Column) -> Column:
+            kept = (
+                F.when(inside.isNull(), F.concat(state["kept"], step))
+                .when((inside == 0) & step.endswith("}"), F.concat(F.rtrim(state["kept"], F.lit(",")), F.lit("}")))
+                .otherwise(state["kept"])
+            )
+            goes_on = (inside > 0) | _ends_with(step, "{[")
+            return F.struct(F.when(goes_on, inside + _nesting(step)).alias("inside"), kept.alias("kept"))
 
+        return _once(F.coalesce(state["inside"], F.when(may_name_key(step) & (_key_of(step) == key), 0)), advance)
 
-def scrubbed(compact_text: Column, key: str) -> Column:
-    """Remove the scalar members named `key`, at any depth, from JSON that Spark has written."""
-    member = rf'"\Q{key}\E":{_SCALAR}'
+    def may_name_key(text: Column) -> Column:
+        return text.contains(key) | text.contains("\\u")
 
     def scrub(text: Column) -> Column:
-        without_members = F.regexp_replace(text, rf"(\{{)(?:{member},?)+|,{member}", "$1")
-        return F.when(text.contains(key), without_members).otherwise(text)
+        start = F.expr("named_struct('inside', cast(NULL AS int), 'kept', '')")
+        return F.when(may_name_key(text), F.aggregate(_steps(text), start, copy)["kept"]).otherwise(text)
+
+    return _once(as_column(valid_text), scrub)
+
+
+def _steps(text: ColumnOrName) -> Column:
+    return F.regexp_extract_all(text, F.lit(_STEP), 0)
+
+
+def _ends_with(step: Column, characters: str) -> Column:
+    first, second = characters
+    return step.endswith(first) | step.endswith(second)
+
+
+def _nesting(step: Column) -> Column:
+    return F.when(_ends_with(step, "{["), 1).when(_ends_with(step, "}]"), -1).otherwise(0)
+
+
+def _less_last(text: Column) -> Column:
+    return F.left(text, F.length(text) - 1)
+
+
+def _key_of(member: Column) -> Column:
+    """The key that the text begins with, its escapes resolved; empty if it begins with none."""
+
+    def decoded(quoted: Column) -> Column:
+        plain = F.substring(quoted, 2, F.length(quoted) - 2)
+        return F.when(quoted.contains("\\"), F.get_json_object(quoted, "$")).otherwise(plain)
+
+    return F.coalesce(_once(F.regexp_extract(member, _KEY, 1), decoded), F.regexp_extract(member, _KEY, 1))
+
+
+def _last_per_key(entries: Column) -> Column:
+    def distinct(keys: Column) -> Column:
+        final = F.filter(entries, lambda entry, index: F.array_position(keys, entry["key"]) == F.size(keys) - index)
+        return F.when(F.size(F.array_distinct(keys)) < F.size(keys), final).otherwise(entries)
+
+    return F.map_from_entries(_once(F.reverse(entries["key"]), distinct))
+
+
+def _braced(text: Column) -> Column:
+    return F.concat(F.lit("{"), text, F.lit("}"))
+
 
-    return _once(compact_text, scrub)
+def _object_of(found: Column) -> Column:
+    return _braced(F.array_join(F.map_values(found), ","))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

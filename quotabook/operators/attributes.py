@@ -58,13 +58,13 @@ def strip_attributes(users: DataFrame) -> DataFrame:
         with_billing_keys(users)
         .where("provider_customer_id IS NOT NULL OR provider_subscription_id IS NOT NULL")
         .select(users.columns)
-        .withColumn("attributes", F.coalesce(stripped, "attributes"))
+        .withColumn("attributes", stripped)
     )
 
 
 def judge_patches(commands: DataFrame, users: DataFrame) -> DataFrame:
     """Add the `reason` to reject each patch as a whole, null for a valid one."""
-    malformed = F.isnotnull("details") & json_text.members("details").isNull()
+    malformed = F.isnotnull("details") & ~json_text.is_object("details")
     reason = F.when(~F.col("userid_known"), "unknown_user").when(malformed, "malformed_details")
     return with_known(commands, "userid", users).withColumn("reason", reason)
 
@@ -88,7 +88,7 @@ def patch_accounts(users: DataFrame, patches: DataFrame) -> DataFrame:
         .groupBy("userid")
         .agg(F.expr("map_from_entries(collect_list(struct(key, value))) AS patch"))
     )
-    merged = json_text.merged("attributes", F.expr("coalesce(patch, CAST(map() AS map<string,variant>))"))
+    merged = json_text.merged("attributes", F.coalesce("patch", F.create_map()))
     return (
         settings.join(members, "userid", "left")
         .withColumnRenamed("userid", "id")

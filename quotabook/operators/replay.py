@@ -185,7 +185,7 @@ def replay_accounts(
         last_written(F.when(_is(*words.STATE_EVENTS), sync), "turn").alias("sync"),
         F.bool_or(deletes).alias("ever_deleted"),
         last_written(F.when(deletes, True).when(enables, False), "turn").alias("now_disabled"),
-        _attribute_patch().alias("patch"),
+        json_text.as_members(_attribute_patch()).alias("patch"),
     )
 
     # The last event that changed the subscription decides. If it left the primary one without

@@ -23,7 +23,7 @@ SUBSCRIPTION_PATH = "/billing/subscription/"
 WEBHOOK_PATH = "/webhooks/"
 
 _EMAIL = r"^[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)++[A-Za-z]{2,}\z"
-_BODY = "planId variant, email variant, customerId variant, metadata variant"
+_BODY = "planId variant, email variant, customerId variant"
 
 
 def _posts(requests: DataFrame, *paths: str) -> DataFrame:
@@ -62,7 +62,7 @@ def validate_requests(requests: DataFrame, plans: DataFrame) -> DataFrame:
     parsed = with_costly_column(
         _posts(requests, CHECKOUT_PATH, PORTAL_PATH), "fields", json_text.fields("body", _BODY)
     )
-    read = parsed.select(
+    read = with_costly_column(parsed, "metadata", json_text.member_text("body", "metadata")).select(
         "seq",
         "ts",
         "client",
@@ -71,7 +71,7 @@ def validate_requests(requests: DataFrame, plans: DataFrame) -> DataFrame:
         json_text.string_value(F.col("fields.planId")).alias("plan_id"),
         json_text.string_value(F.col("fields.email")).alias("email"),
         json_text.string_value(F.col("fields.customerId")).alias("customer_id"),
-        F.to_json("fields.metadata").alias("metadata"),
+        "metadata",
     )
     checkout_errors = {
         "email": ~is_true(F.col("email").rlike(_EMAIL)),
@@ -98,19 +98,14 @@ def judge_checkouts(validated: DataFrame, blocked: DataFrame) -> DataFrame:
         labels_that_apply({"rate_limited": limited}), "errors", labels_that_apply({"no_price": unpriced})
     )
     outcome = F.when(limited, "rate_limited").when(invalid, "invalid").when(unpriced, "no_price")
+    without_password = F.when(~invalid, json_text.scrubbed("metadata", PASSWORD_KEY))
     return (
         validated.where("kind = 'checkout'")
         .join(blocked.selectExpr("seq", "true AS blocked"), "seq", "left")
-        .withColumns(
-            {"reasons": reasons, "outcome": outcome.otherwise("accepted"), "metadata": _without_password()}
-        )
+        .withColumns({"reasons": reasons, "outcome": outcome.otherwise("accepted"), "metadata": without_password})
     )
 
 
-def _without_password() -> Column:
-    return json_text.scrubbed(json_text.without_keys("metadata", [PASSWORD_KEY]), PASSWORD_KEY)
-
-
 def checkout_intents(judged: DataFrame) -> DataFrame:
     """What to ask the provider for, per accepted checkout: the price and both sets of metadata.
 

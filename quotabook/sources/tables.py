@@ -32,7 +32,7 @@ def read_export(spark: SparkSession, table: Table, location: str, as_of: datetim
     parsed = (
         spark.read.text(location)
         .where(F.trim("value") != "")
-        .withColumn("row", json_text.flawless("value", f"struct<{table.ddl}>"))
+        .withColumn("row", json_text.flawless("value", table.ddl))
         .withColumn("given", F.when(may_omit, F.json_object_keys("value")))
     )
     for name, default in defaults.items():

@@ -23,6 +23,7 @@ def test_only_a_whole_strict_object_is_an_object(spark):
     objects = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}']
     # Damaged on purpose.
     others = [None, "", "null", "[{}]", "1", "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', "{"]
+    others += ['{"a":1},{}]} junk', '{},{}],"more":[{}', '{}],"pair":[{}', "{},null"]
     assert evaluate(spark, json_text.is_object("value"), objects + others) == {
         text: text in objects for text in objects + others
     }
@@ -58,9 +59,25 @@ def test_merging_keeps_types_and_the_last_of_a_repeated_key(spark):
     assert json.loads(merged["[1]"]) == {"old": {"x": [2.5]}, "new": None}
 
 
+def test_edits_leave_other_members_exactly_as_they_were(spark):
+    untouched = ['"big":1e400', '"long":' + "9" * 43, r'"half":"\ud83d"', r'"\ud83d":0', '"ui":{"k":1, "k":[2,{}]}', '"":"},"']
+    stored = "{ " + " , ".join([r'"\u006fld":[1,{"a":2}]', *untouched, '"old":3']) + "\n}"
+    patch = json_text.members(F.lit('{"old":{"k":1,"k":2}}'))
+    edits = F.array(json_text.without_keys("value", ["old"]), json_text.merged("value", patch))
+    rest = ",".join(untouched)
+    assert evaluate(spark, edits, [stored])[stored] == ["{" + rest + "}", "{" + rest + ',"old":{"k":1,"k":2}}']
+
+
+def test_a_misfit_value_disturbs_no_other_field(spark):
+    text = '{"a": {"x": {"k": 1, "k": 2}, "b": "inner"}, "n": [{"b": "listed"}], "c": "outer"}'
+    read = json_text.fields("value", "a variant, b string, c string, n bigint")
+    assert evaluate(spark, F.array(read["b"], read["c"], read["n"].cast("string")), [text]) == {text: [None, "outer", None]}
+
+
 def test_scrubbing_removes_a_key_at_any_depth_and_nothing_else(spark):
     cases = {
         '{"pin":"1"}': "{}",
+        '{"x":{"pin":["1",{"pin":{}}]},"y":[{ "\\u0070in" : {"a":[]} ,"z":1}]}': '{"x":{},"y":[{"z":1}]}',
         '{"pin":"a\\"},b","x":1}': '{"x":1}',
         '{"x":[{"y":1,"pin":-1.5E3}],"pin":null}': '{"x":[{"y":1}]}',
         '{"pin":"\\\\","pin":2,"x":1,"pin":3}': '{"x":1}',
