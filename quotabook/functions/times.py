@@ -51,6 +51,11 @@ def month_label(month: ColumnOrName) -> Column:
     return F.date_format(month, "yyyy-MM")
 
 
+def day_label(time: ColumnOrName) -> Column:
+    """The time's UTC date, written yyyy-MM-dd. A null time gets a label that sorts after all dates."""
+    return F.coalesce(utc_date(time).cast("string"), F.lit("undated"))
+
+
 def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Calendar days from one time to another; the time of day plays no part."""
     return F.datediff(utc_date(end), utc_date(start))

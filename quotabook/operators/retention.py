@@ -1,32 +1,30 @@
 """Which rows have outlived their retention period. A row whose age is unknown never has."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotabook.functions.columns import is_true
-from quotabook.functions.times import in_utc, instant, shift_months
+from quotabook.functions.times import instant
 
 
 def _split(rows: DataFrame, outlived: Column) -> tuple[DataFrame, DataFrame]:
     return rows.where(~is_true(outlived)), rows.where(outlived)
 
 
-def purge_events(
-    event_log: DataFrame, as_of: datetime, days: int = 90, keep_errors: bool = True
-) -> tuple[DataFrame, DataFrame]:
-    """The events to keep and those to purge: processed ones older than `days` days.
+def purge_events(event_log: DataFrame, cutoff: datetime, keep_errors: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The events to keep and those to purge: processed ones from before the cutoff.
 
     With `keep_errors`, an event that carries an error message stays however old it is.
     """
-    outlived = (F.col("created_at") < instant(in_utc(as_of) - timedelta(days=days))) & F.col("processed")
+    outlived = (F.col("created_at") < instant(cutoff)) & F.col("processed")
     return _split(event_log, outlived & F.isnull("error_message") if keep_errors else outlived)
 
 
-def archive_history(history: DataFrame, as_of: datetime, months: int = 24) -> tuple[DataFrame, DataFrame]:
-    """The entries to keep and those to archive: the ones older than `months` months."""
-    return _split(history, F.col("created_at") < instant(shift_months(as_of, -months)))
+def archive_history(history: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+    """The entries to keep and those to archive: the ones from before the cutoff."""
+    return _split(history, F.col("created_at") < instant(cutoff))
 
 
 def still_failing(failed_deliveries: DataFrame, event_log: DataFrame) -> DataFrame:

@@ -25,5 +25,5 @@ def register_views(store: Store, as_of: datetime) -> None:
 def register_tables(store: Store) -> None:
     """Offer every table that the store has as a temporary view under its own name."""
     for table in (*BILLING_TABLES, *INPUT_TABLES, *OUTPUT_TABLES):
-        if store.folders(table):
+        if store.holds(table):
             store.read(table).createOrReplaceTempView(table.name)

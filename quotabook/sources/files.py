@@ -26,6 +26,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(subfolder)))
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all files of a subfolder."""
+        return self._system.getContentSummary(self._path(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(name))
         try:

@@ -3,7 +3,9 @@
 from collections.abc import Mapping
 from dataclasses import replace
 
-from quotabook.sources.schemas import COMMANDS, HISTORY, Table
+from pyspark.sql import functions as F
+
+from quotabook.sources.schemas import COMMANDS, HISTORY, Table, by_day
 
 
 def _output(name: str, columns: Mapping[str, str], **options) -> Table:
@@ -12,7 +14,7 @@ def _output(name: str, columns: Mapping[str, str], **options) -> Table:
 
 QUARANTINED_ROWS = _output("quarantined_rows", {"table_name": "string", "reason": "string", "line": "string"})
 
-HISTORY_ARCHIVE = replace(HISTORY, name="history_archive", starts_empty=True)
+HISTORY_ARCHIVE = replace(HISTORY, name="history_archive", partition=None, starts_empty=True)
 
 RETIRED_ROWS = _output("retired_rows", {"table_name": "string", "id": "bigint", "created_at": "timestamp"})
 
@@ -21,6 +23,9 @@ ERASED_ROWS = _output("erased_rows", {"table_name": "string", "row_id": "bigint"
 # `row_id` is the subscription or audit entry that a command made, if it made exactly one.
 HANDLED_COMMANDS = _output("handled_commands", {"id": "bigint", "row_id": "bigint"})
 
+# The history rows that each edit command wrote.
+COMMAND_ENTRIES = _output("command_entries", {"id": "bigint", "command_id": "bigint"})
+
 REJECTED_COMMANDS = _output("rejected_commands", {**COMMANDS.columns, "reason": "string"})
 
 REJECTED_USERS = _output("rejected_users", {"userid": "bigint", "reason": "string"})
@@ -54,9 +59,18 @@ BILLING_EVENTS = _output(
         "amount_paid": "bigint",
     },
     key=("seq",),
+    partition=by_day("received_at"),
     cluster_by="received_at",
 )
 
+# The id of every event that a stream has ever taken in.
+SEEN_EVENTS = _output(
+    "seen_events",
+    {"event_id": "string"},
+    partition=lambda: F.pmod(F.xxhash64("event_id"), 8).cast("string"),
+    cluster_by="event_id",
+)
+
 ACCEPTED_DELIVERIES = _output(
     "accepted_deliveries",
     {
@@ -126,6 +140,14 @@ CHECKOUT_PAYMENTS = _output(
     cluster_by="checkout_at",
 )
 
+# What each micro-batch counted; the rows of one window add up.
+REQUEST_COUNTS = _output(
+    "request_counts",
+    {"rule": "string", "client": "string", "window_start": "timestamp", "requests": "bigint"},
+    partition=by_day("window_start"),
+    cluster_by="window_start",
+)
+
 QUOTA_BREACHES = _output(
     "quota_breaches",
     {
@@ -169,22 +191,28 @@ SUBSCRIBERS_BY_PLAN = Table("subscribers_by_plan")
 SUBSCRIPTION_ROSTER = Table("subscription_roster")
 ACCOUNTS_WITHOUT_SUBSCRIPTION = Table("accounts_without_subscription")
 
+# The tables that streams append to for others to follow.
+FEEDS = (BILLING_EVENTS, REFUSED_DELIVERIES, SUBSCRIPTION_CHANGES, PAYMENT_ALERTS)
+
 OUTPUT_TABLES = (
     QUARANTINED_ROWS,
     HISTORY_ARCHIVE,
     RETIRED_ROWS,
     ERASED_ROWS,
     HANDLED_COMMANDS,
+    COMMAND_ENTRIES,
     REJECTED_COMMANDS,
     REJECTED_USERS,
     REFUSED_DELIVERIES,
     BILLING_EVENTS,
+    SEEN_EVENTS,
     ACCEPTED_DELIVERIES,
     FAILED_DELIVERIES,
     SUBSCRIPTION_CHANGES,
     PAYMENT_ALERTS,
     FAILURE_STREAKS,
     CHECKOUT_PAYMENTS,
+    REQUEST_COUNTS,
     QUOTA_BREACHES,
     CHECKOUT_INTENTS,
     REFUSED_CHECKOUTS,

@@ -1,9 +1,11 @@
 """The billing tables: their columns, defaults and integrity rules, and the logs that feed them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+
+from quotabook.functions.times import day_label
 
 
 @dataclass(frozen=True)
@@ -24,6 +26,7 @@ class Table:
     required: columns that must not be null. A row depends on the parent that a required foreign key
         names, while an optional one is merely cleared when its parent is gone.
     defaults, stamped: what omitted columns become: a constant, or the time of the job.
+    partition: gives each row the label of the folder that it is kept in, which an upsert must not change.
     cluster_by: the column that files are sorted by, so that filters on it skip most of them.
     starts_empty: whether the table counts as empty, rather than missing, until it is first written.
     """
@@ -37,6 +40,7 @@ class Table:
     foreign_keys: tuple[ForeignKey, ...] = field(default=(), repr=False)
     defaults: Mapping[str, object] = field(default_factory=dict, repr=False)
     stamped: tuple[str, ...] = field(default=(), repr=False)
+    partition: Callable[[], Column] | None = field(default=None, repr=False)
     cluster_by: str | None = field(default=None, repr=False)
     starts_empty: bool = field(default=False, repr=False)
 
@@ -51,6 +55,15 @@ class Table:
 
 Tables = Mapping[Table, DataFrame]
 
+
+def by_day(time: str) -> Callable[[], Column]:
+    return lambda: day_label(time)
+
+
+def by_month(time: str) -> Callable[[], Column]:
+    return lambda: day_label(time).substr(1, len("yyyy-MM"))
+
+
 PLANS = Table(
     "subscription_plans",
     {
@@ -158,6 +171,7 @@ HISTORY = Table(
     max_lengths={"plan_id": 50, "status": 50, "event_type": 50},
     foreign_keys=(ForeignKey("userid", USERS), ForeignKey("subscription_id", SUBSCRIPTIONS)),
     stamped=("created_at",),
+    partition=by_month("created_at"),
     cluster_by="created_at",
 )
 
@@ -188,6 +202,7 @@ EVENT_LOG = Table(
     foreign_keys=(ForeignKey("userid", USERS),),
     defaults={"processed": False},
     stamped=("created_at",),
+    partition=by_month("created_at"),
     cluster_by="created_at",
 )
 

@@ -7,7 +7,8 @@ make up the next version, so readers never see half a job and a stopped job leav
 import copy
 import json
 import uuid
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,29 +20,42 @@ from quotabook.sources.files import Folder
 from quotabook.sources.schemas import Table, Tables
 from quotabook.sources.tables import conform, empty_table, overlaid, read_table
 
+# Chooses among a table's partitions by their labels.
+Partitions = Callable[[str], bool]
+
 _VERSIONS = "_versions"
 # A table has two parts: folders of plain rows, and folders of changes that override them by key.
 _ROWS = "rows"
 _CHANGES = "changes"
+_SMALL = "small"
+_REPLACED_IN = "replaced_in"
 _CHANGED_IN = "_changed_in"
-_MOST_CHANGE_SETS = 16
+_PARTITION = "partition"
+_SMALL_BYTES = 64 * 1024 * 1024
+_MOST_SMALL_FOLDERS = 16
 
 
 @dataclass(frozen=True)
 class _Write:
-    """A new folder for one part of a table, which joins that part's folders or supersedes them."""
+    """New folders for one part of a table, which may supersede some of its present ones."""
 
     table: Table
     rows: DataFrame
-    location: str
     part: str
-    supersedes: bool
+    supersedes: Sequence[str] = ()
+
+    def run(self, location: str) -> tuple[DataFrame, dict[str, int]]:
+        """Write the rows; return them as read back, and the size of each folder that the table needs to list."""
+        table, folder = self.table, Folder(self.rows.sparkSession, location)
+        labels = {_PARTITION: table.partition()} if table.partition else {}
+        order = [*labels, *filter(None, [table.cluster_by])]
+        labelled = self.rows.withColumns(labels)
+        (labelled.sortWithinPartitions(order) if order else labelled).write.parquet(location, partitionBy=list(labels))
 
-    def run(self) -> tuple[DataFrame, bool]:
-        """Write the folder; return its rows, and whether the table needs to list it."""
-        self.rows.write.parquet(self.location)
-        written = self.rows.sparkSession.read.schema(self.rows.schema).parquet(self.location).drop(_CHANGED_IN)
-        return written, self.supersedes or not written.isEmpty()
+        names = [name for name in folder.names() if _label(name)] if labels else [""]
+        sizes = {f"{location}/{name}".rstrip("/"): folder.size_of(name) for name in names}
+        written = self.rows.sparkSession.read.schema(self.rows.drop(_CHANGED_IN).schema).parquet(*sizes)
+        return written, {} if table.columns and not labels and written.isEmpty() else sizes
 
 
 class Store:
@@ -92,24 +106,40 @@ class Store:
     def access(self) -> DataFrame:
         return self.read(schemas.ACCESS)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows, with upserted ones in place of those they replace."""
+    def holds(self, table: Table) -> bool:
+        """Whether the table has been exported or written, if only without rows."""
+        return table.name in self._manifest["tables"] or bool(self.folders(table))
+
+    def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
+        """The table's rows, with upserted ones in place of those they replace.
+
+        With `partitions`, only the folders that may hold rows of those are read. An export may hold any.
+        """
+        if partitions:
+            return self._assemble(table, partitions)
         if table not in self._frames:
             self._frames[table] = self._assemble(table)
         return self._frames[table]
 
+    def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
+        """`read` of just the partitions that the given rows would fall into."""
+        if not self.folders(table):
+            return self.read(table)
+        return self.read(table, {row[0] for row in rows.select(table.partition()).distinct().collect()}.__contains__)
+
     def appended_since(self, table: Table, version: int) -> DataFrame:
         """The rows appended after an earlier version, for a consumer that follows a feed."""
-        known, present = Store(self.spark, self.location, version).folders(table), self._entry(table)[_ROWS]
-        if present[: len(known)] != known:
+        entry = self._entry(table)
+        if entry[_REPLACED_IN] > version:
             raise ValueError(f"{table.name} has been rewritten since version {version}; read it whole")
-        new = present[len(known) :]
-        return read_table(self.spark, table, *new) if new else empty_table(self.spark, table)
+        known = set(Store(self.spark, self.location, version).folders(table))
+        later = self._versioned(table, [folder for folder in entry[_ROWS] if folder not in known])
+        return later.where(F.col(_CHANGED_IN) > version).drop(_CHANGED_IN)
 
-    def folders(self, table: Table) -> list[str]:
+    def folders(self, table: Table, partitions: Partitions | None = None) -> list[str]:
         """Where the table's files are; what lies in a listed folder never changes."""
         entry = self._entry(table)
-        return entry[_ROWS] + entry[_CHANGES]
+        return _chosen(entry[_ROWS] + entry[_CHANGES], partitions)
 
     def progress(self, name: str) -> int | None:
         """The mark that a job last published under this name."""
@@ -121,38 +151,51 @@ class Store:
         replace: Tables | None = None,
         append: Tables | None = None,
         upsert: Tables | None = None,
+        within: Mapping[Table, Partitions] | None = None,
         progress: Mapping[str, int] | None = None,
     ) -> Tables:
         """Make the next version, and return the given rows as read back from their new files.
 
-        `replace` gives whole tables, `append` rows with new keys, and `upsert` whole rows, one per
-        key, that take the place of stored ones or are added. Appends and upserts write only the
-        given rows, so their cost does not grow with the table.
+        `replace` gives whole tables or, for those in `within`, what is to follow a `read` of some partitions.
+        `append` gives rows with new keys, and `upsert` whole rows, one per key, that take the place of stored
+        ones or are added. Appends and upserts write only the given rows, and now and then merge the small
+        folders of earlier ones, so neither their cost nor the list of folders grows with their number.
         """
-        writes = [self._new_write(table, rows, _ROWS, supersedes=True) for table, rows in (replace or {}).items()]
-        writes += [self._new_write(table, rows, _ROWS) for table, rows in (append or {}).items()]
-        for table, rows in (upsert or {}).items():
-            if len(self._entry(table)[_CHANGES]) >= _MOST_CHANGE_SETS:
-                earlier = self._latest_changes(table).join(rows, list(table.key), "left_anti")
-                writes.append(self._new_write(table, earlier, _CHANGES, supersedes=True))
-            writes.append(self._new_write(table, rows, _CHANGES))
-        outcomes = side_by_side(self.spark, _Write.run, writes)
-
-        manifest = copy.deepcopy(self._manifest)
-        manifest["progress"].update(progress or {})
-        for write, (_, needed) in zip(writes, outcomes):
-            entry = manifest["tables"].setdefault(write.table.name, self._entry(write.table))
-            if write.supersedes:
-                entry.update({_CHANGES: [], write.part: []})
-            if needed:
-                entry[write.part].append(write.location)
-        self._commit(manifest)
+        replace, append, upsert, within = replace or {}, append or {}, upsert or {}, within or {}
+        version = self.version + 1
+
+        def stamped(table: Table, rows: DataFrame) -> DataFrame:
+            return conform(rows, table).withColumn(_CHANGED_IN, F.lit(version).cast("bigint")) if table.columns else rows
+
+        def run(write: _Write) -> tuple[DataFrame, dict[str, int]]:
+            return write.run(f"{self.location}/{write.table.name}/{version:010d}-{uuid.uuid4().hex}")
+
+        writes = [merge for table in {*append, *upsert} - {*replace} for merge in self._merges(table)]
+        for table, rows in replace.items():
+            writes.append(_Write(table, stamped(table, rows), _ROWS, self.folders(table, within.get(table))))
+        writes += [_Write(table, stamped(table, rows), _ROWS) for table, rows in append.items()]
+        writes += [_Write(table, stamped(table, rows), _CHANGES) for table, rows in upsert.items()]
+        outcomes = side_by_side(self.spark, run, writes)
+
+        entries = {write.table.name: copy.deepcopy(self._entry(write.table)) for write in writes}
+        for write, (_, sizes) in zip(writes, outcomes):
+            entry, superseded = entries[write.table.name], set(write.supersedes)
+            for part in (_ROWS, _CHANGES, _SMALL):
+                entry[part] = [folder for folder in entry[part] if folder not in superseded]
+            entry[write.part] += sizes
+            entry[_SMALL] += [folder for folder, size in sizes.items() if write.part == _ROWS and size < _SMALL_BYTES]
+            if write.table in replace:
+                entry[_REPLACED_IN] = version
+        tables, marks = self._manifest["tables"] | entries, {**self._manifest["progress"], **(progress or {})}
+        self._commit(self._manifest | {"tables": tables, "progress": marks}, version)
         return {write.table: written for write, (written, _) in zip(writes, outcomes)}
 
     def fork(self, location: str) -> "Store":
-        """A new store that starts from this version without copying or ever changing its files."""
-        fork = Store(self.spark, location, version=0)
-        fork._commit(self._manifest | {"progress": {}})
+        """A new store that goes on from this version without copying or ever changing its files."""
+        fork = Store(self.spark, location)
+        if fork.version:
+            raise FileExistsError(f"there is a store at {fork.location} already")
+        fork._commit(self._manifest | {"progress": {}}, self.version + 1)
         return fork
 
     def refresh(self) -> None:
@@ -166,20 +209,21 @@ class Store:
     def unused_folders(self) -> list[str]:
         """Folders of older versions and stopped jobs. Remove them once no fork or running job needs them."""
         unused = []
-        for name, entry in self._manifest["tables"].items():
-            folders = {f"{self.location}/{name}/{folder}" for folder in self._folder.names(name)}
-            unused += sorted(folders.difference(entry[_ROWS], entry[_CHANGES]))
+        for table, entry in self._manifest["tables"].items():
+            used = {*entry[_ROWS], *entry[_CHANGES]}
+            for write in self._folder.names(table):
+                folder = f"{self.location}/{table}/{write}"
+                partitions = {f"{folder}/{name}" for name in self._folder.names(f"{table}/{write}") if _label(name)}
+                unused += sorted((partitions if partitions & used else {folder}) - used)
         return unused
 
-    def _new_write(self, table: Table, rows: DataFrame, part: str, supersedes: bool = False) -> _Write:
-        version = self.version + 1
-        rows = conform(rows, table)
-        if part == _CHANGES:
-            rows = rows.withColumn(_CHANGED_IN, F.lit(version).cast("bigint"))
-        if table.cluster_by:
-            rows = rows.sortWithinPartitions(table.cluster_by)
-        location = f"{self.location}/{table.name}/{version:010d}-{uuid.uuid4().hex}"
-        return _Write(table, rows, location, part, supersedes)
+    def _merges(self, table: Table) -> Iterator[_Write]:
+        """Rewrites of the small folders, and of the change sets, in partitions that have too many."""
+        entry = self._entry(table)
+        if small := _crowded(entry[_SMALL]):
+            yield _Write(table, self._versioned(table, small).hint("rebalance"), _ROWS, small)
+        if change_sets := _crowded(entry[_CHANGES]):
+            yield _Write(table, self._latest_changes(table, change_sets), _CHANGES, change_sets)
 
     def _open(self, version: int) -> None:
         self.version = version
@@ -189,37 +233,53 @@ class Store:
         else:
             self._manifest = {"exports": self.location, "tables": {}, "progress": {}}
 
-    def _commit(self, manifest: dict) -> None:
-        self._folder.create_text(_manifest_name(self.version + 1), json.dumps(manifest, indent=1))
-        self._open(self.version + 1)
+    def _commit(self, manifest: dict, version: int) -> None:
+        self._folder.create_text(_manifest_name(version), json.dumps(manifest, indent=1))
+        self._open(version)
 
-    def _entry(self, table: Table) -> dict[str, list[str]]:
+    def _entry(self, table: Table) -> dict:
+        blank = {_ROWS: [], _CHANGES: [], _SMALL: [], _REPLACED_IN: 0}
         if table.name in self._manifest["tables"]:
-            return self._manifest["tables"][table.name]
+            return blank | self._manifest["tables"][table.name]
         exports, name = self._manifest["exports"], f"{table.name}.parquet"
         folder = self._folder if exports == self.location else Folder(self.spark, exports)
-        return {_ROWS: [f"{exports}/{name}"] if folder.contains(name) else [], _CHANGES: []}
+        return blank | {_ROWS: [f"{exports}/{name}"] if folder.contains(name) else []}
 
-    def _assemble(self, table: Table) -> DataFrame:
+    def _assemble(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         entry = self._entry(table)
-        if entry[_ROWS]:
-            rows = read_table(self.spark, table, *entry[_ROWS])
-        elif table.starts_empty or entry[_CHANGES]:
-            rows = empty_table(self.spark, table)
-        else:
+        plain, change_sets = _chosen(entry[_ROWS], partitions), _chosen(entry[_CHANGES], partitions)
+        if not (plain or table.starts_empty or self.holds(table)):
             raise FileNotFoundError(f"there is no table {table.name} at {self.location}")
-        return overlaid(rows, self._latest_changes(table), table) if entry[_CHANGES] else rows
+        rows = read_table(self.spark, table, *plain) if plain else empty_table(self.spark, table)
+        return overlaid(rows, self._latest_changes(table, change_sets), table) if change_sets else rows
 
-    def _latest_changes(self, table: Table) -> DataFrame:
-        change_sets = self._entry(table)[_CHANGES]
+    def _versioned(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """The folders' rows, each with the version that wrote it."""
+        return self.spark.read.schema(f"{table.ddl}, {_CHANGED_IN} bigint").parquet(*folders)
+
+    def _latest_changes(self, table: Table, change_sets: Sequence[str]) -> DataFrame:
+        changes = self._versioned(table, change_sets)
         if len(change_sets) == 1:
-            return read_table(self.spark, table, *change_sets)
-        changes = self.spark.read.schema(f"{table.ddl}, {_CHANGED_IN} bigint").parquet(*change_sets)
+            return changes
         # A key occurs once per change set, and there are few of those.
         newest_first = Window.partitionBy(*table.key).orderBy(F.desc(_CHANGED_IN))
-        ranked = changes.withColumn("_age", F.row_number().over(newest_first))
-        return ranked.where("_age = 1").drop("_age", _CHANGED_IN)
+        return changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
 def _manifest_name(version: int) -> str:
     return f"{_VERSIONS}/{version:010d}.json"
+
+
+def _label(folder: str) -> str | None:
+    """The partition that the folder holds, unless it is not confined to one."""
+    column, _, label = folder.rpartition("/")[2].partition("=")
+    return label if column == _PARTITION else None
+
+
+def _chosen(folders: list[str], partitions: Partitions | None) -> list[str]:
+    return [folder for folder in folders if not (partitions and _label(folder)) or partitions(_label(folder))]
+
+
+def _crowded(folders: list[str]) -> list[str]:
+    counts = Counter(map(_label, folders))
+    return [folder for folder in folders if counts[_label(folder)] >= _MOST_SMALL_FOLDERS]
