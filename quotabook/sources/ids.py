@@ -39,6 +39,8 @@ _ID_COLUMNS = {
     HISTORY: {HISTORY: ("id",), HISTORY_ARCHIVE: ("id",)},
     EVENT_LOG: {EVENT_LOG: ("id",)},
 }
+# A command may name any number at all. Such ids are skipped only until this many free ones lie ahead.
+_ROOM = 2**40
 
 
 class UsedIds:
@@ -50,6 +52,7 @@ class UsedIds:
     def __init__(self, store: Store, *tables: Table):
         self._store = store
         self._highest = dict.fromkeys(tables, 0)
+        self._named = dict.fromkeys(tables, 0)
         self._scanned: set[str] = set()
         self._scanned_version: int | None = None
 
@@ -70,13 +73,27 @@ class UsedIds:
             folders = [folder for folder in self._store.folders(holder) if folder not in self._scanned]
             if folders:
                 ids = [f"{_greatest_id(table, holder)} AS {table.name}" for table in self._highest]
-                scans.append(read_table(self._store.spark, holder, *folders).selectExpr(*ids))
+                rows = read_table(self._store.spark, holder, *folders)
+                scans.append(rows.selectExpr(f"{holder is COMMANDS} AS merely_named", *ids))
                 scanned += folders
-        if scans:
-            found = union_all(scans).agg(*(F.max(table.name) for table in self._highest)).first()
-            for table, highest in zip(self._highest, found):
-                self._highest[table] = max(self._highest[table], highest or 0)
-            self._scanned.update(scanned)
+        if not scans:
+            return
+        maxima = union_all(scans).groupBy("merely_named").max(*(table.name for table in self._highest)).collect()
+        for merely_named, *found in maxima:
+            marks = self._named if merely_named else self._highest
+            marks.update({table: max(marks[table], highest) for table, highest in zip(marks, found)})
+        self._scanned.update(scanned)
+        self._highest = {table: self._past_named_ids(table) for table in self._highest}
+
+    def _past_named_ids(self, table: Table) -> int:
+        """The first id, from the highest in use on, that leaves room before the next one that a command names."""
+        highest = self._highest[table]
+        if self._named[table] <= highest + _ROOM:
+            return max(highest, self._named[table])
+        named = self._store.read(COMMANDS).selectExpr(f"explode(array({_greatest_id(table, COMMANDS)}, {highest}L)) AS id")
+        stretches = named.where(F.col("id") >= highest).groupBy(F.expr(f"id div {_ROOM} AS stretch")).max("id")
+        before_room = stretches.join(stretches.selectExpr("stretch - 1 AS stretch"), "stretch", "left_anti")
+        return before_room.agg(F.min("max(id)")).first()[0]
 
 
 def _greatest_id(table: Table, holder: Table) -> str:

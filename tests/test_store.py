@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from quotabook.plans import upkeep
 from quotabook.sources.ids import UsedIds
-from quotabook.sources.outputs import REJECTED_USERS
-from quotabook.sources.schemas import ACCESS, DEVICES, HISTORY, SUBSCRIPTIONS, USERS
+from quotabook.sources.outputs import BILLING_EVENTS, REJECTED_USERS
+from quotabook.sources.schemas import ACCESS, COMMANDS, DEVICES, HISTORY, SUBSCRIPTIONS, USERS
 from quotabook.sources.scratch import materialize, scratch_scope, shared_folder
 from quotabook.sources.store import Store
-from tests.building import frame, user
+from tests.building import DAY, NOW, frame, queue, user
 from tests.comparing import pairs
 
 
@@ -43,6 +43,38 @@ def test_a_consumer_follows_appends_until_the_table_is_rewritten(spark, store_of
         store.appended_since(USERS, 3)
 
 
+def test_a_long_feed_keeps_few_folders_and_its_consumers_their_place(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for seq in range(1, 51):
+        store.publish(append={BILLING_EVENTS: frame(spark, BILLING_EVENTS, [{"seq": seq, "received_at": NOW}])})
+        assert len(store.folders(BILLING_EVENTS)) <= 16
+    upkeep.compact(store)
+
+    for version in (0, 7, 31, 50):
+        assert sorted(row.seq for row in store.appended_since(BILLING_EVENTS, version).collect()) == [*range(version + 1, 51)]
+
+
+def test_cleanup_leaves_recent_months_untouched(spark, store_of):
+    store, ages = store_of({}), {1: 800, 2: 731, 3: 729, 4: 1}
+    entries = [{"id": n, "created_at": NOW - days * DAY} for n, days in ages.items()] + [{"id": 5}]
+    store.publish(replace={HISTORY: frame(spark, HISTORY, entries)})
+    before = store.folders(HISTORY)
+    upkeep.monthly_cleanup(store, NOW)
+
+    assert store.folders(HISTORY) == before[2:]
+    assert [folder for folder in store.unused_folders() if "partition=" in folder] == before[:2]
+    assert pairs(store.history, "id", "userid").keys() == {3, 4, 5}
+
+
+def test_a_fork_overrides_the_changes_that_it_inherits(spark, store_of, tmp_path):
+    origin = store_of({})
+    for name in "abc":
+        origin.publish(upsert={USERS: frame(spark, USERS, [user(1, name=name)])})
+    fork = origin.fork(str(tmp_path))
+    fork.publish(upsert={USERS: frame(spark, USERS, [user(1, name="d")])})
+    assert names(fork) == {1: "d"}
+
+
 def test_a_failed_write_publishes_nothing(spark, store_of):
     store = store_of({USERS: [user(1, name="a")], DEVICES: [{"id": 1}]})
     broken = store.devices.withColumn("name", F.raise_error("made to fail").cast("string"))
@@ -109,6 +141,13 @@ def test_dangling_and_newly_written_ids_count_as_used(spark, store_of):
     assert [ids.highest(table) for table in (USERS, SUBSCRIPTIONS, HISTORY)] == [2**40, 70, 8]
 
 
+def test_ids_that_commands_name_are_skipped_but_cannot_use_up_the_range(store_of):
+    named = [9, 2**40, 2**41 - 1, 2**62, 2**63 - 1]
+    store = store_of({COMMANDS: queue(*({"kind": "add_history", "userid": 7, "subscription_id": n} for n in named))})
+    ids = UsedIds(store, USERS, SUBSCRIPTIONS)
+    assert (ids.highest(USERS), ids.highest(SUBSCRIPTIONS)) == (7, 2**41 - 1)
+
+
 def test_a_scope_removes_its_own_tables_only(spark):
     kept = materialize(spark.range(3))
     with scratch_scope(spark):
