@@ -1,6 +1,5 @@
 """The API's rate limits, applied after the fact to the request log."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -8,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotabook.functions.columns import map_of
 from quotabook.functions.times import micros
 from quotabook.operators.requests import CHECKOUT_PATH, WEBHOOK_PATH
 from quotabook.scaling import scans
@@ -80,16 +80,18 @@ def blocked_requests(requests: DataFrame, rules: Sequence[Rule] = RULES) -> Data
     )
 
 
-def quota_breaches(requests: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The clock-aligned windows in which a client exceeded a rule's limit, over a table or a stream."""
+def window_counts(requests: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """The counted `requests` per rule, client and clock-aligned window."""
     window_start = F.timestamp_micros(cell_of("time") * F.col("length")).alias("window_start")
-    # Every rule's windows nest inside this one, by which a watermark on `ts` can retire their counts.
-    enclosing = F.window("ts", f"{math.lcm(*(micros(rule.window) for rule in rules))} microseconds")
-    return (
-        _hits(requests, rules)
-        .where("counted")
-        .groupBy(*_CALLER, "limit", window_start, enclosing)
-        .agg(F.count("*").alias("requests"))
-        .where("requests > limit")
-        .selectExpr(*_CALLER, "window_start", "requests", "requests - limit AS excess")
-    )
+    return _hits(requests, rules).where("counted").groupBy(*_CALLER, window_start).agg(F.count("*").alias("requests"))
+
+
+def over_quota(counts: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """The `window_counts` that exceed their rule's limit, with the `excess`."""
+    limit = map_of({rule.name: F.lit(rule.limit) for rule in rules})[F.col("rule")]
+    return counts.withColumn("excess", F.col("requests") - limit).where("excess > 0")
+
+
+def quota_breaches(requests: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """The clock-aligned windows in which a client exceeded a rule's limit."""
+    return over_quota(window_counts(requests, rules), rules)

@@ -9,7 +9,7 @@ from quotabook.operators import deliveries, replay
 from quotabook.operators.audit import ENTRY_ORDER
 from quotabook.operators.event_log import log_events
 from quotabook.operators.routing import provision_accounts, resolve_accounts, route_events
-from quotabook.scaling.joins import narrowed
+from quotabook.scaling.joins import looked_up, narrowed
 from quotabook.scaling.numbering import numbered
 from quotabook.scaling.side_by_side import together
 from quotabook.sources.ids import UsedIds
@@ -31,9 +31,15 @@ class Routing:
     def __init__(self, store: Store, accepted: DataFrame, ids: UsedIds):
         self.store = store
         self.ids = ids
-        events = deliveries.dedupe_events(accepted.drop("payload"), store.event_log)
+        keys = accepted.selectExpr("event_id AS provider_event_id", "email")
+        self._log, self.users = together(
+            store.spark,
+            lambda: looked_up(store.event_log, keys, "provider_event_id"),
+            lambda: looked_up(store.users, keys, "email"),
+        )
+        events = deliveries.dedupe_events(accepted.drop("payload"), self._log)
         self._events, _ = together(store.spark, lambda: numbered(events, deliveries.ARRIVAL, name="turn"), ids.refresh)
-        self.accounts = materialize(resolve_accounts(self._events, store.users, ids.highest(USERS)))
+        self.accounts = materialize(resolve_accounts(self._events, self.users, ids.highest(USERS)))
 
     @cached_property
     def routed(self) -> DataFrame:
@@ -45,7 +51,7 @@ class Routing:
 
     def log_rows(self, payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The event log's rows to append, and those to upsert."""
-        return log_events(self.store.event_log, self.routed, payloads, self.ids.highest(EVENT_LOG))
+        return log_events(self._log, self.routed, payloads, self.ids.highest(EVENT_LOG))
 
 
 class Replay:
@@ -58,7 +64,7 @@ class Replay:
         self._routing = routing
         store, userids = routing.store, routing.accounts.select("userid")
         held = conform(store.subscriptions.join(userids, "userid", "left_semi"), SUBSCRIPTIONS)
-        self._users = store.users.join(userids.toDF("id"), "id", "left_semi")
+        self._users = routing.users.join(userids.toDF("id"), "id", "left_semi")
         routed, self._held = together(store.spark, lambda: routing.routed, lambda: materialize(held))
         self.steps = materialize(replay.subscription_steps(routed, self._held, routing.ids.highest(SUBSCRIPTIONS)))
 

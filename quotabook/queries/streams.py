@@ -17,11 +17,9 @@ from quotabook.streaming.quotas import start_quota_watch
 from quotabook.streaming.runner import Source
 
 
-def _play_deliveries(
-    folder: str, start: Callable[..., StreamingQuery], output: Store, secret: str, batches: int, **options
-) -> Store:
+def _play_deliveries(folder: str, start: Callable[..., StreamingQuery], output: Store, secret: str, batches: int) -> Store:
     def resume(source: Source, checkpoint: str) -> StreamingQuery:
-        return start(source, output, checkpoint, secret, **options)
+        return start(source, output, checkpoint, secret)
 
     play_archive(Store(output.spark, folder).read(DELIVERIES), "received_at", resume, batches)
     return output
@@ -39,7 +37,7 @@ def subscription_change_stream(
     spark: SparkSession, folder: str, secret: str = SAMPLE_SECRET, batches: int = 3
 ) -> DataFrame:
     """The feed of subscription states, each with the state before it."""
-    output = _play_deliveries(folder, start_change_feed, rehearsal(spark, folder), secret, batches, memory=None)
+    output = _play_deliveries(folder, start_change_feed, rehearsal(spark, folder), secret, batches)
     return output.read(outputs.SUBSCRIPTION_CHANGES).select(
         "event_id",
         stable_key("userid", Store(spark, folder).users, "email").alias("account_key"),
@@ -67,7 +65,7 @@ def payment_failure_alert_stream(
     spark: SparkSession, folder: str, secret: str = SAMPLE_SECRET, batches: int = 3
 ) -> DataFrame:
     """The alerts raised for failed payments."""
-    output = _play_deliveries(folder, start_failure_alerts, new_output(spark), secret, batches, memory=None)
+    output = _play_deliveries(folder, start_failure_alerts, new_output(spark), secret, batches)
     return output.read(outputs.PAYMENT_ALERTS)
 
 
@@ -75,7 +73,7 @@ def checkout_payment_stream(
     spark: SparkSession, folder: str, secret: str = SAMPLE_SECRET, batches: int = 3
 ) -> DataFrame:
     """Completed checkouts with their first payment, or without one."""
-    output = _play_deliveries(folder, start_checkout_payments, new_output(spark), secret, batches, memory=None)
+    output = _play_deliveries(folder, start_checkout_payments, new_output(spark), secret, batches)
     return output.read(outputs.CHECKOUT_PAYMENTS)
 
 

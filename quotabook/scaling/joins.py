@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quotabook.scaling.hot_keys import CUTS, find_hot_keys
 from quotabook.scaling.sizes import fits_one_task
+from quotabook.sources.scratch import materialize
 
 
 def salted_join(
@@ -52,3 +53,9 @@ def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     if fits_one_task(table.select(key)) or not fits_one_task(batch_keys):
         return table
     return table.join(batch_keys, key, "left_semi")
+
+
+def looked_up(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """`narrowed`, and then written down, so that a large table is scanned once however often the rows are used."""
+    matches = narrowed(table, batch, key)
+    return table if matches is table else materialize(matches)

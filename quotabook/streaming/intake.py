@@ -1,9 +1,10 @@
 """The feed of verified billing events without redeliveries, on which the other delivery streams build.
 
-The feed is its own memory of what has been seen. Spark's streaming deduplication would keep an
+What has been seen is kept in tables of the output. Spark's streaming deduplication would keep an
 arbitrary copy of an event rather than the first, and shuffle a flood of copies to one task.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
@@ -13,14 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotabook.functions.times import EPOCH, instant
 from quotabook.operators import deliveries
-from quotabook.sources.outputs import BILLING_EVENTS, REFUSED_DELIVERIES
+from quotabook.sources.outputs import BILLING_EVENTS, REFUSED_DELIVERIES, SEEN_EVENTS
 from quotabook.sources.schemas import DELIVERIES, Tables
 from quotabook.sources.scratch import materialize
 from quotabook.sources.store import Store
 from quotabook.streaming.runner import Progress, Source, start_publishing
 
-# How far back a stream looks for an earlier delivery, which bounds what each batch reads. The event
-# log is kept just as long. A `memory` of None looks all the way back.
+# How far back the intake feed looks for an earlier delivery. The event log is kept just as long.
 EVENT_MEMORY = timedelta(days=90)
 
 
@@ -36,34 +36,42 @@ class Intake:
     @property
     def appends(self) -> Tables:
         """The rows that have to be published for later batches to recognize these events."""
-        return {BILLING_EVENTS: self.events, REFUSED_DELIVERIES: self.refused}
+        return {SEEN_EVENTS: self.events, REFUSED_DELIVERIES: self.refused}
 
-    def materialized(self) -> "Intake":
-        """For a stream that goes on to read the events several times."""
-        return replace(self, events=materialize(self.events))
 
-
-def take_in(batch: DataFrame, output: Store, secret: str, memory: timedelta | None) -> Intake:
-    """Verify a batch and drop the events that `output` has seen, within `memory` if that is given."""
-    checked = materialize(deliveries.check_deliveries(batch, secret).drop("payload"))
-    arrival = F.unix_micros("received_at")
-    first_arrival, last_arrival = (
-        EPOCH + timedelta(microseconds=micros or 0) for micros in checked.agg(F.min(arrival), F.max(arrival)).first()
-    )
-    remembered = output.read(BILLING_EVENTS)
-    if memory is not None:
-        remembered = remembered.where(F.col("received_at") >= instant(first_arrival - memory))
-    unseen = deliveries.unseen_events(deliveries.accepted(checked), remembered.select("event_id"))
-    events = unseen.drop("deliveries", "last_received_at")
-    return Intake(events, deliveries.refused(checked), first_arrival, last_arrival)
+def take_in(batch: DataFrame, output: Store, secret: str) -> Intake:
+    """Verify a batch and drop the events that `output` has seen, however long ago."""
+    intake = _take_in(batch, secret, lambda events, _: output.read_around(SEEN_EVENTS, events))
+    return replace(intake, events=materialize(intake.events))
 
 
 def start_event_intake(
     source: Source, output: Store, checkpoint: str, secret: str, memory: timedelta = EVENT_MEMORY
 ) -> StreamingQuery:
-    """Append each event's first accepted delivery to billing_events, and refusals to refused_deliveries."""
+    """Append each event's first accepted delivery to billing_events, and refusals to refused_deliveries.
+
+    The feed's last days are its own `memory`, so a batch costs the same however old the stream is.
+    """
+
+    def remembered(_: DataFrame, first_arrival: datetime) -> DataFrame:
+        since = first_arrival - memory
+        recent = output.read(BILLING_EVENTS, lambda day: day >= since.date().isoformat())
+        return recent.where(F.col("received_at") >= instant(since))
 
     def handle_batch(batch: DataFrame, progress: Progress) -> None:
-        output.publish(append=take_in(batch, output, secret, memory).appends, progress=progress)
+        intake = _take_in(batch, secret, remembered)
+        output.publish(append={BILLING_EVENTS: intake.events, REFUSED_DELIVERIES: intake.refused}, progress=progress)
 
     return start_publishing(source.read(output.spark, DELIVERIES), source, output, checkpoint, handle_batch)
+
+
+def _take_in(batch: DataFrame, secret: str, seen: Callable[[DataFrame, datetime], DataFrame]) -> Intake:
+    """`seen` is given the accepted deliveries and the first arrival, and returns the earlier events to look among."""
+    checked = materialize(deliveries.check_deliveries(batch, secret).drop("payload"))
+    arrival = F.unix_micros("received_at")
+    first_arrival, last_arrival = (
+        EPOCH + timedelta(microseconds=micros or 0) for micros in checked.agg(F.min(arrival), F.max(arrival)).first()
+    )
+    accepted = deliveries.accepted(checked)
+    unseen = deliveries.unseen_events(accepted, seen(accepted, first_arrival).select("event_id"))
+    return Intake(unseen.drop("deliveries", "last_received_at"), deliveries.refused(checked), first_arrival, last_arrival)

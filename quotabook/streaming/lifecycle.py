@@ -1,7 +1,5 @@
 """Streams that follow subscriptions through their billing events."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +9,7 @@ from quotabook.sources.ids import UsedIds
 from quotabook.sources.outputs import SUBSCRIPTION_CHANGES
 from quotabook.sources.schemas import DELIVERIES, SUBSCRIPTIONS, USERS
 from quotabook.sources.store import Store
-from quotabook.streaming.intake import EVENT_MEMORY, take_in
+from quotabook.streaming.intake import take_in
 from quotabook.streaming.runner import Progress, Source, start_publishing
 
 
@@ -29,9 +27,7 @@ def start_lifecycle(source: Source, store: Store, checkpoint: str, secret: str)
     return start_publishing(source.read(store.spark, DELIVERIES), source, store, checkpoint, handle_batch)
 
 
-def start_change_feed(
-    source: Source, output: Store, checkpoint: str, secret: str, memory: timedelta | None = EVENT_MEMORY
-) -> StreamingQuery:
+def start_change_feed(source: Source, output: Store, checkpoint: str, secret: str) -> StreamingQuery:
     """Append to subscription_changes what each event makes of its account's primary subscription.
 
     `output` is a fork of the billing store. The feed keeps the accounts' state in there, for however
@@ -40,7 +36,7 @@ def start_change_feed(
     ids = UsedIds(output, USERS, SUBSCRIPTIONS)
 
     def handle_batch(batch: DataFrame, progress: Progress) -> None:
-        intake = take_in(batch, output, secret, memory).materialized()
+        intake = take_in(batch, output, secret)
         routing = Routing(output, intake.events, ids)
         effects = Replay(routing)
         changes = subscription_changes(effects.steps)

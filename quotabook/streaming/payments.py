@@ -13,17 +13,15 @@ from quotabook.sources.schemas import DELIVERIES
 from quotabook.sources.scratch import materialize
 from quotabook.sources.store import Store
 from quotabook.sources.tables import conform
-from quotabook.streaming.intake import EVENT_MEMORY, take_in
+from quotabook.streaming.intake import take_in
 from quotabook.streaming.runner import Progress, Source, start_publishing
 
 
-def start_failure_alerts(
-    source: Source, output: Store, checkpoint: str, secret: str, memory: timedelta | None = EVENT_MEMORY
-) -> StreamingQuery:
+def start_failure_alerts(source: Source, output: Store, checkpoint: str, secret: str) -> StreamingQuery:
     """Append every failed payment to payment_alerts, with the customer's run of failures so far."""
 
     def handle_batch(batch: DataFrame, progress: Progress) -> None:
-        intake = take_in(batch, output, secret, memory).materialized()
+        intake = take_in(batch, output, secret)
         customers = intake.events.select("customer_id").distinct()
         streaks = output.read(FAILURE_STREAKS).join(customers, "customer_id", "left_semi")
         alerts = materialize(payments.failure_alerts(intake.events, streaks))
@@ -37,12 +35,7 @@ def start_failure_alerts(
 
 
 def start_checkout_payments(
-    source: Source,
-    output: Store,
-    checkpoint: str,
-    secret: str,
-    tolerance: timedelta = timedelta(hours=1),
-    memory: timedelta | None = EVENT_MEMORY,
+    source: Source, output: Store, checkpoint: str, secret: str, tolerance: timedelta = timedelta(hours=1)
 ) -> StreamingQuery:
     """Keep checkout_payments current: a checkout is listed at once, and completed when its payment comes.
 
@@ -51,15 +44,16 @@ def start_checkout_payments(
     """
 
     def handle_batch(batch: DataFrame, progress: Progress) -> None:
-        intake = take_in(batch, output, secret, memory).materialized()
+        intake = take_in(batch, output, secret)
 
         def near_batch(time: str, margin: timedelta) -> Column:
             return F.col(time).between(instant(intake.first_arrival - margin), instant(intake.last_arrival + margin))
 
-        earlier = output.read(BILLING_EVENTS).where(near_batch("received_at", 2 * tolerance))
+        first_day = (intake.first_arrival - 2 * tolerance).date().isoformat()
+        earlier = output.read(BILLING_EVENTS, lambda day: day >= first_day).where(near_batch("received_at", 2 * tolerance))
         matches = payments.match_payments(earlier.unionByName(conform(intake.events, BILLING_EVENTS)), tolerance)
         output.publish(
-            append=intake.appends,
+            append={BILLING_EVENTS: intake.events, **intake.appends},
             upsert={CHECKOUT_PAYMENTS: matches.where(near_batch("checkout_at", tolerance))},
             progress=progress,
         )

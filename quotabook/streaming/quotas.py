@@ -3,27 +3,30 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotabook.operators.rate_limits import RULES, Rule, quota_breaches
-from quotabook.sources.outputs import QUOTA_BREACHES
+from quotabook.operators.rate_limits import RULES, Rule, over_quota, window_counts
+from quotabook.sources.outputs import QUOTA_BREACHES, REQUEST_COUNTS
 from quotabook.sources.schemas import REQUESTS
+from quotabook.sources.scratch import materialize
 from quotabook.sources.store import Store
 from quotabook.streaming.runner import Progress, Source, start_publishing
 
 
-def start_quota_watch(
-    source: Source, output: Store, checkpoint: str, rules: Sequence[Rule] = RULES, lateness: str | None = None
-) -> StreamingQuery:
+def start_quota_watch(source: Source, output: Store, checkpoint: str, rules: Sequence[Rule] = RULES) -> StreamingQuery:
     """Keep quota_breaches current. Counts only ever rise, so a listed breach is updated but never withdrawn.
 
-    A request counts however late it is, for which every window's count has to be kept. Where the log
-    guarantees a greatest `lateness`, such as "2 days", older counts are dropped from the state.
+    Each batch appends its counts to request_counts and adds up anew only the windows that it touches,
+    reading only their days. So a request counts however late it is, and the stream itself holds no state.
     """
+    window = list(QUOTA_BREACHES.key)
 
-    def handle_batch(breaches: DataFrame, progress: Progress) -> None:
-        output.publish(upsert={QUOTA_BREACHES: breaches}, progress=progress)
+    def handle_batch(requests: DataFrame, progress: Progress) -> None:
+        counts = materialize(window_counts(requests, rules))
+        earlier = output.read_around(REQUEST_COUNTS, counts).join(counts, window, "left_semi")
+        totals = counts.unionByName(earlier).groupBy(window).agg(F.sum("requests").alias("requests"))
+        breaches = over_quota(totals, rules)
+        output.publish(append={REQUEST_COUNTS: counts}, upsert={QUOTA_BREACHES: breaches}, progress=progress)
 
-    requests = source.read(output.spark, REQUESTS)
-    breaches = quota_breaches(requests.withWatermark("ts", lateness) if lateness else requests, rules)
-    return start_publishing(breaches, source, output, checkpoint, handle_batch, output_mode="update")
+    return start_publishing(source.read(output.spark, REQUESTS), source, output, checkpoint, handle_batch)

@@ -12,10 +12,13 @@ from quotabook.sources.store import Store
 
 Progress = Mapping[str, int]
 
+# By default Spark passes over a file that is dated a week before the newest, such as a restored backlog.
+_ANY_FILE_AGE = "100000d"
+
 
 @dataclass(frozen=True)
 class Source:
-    """A folder in which the files of a log arrive; they are read oldest first.
+    """A folder in which the files of a log arrive; they are read oldest first, and none is too old.
 
     With an `interval` such as "1 minute" the stream keeps running. Without one it works off what is
     there and stops, to be resumed later from its checkpoint.
@@ -27,19 +30,14 @@ class Source:
     interval: str | None = None
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
-        reader = spark.readStream.schema(table.ddl).format(self.file_format)
+        reader = spark.readStream.schema(table.ddl).format(self.file_format).option("maxFileAge", _ANY_FILE_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.load(self.location)
 
 
 def start_publishing(
-    rows: DataFrame,
-    source: Source,
-    store: Store,
-    checkpoint: str,
-    handle_batch: Callable[[DataFrame, Progress], object],
-    output_mode: str = "append",
+    rows: DataFrame, source: Source, store: Store, checkpoint: str, handle_batch: Callable[[DataFrame, Progress], object]
 ) -> StreamingQuery:
     """Call `handle_batch` on each micro-batch; it must publish the given progress with its changes.
 
@@ -50,13 +48,10 @@ def start_publishing(
         # The id belongs to the checkpoint, so a new checkpoint starts a count of its own.
         stream_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         store.refresh()
-        if store.progress(stream_id) == batch_id:
-            # Stateful operators upstream save their state only if the batch is consumed.
-            batch.write.format("noop").mode("append").save()
-            return
-        with scratch_scope(store.spark):
-            handle_batch(batch, {stream_id: batch_id})
+        if store.progress(stream_id) != batch_id:
+            with scratch_scope(store.spark):
+                handle_batch(batch, {stream_id: batch_id})
 
     trigger = {"processingTime": source.interval} if source.interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint)
     return writer.foreachBatch(run_batch).trigger(**trigger).start()

@@ -1,5 +1,8 @@
 """The streams on the unruly tables, stopped at the worst moments."""
 
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,14 +10,15 @@ from quotabook.queries import streams_sql
 from quotabook.queries.common import account_outcomes
 from quotabook.queries.webhooks_sql import VERIFY_DELIVERIES
 from quotabook.sources import outputs
-from quotabook.sources.schemas import DELIVERIES, REQUESTS
+from quotabook.sources.schemas import DELIVERIES, REQUESTS, SUBSCRIPTIONS, USERS
 from quotabook.sources.store import Store
 from quotabook.streaming.intake import start_event_intake
 from quotabook.streaming.lifecycle import start_change_feed, start_lifecycle
 from quotabook.streaming.payments import start_checkout_payments, start_failure_alerts
 from quotabook.streaming.quotas import start_quota_watch
 from quotabook.streaming.runner import Source
-from tests.building import DAY, NOW, SECRET, TICK, delivery, event_body, write_file
+from quotabook.vocabulary import CHECKOUT_COMPLETED, INVOICE_FAILED, SUBSCRIPTION_DELETED
+from tests.building import DAY, NOW, SECRET, TICK, delivery, event_body, subscription, user, write_file
 from tests.comparing import assert_matches_sql, by
 
 
@@ -103,13 +107,35 @@ def test_intake_remembers_an_event_for_ninety_days(spark, tmp_path):
     assert by("seq", output.read(outputs.REFUSED_DELIVERIES)).keys() == {0}
 
 
-def test_quota_watch_can_retire_the_counts_of_old_windows(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("start", "event_type", "table"),
+    [
+        (start_failure_alerts, INVOICE_FAILED, outputs.PAYMENT_ALERTS),
+        (start_checkout_payments, CHECKOUT_COMPLETED, outputs.CHECKOUT_PAYMENTS),
+        (start_change_feed, SUBSCRIPTION_DELETED, outputs.SUBSCRIPTION_CHANGES),
+    ],
+)
+def test_a_redelivery_after_a_year_changes_nothing(store_of, tmp_path, start, event_type, table):
+    output = store_of({USERS: [user(1)], SUBSCRIPTIONS: [subscription(1, 1)]})
+    body = event_body("evt_1", event_type, customer="cus_1", subscription="sub_1", metadata={"userEmail": user(1)["email"]})
+
+    def deliver(seq: int, days: int) -> list:
+        write_file(tmp_path / "inbox" / f"{seq}.parquet", DELIVERIES, [delivery(seq, body, NOW + days * DAY)])
+        start(Source(str(tmp_path / "inbox")), output, str(tmp_path / "checkpoint"), SECRET).awaitTermination()
+        return output.read(table).collect()
+
+    first = deliver(1, days=0)
+    assert len(first) == 1 and deliver(2, days=365) == first
+
+
+def test_quota_watch_counts_a_restored_backlog_and_holds_no_state(spark, tmp_path):
     output, source = Store(spark, str(tmp_path / "output")), Source(str(tmp_path / "inbox"))
-    times = [NOW] * 101 + [NOW + 3 * DAY]
-    log = [{"seq": seq, "ts": ts, "client": "192.0.2.1", "url_path": "/health"} for seq, ts in enumerate(times)]
-    write_file(tmp_path / "inbox" / "log.parquet", REQUESTS, log)
-    stream = start_quota_watch(source, output, str(tmp_path / "checkpoint"), lateness="2 days")
-    stream.awaitTermination()
+    for age_days, times in [(0, [NOW] * 60 + [NOW + 30 * DAY]), (30, [NOW] * 41)]:
+        path, written_at = tmp_path / "inbox" / f"{age_days}.parquet", time.time() - age_days * DAY.total_seconds()
+        write_file(path, REQUESTS, [{"seq": 0, "ts": ts, "client": "192.0.2.1", "url_path": "/health"} for ts in times])
+        os.utime(path, (written_at, written_at))
+        stream = start_quota_watch(source, output, str(tmp_path / "checkpoint"))
+        stream.awaitTermination()
 
     assert by("window_start", output.read(outputs.QUOTA_BREACHES))[NOW]["excess"] == 1
-    assert stream.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert not stream.lastProgress.stateOperators
