@@ -1,19 +1,37 @@
 """What all queued service commands have in common."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 QUEUE_ORDER = ("requested_at", "id")
+# A turn that comes after every command's.
+NEVER = 2**63 - 1
+
+CREATE = "create_subscription"
+UPSERT = "upsert_subscription"
+SYNC = "sync_user"
+PATCH = "patch_account"
+ADD_HISTORY = "add_history"
+
+
+def is_kind(*kinds: str) -> Column:
+    return F.col("kind").isin(*kinds)
 
 
 def of_kind(commands: DataFrame, *kinds: str) -> DataFrame:
-    return commands.where(F.col("kind").isin(*kinds))
+    return commands.where(is_kind(*kinds))
 
 
 def with_known(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
-    """Add `<column>_known`: whether the column holds the `id` of one of `parents`."""
-    flag = f"{column}_known"
-    return rows.join(parents.selectExpr(f"id AS {column}", f"true AS {flag}"), column, "left").fillna(False, flag)
+    """Add `<column>_known`: whether the column holds the `id` of one of `parents`.
+
+    Parents that have `erased_in` are known only to the rows of an earlier `turn`.
+    """
+    if "erased_in" in parents.columns:
+        found, known = parents.selectExpr(f"id AS {column}", "erased_in AS parent"), F.expr("(turn < parent) IS TRUE")
+    else:
+        found, known = parents.selectExpr(f"id AS {column}", "true AS parent"), F.isnotnull("parent")
+    return rows.join(found, column, "left").withColumn(f"{column}_known", known).drop("parent")
 
 
 def valid(judged: DataFrame) -> DataFrame:

@@ -1,19 +1,21 @@
 """Enforcing the rules in the table definitions, which files cannot enforce by themselves."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from graphlib import TopologicalSorter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotabook.functions.columns import labels_that_apply
+from quotabook.functions.columns import labels_that_apply, map_of
 from quotabook.functions.frames import union_all
-from quotabook.scaling.joins import salted_join
 from quotabook.scaling.side_by_side import side_by_side
 from quotabook.scaling.sizes import broadcast_if_tiny
 from quotabook.sources.schemas import PLANS, ForeignKey, Table, Tables
 from quotabook.sources.scratch import materialize
 
+_PLACE = ("table_name", "column_name")
+_VALUE = ("number", "text")
+
 
 def parents_first(tables: Iterable[Table]) -> Iterator[tuple[Table, ...]]:
     """The tables in waves that can be worked on side by side, each after the waves of its parents."""
@@ -27,17 +29,17 @@ def parents_first(tables: Iterable[Table]) -> Iterator[tuple[Table, ...]]:
         order.done(*wave)
 
 
-def _comparable(column: str) -> Column:
+def _comparable(column: str) -> str:
     """Plan ids are the same whatever their case; everything else is compared exactly."""
-    return F.lower(column) if column == "plan_id" else F.col(column)
+    return f"lower({column})" if column == "plan_id" else column
 
 
-def _parent_keys(link: ForeignKey, tables: Tables, distinct: bool = False) -> DataFrame:
-    keys = tables[link.parent].select(_comparable(link.parent_column))
+def _parent_keys(link: ForeignKey, tables: Tables) -> DataFrame:
+    keys = tables[link.parent].selectExpr(_comparable(link.parent_column))
     if link.parent is PLANS:
         return broadcast_if_tiny(keys.distinct())
     # Rebalancing after the aggregate lets adaptive execution still split a skewed join with it.
-    return keys.distinct().hint("rebalance") if distinct else keys
+    return keys.distinct().hint("rebalance")
 
 
 def _row_id(table: Table) -> Column:
@@ -48,48 +50,66 @@ def check_constraints(tables: Tables) -> DataFrame:
     """Every breach as `table_name`, `row_id`, `column_name` and `rule`.
 
     The rules are primary_key, required, unique, length and foreign_key. The parents of each given
-    table must be given too.
+    table must be given too. One pass over a table finds its offending key values, shuffling only
+    distinct ones. A second finds the rows that hold those, and checks each row by itself.
     """
-    checks = (_bad_values, _repeated_keys, _missing_parents)
-    return union_all(
-        breaches.selectExpr(f"'{table.name}' AS table_name", "row_id", "breach.*")
-        for table in tables
-        for check in checks
-        for breaches in check(table, tables)
+    keyed = [table for table in tables if _key_columns(table)]
+    counted = union_all(_values(table, tables) for table in keyed).groupBy(*_PLACE, *_VALUE).count()
+    offending = materialize(_offending_values(materialize(counted), keyed))
+    suspects = union_all(_values(table, tables, *_faults(table)) for table in tables)
+    breaches = (
+        suspects.join(offending.where("broken <> 'primary_key'"), [*_PLACE, *_VALUE], "left")
+        .selectExpr("table_name", "row_id", "column_name", "coalesce(rule, broken) AS rule")
+        .where("rule IS NOT NULL")
     )
+    # Rows that repeat a primary key cannot be told apart, so the key is listed once.
+    return breaches.union(offending.where("broken = 'primary_key'").select("table_name", "number", "column_name", "broken"))
 
 
-def _breach(column: str, rule: str) -> Column:
-    return F.expr(f"struct('{column}' AS column_name, '{rule}' AS rule)")
+def _key_columns(table: Table) -> list[str]:
+    return list(dict.fromkeys([*table.key, *table.unique, *(link.column for link in table.foreign_keys)]))
 
 
-def _values(table: Table, column: str, tables: Tables) -> DataFrame:
-    return tables[table].select(_row_id(table), _comparable(column).alias("value")).where("value IS NOT NULL")
+def _values(table: Table, tables: Tables, *faults: tuple[str, str, str]) -> DataFrame:
+    """One row per non-null value of a key column, as a `number` or a `text`, and one per `rule` that a row breaks."""
 
+    def finding(condition: str, column: str, number: str = "NULL", text: str = "NULL", rule: str = "NULL") -> str:
+        fields = f"'{column}' AS column_name, bigint({number}) AS number, string({text}) AS text, string({rule}) AS rule"
+        return f"if({condition}, struct({fields}), NULL)"
 
-def _bad_values(table: Table, tables: Tables) -> Iterator[DataFrame]:
-    found = [F.when(F.isnull(column), _breach(column, "required")) for column in table.required]
-    found += [F.when(F.length(column) > most, _breach(column, "length")) for column, most in table.max_lengths.items()]
-    offenders = tables[table].where(F.coalesce(*found).isNotNull())
-    yield offenders.select(_row_id(table), F.explode(F.array_compact(F.array(*found))).alias("breach"))
+    findings = [finding(condition, column, rule=f"'{rule}'") for column, rule, condition in faults]
+    for column in _key_columns(table):
+        value = ("0", _comparable(column)) if table.columns[column] == "string" else (column, "''")
+        findings.append(finding(f"{column} IS NOT NULL", column, *value))
+    found = tables[table].selectExpr(
+        f"'{table.name}' AS table_name", f"{table.first_column} AS row_id", f"inline(array({', '.join(findings)}))"
+    )
+    return found.where("column_name IS NOT NULL")
 
 
-def _repeated_keys(table: Table, tables: Tables) -> Iterator[DataFrame]:
-    for column in (*table.key, *table.unique):
-        values = _values(table, column, tables)
-        repeated = values.groupBy("value").count().where("count > 1")
-        if column in table.key:
-            yield repeated.select(F.col("value").alias("row_id"), _breach(column, "primary_key").alias("breach"))
-        else:
-            sharing = salted_join(values, repeated, "value", "left_semi", spread_by="row_id")
-            yield sharing.withColumn("breach", _breach(column, "unique"))
+def _faults(table: Table) -> Iterator[tuple[str, str, str]]:
+    """The column, rule and SQL condition of each breach that shows in a row by itself."""
+    yield from ((column, "required", f"{column} IS NULL") for column in table.required)
+    yield from ((column, "length", f"length({column}) > {most}") for column, most in table.max_lengths.items())
 
 
-def _missing_parents(table: Table, tables: Tables) -> Iterator[DataFrame]:
-    for link in table.foreign_keys:
-        parents = _parent_keys(link, tables).toDF("value")
-        orphans = _values(table, link.column, tables).join(parents, "value", "left_anti")
-        yield orphans.withColumn("breach", _breach(link.column, "foreign_key"))
+def _offending_values(counted: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """The distinct key values that are repeated where they must not be or name no parent, with the rule `broken`."""
+    place = F.concat_ws(".", *_PLACE)
+    once_only = {f"{table.name}.{column}": F.lit("unique") for table in tables for column in table.unique}
+    once_only |= {f"{table.name}.{column}": F.lit("primary_key") for table in tables for column in table.key}
+    repeated = counted.where("count > 1").withColumn("broken", map_of(once_only)[place]).where("broken IS NOT NULL")
+
+    parents = {
+        f"{table.name}.{link.column}": f"{link.parent.name}.{link.parent_column}"
+        for table in tables
+        for link in table.foreign_keys
+    }
+    parent = F.map_from_arrays(*(F.lit(list(names)).cast("array<string>") for names in (parents, parents.values())))[place]
+    present = counted.select(place.alias("parent"), *_VALUE).where(F.col("parent").isin(list(parents.values())))
+    naming = counted.withColumn("parent", parent).where("parent IS NOT NULL")
+    orphans = naming.join(present, ["parent", *_VALUE], "left_anti").withColumn("broken", F.lit("foreign_key"))
+    return repeated.unionByName(orphans.drop("parent")).drop("count")
 
 
 def screen_rows(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
@@ -102,8 +122,8 @@ def screen_rows(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
     cleared = {}
     for link in table.foreign_keys:
         found = f"{link.column}_parent"
-        keys = _parent_keys(link, parents, distinct=True).toDF(found)
-        rows = rows.join(keys, _comparable(link.column) == F.col(found), "left")
+        keys = _parent_keys(link, parents).toDF(found)
+        rows = rows.join(keys, F.expr(_comparable(link.column)) == F.col(found), "left")
         broken = F.isnotnull(link.column) & F.isnull(found)
         if link.column in table.required:
             faults[f"unknown {link.column}"] = broken
@@ -122,8 +142,8 @@ def screen_rows(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
 def erasure_effects(tables: Tables, requested: Tables) -> dict[Table, DataFrame]:
     """What deleting the `id`s in `requested` does to each table.
 
-    Per affected `row_id`: whether it is `deleted`, and otherwise which columns are `cleared`. A row
-    goes with a parent that it requires, and merely forgets one that it does not.
+    Per affected `row_id`: its `partition`, whether it is `deleted`, and otherwise which columns are
+    `cleared`. A row goes with a parent that it requires, and merely forgets one that it does not.
     """
     effects: dict[Table, DataFrame] = {}
 
@@ -136,12 +156,13 @@ def erasure_effects(tables: Tables, requested: Tables) -> dict[Table, DataFrame]
         ]
         if table in requested:
             causes.append((table.first_column, requested[table].select("id").distinct()))
+        place = _row_id(table), (table.partition() if table.partition else F.lit("")).alias("partition")
         hits = union_all(
-            rows.join(gone.toDF(column), column, "left_semi").select(_row_id(table), F.lit(column).alias("column"))
+            rows.join(gone.toDF(column), column, "left_semi").select(*place, F.lit(column).alias("column"))
             for column, gone in causes
         )
         return materialize(
-            hits.groupBy("row_id").agg(
+            hits.groupBy("row_id", "partition").agg(
                 F.bool_or(F.col("column").isin(*table.required)).alias("deleted"),
                 F.collect_set("column").alias("cleared"),
             )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotabook.functions.times import instant
 from quotabook.operators.commands import QUEUE_ORDER, with_known
 from quotabook.scaling import scans
+from quotabook.sources.scratch import materialize
 
 ASSIGN = "assign_owner"
 REMOVE = "remove_owner"
@@ -23,37 +24,33 @@ def judge_ownership_changes(commands: DataFrame, users: DataFrame, devices: Data
     return with_known(with_known(commands, "userid", users), "deviceid", devices).withColumn("reason", reason)
 
 
-def apply_ownership_changes(ownership: DataFrame, commands: DataFrame, as_of: datetime) -> DataFrame:
+def apply_ownership_changes(
+    ownership: DataFrame, commands: DataFrame, as_of: datetime, erased_users: DataFrame | None = None
+) -> DataFrame:
     """The whole ownership table after valid commands have been applied in queue order.
 
     Assigning an owned device records a transfer, even to the same owner. After a removal, the next
-    assignment starts a fresh row.
+    assignment starts a fresh row. So it does if the owner is one of `erased_users`, with an `erased_in`
+    before the command's `turn`. Only the touched devices are shuffled where those are few.
     """
-    moves = commands.select(
-        "deviceid", *QUEUE_ORDER, F.when(F.col("kind") == ASSIGN, F.col("userid")).alias("new_owner")
+    moves = commands.withColumn("new_owner", F.when(F.col("kind") == ASSIGN, F.col("userid")))
+    stored = materialize(ownership.join(moves.select("deviceid"), "deviceid", "left_semi"))
+    start = stored.selectExpr("deviceid", "struct(ownerid AS new_owner) AS previous")
+    steps = scans.with_preceding(moves, ["deviceid"], QUEUE_ORDER, {"previous": scans.nearest(F.struct("new_owner"))}, start)
+    steps = steps.withColumn("old_owner", F.col("previous.new_owner"))
+    if erased_users is not None:
+        steps = steps.join(erased_users.selectExpr("id AS old_owner", "erased_in"), "old_owner", "left")
+        steps = steps.withColumn("old_owner", F.expr("if(erased_in < turn, NULL, old_owner)"))
+    outcomes = steps.groupBy("deviceid").agg(
+        F.max_by(F.struct("new_owner", "old_owner"), F.struct(*QUEUE_ORDER)).alias("last"),
+        F.expr("bool_or(old_owner IS NULL) AS starts_afresh"),
     )
-    previous = {"previous": scans.nearest(F.struct("new_owner"))}
-    outcomes = (
-        scans.with_preceding(moves, ["deviceid"], QUEUE_ORDER, previous)
-        .groupBy("deviceid")
-        .agg(
-            F.max_by(F.struct("new_owner", "previous"), F.struct(*QUEUE_ORDER)).alias("last"),
-            F.expr("bool_or(new_owner IS NULL) AS ever_removed"),
-        )
-    )
-    now, untouched = instant(as_of), F.isnull("last")
-    previous_owner = F.expr("if(last.previous IS NULL, ownerid, last.previous.new_owner)")
-    changed = {
-        "ownerid": F.col("last.new_owner"),
-        "created_at": F.when(F.expr("ever_removed OR ownerid IS NULL"), now).otherwise(F.col("created_at")),
-        "transferred_from": previous_owner,
-        "transferred_at": F.when(previous_owner.isNotNull(), now),
-    }
-    return (
-        ownership.join(outcomes, "deviceid", "full")
-        .select(
-            "deviceid",
-            *(F.when(untouched, F.col(name)).otherwise(value).alias(name) for name, value in changed.items()),
-        )
-        .where("ownerid IS NOT NULL")
+    now = instant(as_of)
+    reassigned = outcomes.where("last.new_owner IS NOT NULL").join(stored, "deviceid", "left").select(
+        "deviceid",
+        F.col("last.new_owner").alias("ownerid"),
+        F.when(F.col("starts_afresh"), now).otherwise(F.col("created_at")).alias("created_at"),
+        F.col("last.old_owner").alias("transferred_from"),
+        F.when(F.isnotnull("last.old_owner"), now).alias("transferred_at"),
     )
+    return ownership.join(stored, "deviceid", "left_anti").unionByName(materialize(reassigned))

@@ -9,6 +9,7 @@ from quotabook.functions.columns import is_true, last_written
 from quotabook.functions.times import instant
 from quotabook.operators import audit
 from quotabook.operators.catalogue import attach_plan
+from quotabook.operators.commands import is_kind
 from quotabook.operators.subscriptions import has_status, lower_cased, primary_subscriptions
 from quotabook.scaling import scans
 from quotabook.scaling.joins import salted_join
@@ -22,8 +23,13 @@ END = "end_subscription"
 KINDS = (CHANGE_PLAN, CANCEL, UNDO_CANCEL, REACTIVATE, END)
 
 
-def _is(*kinds: str) -> Column:
-    return F.col("kind").isin(*kinds)
+def command_note() -> Column:
+    """The entry that a cancel, undo or ending leaves whether or not it changes anything; null for other kinds."""
+    return (
+        F.when(is_kind(CANCEL), audit.entry(ENTRY_CANCELED, F.lit("Subscription will cancel at period end")))
+        .when(is_kind(UNDO_CANCEL), audit.entry(ENTRY_CANCELED, F.lit("Subscription cancellation undone")))
+        .when(is_kind(END), audit.ended_entry())
+    )
 
 
 def sequence_edits(commands: DataFrame, subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
@@ -34,14 +40,14 @@ def sequence_edits(commands: DataFrame, subscriptions: DataFrame, plans: DataFra
     `primary` is the stored lowest-id subscription. Commands that can have no effect are left out.
     """
     edits = (
-        attach_plan(commands.where(_is(*KINDS) & F.isnotnull("userid")), plans, "plan_limit")
-        .where(~_is(CHANGE_PLAN) | F.isnotnull("plan_limit"))
+        attach_plan(commands.where(is_kind(*KINDS) & F.isnotnull("userid")), plans, "plan_limit")
+        .where(~is_kind(CHANGE_PLAN) | F.isnotnull("plan_limit"))
         .selectExpr("id AS command_id", "requested_at", "kind", "userid", "plan_id AS new_plan", "plan_limit")
     )
     earlier = {
-        "ended": scans.greatest(_is(END)),
-        "previous_plan": scans.nearest(F.when(_is(CHANGE_PLAN), F.col("new_plan"))),
-        "previous_flag_edit": scans.nearest(F.when(_is(CANCEL, UNDO_CANCEL, REACTIVATE), F.col("kind"))),
+        "ended": scans.greatest(is_kind(END)),
+        "previous_plan": scans.nearest(F.when(is_kind(CHANGE_PLAN), F.col("new_plan"))),
+        "previous_flag_edit": scans.nearest(F.when(is_kind(CANCEL, UNDO_CANCEL, REACTIVATE), F.col("kind"))),
         "primary": scans.opening_value("struct<id: bigint, plan_id: string, status: string>"),
     }
     start = primary_subscriptions(lower_cased(subscriptions), "id", "plan_id", "status").selectExpr(
@@ -60,18 +66,18 @@ def apply_edits(subscriptions: DataFrame, edits: DataFrame, as_of: datetime, can
     """
     position = F.struct("requested_at", "command_id")
     # A reactivation needs the flag set: by a cancel just before it, or, if it comes first, in storage.
-    revokes_cancel = _is(REACTIVATE) & (F.col("previous_flag_edit") == CANCEL)
+    revokes_cancel = is_kind(REACTIVATE) & (F.col("previous_flag_edit") == CANCEL)
     per_user = (
         edits.where("NOT ended")
         .groupBy("userid")
         .agg(
-            last_written(F.when(_is(CHANGE_PLAN), F.struct("new_plan", "plan_limit")), position).alias("chosen"),
-            last_written(F.when(_is(CANCEL, UNDO_CANCEL), _is(CANCEL)), position).alias("trial_flag"),
-            last_written(F.when(_is(CANCEL, UNDO_CANCEL) | revokes_cancel, _is(CANCEL)), position).alias("flag"),
-            last_written(F.when(_is(CANCEL) | revokes_cancel, _is(CANCEL)), position).alias("stamps_cancel"),
-            F.bool_or(_is(CANCEL)).alias("ever_canceled"),
-            F.bool_or(_is(REACTIVATE) & F.isnull("previous_flag_edit")).alias("reactivates_stored"),
-            F.bool_or(_is(END)).alias("ends"),
+            last_written(F.when(is_kind(CHANGE_PLAN), F.struct("new_plan", "plan_limit")), position).alias("chosen"),
+            last_written(F.when(is_kind(CANCEL, UNDO_CANCEL), is_kind(CANCEL)), position).alias("trial_flag"),
+            last_written(F.when(is_kind(CANCEL, UNDO_CANCEL) | revokes_cancel, is_kind(CANCEL)), position).alias("flag"),
+            last_written(F.when(is_kind(CANCEL) | revokes_cancel, is_kind(CANCEL)), position).alias("stamps_cancel"),
+            F.bool_or(is_kind(CANCEL)).alias("ever_canceled"),
+            F.bool_or(is_kind(REACTIVATE) & F.isnull("previous_flag_edit")).alias("reactivates_stored"),
+            F.bool_or(is_kind(END)).alias("ends"),
         )
     )
     now, active, trial = instant(as_of), has_status(ACTIVE), has_status(TRIALING) & F.lit(cancel_trials)
@@ -121,9 +127,9 @@ def _plan_by_then(plan_id: str, status: str) -> Column:
 
 def _change_notes(subscriptions: DataFrame, edits: DataFrame) -> DataFrame:
     # Joining on whom a command reaches pairs it only with subscriptions that get an entry for it.
-    reaches_active = F.when(_is(END), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+    reaches_active = F.when(is_kind(END), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
     moving = edits.where(
-        ~F.col("ended") & (_is(END) | (_is(CHANGE_PLAN) & F.expr("new_plan IS DISTINCT FROM previous_plan")))
+        ~F.col("ended") & (is_kind(END) | (is_kind(CHANGE_PLAN) & F.expr("new_plan IS DISTINCT FROM previous_plan")))
     ).withColumn("is_active", F.explode(reaches_active))
     running = lower_cased(subscriptions.where(~has_status(CANCELED))).withColumn("is_active", has_status(ACTIVE))
     old_plan = _plan_by_then("plan_id", "status")
@@ -132,31 +138,26 @@ def _change_notes(subscriptions: DataFrame, edits: DataFrame) -> DataFrame:
             "subscription_id": F.col("id"),
             "old_plan_id": old_plan,
             "old_status": F.col("status"),
-            "plan_id": F.when(_is(END), old_plan).otherwise(F.col("new_plan")),
-            "status": F.when(_is(END), CANCELED).otherwise(F.col("status")),
+            "plan_id": F.when(is_kind(END), old_plan).otherwise(F.col("new_plan")),
+            "status": F.when(is_kind(END), CANCELED).otherwise(F.col("status")),
         }
     )
     return audit.with_entries(moves, *audit.change_entries())
 
 
 def _command_notes(edits: DataFrame) -> DataFrame:
-    first_endings = edits.where(_is(END) & ~F.col("ended")).selectExpr("userid", "previous_plan AS final_plan")
+    first_endings = edits.where(is_kind(END) & ~F.col("ended")).selectExpr("userid", "previous_plan AS final_plan")
     stamped = (
-        edits.where(_is(CANCEL, UNDO_CANCEL, END))
+        edits.where(is_kind(CANCEL, UNDO_CANCEL, END))
         .join(first_endings, "userid", "left")
         .withColumn("previous_plan", F.expr("if(ended, final_plan, previous_plan)"))
         .withColumns(
             {
                 "subscription_id": F.col("primary.id"),
                 "plan_id": _plan_by_then("primary.plan_id", "primary.status"),
-                "status": F.when(F.col("ended") | _is(END), CANCELED).otherwise(F.col("primary.status")),
+                "status": F.when(F.col("ended") | is_kind(END), CANCELED).otherwise(F.col("primary.status")),
             }
         )
     )
-    note = (
-        F.when(_is(CANCEL), audit.entry(ENTRY_CANCELED, F.lit("Subscription will cancel at period end")))
-        .when(_is(UNDO_CANCEL), audit.entry(ENTRY_CANCELED, F.lit("Subscription cancellation undone")))
-        .otherwise(audit.ended_entry())
-    )
     # A command's note follows the change entry that the same command may cause.
-    return audit.with_entries(stamped, note).withColumn(audit.ENTRY_ORDER, F.lit(1))
+    return audit.with_entries(stamped, command_note()).withColumn(audit.ENTRY_ORDER, F.lit(1))

@@ -1,4 +1,4 @@
-"""Jobs that work off the queue of service commands, each for its own kinds.
+"""Jobs that work off the queue of service commands, each for its own kinds. `plans.queue` takes all at once.
 
 A job publishes its changes together with the ids of the commands it handled, so running it again
 applies none of them twice. Commands that it cannot apply go to rejected_commands with the reason.
@@ -10,28 +10,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotabook.functions.frames import union_all
-from quotabook.operators import attributes, audit, entitlements, integrity, ownership_changes
+from quotabook.operators import attributes, audit, entitlements, ownership_changes
 from quotabook.operators import subscription_changes as changes
 from quotabook.operators import subscription_edits as edits
-from quotabook.operators.commands import of_kind, valid
+from quotabook.operators.commands import ADD_HISTORY, CREATE, PATCH, SYNC, UPSERT, of_kind, valid
+from quotabook.plans.erasure import ERASURES, publish_erasing
 from quotabook.plans.tidy import tidy
 from quotabook.scaling.numbering import numbered
 from quotabook.scaling.side_by_side import together
 from quotabook.sources.ids import UsedIds
-from quotabook.sources.outputs import ERASED_ROWS, HANDLED_COMMANDS, HISTORY_ARCHIVE, REJECTED_COMMANDS
-from quotabook.sources.schemas import COMMANDS, DEVICES, EVENT_LOG, HISTORY, OWNERSHIP, SUBSCRIPTIONS, USERS, Tables
+from quotabook.sources.outputs import COMMAND_ENTRIES, HANDLED_COMMANDS, REJECTED_COMMANDS
+from quotabook.sources.schemas import COMMANDS, HISTORY, OWNERSHIP, SUBSCRIPTIONS, USERS, Tables
 from quotabook.sources.scratch import materialize
 from quotabook.sources.store import Store
 from quotabook.sources.tables import overlaid
 
-# For each table that rows can be erased from: the kind of command, and its column with the row's id.
-_ERASURES = {
-    USERS: ("delete_user", "userid"),
-    DEVICES: ("delete_device", "deviceid"),
-    SUBSCRIPTIONS: ("delete_subscription", "subscription_id"),
-}
-
 
 def pending(store: Store, *kinds: str) -> DataFrame:
     """The queued commands of these kinds that no job has handled yet."""
@@ -45,18 +38,18 @@ def _handled(commands: DataFrame, made: DataFrame | None = None) -> Tables:
     return {HANDLED_COMMANDS: commands.join(made.selectExpr("command_id AS id", "id AS row_id"), "id", "left")}
 
 
-def _receipts(judged: DataFrame, made: DataFrame | None = None) -> Tables:
+def receipts(judged: DataFrame, made: DataFrame | None = None) -> Tables:
     return {**_handled(judged, made), REJECTED_COMMANDS: judged.where("reason IS NOT NULL")}
 
 
 def _publish_subscriptions(
-    store: Store, changed: DataFrame, history: DataFrame, touched: DataFrame, receipts: Tables
+    store: Store, changed: DataFrame, history: DataFrame, touched: DataFrame, handled: Tables
 ) -> Tables:
     """Publish changed subscriptions with their audit entries and the `touched` accounts brought in step."""
     after = overlaid(store.subscriptions, changed, SUBSCRIPTIONS)
     return store.publish(
         upsert={SUBSCRIPTIONS: changed, USERS: entitlements.sync_entitlements(store.users, after, touched)},
-        append={HISTORY: history, **receipts},
+        append={HISTORY: history, **handled},
     )
 
 
@@ -64,25 +57,25 @@ def _publish_subscriptions(
 def upsert_subscriptions(store: Store, as_of: datetime) -> Tables:
     """Write queued subscription images, note their net changes, and sync the users."""
     ids, stored = UsedIds(store, SUBSCRIPTIONS, HISTORY), store.subscriptions
-    judged = materialize(changes.judge_upserts(pending(store, "upsert_subscription"), store.users, store.plans))
+    judged = materialize(changes.judge_upserts(pending(store, UPSERT), store.users, store.plans))
     changed = materialize(changes.upsert_subscriptions(stored, valid(judged), as_of, ids.highest(SUBSCRIPTIONS)))
     history = audit.derive_history(stored, changed, as_of, ids.highest(HISTORY))
-    return _publish_subscriptions(store, changed, history, changed, _receipts(judged))
+    return _publish_subscriptions(store, changed, history, changed, receipts(judged))
 
 
 @tidy
 def create_subscriptions(store: Store, as_of: datetime) -> Tables:
     """Open the requested subscriptions and sync their users."""
     ids = UsedIds(store, SUBSCRIPTIONS, HISTORY)
-    judged = materialize(changes.judge_creations(pending(store, "create_subscription"), store.users, store.plans))
+    judged = materialize(changes.judge_creations(pending(store, CREATE), store.users, store.plans))
     opened = changes.create_subscriptions(valid(judged), as_of, ids.highest(SUBSCRIPTIONS))
     history = audit.derive_history(opened.limit(0), opened, as_of, ids.highest(HISTORY))
-    return _publish_subscriptions(store, opened, history, opened, _receipts(judged, made=opened))
+    return _publish_subscriptions(store, opened, history, opened, receipts(judged, made=opened))
 
 
 @tidy
 def edit_subscriptions(store: Store, as_of: datetime) -> Tables:
-    """Apply plan changes, cancellations, reactivations and endings."""
+    """Apply plan changes, cancellations, reactivations and endings. command_entries says which wrote what."""
     commands, stored = pending(store, *edits.KINDS), store.subscriptions
     sequenced = materialize(edits.sequence_edits(commands, stored, store.plans))
     entries = edits.edit_history(stored, sequenced, as_of)
@@ -93,12 +86,12 @@ def edit_subscriptions(store: Store, as_of: datetime) -> Tables:
         lambda: numbered(entries, entry_order, after=UsedIds(store, HISTORY).highest(HISTORY)),
     )
     touched = changed.select("userid").union(of_kind(sequenced, edits.END).select("userid"))
-    return _publish_subscriptions(store, changed, history, touched, _handled(commands))
+    return _publish_subscriptions(store, changed, history, touched, {**_handled(commands), COMMAND_ENTRIES: history})
 
 
 def sync_entitlements(store: Store) -> Tables:
     """Recompute the limit and expiry of the users that commands name."""
-    commands = pending(store, "sync_user")
+    commands = pending(store, SYNC)
     synced = entitlements.sync_entitlements(store.users, store.subscriptions, commands)
     return store.publish(upsert={USERS: synced}, append=_handled(commands))
 
@@ -106,7 +99,7 @@ def sync_entitlements(store: Store) -> Tables:
 @tidy
 def append_history(store: Store, as_of: datetime) -> Tables:
     """Add queued audit entries to the history, skipping those of users without a subscription."""
-    commands = pending(store, "add_history")
+    commands = pending(store, ADD_HISTORY)
     stamped = numbered(
         audit.stamp_entries(commands, store.subscriptions, store.users, as_of),
         ["requested_at", "command_id"],
@@ -114,7 +107,7 @@ def append_history(store: Store, as_of: datetime) -> Tables:
     )
     entries = valid(stamped).where("subscription_id IS NOT NULL")
     judged = commands.join(stamped.selectExpr("command_id AS id", "reason"), "id")
-    return store.publish(append={HISTORY: entries, **_receipts(judged, made=entries)})
+    return store.publish(append={HISTORY: entries, **receipts(judged, made=entries)})
 
 
 @tidy
@@ -123,49 +116,26 @@ def change_ownership(store: Store, as_of: datetime) -> Tables:
     commands = pending(store, ownership_changes.ASSIGN, ownership_changes.REMOVE)
     judged = materialize(ownership_changes.judge_ownership_changes(commands, store.users, store.devices))
     ownership = ownership_changes.apply_ownership_changes(store.ownership, valid(judged), as_of)
-    return store.publish(replace={OWNERSHIP: ownership}, append=_receipts(judged))
+    return store.publish(replace={OWNERSHIP: ownership}, append=receipts(judged))
 
 
 @tidy
 def patch_accounts(store: Store) -> Tables:
     """Apply queued changes to limits, disabled flags and attributes."""
-    judged = materialize(attributes.judge_patches(pending(store, "patch_account"), store.users))
+    judged = materialize(attributes.judge_patches(pending(store, PATCH), store.users))
     patched = attributes.patch_accounts(store.users, valid(judged))
-    return store.publish(upsert={USERS: patched}, append=_receipts(judged))
+    return store.publish(upsert={USERS: patched}, append=receipts(judged))
 
 
 @tidy
 def erase(store: Store) -> Tables:
     """Delete the requested users, devices and subscriptions with all that depends on them.
 
-    The affected rows are listed in erased_rows. Their data is gone from disk once the store's
-    unused folders have been removed.
+    See `publish_erasing` for what that covers. The rows are gone from disk once the store's unused folders
+    have been removed.
     """
-    commands = pending(store, *(kind for kind, _ in _ERASURES.values()))
+    commands = pending(store, *(kind for kind, _ in ERASURES.values()))
     requested = {
-        table: of_kind(commands, kind).select(F.col(column).alias("id")) for table, (kind, column) in _ERASURES.items()
+        table: of_kind(commands, kind).select(F.col(column).alias("id")) for table, (kind, column) in ERASURES.items()
     }
-    tables = {table: store.read(table) for table in (*_ERASURES, HISTORY, EVENT_LOG, OWNERSHIP)}
-    if store.folders(HISTORY_ARCHIVE):
-        tables[HISTORY_ARCHIVE] = store.read(HISTORY_ARCHIVE)
-    effects = integrity.erasure_effects(tables, requested)
-    erased = union_all(
-        rows.selectExpr(f"'{table.name}' AS table_name", "row_id", "if(deleted, 'deleted', 'cleared') AS effect")
-        for table, rows in effects.items()
-    )
-    return store.publish(
-        replace={table: integrity.after_erasure(rows, table, effects[table]) for table, rows in tables.items()},
-        append={ERASED_ROWS: erased, **_handled(commands)},
-    )
-
-
-def work_off_queue(store: Store, as_of: datetime) -> None:
-    """Run all of these jobs. Queue order holds within each; among them, openings come first and erasures last."""
-    create_subscriptions(store, as_of)
-    upsert_subscriptions(store, as_of)
-    edit_subscriptions(store, as_of)
-    sync_entitlements(store)
-    patch_accounts(store)
-    append_history(store, as_of)
-    change_ownership(store, as_of)
-    erase(store)
+    return publish_erasing(store, requested, append=_handled(commands))
