@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from quotabook.functions.times import in_utc
-from quotabook.plans import checkout, commands, database_sync, lifecycle, loading, migration, upkeep, views
+from quotabook.plans import checkout, database_sync, lifecycle, loading, migration, queue, upkeep, views
 from quotabook.queries.catalog import all_queries
 from quotabook.session import create_session
 from quotabook.sources.database import Database
@@ -82,6 +82,11 @@ def _load(store: Store, options: Options) -> DataFrame:
     return loading.load_store(options.exports, store, options.as_of)
 
 
+def _import(store: Store, options: Options) -> DataFrame:
+    """Bring the provider's export, queued service commands or both into the store."""
+    return loading.import_inputs(store, options.provider_export, options.commands, options.format)
+
+
 def _fork(store: Store, options: Options) -> None:
     """Start a new store from this one, or from a folder of Parquet exports, without copying data."""
     store.fork(options.to)
@@ -115,19 +120,22 @@ def _stream(store: Store, options: Options) -> None:
     """Run a streaming job that writes to the store."""
     source = Source(options.source, options.format, options.files_per_batch, options.interval)
     if options.name == "quotas":
-        stream = start_quota_watch(source, store, options.checkpoint, lateness=options.lateness)
+        stream = start_quota_watch(source, store, options.checkpoint)
     else:
         stream = _DELIVERY_STREAMS[options.name](source, store, options.checkpoint, _secret(options))
     stream.awaitTermination()
 
 
 def _commands(store: Store, options: Options) -> None:
-    """Work off the queue of service commands."""
-    commands.work_off_queue(store, options.as_of)
+    """Work off the queue of service commands, in the order they were requested."""
+    queue.work_off_queue(store, options.as_of)
 
 
 def _migrate(store: Store, options: Options) -> DataFrame:
     """Move legacy billing state from the accounts into the subscription tables."""
+    if options.plans:
+        legacy = Store(store.spark, options.legacy) if options.legacy else store
+        migration.install_billing(legacy, options.plans, store, options.format)
     (migration.quick_migration if options.quick else migration.legacy_migration)(store, options.as_of)
     return store.read(MIGRATION_SUMMARY)
 
@@ -180,16 +188,22 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--secret-file", type=Path, help="a file that holds the webhook signing secret")
         return sub
 
-    def with_source(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        sub.add_argument("--source", required=True, help="the folder of the log to read")
+    def with_format(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
         sub.add_argument("--format", choices=_FILE_FORMATS, default="parquet")
         return sub
 
+    def with_source(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        sub.add_argument("--source", required=True, help="the folder of the log to read")
+        return with_format(sub)
+
     query = with_secret(command("query", _query))
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")
     query.add_argument("--parameters", type=json.loads, default={}, help='as JSON, such as {"days": 14}')
     command("sql", _sql).add_argument("statement")
     command("load", _load).add_argument("--exports", required=True, help="the folder of <table>.jsonl exports")
+    inputs = with_format(command("import", _import))
+    inputs.add_argument("--provider-export", help="the files of the provider's subscriptions and checkout sessions")
+    inputs.add_argument("--commands", help="the files of queued service commands")
     command("fork", _fork).add_argument("--to", required=True, help="where the new store is to be")
     for sub in (command("pull", _pull), command("push", _push)):
         sub.add_argument("--connection", type=Path, required=True, help="a JSON file with url, properties and names")
@@ -200,9 +214,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--interval", help='keep running, with a batch every so often, such as "1 minute"')
     stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--lateness", help='for quotas: how late a request can be at most, such as "2 days"')
     command("commands", _commands)
-    command("migrate", _migrate).add_argument("--quick", action="store_true", help="go by device limits alone")
+    migrate = with_format(command("migrate", _migrate))
+    migrate.add_argument("--quick", action="store_true", help="go by device limits alone")
+    migrate.add_argument("--plans", help="a file of plans to seed; missing billing tables are then created")
+    migrate.add_argument("--legacy", help="with --plans: where users, devices and device_access are, if not in the store")
     command("strip-attributes", _strip_attributes)
     command("sync", _sync)
     command("expire", _expire).add_argument("--grace-days", type=int, default=30)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotabook.functions import json_text
+from quotabook.functions.frames import with_costly_column
 from quotabook.functions.times import provider_time
 from quotabook.operators.catalogue import attach_plan
 from quotabook.operators.deliveries import PROVIDER_TIMES, first_price
@@ -23,6 +24,23 @@ def provider_subscriptions(provider_objects: DataFrame) -> DataFrame:
     )
 
 
+def without_passwords(provider_objects: DataFrame) -> DataFrame:
+    """The objects as they may be stored, and whether each `had_password`.
+
+    A session's metadata loses the buyer's password. If it is no JSON object, none can be cut out, and all of it goes.
+    """
+    is_session = F.col("object_type") == "checkout.session"
+    keys = F.when(is_session & json_text.is_object("metadata"), F.json_object_keys("metadata"))
+    had_password = F.array_contains("keys", PASSWORD_KEY).eqNullSafe(True)
+    metadata = (
+        F.when(had_password, json_text.without_keys("metadata", [PASSWORD_KEY]))
+        .when(is_session & F.isnull("keys"), None)
+        .otherwise(F.col("metadata"))
+    )
+    keyed = with_costly_column(provider_objects, "keys", keys)
+    return keyed.withColumns({"metadata": metadata, "had_password": had_password}).drop("keys")
+
+
 def session_summaries(provider_objects: DataFrame, wanted: DataFrame) -> DataFrame:
     """The checkout sessions whose `id` is in `wanted`, without the buyer's password."""
     return (

@@ -1,4 +1,4 @@
-"""Setting up a store from JSON-lines exports of the billing tables."""
+"""Filling a store from files: exports of the billing tables, the provider's export and the command queue."""
 
 from datetime import datetime
 
@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from quotabook.functions.frames import union_all
 from quotabook.operators.integrity import parents_first, screen_rows
+from quotabook.operators.provider import without_passwords
 from quotabook.plans.views import register_views
 from quotabook.scaling.side_by_side import side_by_side
 from quotabook.sources.outputs import LOAD_REPORT, QUARANTINED_ROWS
-from quotabook.sources.schemas import BILLING_TABLES, Table, Tables
+from quotabook.sources.schemas import BILLING_TABLES, COMMANDS, PROVIDER_OBJECTS, Table, Tables
 from quotabook.sources.scratch import materialize, scratch_scope
 from quotabook.sources.store import Store
-from quotabook.sources.tables import EXPORT_FORMAT, read_export
+from quotabook.sources.tables import EXPORT_FORMAT, read_export, read_table
 
 
 def load_store(exports: str, store: Store, as_of: datetime) -> DataFrame:
@@ -35,6 +36,43 @@ def load_store(exports: str, store: Store, as_of: datetime) -> DataFrame:
     return report
 
 
+def import_inputs(
+    store: Store, provider_export: str | None = None, commands: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """Bring in the provider's export, queued commands or both, for the webhook and command jobs to read.
+
+    A provider object replaces the stored one with its id, and checkout sessions lose the buyer's password.
+    A command is queued only if its id is new, so the same files can be imported again. Returns, per table and
+    kind, the `rows_read`, how many of them are now `rows_stored`, and the `passwords_removed`.
+    """
+    given, append, upsert = {}, {}, {}
+    if provider_export:
+        objects = without_passwords(read_table(store.spark, PROVIDER_OBJECTS, provider_export, file_format=file_format))
+        given[PROVIDER_OBJECTS] = objects.withColumn("kind", F.col("object_type"))
+        (upsert if store.holds(PROVIDER_OBJECTS) else append)[PROVIDER_OBJECTS] = _one_per_id(objects)
+    if commands:
+        queued = read_table(store.spark, COMMANDS, commands, file_format=file_format)
+        given[COMMANDS] = queued.withColumn("had_password", F.lit(False))
+        append[COMMANDS] = _one_per_id(queued).join(store.read(COMMANDS), "id", "left_anti")
+    if not given:
+        raise ValueError("name the provider's export, the commands or both")
+    store.publish(append=append, upsert=upsert)
+    return union_all(
+        rows.join(store.read(table).selectExpr("id", "true AS stored"), "id", "left")
+        .groupBy(F.lit(table.name).alias("table_name"), "kind")
+        .agg(
+            F.count("*").alias("rows_read"),
+            F.count("stored").alias("rows_stored"),
+            F.count_if("had_password").alias("passwords_removed"),
+        )
+        for table, rows in given.items()
+    )
+
+
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    return rows.where("id IS NOT NULL").dropDuplicates(["id"])
+
+
 def _admitted(screened: Tables) -> Tables:
     return {table: rows.where("reason IS NULL") for table, rows in screened.items()}
 

@@ -12,13 +12,14 @@ from quotabook.functions.frames import metrics, union_all
 from quotabook.functions.times import instant
 from quotabook.operators import accounts, attributes, backfill, entitlements, revenue
 from quotabook.plans.tidy import tidy
+from quotabook.plans.views import register_views
 from quotabook.scaling.numbering import with_ids
 from quotabook.sources import outputs
 from quotabook.sources.ids import UsedIds
-from quotabook.sources.schemas import HISTORY, OWNERSHIP, SUBSCRIPTIONS, USERS, Tables
+from quotabook.sources.schemas import ACCESS, DEVICES, EVENT_LOG, HISTORY, OWNERSHIP, PLANS, SUBSCRIPTIONS, USERS, Tables
 from quotabook.sources.scratch import materialize
 from quotabook.sources.store import Store
-from quotabook.sources.tables import apply_defaults, conform
+from quotabook.sources.tables import apply_defaults, conform, empty_table, read_table
 
 
 def _as_subscriptions(rows: DataFrame, ids: UsedIds, as_of: datetime) -> DataFrame:
@@ -128,6 +129,29 @@ def legacy_migration(store: Store, as_of: datetime) -> DataFrame:
     return store.publish(replace=reports)[outputs.MIGRATION_SUMMARY]
 
 
+def install_billing(legacy: Store, plans_file: str, store: Store, file_format: str = "parquet") -> None:
+    """Give the store whichever tables it lacks: copies of the legacy ones, and empty billing tables.
+
+    Plans of the file are added unless the store has one with their `plan_id` or `id`. No table is ever emptied.
+    """
+    missing = {table: legacy.read(table) for table in (USERS, DEVICES, ACCESS) if not store.holds(table)}
+    billing = (PLANS, SUBSCRIPTIONS, HISTORY, EVENT_LOG, OWNERSHIP)
+    missing |= {table: empty_table(store.spark, table) for table in billing if not store.holds(table)}
+    seeds = read_table(store.spark, PLANS, plans_file, file_format=file_format)
+    if PLANS not in missing:
+        known = store.plans.selectExpr("id", "lower(plan_id) AS known_plan")
+        seeds = seeds.join(known, "id", "left_anti").join(known, F.lower("plan_id") == F.col("known_plan"), "left_anti")
+    store.publish(append=missing | {PLANS: seeds})
+
+
+def first_migration(legacy: Store, plans_file: str, store: Store, as_of: datetime) -> DataFrame:
+    """Install billing on a system that has none, migrate every account, and register the report views."""
+    install_billing(legacy, plans_file, store)
+    summary = legacy_migration(store, as_of)
+    register_views(store, as_of)
+    return summary
+
+
 @tidy
 def quick_migration(store: Store, as_of: datetime) -> Tables:
     """Give every limited account without a subscription one for a year, whatever its attributes say.

@@ -5,7 +5,8 @@ import json
 import pytest
 
 from quotabook.plans import checkout, commands, migration, upkeep
-from quotabook.plans.loading import load_store
+from quotabook.plans.loading import import_inputs, load_store
+from quotabook.plans.queue import work_off_queue
 from quotabook.sources import outputs
 from quotabook.sources.schemas import (
     BILLING_TABLES,
@@ -15,13 +16,14 @@ from quotabook.sources.schemas import (
     HISTORY,
     OWNERSHIP,
     PLANS,
+    PROVIDER_OBJECTS,
     REQUESTS,
     SUBSCRIPTIONS,
     USERS,
 )
 from quotabook.sources.store import Store
 from quotabook.sources.tables import EXPORT_FORMAT
-from tests.building import DAY, NOW, TICK, queue, subscription, user
+from tests.building import DAY, FOUR_PLANS, NOW, TICK, frame, plan, queue, subscription, user, write_file
 from tests.comparing import assert_same_rows, by, pairs, rows_of
 from tests.unruly import PASSWORD
 
@@ -95,7 +97,7 @@ def test_the_queue_is_worked_off_once_with_syncs_and_reasons(store_of):
             ),
         }
     )
-    commands.work_off_queue(store, NOW)
+    work_off_queue(store, NOW)
 
     assert pairs(store.users, "id", "devicelimit") == {1: 350, 2: 77, 3: -1, 4: 9, 5: 9}
     assert by("id", store.users)[2]["expirationtime"] == NOW + DAY
@@ -117,7 +119,7 @@ def test_the_queue_is_worked_off_once_with_syncs_and_reasons(store_of):
     ]
 
     before = snapshot(store, outputs.REJECTED_COMMANDS)
-    commands.work_off_queue(store, NOW + DAY)
+    work_off_queue(store, NOW + DAY)
     assert_unchanged(store, before)
 
 
@@ -162,6 +164,54 @@ def test_erasure_reaches_archived_history(store_of):
     assert pairs(store.read(outputs.HISTORY_ARCHIVE), "id", "userid") == {2: 2}
 
 
+def test_erasure_reaches_reports_and_feeds_and_rewrites_nothing_else(spark, store_of):
+    store = store_of({USERS: [user(1), user(2)], DEVICES: [{"id": 1}], COMMANDS: queue({"kind": "delete_user", "userid": 1})})
+    migration.legacy_migration(store, NOW)
+    failed = [{"event_id": f"evt_{n}", "email": user(n)["email"]} for n in (1, 2)]
+    store.publish(upsert={outputs.FAILED_DELIVERIES: frame(spark, outputs.FAILED_DELIVERIES, failed)})
+    unaffected = {table: store.folders(table) for table in BILLING_TABLES if table is not USERS}
+    commands.erase(store)
+
+    for table in (USERS, outputs.SUBSCRIPTION_ROSTER, outputs.ACCOUNTS_WITHOUT_SUBSCRIPTION, outputs.FAILED_DELIVERIES):
+        assert [row["email"] for row in rows_of(store.read(table))] == [user(2)["email"]]
+    assert {table: store.folders(table) for table in unaffected} == unaffected
+
+
+def test_a_command_that_names_the_highest_possible_id_stops_no_job(store_of):
+    erasure = queue({"kind": "delete_subscription", "subscription_id": 2**63 - 1})
+    store = store_of({USERS: [user(1, devicelimit=5)], COMMANDS: erasure})
+    migration.backfill_from_limits(store, NOW)
+    commands.erase(store)
+    assert store.subscriptions.count() == 1
+
+
+def test_a_later_import_replaces_objects_and_queues_only_new_commands(spark, tmp_path):
+    store, export, queued = Store(spark, str(tmp_path / "store")), tmp_path / "export.parquet", tmp_path / "queue.parquet"
+
+    def bring_in(sessions: dict, kinds: dict) -> None:
+        objects = [{"id": name, "object_type": "checkout.session", "metadata": text} for name, text in sessions.items()]
+        write_file(export, PROVIDER_OBJECTS, objects)
+        write_file(queued, COMMANDS, [{"id": number, "kind": kind} for number, kind in kinds.items()])
+        import_inputs(store, str(export), str(queued))
+
+    bring_in({"a": '{"old": 1}', "b": '{ "kept": 1e400 }', "c": '{"temporaryPassword": "cut'}, {1: "cancel"})
+    bring_in({"a": json.dumps({"temporaryPassword": [PASSWORD], "new": 1})}, {1: "reactivate", 2: "cancel"})
+    assert pairs(store.read(PROVIDER_OBJECTS), "id", "metadata") == {"a": '{"new": 1}', "b": '{ "kept": 1e400 }', "c": None}
+    assert pairs(store.read(COMMANDS), "id", "kind") == {1: "cancel", 2: "cancel"}
+
+
+def test_a_first_migration_can_be_run_again_with_more_plans(spark, store_of, tmp_path):
+    legacy, store = store_of({USERS: [user(1, devicelimit=5)]}), Store(spark, str(tmp_path / "store"))
+    migration.first_migration(legacy, *legacy.folders(PLANS), store, NOW)
+    migrated = snapshot(store)
+    assert len(migrated[SUBSCRIPTIONS]) == len(migrated[HISTORY]) == 1
+
+    write_file(tmp_path / "plans.parquet", PLANS, [*FOUR_PLANS, plan(5, "BASIC", "1", 1), plan(6, "fleet", "500", 999)])
+    migration.first_migration(legacy, str(tmp_path / "plans.parquet"), store, NOW + DAY)
+    assert pairs(store.plans, "id", "plan_id").keys() - {row["id"] for row in migrated.pop(PLANS)} == {6}
+    assert_unchanged(store, migrated)
+
+
 def test_expiry_is_noted_once(store_of):
     ends = {1: NOW - 10 * DAY - TICK, 2: NOW - 10 * DAY, 3: None}
     store = store_of(
@@ -230,7 +280,7 @@ def test_the_legacy_migration_reports_who_is_in_and_who_is_left_out(store_of):
 
 
 def test_checkout_intents_carry_both_sets_of_metadata_and_refusals_every_reason(spark, store_of, tmp_path):
-    metadata = {"deviceLimit": 9999, "seats": {"temporaryPassword": PASSWORD}, "temporaryPassword": [PASSWORD]}
+    metadata = {"deviceLimit": 9999, "seats": {"temporaryPassword": [PASSWORD]}, "temporaryPassword": [PASSWORD]}
     bodies = [{"planId": "basic", "email": "Ann@Example.com", "metadata": metadata}] * 10 + [{"planId": "BASIC"}]
     log = [
         {"seq": seq, "ts": NOW, "client": "192.0.2.1", "http_method": "POST", "url_path": "/billing/checkout"}
