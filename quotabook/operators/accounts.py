@@ -140,22 +140,25 @@ def accounts_needing_attention(status: DataFrame) -> DataFrame:
     )
 
 
-def renewals_due(status: DataFrame, days: int = 7) -> DataFrame:
+def renewals_due(
+    users: DataFrame, subscriptions: DataFrame, plans: DataFrame, as_of: datetime, days: int = 7
+) -> DataFrame:
     """Active subscriptions whose period ends today or within `days` days, soonest first."""
-    return (
-        status.where((F.col("subscription_status") == ACTIVE) & F.col("days_until_renewal").between(0, days))
-        .select(*_SUBSCRIBER, "current_period_end", "days_until_renewal")
-        .orderBy("current_period_end", "subscription_id")
-    )
+    today, period_end = in_utc(as_of).replace(hour=0, minute=0, second=0, microsecond=0), F.col("current_period_end")
+    due = subscriptions.where((period_end >= instant(today)) & (period_end < instant(today + timedelta(days=days + 1))))
+    return _active_periods(users, due, plans, as_of).orderBy("current_period_end", "subscription_id")
 
 
-def expired_subscriptions(status: DataFrame) -> DataFrame:
+def expired_subscriptions(users: DataFrame, subscriptions: DataFrame, plans: DataFrame, as_of: datetime) -> DataFrame:
     """Subscriptions still stored as active after their period has ended, latest end first."""
-    return (
-        status.where((F.col("subscription_status") == ACTIVE) & (F.col("effective_status") == "expired"))
-        .select(*_SUBSCRIBER, "current_period_end", "days_until_renewal")
-        .orderBy(F.desc("current_period_end"), "subscription_id")
-    )
+    over = subscriptions.where(F.col("current_period_end") < instant(as_of))
+    return _active_periods(users, over, plans, as_of).orderBy(F.desc("current_period_end"), "subscription_id")
+
+
+def _active_periods(users: DataFrame, subscriptions: DataFrame, plans: DataFrame, as_of: datetime) -> DataFrame:
+    held = attach_plan(with_holders(subscriptions.where(has_status(ACTIVE)), users), plans, "plan_name")
+    days_left = days_between(instant(as_of), "current_period_end").alias("days_until_renewal")
+    return held.select(*_SUBSCRIBER, "current_period_end", days_left)
 
 
 def overdue_payments(

@@ -1,9 +1,12 @@
 """Reports on devices. Owning a device, and so paying for it, is separate from being allowed to see it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotabook.scaling.hot_keys import find_hot_keys
 from quotabook.scaling.joins import salted_join
+from quotabook.scaling.sizes import fits_one_task
+from quotabook.sources.scratch import materialize
 
 
 def owned_counts(ownership: DataFrame, key: str = "userid") -> DataFrame:
@@ -32,21 +35,14 @@ def device_details(devices: DataFrame, ownership: DataFrame, users: DataFrame, a
     """The device view: every device with a known owner, and who can see it.
 
     `users_with_access` counts all grants; `shared_with` names the known users among them, sorted.
-    That list is never cut short, so it is the one value here that grows with a device's popularity.
+    That list is never cut short, so it is the one value here that grows with a device's popularity;
+    `device_viewers` has a row for each instead.
     """
-    viewers = (
-        access.join(users.selectExpr("id AS userid", "name"), "userid", "left")
-        .groupBy("deviceid")
-        .agg(
-            F.count("*").alias("grants"),
-            F.expr("listagg(name, ', ') WITHIN GROUP (ORDER BY name) AS shared_with"),
-        )
-    )
     owners = users.selectExpr("id AS ownerid", "name AS owner_name", "email AS owner_email")
     return (
         ownership.join(owners, "ownerid")
         .join(devices.withColumnRenamed("id", "deviceid"), "deviceid")
-        .join(viewers, "deviceid", "left")
+        .join(_viewer_lists(users, access), "deviceid", "left")
         .selectExpr(
             "deviceid",
             "name AS device_name",
@@ -64,6 +60,40 @@ def device_details(devices: DataFrame, ownership: DataFrame, users: DataFrame, a
     )
 
 
+def _viewer_lists(users: DataFrame, access: DataFrame) -> DataFrame:
+    """Per `deviceid`, its `grants` and `shared_with`. A popular device is cut into ranges of names that are listed apart."""
+
+    def listed(order: str) -> Column:
+        return F.expr(f"listagg(shared_with, ', ') WITHIN GROUP (ORDER BY {order}) AS shared_with")
+
+    named, hot = access.join(users.selectExpr("id AS userid", "name AS shared_with"), "userid", "left"), None
+    if not fits_one_task(access) and find_hot_keys(access, ["deviceid"], F.col("userid")):
+        named = materialize(named.withColumn("position", F.struct("shared_with", "userid")))
+        hot = find_hot_keys(named, ["deviceid"], F.col("position"))
+    if hot is None:
+        return named.groupBy("deviceid").agg(F.count("*").alias("grants"), listed("shared_with"))
+    pieces = hot.with_piece(named, "position", "piece").groupBy("deviceid", "piece")
+    sorted_pieces = pieces.agg(F.count("*").alias("grants"), listed("shared_with"))
+    return sorted_pieces.groupBy("deviceid").agg(F.sum("grants").alias("grants"), listed("piece"))
+
+
+def device_viewers(devices: DataFrame, ownership: DataFrame, users: DataFrame, access: DataFrame) -> DataFrame:
+    """One row per device with a known owner and known user who can see it, with the number of `grants`."""
+    owned = materialize(
+        ownership.join(users.selectExpr("id AS ownerid"), "ownerid", "left_semi")
+        .join(devices.selectExpr("id AS deviceid", "name AS device_name"), "deviceid")
+        .select("deviceid", "device_name", "ownerid")
+    )
+    return (
+        access.groupBy("deviceid", "userid")
+        .agg(F.count("*").alias("grants"))
+        .join(owned, "deviceid")
+        .join(users.selectExpr("id AS userid", "name AS viewer_name", "email AS viewer_email"), "userid")
+        .withColumn("is_owner", F.col("userid") == F.col("ownerid"))
+        .select("deviceid", "userid", "device_name", "ownerid", "viewer_name", "viewer_email", "is_owner", "grants")
+    )
+
+
 def devices_by_owner(
     devices: DataFrame, ownership: DataFrame, users: DataFrame, access: DataFrame, lookups: DataFrame
 ) -> DataFrame:

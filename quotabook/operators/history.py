@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotabook.functions import json_text
+from quotabook.functions.columns import non_empty
 from quotabook.functions.frames import newest, with_costly_column
 from quotabook.functions.times import days_between, in_utc, instant
 from quotabook.operators.subscriptions import lower_cased
@@ -88,22 +89,29 @@ def subscription_periods(history: DataFrame) -> DataFrame:
     return periods.select("subscription_id", "valid_from", "valid_to", "plan_id", "status")
 
 
+def payment_entries(history: DataFrame, *event_types: str) -> DataFrame:
+    """The dated entries of these types with their `invoice_id` and `amount`, each null if the metadata has none."""
+    payments = history.where(F.col("event_type").isin(*event_types) & F.isnotnull("created_at"))
+    details = json_text.fields("metadata", "invoice_id variant, amount variant")
+    return with_costly_column(spread_over_cores(payments, "id"), "details", details).select(
+        "id",
+        "userid",
+        "plan_id",
+        "event_type",
+        "created_at",
+        non_empty(json_text.string_value(F.col("details.invoice_id"))).alias("invoice_id"),
+        json_text.integer_value(F.col("details.amount")).alias("amount"),
+    )
+
+
 def payment_recovery(history: DataFrame) -> DataFrame:
     """Per user and invoice that ever failed: its failures, and the payment that followed, if any."""
     invoice = ["userid", "invoice_id"]
-    payments = history.where(F.col("event_type").isin(ENTRY_PAYMENT_FAILED, ENTRY_PAYMENT_SUCCEEDED))
-    details = json_text.fields("metadata", "invoice_id variant, amount variant")
     attempts = materialize(
-        with_costly_column(spread_over_cores(payments, "id"), "details", details)
-        .select(
-            "id",
-            "userid",
-            "created_at",
-            (F.col("event_type") == ENTRY_PAYMENT_FAILED).alias("failed"),
-            json_text.string_value(F.col("details.invoice_id")).alias("invoice_id"),
-            json_text.integer_value(F.col("details.amount")).alias("amount"),
-        )
-        .where("invoice_id <> '' AND created_at IS NOT NULL")
+        payment_entries(history, ENTRY_PAYMENT_FAILED, ENTRY_PAYMENT_SUCCEEDED)
+        .where("invoice_id IS NOT NULL")
+        .withColumn("failed", F.col("event_type") == ENTRY_PAYMENT_FAILED)
+        .drop("plan_id", "event_type")
     )
     failures = attempts.where("failed").groupBy(*invoice)
     first_failed_at = F.min("created_at").alias("first_failed_at")

@@ -13,9 +13,9 @@ from quotabook.functions.frames import metrics, union_all
 from quotabook.functions.times import days_between, in_utc, instant, month_label, shift_months, utc_month
 from quotabook.operators.catalogue import attach_plan, catalogue
 from quotabook.operators.devices import with_holder_devices
-from quotabook.operators.history import recorded_states
+from quotabook.operators.history import payment_entries, recorded_states
 from quotabook.operators.subscriptions import entitled, has_status
-from quotabook.vocabulary import ACTIVE, ENTITLED, ENTRY_CANCELED, ENTRY_CREATED, PAST_DUE
+from quotabook.vocabulary import ACTIVE, ENTITLED, ENTRY_CANCELED, ENTRY_CREATED, ENTRY_PAYMENT_SUCCEEDED, PAST_DUE
 
 _MONEY = "decimal(20,2)"
 
@@ -83,6 +83,26 @@ def revenue_totals(plans: DataFrame, subscriptions: DataFrame) -> DataFrame:
     )
 
 
+def monthly_collections(history: DataFrame) -> DataFrame:
+    """The money received per month and plan. An invoice that was logged several times counts by its first entry."""
+    without_invoice = F.when(F.isnull("invoice_id"), F.col("id"))
+    first = F.min_by(F.struct("created_at", "plan_id", "amount"), F.struct("created_at", "id"))
+    payments = payment_entries(history, ENTRY_PAYMENT_SUCCEEDED).groupBy("userid", "invoice_id", without_invoice)
+    cents = F.coalesce(F.sum(F.col("first.amount").cast("decimal(20,0)")), F.lit(0))
+    return (
+        payments.agg(first.alias("first"))
+        .groupBy(utc_month("first.created_at").alias("month"), F.lower("first.plan_id").alias("plan_id"))
+        .agg(
+            F.count("*").alias("payments"),
+            F.count_distinct("userid").alias("paying_accounts"),
+            F.count_if(F.isnull("first.amount")).alias("without_amount"),
+            (cents / 100).cast(_MONEY).alias("collected"),
+        )
+        .withColumn("month", month_label("month"))
+        .orderBy("month", "plan_id")
+    )
+
+
 def monthly_trend(history: DataFrame, as_of: datetime, months: int = 6) -> DataFrame:
     """New subscriptions against cancellations per month, newest first; the oldest month is partial.
 

@@ -1,5 +1,6 @@
 """Accounts, their subscriptions and their quotas."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,11 @@ def account_status(spark: SparkSession, folder: str, as_of: datetime = SAMPLE_TI
     )
 
 
-def account_lookup(spark: SparkSession, folder: str, as_of: datetime = SAMPLE_TIME) -> DataFrame:
-    """The status of each account that a queued lookup asks about."""
-    return accounts.account_lookup(account_status(spark, folder, as_of), lookups(Store(spark, folder)))
+def account_lookup(
+    spark: SparkSession, folder: str, as_of: datetime = SAMPLE_TIME, ids: Sequence[int] | None = None
+) -> DataFrame:
+    """The status of each account in `ids`, or else of those that queued lookups ask about."""
+    return accounts.account_lookup(account_status(spark, folder, as_of), lookups(Store(spark, folder), ids))
 
 
 def account_search(
@@ -50,12 +53,14 @@ def accounts_needing_attention(spark: SparkSession, folder: str, as_of: datetime
 
 def renewals_due(spark: SparkSession, folder: str, as_of: datetime = SAMPLE_TIME, days: int = 7) -> DataFrame:
     """Active subscriptions that are about to renew."""
-    return accounts.renewals_due(account_status(spark, folder, as_of), days)
+    store = Store(spark, folder)
+    return accounts.renewals_due(store.users, store.subscriptions, store.plans, as_of, days)
 
 
 def expired_subscriptions(spark: SparkSession, folder: str, as_of: datetime = SAMPLE_TIME) -> DataFrame:
     """Subscriptions that are still marked active after their paid period."""
-    return accounts.expired_subscriptions(account_status(spark, folder, as_of))
+    store = Store(spark, folder)
+    return accounts.expired_subscriptions(store.users, store.subscriptions, store.plans, as_of)
 
 
 def overdue_payments(spark: SparkSession, folder: str, as_of: datetime = SAMPLE_TIME) -> DataFrame:

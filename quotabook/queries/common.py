@@ -1,5 +1,6 @@
 """What the queries share: their default arguments, and rehearsing a job."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quotabook.operators import deliveries
 from quotabook.operators.commands import of_kind
+from quotabook.operators.devices import with_owned_devices
 from quotabook.operators.subscriptions import lower_cased, primary_subscriptions
 from quotabook.sources.schemas import COMMANDS, DELIVERIES
 from quotabook.sources.scratch import new_location
@@ -28,9 +30,11 @@ def new_output(spark: SparkSession) -> Store:
     return Store(spark, new_location(spark, "output"))
 
 
-def lookups(store: Store) -> DataFrame:
-    """The queued questions about users and customers."""
-    return of_kind(store.read(COMMANDS), "lookup")
+def lookups(store: Store, ids: Sequence[int | str] | None = None, column: str = "userid") -> DataFrame:
+    """Questions about the given `ids`, or else the queued ones about users and customers."""
+    if ids is None:
+        return of_kind(store.read(COMMANDS), "lookup")
+    return store.spark.range(1).select(F.explode(F.lit(list(ids)).cast(f"array<{COMMANDS.columns[column]}>")).alias(column))
 
 
 def accepted_deliveries(store: Store, secret: str) -> DataFrame:
@@ -51,6 +55,12 @@ def flagged(rows: DataFrame, written: DataFrame, flag: str) -> DataFrame:
     return rows.join(written.select("id", F.lit(True).alias(flag)), "id", "left").fillna(False, flag)
 
 
+def account_totals(store: Store) -> DataFrame:
+    """The users with their numbers of `owned_devices` and `history_entries`."""
+    entries = store.history.groupBy(F.col("userid").alias("id")).agg(F.count("*").alias("history_entries"))
+    return with_owned_devices(store.users, store.ownership).join(entries, "id", "left").fillna(0, "history_entries")
+
+
 def account_outcomes(after: Store, before: Store) -> DataFrame:
     """Per account: its limit, expiry and flag, its primary subscription, and the size of its history."""
     primary = primary_subscriptions(lower_cased(after.subscriptions), "plan_id", "status")

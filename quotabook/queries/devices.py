@@ -1,5 +1,7 @@
 """Devices, their owners and who can see them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quotabook.operators import devices, groups, quotas
@@ -16,10 +18,16 @@ def device_details(spark: SparkSession, folder: str) -> DataFrame:
     return _details(Store(spark, folder)).orderBy("owner_name", "device_name", "deviceid")
 
 
-def devices_by_owner(spark: SparkSession, folder: str) -> DataFrame:
-    """The devices of each account that a queued lookup asks about."""
+def device_viewers(spark: SparkSession, folder: str) -> DataFrame:
+    """Who can see each owned device, one row per device and viewer."""
+    store = Store(spark, folder)
+    return devices.device_viewers(store.devices, store.ownership, store.users, store.access)
+
+
+def devices_by_owner(spark: SparkSession, folder: str, ids: Sequence[int] | None = None) -> DataFrame:
+    """The devices of each account in `ids`, or else of those that queued lookups ask about."""
     store = Store(spark, folder)
-    return devices.devices_by_owner(store.devices, store.ownership, store.users, store.access, lookups(store))
+    return devices.devices_by_owner(store.devices, store.ownership, store.users, store.access, lookups(store, ids))
 
 
 def shared_devices(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The audit history and the event log."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,10 @@ from quotabook.queries.common import SAMPLE_TIME, lookups
 from quotabook.sources.store import Store
 
 
-def user_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The audit timeline of each account that a queued lookup asks about."""
+def user_history(spark: SparkSession, folder: str, ids: Sequence[int] | None = None) -> DataFrame:
+    """The audit timeline of each account in `ids`, or else of those that queued lookups ask about."""
     store = Store(spark, folder)
-    return history.user_history(store.history, lookups(store))
+    return history.user_history(store.history, lookups(store, ids))
 
 
 def recent_changes(
@@ -54,10 +55,10 @@ def failed_events(spark: SparkSession, folder: str) -> DataFrame:
     return event_log.failed_events(Store(spark, folder).event_log)
 
 
-def customer_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The logged events of each provider customer that a queued lookup asks about."""
+def customer_events(spark: SparkSession, folder: str, ids: Sequence[str] | None = None) -> DataFrame:
+    """The logged events of each provider customer in `ids`, or else of those that queued lookups ask about."""
     store = Store(spark, folder)
-    return event_log.customer_events(store.event_log, lookups(store))
+    return event_log.customer_events(store.event_log, lookups(store, ids, "provider_customer_id"))
 
 
 def webhook_success_rate(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,15 +46,17 @@ SELECT subscription_id, created_at AS valid_from,
 FROM openings
 """
 
+PAYMENT_ENTRIES = f"""
+SELECT id, userid, plan_id, event_type, created_at, {_METADATA} AS details,
+       nullif({json_string("details", "invoice_id")}, '') AS invoice_id,
+       CASE WHEN json_type(details, '$.amount') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST({json_text("details", "amount")} AS BIGINT) END AS amount
+FROM subscription_history
+WHERE created_at IS NOT NULL
+"""
+
 PAYMENT_RECOVERY = f"""
-WITH payments AS (
-    SELECT id, userid, event_type, created_at, {_METADATA} AS details,
-           {json_string("details", "invoice_id")} AS invoice_id,
-           CASE WHEN json_type(details, '$.amount') IN ('BIGINT', 'UBIGINT')
-                THEN TRY_CAST({json_text("details", "amount")} AS BIGINT) END AS amount
-    FROM subscription_history
-    WHERE created_at IS NOT NULL
-), failed AS (
+WITH payments AS ({PAYMENT_ENTRIES}), failed AS (
     SELECT userid, invoice_id, min(created_at) AS first_failed_at, count(DISTINCT created_at) AS failures,
            first(amount ORDER BY created_at, id) AS amount
     FROM payments

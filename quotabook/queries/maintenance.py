@@ -8,16 +8,60 @@ from pyspark.sql import functions as F
 from quotabook.functions import json_text
 from quotabook.operators.audit import old_value
 from quotabook.operators.deliveries import PROVIDER_TIMES
-from quotabook.operators.subscriptions import lower_cased
-from quotabook.plans import commands, upkeep
-from quotabook.queries.common import SAMPLE_TIME, flagged, rehearsal, stable_key
+from quotabook.operators.subscriptions import lower_cased, with_holders
+from quotabook.plans import commands, loading, queue, upkeep
+from quotabook.queries.common import SAMPLE_TIME, account_totals, flagged, new_output, rehearsal, stable_key
 from quotabook.scaling.joins import salted_join
-from quotabook.sources.outputs import ERASED_ROWS, HANDLED_COMMANDS, REJECTED_COMMANDS
-from quotabook.sources.schemas import COMMANDS, HISTORY, OWNERSHIP, SUBSCRIPTIONS, USERS, Table, Tables
+from quotabook.sources.outputs import COMMAND_ENTRIES, ERASED_ROWS, HANDLED_COMMANDS, REJECTED_COMMANDS
+from quotabook.sources.schemas import COMMANDS, HISTORY, OWNERSHIP, PROVIDER_OBJECTS, SUBSCRIPTIONS, USERS, Table, Tables
 from quotabook.sources.store import Store
 from quotabook.vocabulary import BILLING_KEYS
 
 
+def import_provider_and_commands(spark: SparkSession, folder: str) -> DataFrame:
+    """How many provider objects and commands of each kind an import into an empty store brings in."""
+    provider_export, command_files = (f"{folder}/{table.name}.parquet" for table in (PROVIDER_OBJECTS, COMMANDS))
+    return loading.import_inputs(new_output(spark), provider_export, command_files)
+
+
+def apply_command_queue(spark: SparkSession, folder: str, as_of: datetime = SAMPLE_TIME) -> DataFrame:
+    """Every account and its subscriptions after the whole queue has been applied in order."""
+    store = rehearsal(spark, folder)
+    key, handled_before = stable_key("subscription_id", store.subscriptions, "command_id"), store.version
+    queue.work_off_queue(store, as_of)
+    openings = store.appended_since(HANDLED_COMMANDS, handled_before).selectExpr("row_id AS id", "id AS command_id")
+    subscriptions = store.subscriptions.join(openings.dropna(), "id", "left")
+    return with_holders(subscriptions, account_totals(store), keep_all_users=True).select(
+        "userid",
+        key.alias("subscription_key"),
+        "plan_id",
+        "status",
+        "device_limit",
+        "cancel_at_period_end",
+        "devicelimit",
+        "expirationtime",
+        "disabled",
+        "owned_devices",
+        "history_entries",
+    )
+
+
+def command_history(spark: SparkSession, folder: str, as_of: datetime = SAMPLE_TIME) -> DataFrame:
+    """The audit entries that the queued plan changes, cancellations and endings write."""
+    written = commands.edit_subscriptions(rehearsal(spark, folder), as_of)
+    return written[HISTORY].join(written[COMMAND_ENTRIES], "id").select(
+        "command_id",
+        "subscription_id",
+        "event_type",
+        "userid",
+        "plan_id",
+        "status",
+        old_value().alias("old_value"),
+        "description",
+        "created_at",
+    )
+
+
 def upsert_subscriptions(spark: SparkSession, folder: str, as_of: datetime = SAMPLE_TIME) -> DataFrame:
     """The subscriptions table after the queued subscription images have been written."""
     store = rehearsal(spark, folder)

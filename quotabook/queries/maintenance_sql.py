@@ -1,6 +1,6 @@
 """The command and upkeep queries in DuckDB SQL."""
 
-from quotabook.queries.common_sql import ENTITLED, ENTITLEMENTS, NOW, lowest_per_user
+from quotabook.queries.common_sql import ENTITLED, ENTITLEMENTS, NOW, json_sorted_keys, lowest_per_user
 
 _KNOWN_USER = "userid IN (SELECT id FROM users)"
 
@@ -180,3 +180,52 @@ UNION ALL
 SELECT 'subscription_history', id, created_at
 FROM subscription_history WHERE created_at < {NOW} - INTERVAL 2 YEARS
 """
+
+COMMAND_HISTORY = f"""
+WITH edits AS (
+    SELECT id, userid, kind, requested_at, if(kind = 'change_plan', lower(plan_id), NULL) AS new_plan,
+           coalesce(bool_or(kind = 'end_subscription') OVER earlier, false) AS ended
+    FROM admin_commands
+    WHERE kind IN ('cancel', 'undo_cancel', 'end_subscription')
+       OR kind = 'change_plan' AND lower(plan_id) IN (SELECT lower(plan_id) FROM subscription_plans)
+    WINDOW earlier AS (PARTITION BY userid ORDER BY requested_at, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), chosen AS (
+    SELECT *, last_value(if(ended, NULL, new_plan) IGNORE NULLS) OVER (
+                  PARTITION BY userid ORDER BY requested_at, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+              ) AS previous_plan
+    FROM edits
+), moves AS (
+    SELECT c.id AS command_id, s.id AS subscription_id, userid, kind,
+           s.id = min(s.id) OVER (PARTITION BY userid) AS is_primary,
+           if(ended, 'canceled', lower(s.status)) AS old_status,
+           coalesce(if(lower(s.status) = 'active', previous_plan, NULL), lower(s.plan_id)) AS old_plan,
+           if(kind = 'end_subscription', 'canceled', old_status) AS next_status,
+           coalesce(if(old_status = 'active', new_plan, NULL), old_plan) AS next_plan
+    FROM chosen c JOIN subscriptions s USING (userid)
+), entries AS (
+    SELECT *, 'plan_changed' AS event_type, old_plan AS old_value,
+           'Plan changed from ' || old_plan || ' to ' || next_plan AS description
+    FROM moves WHERE old_plan <> next_plan
+    UNION ALL
+    SELECT *, 'status_changed', old_status, 'Status changed from ' || old_status || ' to canceled'
+    FROM moves WHERE old_status <> next_status
+    UNION ALL
+    SELECT *, if(kind = 'end_subscription', 'subscription_ended', 'subscription_canceled'), NULL,
+           CASE kind WHEN 'cancel' THEN 'Subscription will cancel at period end'
+                     WHEN 'undo_cancel' THEN 'Subscription cancellation undone' ELSE 'Subscription ended' END
+    FROM moves WHERE is_primary AND kind <> 'change_plan'
+)
+SELECT command_id, subscription_id, event_type, userid, next_plan AS plan_id, next_status AS status, old_value,
+       description, {NOW} AS created_at
+FROM entries
+"""
+
+IMPORT_PROVIDER_AND_COMMANDS = f"""
+SELECT 'provider_objects' AS table_name, object_type AS kind, count(*) AS rows_read, count(*) AS rows_stored,
+       count(*) FILTER (
+           WHERE object_type = 'checkout.session' AND list_contains({json_sorted_keys("metadata")}, 'temporaryPassword')
+       ) AS passwords_removed
+FROM provider_objects GROUP BY object_type
+UNION ALL
+SELECT 'admin_commands', kind, count(*), count(*), 0 FROM admin_commands GROUP BY kind
+"""

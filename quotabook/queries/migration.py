@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotabook.functions import json_text
-from quotabook.operators import attributes, backfill, entitlements, integrity, provider
+from quotabook.operators import accounts, attributes, backfill, entitlements, integrity, provider
 from quotabook.plans import migration
-from quotabook.queries.common import SAMPLE_TIME, flagged, rehearsal
+from quotabook.queries.common import SAMPLE_TIME, account_totals, flagged, new_output, rehearsal
 from quotabook.sources.outputs import REJECTED_USERS
-from quotabook.sources.schemas import BILLING_TABLES, HISTORY, PROVIDER_OBJECTS, SUBSCRIPTIONS
+from quotabook.sources.schemas import BILLING_TABLES, HISTORY, PLANS, PROVIDER_OBJECTS, SUBSCRIPTIONS
 from quotabook.sources.store import Store
 
 
@@ -30,6 +30,34 @@ def legacy_migration(spark: SparkSession, folder: str, as_of: datetime = SAMPLE_
     return migration.legacy_migration(rehearsal(spark, folder), as_of)
 
 
+def first_migration(spark: SparkSession, folder: str, as_of: datetime = SAMPLE_TIME) -> DataFrame:
+    """What becomes of each account when billing is installed on just the users, devices and access grants."""
+    store = new_output(spark)
+    migration.first_migration(Store(spark, folder), f"{folder}/{PLANS.name}.parquet", store, as_of)
+    status = accounts.account_status(store.users, store.subscriptions, store.plans, store.ownership, store.access, as_of)
+    origin = F.expr("if(provider_subscription_id IS NULL, 'from_limits', 'from_attributes')")
+    return (
+        account_totals(store)
+        .withColumnRenamed("id", "userid")
+        .join(store.subscriptions.withColumn("origin", origin), "userid", "left")
+        .join(store.read(REJECTED_USERS), "userid", "left")
+        .join(status.select("userid", "effective_status"), "userid")
+        .selectExpr(
+            "userid",
+            "coalesce(origin, reason, 'not_eligible') AS outcome",
+            "lower(plan_id) AS plan_id",
+            "lower(status) AS status",
+            "device_limit",
+            "current_period_end",
+            "devicelimit",
+            "expirationtime",
+            "owned_devices",
+            "history_entries",
+            "effective_status",
+        )
+    )
+
+
 def quick_migration(spark: SparkSession, folder: str, as_of: datetime = SAMPLE_TIME) -> DataFrame:
     """What the migration by device limit alone does to each account."""
     store = rehearsal(spark, folder)

@@ -56,6 +56,11 @@ def monthly_revenue_movement(spark: SparkSession, folder: str, as_of: datetime =
     return revenue.monthly_revenue_movement(store.history, store.plans, as_of)
 
 
+def monthly_collections(spark: SparkSession, folder: str) -> DataFrame:
+    """What was actually paid per month and plan, to set against revenue at list prices."""
+    return revenue.monthly_collections(Store(spark, folder).history)
+
+
 def cohort_retention(spark: SparkSession, folder: str, as_of: datetime = SAMPLE_TIME) -> DataFrame:
     """How long the subscriptions of each starting month last."""
     return revenue.cohort_retention(Store(spark, folder).subscriptions, as_of)

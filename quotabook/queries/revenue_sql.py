@@ -1,7 +1,7 @@
 """The revenue queries in DuckDB SQL."""
 
 from quotabook.queries.common_sql import ENTITLED, NOW, TODAY, day, metric_rows, month, owned, tally
-from quotabook.queries.history_sql import RECORDED_STATES
+from quotabook.queries.history_sql import PAYMENT_ENTRIES, RECORDED_STATES
 
 PLAN_ANALYTICS = f"""
 WITH running AS (SELECT *, {owned("userid")} AS devices FROM subscriptions WHERE lower(status) IN {ENTITLED})
@@ -110,3 +110,15 @@ SELECT strftime(cohort, '%Y-%m') AS cohort_month, CAST(age AS INTEGER) AS months
 FROM members
 GROUP BY 1, 2
 """
+
+MONTHLY_COLLECTIONS = f"""
+WITH paid AS (
+    SELECT * FROM ({PAYMENT_ENTRIES}) WHERE event_type = 'payment_succeeded'
+    QUALIFY invoice_id IS NULL OR row_number() OVER (PARTITION BY userid, invoice_id ORDER BY created_at, id) = 1
+)
+SELECT strftime({month("created_at")}, '%Y-%m') AS month, lower(plan_id) AS plan_id, count(*) AS payments,
+       count(DISTINCT userid) AS paying_accounts, {tally("amount IS NULL")} AS without_amount,
+       CAST(CAST(coalesce(sum(amount), 0) AS DECIMAL(30, 0)) * 0.01 AS DECIMAL(20, 2)) AS collected
+FROM paid
+GROUP BY 1, 2
+"""

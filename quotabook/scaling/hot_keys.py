@@ -32,6 +32,14 @@ class HotKeys:
         same_key = [F.col(key).eqNullSafe(F.col(_hot(key))) for key in self.keys]
         return rows.join(F.broadcast(self.cuts), same_key, how).drop(*map(_hot, self.keys))
 
+    def with_piece(self, rows: DataFrame, position: str, piece: str, how: str = "left") -> DataFrame:
+        """Count the cuts at or before each row's position, by a binary search that stays in generated code."""
+        rows = self.attach(rows, how).withColumn(piece, F.lit(0))
+        for bit in reversed(range(self.most_cuts.bit_length())):
+            reached = f"try_element_at({CUTS}, {piece} + {2**bit}) <= {position}"
+            rows = rows.withColumn(piece, F.expr(f"{piece} + if({reached}, {2**bit}, 0)"))
+        return rows.drop(CUTS)
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], position: Column) -> HotKeys | None:
     """The keys that fill two or more pieces, a piece being a fraction of a shuffle partition.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotabook.functions.columns import ColumnOrName, as_column
-from quotabook.scaling.hot_keys import CUTS, HotKeys, find_hot_keys
+from quotabook.scaling.hot_keys import HotKeys, find_hot_keys
 
 _POSITION = "_position"
 _PIECE = "_piece"
@@ -91,7 +91,7 @@ class _Scan:
         groups, openings = keys, start
         if hot is not None:
             groups, openings = [*keys, _PIECE], self._piece_openings(rows, hot, start)
-            rows = _with_piece(hot.attach(rows), hot)
+            rows = hot.with_piece(rows, _POSITION, _PIECE)
         if openings is not None:
             # Opening values have no position, and so sort ahead of the rows proper.
             rows = rows.unionByName(openings, allowMissingColumns=True)
@@ -105,7 +105,7 @@ class _Scan:
     def _piece_openings(self, rows: DataFrame, hot: HotKeys, start: DataFrame | None) -> DataFrame:
         """What each piece inherits from the opening values and the pieces scanned before it."""
         summaries = (
-            _with_piece(hot.attach(rows, "inner"), hot)
+            hot.with_piece(rows, _POSITION, _PIECE, "inner")
             .groupBy(*hot.keys, _PIECE)
             .agg(*(how.within_piece(name, self.backwards).alias(name) for name, how in self.running.items()))
         )
@@ -115,12 +115,3 @@ class _Scan:
         summaries = summaries.unionByName(hot_start, allowMissingColumns=True)
         later_pieces = self._window(summaries, hot.keys, _PIECE).where(F.col(_PIECE) > 0)
         return later_pieces.unionByName(start.withColumn(_PIECE, F.lit(0)), allowMissingColumns=True)
-
-
-def _with_piece(rows: DataFrame, hot: HotKeys) -> DataFrame:
-    """Count the cuts at or before each row's position, by a binary search that stays in generated code."""
-    rows = rows.withColumn(_PIECE, F.lit(0))
-    for bit in reversed(range(hot.most_cuts.bit_length())):
-        reached = f"try_element_at({CUTS}, {_PIECE} + {2**bit}) <= {_POSITION}"
-        rows = rows.withColumn(_PIECE, F.expr(f"{_PIECE} + if({reached}, {2**bit}, 0)"))
-    return rows.drop(CUTS)

@@ -3,10 +3,10 @@ import json
 import pytest
 
 from quotabook.cli import main
-from quotabook.sources.schemas import SUBSCRIPTIONS, USERS
+from quotabook.sources.schemas import BILLING_TABLES, PLANS, SUBSCRIPTIONS, USERS
 from quotabook.sources.store import Store
-from quotabook.vocabulary import SUBSCRIPTION_DELETED
-from tests.building import DAY, NOW, SECRET, delivery, event_body, subscription, user
+from quotabook.vocabulary import CHECKOUT_COMPLETED, SUBSCRIPTION_DELETED
+from tests.building import DAY, FOUR_PLANS, NOW, SECRET, delivery, event_body, priced, queue, subscription, user
 from tests.comparing import pairs
 
 
@@ -45,3 +45,29 @@ def test_webhooks_need_the_secret_and_read_json_lines(spark, location, tmp_path)
         main(arguments)
     main([*arguments, "--secret-file", str(tmp_path / "secret")])
     assert pairs(Store(spark, location).subscriptions, "id", "status") == {1: "canceled"}
+
+
+def test_from_exports_to_a_lookup_by_id(spark, tmp_path):
+    def lines(name: str, rows: list[dict]) -> str:
+        (tmp_path / name).write_text("\n".join(json.dumps(row, default=str) for row in rows))
+        return str(tmp_path / name)
+
+    def run(*arguments: str) -> None:
+        main([*arguments, "--store", str(tmp_path / "store"), "--as-of", NOW.isoformat()])
+
+    exported = {PLANS: FOUR_PLANS, USERS: [user(1, devicelimit=5), user(2), user(3)]}
+    for table in BILLING_TABLES:
+        lines(f"{table.name}.jsonl", exported.get(table, []))
+    bought = {"id": "sub_2", "object_type": "subscription", "status": "active", "items": priced("price_moderate")}
+    checkout = event_body("evt_1", CHECKOUT_COMPLETED, customer_email=user(2)["email"], subscription="sub_2")
+    upgrade = lines("commands.json", queue({"kind": "change_plan", "userid": 1, "plan_id": "advance"}))
+    (tmp_path / "secret").write_text(SECRET)
+
+    run("load", "--exports", str(tmp_path))
+    run("migrate")
+    run("import", "--format", "json", "--provider-export", lines("provider.json", [bought]), "--commands", upgrade)
+    archive = lines("archive.json", [delivery(1, checkout)])
+    run("webhooks", "--format", "json", "--source", archive, "--secret-file", str(tmp_path / "secret"))
+    run("commands")
+    run("query", "account_lookup", "--parameters", '{"ids": [1, 2]}', "--save", str(tmp_path / "answer"))
+    assert pairs(spark.read.parquet(str(tmp_path / "answer")), "userid", "plan_name") == {1: "Advance Plan", 2: "Moderate Plan"}

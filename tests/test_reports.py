@@ -81,6 +81,20 @@ def test_viewers_are_listed_in_code_point_order_with_repeats(spark, tmp_path):
     assert [(row["users_with_access"], row["shared_with"]) for row in details] == [(5, "Zoë, zoe, zoe"), (0, None)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_popular_device_is_listed_in_pieces_and_whole(spark, tmp_path):
+    names = {userid: f"viewer {userid * 37 % 90}" if userid % 10 else None for userid in range(200)}
+    tables = {
+        USERS: [user(userid, name=name) for userid, name in names.items()],
+        DEVICES: [{"id": 0}],
+        OWNERSHIP: [{"deviceid": 0, "ownerid": 1}],
+        ACCESS: [{"userid": userid, "deviceid": device} for userid in names for device in (0, userid + 1, -userid - 1)],
+    }
+    details = devices.device_details(spark, write_tables(tmp_path, tables))
+    assert "piece" in details._jdf.queryExecution().optimizedPlan().toString()
+    assert pairs(details, "users_with_access", "shared_with") == {200: ", ".join(sorted(filter(None, names.values())))}
+
+
 def test_start_dates_lose_their_fraction_without_rounding(spark, tmp_path):
     attributes = '{"subscriptionStartDate":"2025-11-11T03:51:01.998Z"}'
     folder = write_tables(tmp_path, {USERS: [user(1, attributes=attributes)]})
@@ -129,8 +143,9 @@ def test_listing_order(spark, unruly_folder, report, column, descending):
     assert values == sorted(values, reverse=descending)
 
 
-def test_reports_on_the_account_view_read_only_the_tables_they_need(spark, small_business):
-    read = {path.rpartition("/")[2] for path in accounts.renewals_due(spark, small_business).inputFiles()}
+@pytest.mark.parametrize("report", [accounts.renewals_due, accounts.expired_subscriptions])
+def test_reports_on_periods_read_only_the_tables_they_need(spark, small_business, report):
+    read = {path.rpartition("/")[2] for path in report(spark, small_business).inputFiles()}
     assert read == {"users.parquet", "subscriptions.parquet", "subscription_plans.parquet"}
 
 
@@ -141,6 +156,8 @@ def test_reports_on_the_account_view_read_only_the_tables_they_need(spark, small
         (history.plan_changes, "EqualTo(event_type,plan_changed)", "description"),
         (history.webhook_success_rate, "IsNotNull(created_at)", "payload"),
         (accounts.recent_signups, "GreaterThanOrEqual(created_at", "attributes"),
+        (accounts.renewals_due, "GreaterThanOrEqual(current_period_end", "attributes"),
+        (accounts.expired_subscriptions, "LessThan(current_period_end", "attributes"),
         (requests.plan_lookups, "StringStartsWith(url_path", "body"),
     ],
 )
