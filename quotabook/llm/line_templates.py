@@ -95,7 +95,8 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_f
     With `keep_first`, the document with the lowest id is spared, so the corpus keeps one copy of everything.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    lines = materialize(texts.select("doc_id", text_key(), readable("text").alias("text")).mapInArrow(tree.lines, _LINES))
+    keyed = texts.select("doc_id", text_key(), readable("text").alias("text"))
+    lines = materialize(keyed.mapInArrow(tree.lines, _LINES))
     # Most lines are almost alone in their leaf and need no second look.
     leaves = lines.groupBy("leaf").agg(
         F.count_if("first_in_document").alias("in_leaf"), (F.min("shape") < F.max("shape")).alias("varied")
@@ -148,7 +149,8 @@ def _learned_templates(texts: DataFrame, lines: DataFrame, tree: TemplateTree) -
     """The `template` of each `shape` that has one in common with enough of its leaf."""
     enough = F.greatest(F.lit(tree.least_documents), tree.least_leaf_share * F.col("in_leaf"))
     shapes = lines.groupBy("shape", "leaf", "in_leaf").agg(
-        F.count_if("first_in_document").alias("documents"), F.min(F.struct("doc_id", "text_key", "line")).alias("example")
+        F.count_if("first_in_document").alias("documents"),
+        F.min(F.struct("doc_id", "text_key", "line")).alias("example"),
     )
     wanted = shapes.groupBy("example.doc_id", "example.text_key").agg(
         F.collect_list(F.struct("example.line", "shape", "leaf", "in_leaf", "documents")).alias("shapes")
@@ -163,7 +165,8 @@ def _learned_templates(texts: DataFrame, lines: DataFrame, tree: TemplateTree) -
         .select(F.inline(F.transform(F.array(F.split("text", "\n")), with_texts)[0]))
         .dropDuplicates(["shape"])
     )
-    shapes = materialize(examples.withColumn("tokens", computed_from("text", tree.tokens, "array<bigint>")).drop("text"))
+    tokens = computed_from("text", tree.tokens, "array<bigint>")
+    shapes = materialize(examples.withColumn("tokens", tokens).drop("text"))
 
     # A position has at most 1 / least_leaf_share common tokens, so a leaf's list of them is short.
     common = (

@@ -80,8 +80,10 @@ def schedule_sources(
     )
     lanes = materialize(rows.groupBy("origin", "lane").agg(F.count("*").alias("size")))
     sizes = lanes.groupBy("origin").agg(F.sum("size").alias("size"))
-    shares = _capped_shares(sizes, ceiling, cycle_slots) if weights is None else _given_shares(sizes, weights, cycle_slots)
-    shares = materialize(shares)
+    if weights is None:
+        shares = materialize(_capped_shares(sizes, ceiling, cycle_slots))
+    else:
+        shares = materialize(_given_shares(sizes, weights, cycle_slots))
 
     # A lane is a range of the hash, so a source of any size is numbered by many tasks at once.
     earlier = Window.partitionBy("stream").orderBy("origin").rowsBetween(Window.unboundedPreceding, -1)

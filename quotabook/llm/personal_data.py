@@ -92,32 +92,57 @@ class Bootstrapping:
 
 
 @settled
-def find_personal_data(docs: DataFrame, bootstrapping: Bootstrapping = Bootstrapping()) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, bootstrapping: Bootstrapping = Bootstrapping(), known: DataFrame | None = None
+) -> DataFrame:
     """`doc_id`, `text_key` and `spans` of each document that holds personal data.
 
     A span has a `kind` (one of `KINDS`), `start`, `end` (code points from 0, the end exclusive) and `confidence`.
     They are sorted by kind and start. The fixed formats are searched independently and may overlap;
-    a discovered identifier overlaps none of them.
+    a discovered identifier overlaps none of them. `known` may list further seeds by `value`, such as account
+    numbers or leaked keys, so that others of their sort are found too.
     """
     mentions = materialize(_mentions(docs))
-    discovered = mentions.where(F.col("kind") == DISCOVERED).join(_trusted_values(mentions, bootstrapping), "value")
-    spans = mentions.where(F.col("kind") != DISCOVERED).withColumn("confidence", F.lit(1.0)).unionByName(discovered)
+    formatted = mentions.where(F.col("kind") != DISCOVERED)
+    seeds = formatted.select("value") if known is None else formatted.select("value").union(known.select("value"))
+    trusted = _trusted_values(mentions, seeds, bootstrapping)
+    discovered = mentions.where(F.col("kind") == DISCOVERED).join(trusted, "value")
+    spans = formatted.withColumn("confidence", F.lit(1.0)).unionByName(discovered)
     span = F.struct("kind", "start", "end", "confidence").alias("span")
     in_order = F.sort_array(F.collect_list(F.struct(F.array_position(F.lit(list(KINDS)), F.col("kind")), span)))
     return spans.groupBy(*_DOCUMENT).agg(in_order["span"].alias("spans"))
 
 
-def with_personal_data(docs: DataFrame, bootstrapping: Bootstrapping = Bootstrapping()) -> DataFrame:
+def with_personal_data(
+    docs: DataFrame, bootstrapping: Bootstrapping = Bootstrapping(), known: DataFrame | None = None
+) -> DataFrame:
     """Every row with the `spans` of `find_personal_data`, which replace a column of that name.
 
     Texts of any length are searched whole, and a null or empty one has no spans. Rows with a null or
     repeated id get the spans of their own text. An empty table stays empty.
     """
     found = unused_name()
-    marked = with_findings(docs, find_personal_data(docs, bootstrapping), found)
+    marked = with_findings(docs, find_personal_data(docs, bootstrapping, known), found)
     return marked.withColumn("spans", F.coalesce(F.col(found)["spans"], F.array())).drop(found)
 
 
+def redacted(text: str = "text", spans: str = "spans") -> Column:
+    """The text with each span replaced by its kind in brackets. Overlapping spans go together, under the first."""
+
+    def replace(state: Column, span: Column) -> Column:
+        gap = F.substring(state["text"], state["read"] + 1, span["start"] - state["read"])
+        piece = F.when(span["start"] >= state["read"], F.format_string("%s[%s]", gap, span["kind"])).otherwise("")
+        read = F.greatest(state["read"], span["end"])
+        return F.struct(state["text"].alias("text"), F.concat(state["done"], piece).alias("done"), read.alias("read"))
+
+    def finish(state: Column) -> Column:
+        return F.concat(state["done"], F.substr(state["text"], state["read"] + 1))
+
+    along_text = F.array_sort(spans, lambda one, other: F.signum(one["start"] - other["start"]).cast("int"))
+    start = F.struct(F.col(text).alias("text"), F.lit("").alias("done"), F.lit(0).cast("bigint").alias("read"))
+    return F.aggregate(along_text, start, replace, finish)
+
+
 def _mentions(docs: DataFrame) -> DataFrame:
     """The valid matches of all formats, with their place and the text `before` and `after` them."""
     text = F.col("text")
@@ -176,11 +201,10 @@ def _patterns() -> Column:
     return F.array_compact(F.array(*patterns))
 
 
-def _trusted_values(mentions: DataFrame, settings: Bootstrapping) -> DataFrame:
+def _trusted_values(mentions: DataFrame, seeds: DataFrame, settings: Bootstrapping) -> DataFrame:
     """The seeds and the values discovered from them, each with its `confidence`."""
     graph = materialize(mentions.select("value", F.explode(_patterns()).alias("pattern")).distinct())
-    seeds = mentions.where(F.col("kind") != DISCOVERED).select("value", F.lit(1.0).alias("confidence"))
-    values = materialize(seeds.distinct())
+    values = materialize(seeds.distinct().withColumn("confidence", F.lit(1.0)))
     # Summed as decimals, so that the order of the terms cannot tip a pattern over the threshold.
     confidence = F.sum(F.col("confidence").cast("decimal(7,6)")).cast("double") / (F.count("*") + settings.doubt)
     for _ in range(settings.passes):

@@ -53,7 +53,8 @@ def test_held_out_accuracy_on_the_sample(spark, sample_folder):
 
 
 def test_the_whole_text_decides_whatever_its_case(spark, model):
-    texts = [prose(100, 300, "aa") + " " + prose(101, 900, "cc"), prose(102, 5, "cc").upper() + "!!! 123", prose(103, 4, "bb")]
+    mostly_cc = prose(100, 300, "aa") + " " + prose(101, 900, "cc")
+    texts = [mostly_cc, prose(102, 5, "cc").upper() + "!!! 123", prose(103, 4, "bb")]
     assert [verdict["language"] for verdict in verdicts(spark, model, texts)] == ["cc", "cc", "bb"]
 
 

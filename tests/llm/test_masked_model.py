@@ -68,7 +68,7 @@ def test_sample_beats_its_own_word_frequencies(spark, sample_folder):
     counts = Counter(word for text in texts.values() for word in text.lower().split())
     total = counts.total()
     rows = rows_of(queries.pseudo_likelihoods(spark, sample_folder))
-    assert {row["doc_id"]: row["n_tokens"] for row in rows} == {doc_id: len(text.split()) for doc_id, text in texts.items()}
+    assert len(rows) == len(texts) and all(row["n_tokens"] == len(texts[row["doc_id"]].split()) for row in rows)
     by_frequency = sum(count * math.log(count / total) for count in counts.values())
     assert sum(row["pseudo_log_likelihood"] for row in rows) > by_frequency + 0.3 * total
 

@@ -23,7 +23,8 @@ def assert_fair(rows: list[dict], weights: dict) -> None:
     had = Counter()
     for slot, source, block, release, deadline in blocks:
         assert block == had[source]
-        assert release == math.floor(block / weights[source]) <= slot < deadline == math.ceil((block + 1) / weights[source])
+        assert (release, deadline) == (math.floor(block / weights[source]), math.ceil((block + 1) / weights[source]))
+        assert release <= slot < deadline
         had[source] += 1
         assert all(abs(had[name] - weight * (slot + 1)) < 1 for name, weight in weights.items())
 
@@ -61,7 +62,8 @@ def test_a_dominant_source_is_capped_and_tiny_ones_are_pooled(spark):
 def test_the_order_follows_the_seed_and_not_the_partitions(spark):
     docs, weights = sources(spark, {"a": 200, "b": 50, "unweighted": 3}), {"a": 0.7, "b": 0.3}
     rows = rows_of(schedule_sources(docs, weights))
-    assert {(row["weight"], row["slot"], row["in_mix"]) for row in rows if row["source"] == "unweighted"} == {(0, None, False)}
+    left_out = {(row["weight"], row["slot"], row["in_mix"]) for row in rows if row["source"] == "unweighted"}
+    assert left_out == {(0, None, False)}
     with applied(spark, {"spark.sql.shuffle.partitions": "3"}):
         assert_same_rows(rows_of(schedule_sources(docs.repartition(5), weights)), rows)
     reseeded = rows_of(schedule_sources(docs, weights, seed=1))

@@ -3,7 +3,7 @@ import random
 import re
 
 from quotabook.llm import queries
-from quotabook.llm.personal_data import Bootstrapping, with_personal_data
+from quotabook.llm.personal_data import Bootstrapping, redacted, with_personal_data
 from tests.comparing import by, pairs, rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, with_clashing_columns
 
@@ -33,7 +33,8 @@ def assert_fixed_formats_found(spark, folder: str) -> None:
     for doc_id, text in texts.items():
         spans = []
         for kind, (regex, valid) in FORMATS.items():
-            own = [f"{kind}:{match.start()}:{match.end()}" for match in re.finditer(regex, text or "") if valid(match[0])]
+            matches = (match for match in re.finditer(regex, text or "") if valid(match[0]))
+            own = [f"{kind}:{match.start()}:{match.end()}" for match in matches]
             assert found[doc_id][f"n_{kind}"] == len(own), text
             spans += own
         assert found[doc_id]["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest(), text
@@ -46,7 +47,8 @@ def test_sample_equals_plain_regular_expressions(spark, sample_folder):
 
 
 def test_tangled_texts_equal_plain_regular_expressions(spark, tmp_path):
-    parts = ["a@b.co", "x", "@", ".", "_", "%", "-", " ", "\n", "😀", "é", "+", "+1 (555) 010-9999", "10.0.0.1", "256", "007"]
+    parts = ["a@b.co", "x", "@", ".", "_", "%", "-", " ", "\n", "😀", "é", "+"]
+    parts += ["+1 (555) 010-9999", "10.0.0.1", "256", "007"]
     parts += ["4111 1111 1111 1111", "4111111111111112", "0", "(", "1.2"]
     draw = random.Random(1)
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 14))) for _ in range(1500)]
@@ -56,7 +58,8 @@ def test_tangled_texts_equal_plain_regular_expressions(spark, tmp_path):
 
 def discovered(docs, **settings) -> set[str]:
     rows = rows_of(with_personal_data(docs, Bootstrapping(**settings)))
-    return {row["text"][span["start"] : span["end"]] for row in rows for span in row["spans"] if span["kind"] == "identifier"}
+    spans = [(row["text"], span) for row in rows for span in row["spans"] if span["kind"] == "identifier"]
+    return {text[span["start"] : span["end"]] for text, span in spans}
 
 
 def test_patterns_spread_from_seeds_to_unseen_identifiers(spark, as_if_large):
@@ -72,6 +75,14 @@ def test_patterns_spread_from_seeds_to_unseen_identifiers(spark, as_if_large):
     assert discovered(docs) == {*handles, "moon_cat77"}
 
 
+def test_known_values_seed_their_own_patterns_and_spans_can_be_redacted(spark):
+    expected = {f'é key = "k{number}e7a9f".': 'é key = "[identifier]".' for number in range(8)}
+    expected |= {"a@10.0.0.1, +1 555 010 9999": "[email], [phone]", "Build 2024-05-06": "Build 2024-05-06", None: None}
+    known = spark.createDataFrame([(f"k{number}e7a9f",) for number in range(7)], "value string")
+    marked = with_personal_data(documents(spark, enumerate(expected)), known=known)
+    assert pairs(marked.withColumn("clean", redacted()), "text", "clean") == expected
+
+
 def test_odd_rows_and_long_runs(spark, odd_docs, no_docs):
     texts = [LONG_TEXT, "7" * 200_000, "7 " * 100_000, "a" * 500_000, "a." * 200_000, "a_" * 200_000, "12, " * 20_000]
     extra = [(doc_id, f"{text} ; a@b.co") for doc_id, text in zip([None, None, 1, 30, 31, 32, 33], texts)]

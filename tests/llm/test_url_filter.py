@@ -77,8 +77,10 @@ def test_rules_are_filed_under_their_rarest_whole_token(spark):
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark):
-    pages = with_clashing_columns(spark.createDataFrame([(1, "h://a.net/")] * 2 + [(None, "h://a.net/"), (1, None)], PAGES))
-    rules = rule_table(spark, [Rule("net/", BLOCK), Rule(None, ALLOW), Rule("a.net/", None), Rule("b/", BLOCK, None, None)])
+    rows = [(1, "h://a.net/"), (1, "h://a.net/"), (None, "h://a.net/"), (1, None)]
+    pages = with_clashing_columns(spark.createDataFrame(rows, PAGES))
+    incomplete = [Rule(None, ALLOW), Rule("a.net/", None), Rule("b/", BLOCK, None, None)]
+    rules = rule_table(spark, [Rule("net/", BLOCK), *incomplete])
     expected = [{"page_id": page_id, "verdict": BLOCK} for page_id in (1, 1, None)] + [{"page_id": 1, "verdict": ALLOW}]
     assert_same_rows(rows_of(judge_urls(pages, rules).select("page_id", "verdict")), expected)
     assert judge_urls(pages, rule_table(spark, [])).where(F.col("verdict") == ALLOW).count() == 4
