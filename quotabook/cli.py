@@ -218,7 +218,7 @@ def _parser() -> argparse.ArgumentParser:
     migrate = with_format(command("migrate", _migrate))
     migrate.add_argument("--quick", action="store_true", help="go by device limits alone")
     migrate.add_argument("--plans", help="a file of plans to seed; missing billing tables are then created")
-    migrate.add_argument("--legacy", help="with --plans: where users, devices and device_access are, if not in the store")
+    migrate.add_argument("--legacy", help="with --plans: the folder of users, devices and grants, if not the store")
     command("strip-attributes", _strip_attributes)
     command("sync", _sync)
     command("expire", _expire).add_argument("--grace-days", type=int, default=30)

@@ -104,7 +104,11 @@ def member_text(text: ColumnOrName, key: str) -> Column:
 
 def as_members(values: Column) -> Column:
     """A map of plain values in the form that `members` returns."""
-    return F.transform_values(values, lambda key, value: _less_last(F.substr(F.to_json(F.create_map(key, value)), F.lit(2))))
+
+    def member(key: Column, value: Column) -> Column:
+        return _less_last(F.substr(F.to_json(F.create_map(key, value)), F.lit(2)))
+
+    return F.transform_values(values, member)
 
 
 def sorted_keys(text: ColumnOrName) -> Column:

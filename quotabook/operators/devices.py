@@ -61,7 +61,7 @@ def device_details(devices: DataFrame, ownership: DataFrame, users: DataFrame, a
 
 
 def _viewer_lists(users: DataFrame, access: DataFrame) -> DataFrame:
-    """Per `deviceid`, its `grants` and `shared_with`. A popular device is cut into ranges of names that are listed apart."""
+    """Per `deviceid`, its `grants` and `shared_with`. A popular device's names are sorted in separate ranges."""
 
     def listed(order: str) -> Column:
         return F.expr(f"listagg(shared_with, ', ') WITHIN GROUP (ORDER BY {order}) AS shared_with")

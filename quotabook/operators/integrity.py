@@ -63,7 +63,8 @@ def check_constraints(tables: Tables) -> DataFrame:
         .where("rule IS NOT NULL")
     )
     # Rows that repeat a primary key cannot be told apart, so the key is listed once.
-    return breaches.union(offending.where("broken = 'primary_key'").select("table_name", "number", "column_name", "broken"))
+    repeated_keys = offending.where("broken = 'primary_key'").select("table_name", "number", "column_name", "broken")
+    return breaches.union(repeated_keys)
 
 
 def _key_columns(table: Table) -> list[str]:
@@ -74,7 +75,8 @@ def _values(table: Table, tables: Tables, *faults: tuple[str, str, str]) -> Data
     """One row per non-null value of a key column, as a `number` or a `text`, and one per `rule` that a row breaks."""
 
     def finding(condition: str, column: str, number: str = "NULL", text: str = "NULL", rule: str = "NULL") -> str:
-        fields = f"'{column}' AS column_name, bigint({number}) AS number, string({text}) AS text, string({rule}) AS rule"
+        value = f"bigint({number}) AS number, string({text}) AS text"
+        fields = f"'{column}' AS column_name, {value}, string({rule}) AS rule"
         return f"if({condition}, struct({fields}), NULL)"
 
     findings = [finding(condition, column, rule=f"'{rule}'") for column, rule, condition in faults]
@@ -105,7 +107,8 @@ def _offending_values(counted: DataFrame, tables: Sequence[Table]) -> DataFrame:
         for table in tables
         for link in table.foreign_keys
     }
-    parent = F.map_from_arrays(*(F.lit(list(names)).cast("array<string>") for names in (parents, parents.values())))[place]
+    children, their_parents = (F.lit(list(names)).cast("array<string>") for names in (parents, parents.values()))
+    parent = F.map_from_arrays(children, their_parents)[place]
     present = counted.select(place.alias("parent"), *_VALUE).where(F.col("parent").isin(list(parents.values())))
     naming = counted.withColumn("parent", parent).where("parent IS NOT NULL")
     orphans = naming.join(present, ["parent", *_VALUE], "left_anti").withColumn("broken", F.lit("foreign_key"))

@@ -36,7 +36,8 @@ def apply_ownership_changes(
     moves = commands.withColumn("new_owner", F.when(F.col("kind") == ASSIGN, F.col("userid")))
     stored = materialize(ownership.join(moves.select("deviceid"), "deviceid", "left_semi"))
     start = stored.selectExpr("deviceid", "struct(ownerid AS new_owner) AS previous")
-    steps = scans.with_preceding(moves, ["deviceid"], QUEUE_ORDER, {"previous": scans.nearest(F.struct("new_owner"))}, start)
+    previous = {"previous": scans.nearest(F.struct("new_owner"))}
+    steps = scans.with_preceding(moves, ["deviceid"], QUEUE_ORDER, previous, start)
     steps = steps.withColumn("old_owner", F.col("previous.new_owner"))
     if erased_users is not None:
         steps = steps.join(erased_users.selectExpr("id AS old_owner", "erased_in"), "old_owner", "left")

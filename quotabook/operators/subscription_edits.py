@@ -67,13 +67,14 @@ def apply_edits(subscriptions: DataFrame, edits: DataFrame, as_of: datetime, can
     position = F.struct("requested_at", "command_id")
     # A reactivation needs the flag set: by a cancel just before it, or, if it comes first, in storage.
     revokes_cancel = is_kind(REACTIVATE) & (F.col("previous_flag_edit") == CANCEL)
+    sets_flag = is_kind(CANCEL, UNDO_CANCEL)
     per_user = (
         edits.where("NOT ended")
         .groupBy("userid")
         .agg(
             last_written(F.when(is_kind(CHANGE_PLAN), F.struct("new_plan", "plan_limit")), position).alias("chosen"),
-            last_written(F.when(is_kind(CANCEL, UNDO_CANCEL), is_kind(CANCEL)), position).alias("trial_flag"),
-            last_written(F.when(is_kind(CANCEL, UNDO_CANCEL) | revokes_cancel, is_kind(CANCEL)), position).alias("flag"),
+            last_written(F.when(sets_flag, is_kind(CANCEL)), position).alias("trial_flag"),
+            last_written(F.when(sets_flag | revokes_cancel, is_kind(CANCEL)), position).alias("flag"),
             last_written(F.when(is_kind(CANCEL) | revokes_cancel, is_kind(CANCEL)), position).alias("stamps_cancel"),
             F.bool_or(is_kind(CANCEL)).alias("ever_canceled"),
             F.bool_or(is_kind(REACTIVATE) & F.isnull("previous_flag_edit")).alias("reactivates_stored"),

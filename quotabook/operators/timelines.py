@@ -80,7 +80,8 @@ class Timelines:
 
     def opened(self) -> DataFrame:
         """The `id` of each new subscription, with the `command_id` that opened it."""
-        return self._found.where(is_kind(CREATE, UPSERT) & F.isnull("spell")).selectExpr("subscription_id AS id", "command_id")
+        first_writes = self._found.where(is_kind(CREATE, UPSERT) & F.isnull("spell"))
+        return first_writes.selectExpr("subscription_id AS id", "command_id")
 
     def last_syncs(self) -> DataFrame:
         """Per `userid`, the turn `synced_in` after which the account was last brought in step."""
@@ -137,10 +138,11 @@ class Timelines:
         return reached.withColumn("found", self._state())
 
     def _state(self) -> Column:
-        """The `image` of a row's `spell` just before its turn, whether it `ended`, and the last turn it was `edited_in`."""
+        """A row's `spell` just before its turn: its `image`, whether it `ended`, and when it was last `edited_in`."""
         image, began = F.col("spell.image"), F.col("spell.turn")
         over = F.col("spell.next_end") < F.col("turn")
-        plan_edit, cancel, undo = (F.when(over, F.col("spell.edits_at_end")[name]).otherwise(F.col("edits")[name]) for name in _EDITS)
+        edits = F.when(over, F.col("spell.edits_at_end")).otherwise(F.col("edits"))
+        plan_edit, cancel, undo = (edits[name] for name in _EDITS)
         status = F.lower(image["status"])
 
         replanned = is_true((status == ACTIVE) & (plan_edit["turn"] > began))
@@ -171,10 +173,14 @@ class Timelines:
 def _timeline(commands: DataFrame, held: DataFrame, highest_id: int) -> DataFrame:
     """Commands, entrances and exits under the `userid` whose subscriptions they concern."""
     upserted = {"status": F.lower("status"), "cancel_at_period_end": is_true("cancel_at_period_end")}
-    created = {"plan_id": F.col("plan_id"), "status": ACTIVE, "device_limit": F.col("plan_limit"), "cancel_at_period_end": False}
-    image = (F.when(is_kind(UPSERT), upserted.get(name, F.col(name))).otherwise(created.get(name)).alias(name) for name in IMAGE)
+    created = {"plan_id": F.col("plan_id"), "device_limit": F.col("plan_limit"), **SUBSCRIPTIONS.defaults}
+    image = (
+        F.when(is_kind(UPSERT), upserted.get(name, F.col(name))).otherwise(created.get(name)).alias(name)
+        for name in IMAGE
+    )
     new_id = F.col("turn") + highest_id
-    played = commands.where(is_kind(*KINDS) & F.isnotnull("userid") & (~is_kind(CHANGE_PLAN) | F.isnotnull("plan_limit")))
+    unknown_plan = is_kind(CHANGE_PLAN) & F.isnull("plan_limit")
+    played = commands.where(is_kind(*KINDS) & F.isnotnull("userid") & ~unknown_plan)
     rows = played.select(
         F.coalesce("holder", "userid").alias("userid"),
         F.col("userid").alias("author"),
@@ -189,7 +195,8 @@ def _timeline(commands: DataFrame, held: DataFrame, highest_id: int) -> DataFram
     stored = held.select("userid", F.col("id").alias("subscription_id"), "erased_in", F.struct(*IMAGE).alias("image"))
     # Whether an upsert opens a subscription is not known yet; if it does not, its exit finds no spell.
     maybe_new = played.where(is_kind(CREATE, UPSERT)).select("userid", new_id.alias("subscription_id"), F.lit(NEVER))
-    exits = stored.drop("image").withColumnRenamed("erased_in", "turn").union(maybe_new).withColumn("kind", F.lit(_EXIT))
+    exits = stored.selectExpr("userid", "subscription_id", "erased_in AS turn").union(maybe_new)
+    exits = exits.withColumn("kind", F.lit(_EXIT))
     entrances = stored.withColumns({"turn": F.lit(0), "kind": F.lit(_ENTRANCE)})
     return rows.unionByName(entrances, allowMissingColumns=True).unionByName(exits, allowMissingColumns=True)
 
@@ -199,8 +206,9 @@ def _with_subscriptions(timeline: DataFrame, highest_id: int) -> DataFrame:
 
     A command that names no subscription is about the primary one: the lowest id at its turn.
     """
+    stored_exit = is_kind(_EXIT) & (F.col("subscription_id") <= highest_id)
     ahead = {
-        "stored_primary": scans.least(F.when(is_kind(_EXIT) & (F.col("subscription_id") <= highest_id), F.col("subscription_id"))),
+        "stored_primary": scans.least(F.when(stored_exit, F.col("subscription_id"))),
         "next_flag_edit": scans.nearest(F.when(is_kind(CANCEL, UNDO_CANCEL, REACTIVATE), F.struct("turn", "kind"))),
         "next_end": scans.least(F.when(is_kind(END), F.col("turn"))),
     }
@@ -221,4 +229,5 @@ def _with_subscriptions(timeline: DataFrame, highest_id: int) -> DataFrame:
         "next_end": F.coalesce("next_end", F.lit(NEVER)),
         "edits": F.struct(*_EDITS),
     }
-    return scans.with_preceding(looked_ahead, ["userid"], _ORDER, behind).withColumns(resolved).drop(*behind, "stored_primary")
+    looked_back = scans.with_preceding(looked_ahead, ["userid"], _ORDER, behind)
+    return looked_back.withColumns(resolved).drop(*behind, "stored_primary")

@@ -48,7 +48,7 @@ def publish_erasing(
     reached = (*ERASURES, HISTORY, EVENT_LOG, OWNERSHIP, *filter(store.holds, [outputs.HISTORY_ARCHIVE]))
     effects = integrity.erasure_effects({table: changed(table) for table in reached}, requested)
     erased = union_all(
-        rows.selectExpr(f"'{table.name}' AS table_name", "row_id", "if(deleted, 'deleted', 'cleared') AS effect", "partition")
+        rows.selectExpr(f"'{table.name}' AS table_name", "*", "if(deleted, 'deleted', 'cleared') AS effect")
         for table, rows in effects.items()
     )
     places = erased.select("table_name", "partition").distinct().collect()

@@ -16,7 +16,17 @@ from quotabook.plans.views import register_views
 from quotabook.scaling.numbering import with_ids
 from quotabook.sources import outputs
 from quotabook.sources.ids import UsedIds
-from quotabook.sources.schemas import ACCESS, DEVICES, EVENT_LOG, HISTORY, OWNERSHIP, PLANS, SUBSCRIPTIONS, USERS, Tables
+from quotabook.sources.schemas import (
+    ACCESS,
+    DEVICES,
+    EVENT_LOG,
+    HISTORY,
+    OWNERSHIP,
+    PLANS,
+    SUBSCRIPTIONS,
+    USERS,
+    Tables,
+)
 from quotabook.sources.scratch import materialize
 from quotabook.sources.store import Store
 from quotabook.sources.tables import apply_defaults, conform, empty_table, read_table

@@ -97,7 +97,8 @@ def _named_rows(store: Store, table: Table, queue: DataFrame) -> DataFrame:
 def _held_subscriptions(store: Store, queue: DataFrame, users: DataFrame) -> DataFrame:
     """All subscriptions of the users whom commands name, directly or by a subscription. They go with their user."""
     named = store.subscriptions.join(queue.selectExpr("subscription_id AS id").distinct(), "id", "left_semi")
-    held = store.subscriptions.join(queue.select("userid").union(named.select("userid")).distinct(), "userid", "left_semi")
+    holders = queue.select("userid").union(named.select("userid")).distinct()
+    held = store.subscriptions.join(holders, "userid", "left_semi")
     return (
         _with_deletions(held, SUBSCRIPTIONS, queue)
         .join(_erased(users).toDF("userid", "holder_erased_in"), "userid", "left")
@@ -130,5 +131,6 @@ def _changed_users(store: Store, played: timelines.Timelines, patches: DataFrame
     """The users rows after their last sync and their patches. A patched limit stands only if no sync follows."""
     syncs = materialize(played.last_syncs())
     synced = materialize(entitlements.sync_entitlements(store.users, played.subscriptions_at(syncs), syncs))
-    lasting = patches.join(syncs, "userid", "left").withColumn("device_limit", F.expr("if(turn < synced_in, NULL, device_limit)"))
+    lasting_limit = F.expr("if(turn < synced_in, NULL, device_limit)")
+    lasting = patches.join(syncs, "userid", "left").withColumn("device_limit", lasting_limit)
     return overlaid(synced, attributes.patch_accounts(overlaid(store.users, synced, USERS), lasting), USERS)

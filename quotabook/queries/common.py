@@ -34,7 +34,8 @@ def lookups(store: Store, ids: Sequence[int | str] | None = None, column: str =
     """Questions about the given `ids`, or else the queued ones about users and customers."""
     if ids is None:
         return of_kind(store.read(COMMANDS), "lookup")
-    return store.spark.range(1).select(F.explode(F.lit(list(ids)).cast(f"array<{COMMANDS.columns[column]}>")).alias(column))
+    given = F.lit(list(ids)).cast(f"array<{COMMANDS.columns[column]}>")
+    return store.spark.range(1).select(F.explode(given).alias(column))
 
 
 def accepted_deliveries(store: Store, secret: str) -> DataFrame:

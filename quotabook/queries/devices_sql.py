@@ -49,7 +49,8 @@ FROM users u
 DEVICE_VIEWERS = """
 SELECT deviceid, userid, d.name AS device_name, ownerid, v.name AS viewer_name, v.email AS viewer_email,
        userid = ownerid AS is_owner, count(*) AS grants
-FROM device_access JOIN device_ownership USING (deviceid) JOIN devices d ON d.id = deviceid JOIN users v ON v.id = userid
+FROM device_access JOIN device_ownership USING (deviceid)
+JOIN devices d ON d.id = deviceid JOIN users v ON v.id = userid
 WHERE ownerid IN (SELECT id FROM users)
 GROUP BY ALL
 """

@@ -13,7 +13,16 @@ from quotabook.plans import commands, loading, queue, upkeep
 from quotabook.queries.common import SAMPLE_TIME, account_totals, flagged, new_output, rehearsal, stable_key
 from quotabook.scaling.joins import salted_join
 from quotabook.sources.outputs import COMMAND_ENTRIES, ERASED_ROWS, HANDLED_COMMANDS, REJECTED_COMMANDS
-from quotabook.sources.schemas import COMMANDS, HISTORY, OWNERSHIP, PROVIDER_OBJECTS, SUBSCRIPTIONS, USERS, Table, Tables
+from quotabook.sources.schemas import (
+    COMMANDS,
+    HISTORY,
+    OWNERSHIP,
+    PROVIDER_OBJECTS,
+    SUBSCRIPTIONS,
+    USERS,
+    Table,
+    Tables,
+)
 from quotabook.sources.store import Store
 from quotabook.vocabulary import BILLING_KEYS
 

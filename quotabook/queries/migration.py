@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotabook.functions import json_text
-from quotabook.operators import accounts, attributes, backfill, entitlements, integrity, provider
+from quotabook.operators import attributes, backfill, entitlements, integrity, provider
 from quotabook.plans import migration
+from quotabook.queries.accounts import account_status
 from quotabook.queries.common import SAMPLE_TIME, account_totals, flagged, new_output, rehearsal
 from quotabook.sources.outputs import REJECTED_USERS
 from quotabook.sources.schemas import BILLING_TABLES, HISTORY, PLANS, PROVIDER_OBJECTS, SUBSCRIPTIONS
@@ -34,7 +35,7 @@ def first_migration(spark: SparkSession, folder: str, as_of: datetime = SAMPLE_T
     """What becomes of each account when billing is installed on just the users, devices and access grants."""
     store = new_output(spark)
     migration.first_migration(Store(spark, folder), f"{folder}/{PLANS.name}.parquet", store, as_of)
-    status = accounts.account_status(store.users, store.subscriptions, store.plans, store.ownership, store.access, as_of)
+    status = account_status(spark, store.location, as_of)
     origin = F.expr("if(provider_subscription_id IS NULL, 'from_limits', 'from_attributes')")
     return (
         account_totals(store)

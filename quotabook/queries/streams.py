@@ -17,7 +17,9 @@ from quotabook.streaming.quotas import start_quota_watch
 from quotabook.streaming.runner import Source
 
 
-def _play_deliveries(folder: str, start: Callable[..., StreamingQuery], output: Store, secret: str, batches: int) -> Store:
+def _play_deliveries(
+    folder: str, start: Callable[..., StreamingQuery], output: Store, secret: str, batches: int
+) -> Store:
     def resume(source: Source, checkpoint: str) -> StreamingQuery:
         return start(source, output, checkpoint, secret)
 

@@ -90,7 +90,8 @@ class UsedIds:
         highest = self._highest[table]
         if self._named[table] <= highest + _ROOM:
             return max(highest, self._named[table])
-        named = self._store.read(COMMANDS).selectExpr(f"explode(array({_greatest_id(table, COMMANDS)}, {highest}L)) AS id")
+        with_highest = f"explode(array({_greatest_id(table, COMMANDS)}, {highest}L)) AS id"
+        named = self._store.read(COMMANDS).selectExpr(with_highest)
         stretches = named.where(F.col("id") >= highest).groupBy(F.expr(f"id div {_ROOM} AS stretch")).max("id")
         before_room = stretches.join(stretches.selectExpr("stretch - 1 AS stretch"), "stretch", "left_anti")
         return before_room.agg(F.min("max(id)")).first()[0]

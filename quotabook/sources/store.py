@@ -165,7 +165,8 @@ class Store:
         version = self.version + 1
 
         def stamped(table: Table, rows: DataFrame) -> DataFrame:
-            return conform(rows, table).withColumn(_CHANGED_IN, F.lit(version).cast("bigint")) if table.columns else rows
+            stamp = {_CHANGED_IN: F.lit(version).cast("bigint")} if table.columns else {}
+            return conform(rows, table).withColumns(stamp)
 
         def run(write: _Write) -> tuple[DataFrame, dict[str, int]]:
             return write.run(f"{self.location}/{write.table.name}/{version:010d}-{uuid.uuid4().hex}")

@@ -50,7 +50,8 @@ def start_checkout_payments(
             return F.col(time).between(instant(intake.first_arrival - margin), instant(intake.last_arrival + margin))
 
         first_day = (intake.first_arrival - 2 * tolerance).date().isoformat()
-        earlier = output.read(BILLING_EVENTS, lambda day: day >= first_day).where(near_batch("received_at", 2 * tolerance))
+        recent = output.read(BILLING_EVENTS, lambda day: day >= first_day)
+        earlier = recent.where(near_batch("received_at", 2 * tolerance))
         matches = payments.match_payments(earlier.unionByName(conform(intake.events, BILLING_EVENTS)), tolerance)
         output.publish(
             append={BILLING_EVENTS: intake.events, **intake.appends},

@@ -37,7 +37,11 @@ class Source:
 
 
 def start_publishing(
-    rows: DataFrame, source: Source, store: Store, checkpoint: str, handle_batch: Callable[[DataFrame, Progress], object]
+    rows: DataFrame,
+    source: Source,
+    store: Store,
+    checkpoint: str,
+    handle_batch: Callable[[DataFrame, Progress], object],
 ) -> StreamingQuery:
     """Call `handle_batch` on each micro-batch; it must publish the given progress with its changes.
 

@@ -70,4 +70,5 @@ def test_from_exports_to_a_lookup_by_id(spark, tmp_path):
     run("webhooks", "--format", "json", "--source", archive, "--secret-file", str(tmp_path / "secret"))
     run("commands")
     run("query", "account_lookup", "--parameters", '{"ids": [1, 2]}', "--save", str(tmp_path / "answer"))
-    assert pairs(spark.read.parquet(str(tmp_path / "answer")), "userid", "plan_name") == {1: "Advance Plan", 2: "Moderate Plan"}
+    answer = spark.read.parquet(str(tmp_path / "answer"))
+    assert pairs(answer, "userid", "plan_name") == {1: "Advance Plan", 2: "Moderate Plan"}

@@ -60,7 +60,8 @@ def test_merging_keeps_types_and_the_last_of_a_repeated_key(spark):
 
 
 def test_edits_leave_other_members_exactly_as_they_were(spark):
-    untouched = ['"big":1e400', '"long":' + "9" * 43, r'"half":"\ud83d"', r'"\ud83d":0', '"ui":{"k":1, "k":[2,{}]}', '"":"},"']
+    untouched = ['"big":1e400', '"long":' + "9" * 43, r'"half":"\ud83d"', r'"\ud83d":0']
+    untouched += ['"ui":{"k":1, "k":[2,{}]}', '"":"},"']
     stored = "{ " + " , ".join([r'"\u006fld":[1,{"a":2}]', *untouched, '"old":3']) + "\n}"
     patch = json_text.members(F.lit('{"old":{"k":1,"k":2}}'))
     edits = F.array(json_text.without_keys("value", ["old"]), json_text.merged("value", patch))
@@ -71,7 +72,8 @@ def test_edits_leave_other_members_exactly_as_they_were(spark):
 def test_a_misfit_value_disturbs_no_other_field(spark):
     text = '{"a": {"x": {"k": 1, "k": 2}, "b": "inner"}, "n": [{"b": "listed"}], "c": "outer"}'
     read = json_text.fields("value", "a variant, b string, c string, n bigint")
-    assert evaluate(spark, F.array(read["b"], read["c"], read["n"].cast("string")), [text]) == {text: [None, "outer", None]}
+    others = F.array(read["b"], read["c"], read["n"].cast("string"))
+    assert evaluate(spark, others, [text]) == {text: [None, "outer", None]}
 
 
 def test_scrubbing_removes_a_key_at_any_depth_and_nothing_else(spark):

@@ -165,7 +165,8 @@ def test_erasure_reaches_archived_history(store_of):
 
 
 def test_erasure_reaches_reports_and_feeds_and_rewrites_nothing_else(spark, store_of):
-    store = store_of({USERS: [user(1), user(2)], DEVICES: [{"id": 1}], COMMANDS: queue({"kind": "delete_user", "userid": 1})})
+    erasure = queue({"kind": "delete_user", "userid": 1})
+    store = store_of({USERS: [user(1), user(2)], DEVICES: [{"id": 1}], COMMANDS: erasure})
     migration.legacy_migration(store, NOW)
     failed = [{"event_id": f"evt_{n}", "email": user(n)["email"]} for n in (1, 2)]
     store.publish(upsert={outputs.FAILED_DELIVERIES: frame(spark, outputs.FAILED_DELIVERIES, failed)})
@@ -186,7 +187,8 @@ def test_a_command_that_names_the_highest_possible_id_stops_no_job(store_of):
 
 
 def test_a_later_import_replaces_objects_and_queues_only_new_commands(spark, tmp_path):
-    store, export, queued = Store(spark, str(tmp_path / "store")), tmp_path / "export.parquet", tmp_path / "queue.parquet"
+    store = Store(spark, str(tmp_path / "store"))
+    export, queued = tmp_path / "export.parquet", tmp_path / "queue.parquet"
 
     def bring_in(sessions: dict, kinds: dict) -> None:
         objects = [{"id": name, "object_type": "checkout.session", "metadata": text} for name, text in sessions.items()]
@@ -196,7 +198,8 @@ def test_a_later_import_replaces_objects_and_queues_only_new_commands(spark, tmp
 
     bring_in({"a": '{"old": 1}', "b": '{ "kept": 1e400 }', "c": '{"temporaryPassword": "cut'}, {1: "cancel"})
     bring_in({"a": json.dumps({"temporaryPassword": [PASSWORD], "new": 1})}, {1: "reactivate", 2: "cancel"})
-    assert pairs(store.read(PROVIDER_OBJECTS), "id", "metadata") == {"a": '{"new": 1}', "b": '{ "kept": 1e400 }', "c": None}
+    stored = pairs(store.read(PROVIDER_OBJECTS), "id", "metadata")
+    assert stored == {"a": '{"new": 1}', "b": '{ "kept": 1e400 }', "c": None}
     assert pairs(store.read(COMMANDS), "id", "kind") == {1: "cancel", 2: "cancel"}
 
 

@@ -14,7 +14,6 @@ from quotabook.sources.schemas import (
     BILLING_TABLES,
     COMMANDS,
     DEVICES,
-    HISTORY,
     OWNERSHIP,
     PLANS,
     SUBSCRIPTIONS,
@@ -81,9 +80,10 @@ class OneByOne:
         known = command["userid"] in self.users and command["plan_id"] in self.plans
         if not known or None in (command["status"], command["device_limit"]):
             return "rejected"
-        image = {name: command[name] for name in IMAGE} | {"cancel_at_period_end": bool(command["cancel_at_period_end"])}
+        image = {name: command[name] for name in IMAGE} | {"provider_payment_method_id": None}
+        image["cancel_at_period_end"] = bool(image["cancel_at_period_end"])
         primary = self.own(command["userid"])[:1]
-        return self.change(command, primary, **image, provider_payment_method_id=None) if primary else self.insert(command, **image)
+        return self.change(command, primary, **image) if primary else self.insert(command, **image)
 
     def change_plan(self, command):
         if (plan := command["plan_id"]) in self.plans:
@@ -127,7 +127,7 @@ class OneByOne:
         if command["userid"] not in self.users or not well_formed:
             return "rejected"
         values = {"devicelimit": command["device_limit"], "disabled": command["disabled"]}
-        return self.users[command["userid"]].update({name: value for name, value in values.items() if value is not None})
+        return self.users[command["userid"]].update({name: new for name, new in values.items() if new is not None})
 
     def assign_owner(self, command):
         deviceid, userid = command["deviceid"], command["userid"]
@@ -195,7 +195,7 @@ def tangled_tables(seed: int) -> dict:
     holders = [1] * 8 + [draw.randint(2, 100) for _ in range(122)]
     return {
         USERS: [user(userid, devicelimit=7) for userid in range(1, 96)],
-        SUBSCRIPTIONS: [subscription(n, userid, provider_payment_method_id="pm", **state()) for n, userid in enumerate(holders)],
+        SUBSCRIPTIONS: [subscription(*ids, provider_payment_method_id="pm", **state()) for ids in enumerate(holders)],
         DEVICES: [{"id": n} for n in range(55)],
         OWNERSHIP: [{"deviceid": n, "ownerid": draw.randint(1, 100), "created_at": NOW - DAY} for n in range(15, 60)],
         COMMANDS: queue(*(command() for _ in range(1200))),
@@ -217,7 +217,7 @@ def test_a_tangled_queue_leaves_the_same_tables(store_of, seed):
     assert_same_rows([row | {"id": key(row["id"])} for row in rows_of(store.subscriptions)], expected.held.values())
     assert_same_rows(rows_of(store.users), expected.users.values())
     assert_same_rows(rows_of(store.ownership), expected.owned.values())
-    entries = rows_of(store.history.orderBy("id").select("userid", "subscription_id", "event_type", "plan_id", "status"))
+    entries = rows_of(store.history.orderBy("id").drop("id", "description", "metadata", "created_at"))
     assert [row | {"subscription_id": key(row["subscription_id"])} for row in entries] == expected.history
     assert pairs(store.read(outputs.REJECTED_COMMANDS), "id", "reason").keys() == expected.rejected
 
@@ -227,7 +227,8 @@ def test_the_sample_queue(spark, sample_folder):
     owned = Counter(row["ownerid"] for row in expected.owned.values())
     entries = Counter(row["userid"] for row in expected.history)
     rows = [
-        {"userid": userid, "subscription_key": held["id"], "owned_devices": owned[userid], "history_entries": entries[userid]}
+        {"userid": userid, "subscription_key": held["id"]}
+        | {"owned_devices": owned[userid], "history_entries": entries[userid]}
         | {name: held[name] and held[name].lower() for name in ("plan_id", "status")}
         | {name: held[name] for name in ("device_limit", "cancel_at_period_end")}
         | {name: account[name] for name in ("devicelimit", "expirationtime", "disabled")}
@@ -238,7 +239,8 @@ def test_the_sample_queue(spark, sample_folder):
 
 
 def test_a_customer_who_leaves_and_comes_back_is_active(store_of):
-    commands = queue({"kind": "end_subscription", "userid": 1}, {"kind": "create_subscription", "userid": 1, "plan_id": "advance"})
+    kinds = "end_subscription", "create_subscription"
+    commands = queue(*({"kind": kind, "userid": 1, "plan_id": "advance"} for kind in kinds))
     store = store_of({USERS: [user(1)], SUBSCRIPTIONS: [subscription(1, 1)], COMMANDS: commands})
     exports = {table: store.folders(table) for table in BILLING_TABLES}
     work_off_queue(store, NOW)

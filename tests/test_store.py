@@ -51,7 +51,8 @@ def test_a_long_feed_keeps_few_folders_and_its_consumers_their_place(spark, tmp_
     upkeep.compact(store)
 
     for version in (0, 7, 31, 50):
-        assert sorted(row.seq for row in store.appended_since(BILLING_EVENTS, version).collect()) == [*range(version + 1, 51)]
+        unread = store.appended_since(BILLING_EVENTS, version).collect()
+        assert sorted(row.seq for row in unread) == [*range(version + 1, 51)]
 
 
 def test_cleanup_leaves_recent_months_untouched(spark, store_of):

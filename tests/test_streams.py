@@ -117,7 +117,8 @@ def test_intake_remembers_an_event_for_ninety_days(spark, tmp_path):
 )
 def test_a_redelivery_after_a_year_changes_nothing(store_of, tmp_path, start, event_type, table):
     output = store_of({USERS: [user(1)], SUBSCRIPTIONS: [subscription(1, 1)]})
-    body = event_body("evt_1", event_type, customer="cus_1", subscription="sub_1", metadata={"userEmail": user(1)["email"]})
+    metadata = {"userEmail": user(1)["email"]}
+    body = event_body("evt_1", event_type, customer="cus_1", subscription="sub_1", metadata=metadata)
 
     def deliver(seq: int, days: int) -> list:
         write_file(tmp_path / "inbox" / f"{seq}.parquet", DELIVERIES, [delivery(seq, body, NOW + days * DAY)])

@@ -7,7 +7,16 @@ from decimal import Decimal
 import pytest
 
 from quotabook.queries import history, migration, requests, revenue, webhooks
-from quotabook.sources.schemas import ACCESS, DELIVERIES, DEVICES, HISTORY, PROVIDER_OBJECTS, REQUESTS, SUBSCRIPTIONS, USERS
+from quotabook.sources.schemas import (
+    ACCESS,
+    DELIVERIES,
+    DEVICES,
+    HISTORY,
+    PROVIDER_OBJECTS,
+    REQUESTS,
+    SUBSCRIPTIONS,
+    USERS,
+)
 from quotabook.vocabulary import CHECKOUT_COMPLETED, SUBSCRIPTION_UPDATED
 from tests.building import DAY, HOUR, MINUTE, NOW, TICK, delivery, event_body, priced, subscription, user, write_tables
 from tests.comparing import rows_of
@@ -27,7 +36,8 @@ def on(month: int, day: int) -> datetime:
 
 def states(*entries: tuple) -> dict:
     names = ("subscription_id", "created_at", "plan_id", "status")
-    return {HISTORY: [{"id": n, "userid": 1, "event_type": "note", **dict(zip(names, e))} for n, e in enumerate(entries)]}
+    rows = [dict(zip(names, entry), id=n, userid=1, event_type="note") for n, entry in enumerate(entries)]
+    return {HISTORY: rows}
 
 
 def payments(*entries: tuple) -> dict:
@@ -115,14 +125,15 @@ def test_an_invoice_is_collected_once(result):
 def test_a_prospect_converts_within_a_day_of_first_asking(result):
     asked = [("Ann@example.com", NOW), ("ann@example.com", NOW + 20 * HOUR), ("bo@example.com", NOW)]
     bought = [("ANN@example.com", NOW + DAY), ("ann@example.com", NOW + HOUR), ("bo@example.com", NOW + DAY + TICK)]
+    plan = {"planId": "basic"}
     tables = {
         REQUESTS: [
             {"seq": seq, "ts": time, "client": "192.0.2.1", "http_method": "POST", "url_path": "/billing/checkout"}
-            | {"body": json.dumps({"planId": "basic", "email": email})}
+            | {"body": json.dumps(plan | {"email": email})}
             for seq, (email, time) in enumerate(asked)
         ],
         DELIVERIES: [
-            delivery(seq, event_body(f"evt_{seq}", CHECKOUT_COMPLETED, customer_email=email, metadata={"planId": "basic"}), time)
+            delivery(seq, event_body(f"evt_{seq}", CHECKOUT_COMPLETED, customer_email=email, metadata=plan), time)
             for seq, (email, time) in enumerate(bought)
         ],
     }
@@ -139,7 +150,9 @@ def test_reconciliation_names_the_first_difference(result):
     }
     alike = {"object_type": "subscription", "status": "active", "items": priced("price_basic")}
     tables = {
-        SUBSCRIPTIONS: [subscription(n, n, provider_subscription_id=x) for n, x in enumerate([*theirs, "missing_at_provider"])],
+        SUBSCRIPTIONS: [
+            subscription(n, n, provider_subscription_id=name) for n, name in enumerate([*theirs, "missing_at_provider"])
+        ],
         PROVIDER_OBJECTS: [alike | {"id": name} | own for name, own in (theirs | {"missing_locally": {}}).items()],
     }
     found = result(migration.provider_reconciliation, tables, "finding")
@@ -161,7 +174,12 @@ def test_a_first_migration_ignores_stored_billing_tables(result):
         return user(userid, attributes=json.dumps({"stripeSubscriptionId": "sub_1"} | attributes))
 
     tables = {
-        USERS: [linked(1, subscriptionPlan="Test") | {"expirationtime": NOW - DAY}, linked(2), user(3, devicelimit=1), user(4)],
+        USERS: [
+            linked(1, subscriptionPlan="Test") | {"expirationtime": NOW - DAY},
+            linked(2),
+            user(3, devicelimit=1),
+            user(4),
+        ],
         SUBSCRIPTIONS: [subscription(1, 1), subscription(2, 4)],
         DEVICES: [{"id": 1}],
         ACCESS: [{"userid": 4, "deviceid": 1}, {"userid": 3, "deviceid": 1}],
