@@ -40,6 +40,8 @@ def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
 
     `findings` holds at most one row per `doc_id` and `text_key`.
     """
-    found = F.col(name)
-    same_document = F.col("doc_id").eqNullSafe(found["doc_id"]) & (text_key() == found["text_key"])
-    return docs.join(findings.select(F.struct("*").alias(name)), same_document, "left")
+    found, key = F.col(name), unused_name()
+    same_document = F.col("doc_id").eqNullSafe(found["doc_id"]) & (F.col(key) == found["text_key"])
+    # With the key as a column of its own, the texts are shuffled only if the caller goes on to use them.
+    keyed = docs.withColumn(key, text_key())
+    return keyed.join(findings.select(F.struct("*").alias(name)), same_document, "left").drop(key)
