@@ -32,6 +32,12 @@ def broadcast_if_tiny(lookup: DataFrame) -> DataFrame:
     return lookup.hint("broadcast") if _estimated_bytes(lookup) <= _MOST_BROADCAST_BYTES else lookup
 
 
+def broadcast_up_to(lookup: DataFrame, most_bytes: int) -> DataFrame:
+    """Ask for a broadcast of a written table of at most this size, unless the session has switched them off."""
+    allowed = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold() >= 0
+    return lookup.hint("broadcast") if allowed and _estimated_bytes(lookup) <= most_bytes else lookup
+
+
 def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
     """Repartition a small scan ahead of costly per-row work; a large one has enough tasks as it is."""
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows)
