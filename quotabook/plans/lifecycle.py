@@ -108,7 +108,7 @@ def apply_deliveries(
     store.publish(
         append={HISTORY: history, EVENT_LOG: newly_logged, REFUSED_DELIVERIES: newly_refused},
         upsert={USERS: users, SUBSCRIPTIONS: subscriptions, EVENT_LOG: retried, FAILED_DELIVERIES: failed},
-        progress=progress,
+        progress={**ids.marks(), **(progress or {})},
     )
 
 

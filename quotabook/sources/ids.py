@@ -46,15 +46,30 @@ _ROOM = 2**40
 class UsedIds:
     """The highest ids that a store uses for some of its tables; new rows take ids above them.
 
-    Each folder is scanned once, so a stream that keeps this object reads only what it wrote since.
+    Each folder is scanned once, so a stream that keeps this object reads only what it wrote since. So does
+    the next run of a job that has published the `marks`.
     """
 
     def __init__(self, store: Store, *tables: Table):
         self._store = store
-        self._highest = dict.fromkeys(tables, 0)
-        self._named = dict.fromkeys(tables, 0)
+        self._holders = list(dict.fromkeys(holder for table in tables for holder in _ID_COLUMNS[table]))
+        self._name = "ids of " + ", ".join(table.name for table in tables)
+        self._highest = {table: store.progress(f"{self._name}: highest in {table.name}") or 0 for table in tables}
+        self._named = {table: store.progress(f"{self._name}: named in {table.name}") or 0 for table in tables}
         self._scanned: set[str] = set()
-        self._scanned_version: int | None = None
+        self._scanned_version = store.progress(self._name)
+        if self._scanned_version is not None:
+            back_then = Store(store.spark, store.location, self._scanned_version)
+            self._scanned.update(*map(back_then.folders, self._holders))
+
+    def marks(self) -> dict[str, int]:
+        """What has been found so far, as progress to publish."""
+        self.refresh()
+        return {
+            self._name: self._scanned_version,
+            **{f"{self._name}: highest in {table.name}": mark for table, mark in self._highest.items()},
+            **{f"{self._name}: named in {table.name}": mark for table, mark in self._named.items()},
+        }
 
     def highest(self, table: Table) -> int:
         self.refresh()
@@ -67,9 +82,8 @@ class UsedIds:
             self._scanned_version = self._store.version
 
     def _scan_new_folders(self) -> None:
-        holders = dict.fromkeys(holder for table in self._highest for holder in _ID_COLUMNS[table])
         scans, scanned = [], []
-        for holder in holders:
+        for holder in self._holders:
             folders = [folder for folder in self._store.folders(holder) if folder not in self._scanned]
             if folders:
                 ids = [f"{_greatest_id(table, holder)} AS {table.name}" for table in self._highest]

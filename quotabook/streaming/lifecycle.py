@@ -43,7 +43,7 @@ def start_change_feed(source: Source, output: Store, checkpoint: str, secret: st
         output.publish(
             append={SUBSCRIPTION_CHANGES: changes, USERS: routing.new_users(), **intake.appends},
             upsert={SUBSCRIPTIONS: effects.changed_subscriptions()},
-            progress=progress,
+            progress={**ids.marks(), **progress},
         )
 
     return start_publishing(source.read(output.spark, DELIVERIES), source, output, checkpoint, handle_batch)

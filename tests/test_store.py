@@ -142,6 +142,17 @@ def test_dangling_and_newly_written_ids_count_as_used(spark, store_of):
     assert [ids.highest(table) for table in (USERS, SUBSCRIPTIONS, HISTORY)] == [2**40, 70, 8]
 
 
+def test_published_marks_spare_the_next_job_the_old_folders(spark, store_of):
+    store = store_of({USERS: [user(50)]})
+    store.publish(append={USERS: frame(spark, USERS, [user(7)])}, progress=UsedIds(store, USERS).marks())
+    # Damaged on purpose, so that reading it would fail.
+    Path(store.folders(USERS)[0].removeprefix("file:")).write_bytes(b"no longer Parquet")
+    assert UsedIds(store, USERS).highest(USERS) == 50
+
+    store.publish(append={USERS: frame(spark, USERS, [user(60)])})
+    assert UsedIds(store, USERS).highest(USERS) == 60
+
+
 def test_ids_that_commands_name_are_skipped_but_cannot_use_up_the_range(store_of):
     named = [9, 2**40, 2**41 - 1, 2**62, 2**63 - 1]
     store = store_of({COMMANDS: queue(*({"kind": "add_history", "userid": 7, "subscription_id": n} for n in named))})
