@@ -5,7 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import functions as F
 
-from quotabook.sources.schemas import COMMANDS, HISTORY, Table, by_day
+from quotabook.sources.schemas import COMMANDS, HISTORY, Table, by_day, by_month
 
 
 def _output(name: str, columns: Mapping[str, str], **options) -> Table:
@@ -137,6 +137,7 @@ CHECKOUT_PAYMENTS = _output(
         "amount_paid": "bigint",
     },
     key=("event_id",),
+    partition=by_month("checkout_at"),
     cluster_by="checkout_at",
 )
 
@@ -158,6 +159,7 @@ QUOTA_BREACHES = _output(
         "excess": "bigint",
     },
     key=("rule", "client", "window_start"),
+    partition=by_month("window_start"),
 )
 
 CHECKOUT_INTENTS = _output(

@@ -219,7 +219,7 @@ class Store:
         return unused
 
     def _merges(self, table: Table) -> Iterator[_Write]:
-        """Rewrites of the small folders, and of the change sets, in partitions that have too many."""
+        """Rewrites of the small folders, and of the change sets, if there are too many."""
         entry = self._entry(table)
         if small := _crowded(entry[_SMALL]):
             yield _Write(table, self._versioned(table, small).hint("rebalance"), _ROWS, small)
@@ -282,5 +282,7 @@ def _chosen(folders: list[str], partitions: Partitions | None) -> list[str]:
 
 
 def _crowded(folders: list[str]) -> list[str]:
+    """Once some partition has too many of the folders, all that are not alone in theirs."""
     counts = Counter(map(_label, folders))
-    return [folder for folder in folders if counts[_label(folder)] >= _MOST_SMALL_FOLDERS]
+    due = max(counts.values(), default=0) >= _MOST_SMALL_FOLDERS
+    return [folder for folder in folders if due and counts[_label(folder)] > 1]
