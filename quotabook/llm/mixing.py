@@ -147,7 +147,7 @@ def _given_shares(sizes: DataFrame, weights: Mapping[str | None, float], cycle_s
 def _capped_shares(sizes: DataFrame, ceiling: float, cycle_slots: int) -> DataFrame:
     """Like `_given_shares`, from the sizes themselves."""
     sizes = materialize(sizes)
-    capped = F.least("size", F.lit(ceiling * (sizes.agg(F.avg("size")).first()[0] or 0)))
+    capped = F.least("size", F.lit(math.ceil(ceiling * (sizes.agg(F.avg("size")).first()[0] or 0))))
     share = capped * cycle_slots / (sizes.agg(F.sum(capped)).first()[0] or 1)
     return sizes.withColumns({"stream": F.when(share >= 1, F.col("origin")).otherwise(_SMALL_SOURCES), "share": share})
 
