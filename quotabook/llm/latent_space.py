@@ -19,18 +19,22 @@ PASSAGE_WORDS = 2 * BLOCK_WORDS
 TERM_BUCKETS = 2**20
 
 _OVERSAMPLING = 8
-_PASSAGES_AT_ONCE = 512
+_PASSAGES_AT_ONCE = 128
 # Partial products are summed as integers, whose sum does not depend on the order in which tasks finish.
 _FIXED_POINT = 2**24
 
 
 @dataclass(frozen=True)
 class Passages:
-    """Each passage's `text` and `first_word` in it, and the `terms` of its words, padded with term 0."""
+    """Each passage's `text`, its `first_word` in that, and its `first_block` among the `blocks` of terms.
+
+    A text's last block is padded with term 0.
+    """
 
     text: np.ndarray
     first_word: np.ndarray
-    terms: np.ndarray
+    first_block: np.ndarray
+    blocks: np.ndarray
 
     @classmethod
     def of(cls, terms: np.ndarray, per_text: np.ndarray) -> "Passages":
@@ -40,8 +44,10 @@ class Passages:
         padded.ravel()[np.repeat(first_blocks[:-1] * BLOCK_WORDS, per_text) + places_within(per_text)] = terms
         counts = np.maximum(blocks - 1, 0)
         text, number = np.repeat(np.arange(len(counts)), counts), places_within(counts)
-        first = first_blocks[text] + number
-        return cls(text, number * BLOCK_WORDS, np.hstack([padded[first], padded[first + 1]]))
+        return cls(text, number * BLOCK_WORDS, first_blocks[text] + number, padded)
+
+    def terms(self) -> np.ndarray:
+        return np.hstack([self.blocks[self.first_block], self.blocks[self.first_block + 1]])
 
 
 @dataclass(frozen=True)
@@ -51,12 +57,14 @@ class LatentSpace:
     term_weights: np.ndarray
     basis: np.ndarray
 
-    def vectors(self, terms: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def vectors(self, passages: Passages) -> Iterator[tuple[int, np.ndarray]]:
         """The passages' coordinates, a bounded number at a time, each time with the number of the first."""
-        for first in range(0, len(terms), _PASSAGES_AT_ONCE):
-            some = terms[first : first + _PASSAGES_AT_ONCE]
-            rows = self.basis.take(some % len(self.basis), axis=0)
-            yield first, (self.term_weights[some][:, None, :] @ rows)[:, 0]
+        for first in range(0, len(passages.text), _PASSAGES_AT_ONCE):
+            starts = passages.first_block[first : first + _PASSAGES_AT_ONCE]
+            blocks = passages.blocks[starts[0] : starts[-1] + 2]
+            rows = self.basis.take(blocks % len(self.basis), axis=0)
+            halves = (self.term_weights[blocks][:, None, :] @ rows)[:, 0]
+            yield first, (halves[:-1] + halves[1:])[starts - starts[0]]
 
     def gram_products(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A task's share of AᵀA times the basis, A holding each passage at unit length times its text's `weight`."""
@@ -65,11 +73,12 @@ class LatentSpace:
             for part in slices(batch["text"]):
                 words = Words.alphanumeric(batch["text"][part])
                 passages = Passages.of(terms_of(words.hashes()), words.per_text)
-                values = self.term_weights[passages.terms]
+                terms = passages.terms()
+                values = self.term_weights[terms]
                 scales = batch["weight"][part].to_numpy()[passages.text] / np.square(values).sum(axis=1)
-                for first, vectors in self.vectors(passages.terms):
+                for first, vectors in self.vectors(passages):
                     some = slice(first, first + len(vectors))
-                    columns, which = np.unique(passages.terms[some] % len(self.basis), return_inverse=True)
+                    columns, which = np.unique(terms[some] % len(self.basis), return_inverse=True)
                     dense = np.zeros((len(columns), len(vectors)), np.float32)
                     np.add.at(dense, (which, np.arange(len(vectors))[:, None]), values[some] * scales[some, None])
                     product[columns] += dense @ vectors

@@ -60,7 +60,8 @@ def test_a_loose_match_needs_the_answer(spark):
     question, answer = prose(1, 40), "zebra crossing"
     loose = " ".join("so" if place % 4 == 0 else word for place, word in enumerate(question.split()))
     texts = [f"{loose} {answer}", f"{loose} no idea", question.upper().replace(" ", "! "), prose(1, 16), prose(1, 10)]
-    docs = documents(spark, enumerate(f"{prose(50 + n)} {text} {prose(90 + n)}" for n, text in enumerate(texts + [""] * 40)))
+    pages = [f"{prose(50 + n)} {text} {prose(90 + n)}" for n, text in enumerate(texts + [""] * 40)]
+    docs = documents(spark, enumerate(pages))
     benchmark = spark.createDataFrame([("q1", question, answer)], "item_id string, text string, answer string")
     report = contamination_report(docs, benchmark).where("contaminated")
     assert pairs(report, "doc_id", "answer_share") == {0: 1, 2: 0, 3: 0}
@@ -74,8 +75,9 @@ def test_the_randomised_basis_is_nearly_the_best(spark):
     basis = fit_latent_space(docs.select("text", F.lit(1.0).alias("weight")), weights, 6, columns).basis
 
     words = Words.alphanumeric(pa.array(texts))
-    terms = Passages.of(terms_of(words.hashes()), words.per_text).terms
-    matrix = np.array([np.bincount(row % columns, weights[row] / np.linalg.norm(weights[row]), columns) for row in terms])
+    terms = Passages.of(terms_of(words.hashes()), words.per_text).terms()
+    values = weights[terms] / np.linalg.norm(weights[terms], axis=1, keepdims=True)
+    matrix = np.array([np.bincount(row % columns, own, columns) for row, own in zip(terms, values)])
     best = np.square(np.linalg.svd(matrix, compute_uv=False)[:6]).sum()
     assert np.allclose(basis.T @ basis, np.eye(6), atol=1e-4)
     assert np.square(matrix @ basis).sum() > 0.99 * best
