@@ -5,41 +5,33 @@ any size, escapes, and keys repeated inside a value. No result depends on a sett
 """
 
 import secrets
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotabook.functions.columns import ColumnOrName, as_column
+from quotabook.functions.columns import ColumnOrName
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
 # Keys that no input can know, for the wrapper in which a text is parsed.
 _OPENING_KEY, _CLOSING_KEY = (f"_{secrets.token_hex(8)}" for _ in range(2))
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-# Valid JSON falls into steps that each run up to and including the next bracket or comma outside a string.
-_STEP = rf'(?:{_STRING}|[^"{{}}\[\],]++)*+[{{}}\[\],]'
 _KEY = rf"\A\s*+({_STRING})\s*+:\s*+"
+# Valid JSON falls into steps that each run up to and including the next bracket or comma outside a string.
+_STEPS = rf"""regexp_extract_all(text, r'(?:{_STRING}|[^"{{}}\[\],]++)*+[{{}}\[\],]', 0)"""
+_NESTING = "CASE WHEN right(step, 1) IN ('{', '[') THEN 1 WHEN endswith(step, ',') THEN 0 ELSE -1 END"
 
 
 def is_object(text: ColumnOrName) -> Column:
     """Whether the text is one valid JSON object and nothing more; never null."""
-    return flawless(text).isNotNull()
+    return flawless(text, "").isNotNull()
 
 
-def flawless(text: ColumnOrName, schema: str = "") -> Column:
+def flawless(text: ColumnOrName, schema: str) -> Column:
     """The object as a struct with the schema's fields; null if the text is no object or a value has the wrong type."""
-    # Spark stops reading after the first value and would accept `{} junk`. Only if the text is exactly
-    # one value does the closing key come back in the second element.
-    wrapped = F.concat(F.lit(f'{{"{_OPENING_KEY}":['), text, F.lit(f',{{"{_CLOSING_KEY}":true}}]}}'))
-    element = ", ".join(filter(None, [schema, f"{_CLOSING_KEY} boolean"]))
-
-    def first_of_pair(read: Column) -> Column:
-        pair = read[_OPENING_KEY]
-        return F.when(read["flaw"].isNull() & (F.size(pair) == 2) & F.get(pair, 1)[_CLOSING_KEY], pair[0])
-
-    return _once(F.from_json(wrapped, f"{_OPENING_KEY} array<struct<{element}>>, flaw string", _STRICT), first_of_pair)
+    return _of_text(text, _flawless(schema))
 
 
 def fields(text: ColumnOrName, schema: str) -> Column:
@@ -48,16 +40,10 @@ def fields(text: ColumnOrName, schema: str) -> Column:
     A `string` field takes a value of any type as text and a `variant` field keeps a scalar's JSON type.
     A field is null where the value does not fit it; only then is the text parsed again, member by member.
     """
-
-    def one_by_one(found: Column) -> Column:
-        parsed = F.transform_values(found, lambda _, member: F.from_json(_braced(member), schema))
-        names = StructType.fromDDL(schema).fieldNames()
-        return _once(parsed, lambda read: F.struct(*(read[name][name].alias(name) for name in names)))
-
-    def leniently(found: Column) -> Column:
-        return F.when(found.isNotNull(), one_by_one(found).withField(_CLOSING_KEY, F.lit(False)))
-
-    return F.coalesce(flawless(text, schema), _once(members(text), leniently))
+    parsed = f"transform_values({_members()}, (key, member) -> from_json('{{' || member || '}}', '{schema}'))"
+    picked = ", ".join(f"'{name}', parsed['{name}'].`{name}`" for name in StructType.fromDDL(schema).fieldNames())
+    one_by_one = _let("parsed", parsed, f"if(parsed IS NULL, NULL, named_struct({picked}, '{_CLOSING_KEY}', false))")
+    return _of_text(text, f"coalesce({_flawless(schema)}, {one_by_one})")
 
 
 def string_value(value: Column) -> Column:
@@ -67,7 +53,7 @@ def string_value(value: Column) -> Column:
 
 def string_member(text: ColumnOrName, key: str) -> Column:
     """The object's top-level member if that is a JSON string, else null."""
-    return _once(fields(text, f"`{key}` variant")[key], string_value)
+    return F.transform(F.array(fields(text, f"`{key}` variant")[key]), string_value)[0]
 
 
 def integer_value(value: Column) -> Column:
@@ -80,35 +66,18 @@ def members(text: ColumnOrName) -> Column:
 
     Of a repeated key, the last member counts.
     """
-
-    def read(state: Column, step: Column) -> Column:
-        depth, member = state["depth"], state["member"]
-        ends_member = (depth == 1) & _ends_with(step, ",}")
-        whole_member = F.btrim(F.concat(member, _less_last(step)), F.lit(" \t\r\n"))
-        return F.struct(
-            (depth + _nesting(step)).alias("depth"),
-            F.when(ends_member | (depth == 0), "").otherwise(F.concat(member, step)).alias("member"),
-            F.when(ends_member, F.array_append(state["done"], whole_member)).otherwise(state["done"]).alias("done"),
-        )
-
-    start = F.expr("named_struct('depth', 0, 'member', '', 'done', cast(array() AS array<string>))")
-    found = F.array_remove(F.aggregate(_steps(text), start, read)["done"], "")
-    entries = F.transform(found, lambda member: F.struct(_key_of(member).alias("key"), member))
-    return F.when(is_object(text), _once(entries, _last_per_key))
+    return _of_text(text, _members())
 
 
 def member_text(text: ColumnOrName, key: str) -> Column:
     """The JSON text of a top-level member's value; null if it is absent or the text is no object."""
-    return F.regexp_replace(members(text)[key], _KEY, "")
+    return _of_text(text, f"if({_may_name('text', key)}, regexp_replace({_members()}['{key}'], r'{_KEY}', ''), NULL)")
 
 
 def as_members(values: Column) -> Column:
     """A map of plain values in the form that `members` returns."""
-
-    def member(key: Column, value: Column) -> Column:
-        return _less_last(F.substr(F.to_json(F.create_map(key, value)), F.lit(2)))
-
-    return F.transform_values(values, member)
+    unbraced = "substr(text, 2, length(text) - 2)"
+    return F.transform_values(values, lambda key, value: _of_text(F.to_json(F.create_map(key, value)), unbraced))
 
 
 def sorted_keys(text: ColumnOrName) -> Column:
@@ -130,73 +99,71 @@ def merged(text: ColumnOrName, patch: Column) -> Column:
 
 def scrubbed(valid_text: ColumnOrName, key: str) -> Column:
     """Valid JSON without the members named `key`, at any depth and whatever their value."""
+    # `inside` is how deep the fold is within an unwanted member, and null outside of one.
+    inside = f"coalesce(state.inside, if({_may_name('step', key)} AND {_key_of('step')} = '{key}', 0, NULL))"
+    next_state = f"""named_struct(
+        'inside', if(inside > 0 OR {_NESTING} > 0, inside + {_NESTING}, NULL),
+        'kept', CASE WHEN inside IS NULL THEN state.kept || step
+                     WHEN inside = 0 AND endswith(step, '}}') THEN trim(TRAILING ',' FROM state.kept) || '}}'
+                     ELSE state.kept END
+    )"""
+    start = "named_struct('inside', int(NULL), 'kept', '')"
+    fold = f"aggregate({_STEPS}, {start}, (state, step) -> {_let('inside', inside, next_state)})"
+    return _of_text(valid_text, f"if({_may_name('text', key)}, {fold}.kept, text)")
 
-    def copy(state: Column, step: Column) -> Column:
-        # `inside` is how deep the fold is within an unwanted member, and null outside of one.
-        def advance(inside: Column) -> Column:
-            kept = (
-                F.when(inside.isNull(), F.concat(state["kept"], step))
-                .when((inside == 0) & step.endswith("}"), F.concat(F.rtrim(state["kept"], F.lit(",")), F.lit("}")))
-                .otherwise(state["kept"])
-            )
-            goes_on = (inside > 0) | _ends_with(step, "{[")
-            return F.struct(F.when(goes_on, inside + _nesting(step)).alias("inside"), kept.alias("kept"))
-
-        return _once(F.coalesce(state["inside"], F.when(may_name_key(step) & (_key_of(step) == key), 0)), advance)
-
-    def may_name_key(text: Column) -> Column:
-        return text.contains(key) | text.contains("\\u")
-
-    def scrub(text: Column) -> Column:
-        start = F.expr("named_struct('inside', cast(NULL AS int), 'kept', '')")
-        return F.when(may_name_key(text), F.aggregate(_steps(text), start, copy)["kept"]).otherwise(text)
-
-    return _once(as_column(valid_text), scrub)
-
-
-def _steps(text: ColumnOrName) -> Column:
-    return F.regexp_extract_all(text, F.lit(_STEP), 0)
-
-
-def _ends_with(step: Column, characters: str) -> Column:
-    first, second = characters
-    return step.endswith(first) | step.endswith(second)
-
-
-def _nesting(step: Column) -> Column:
-    return F.when(_ends_with(step, "{["), 1).when(_ends_with(step, "}]"), -1).otherwise(0)
-
-
-def _less_last(text: Column) -> Column:
-    return F.left(text, F.length(text) - 1)
 
+def _object_of(found: Column) -> Column:
+    return F.concat(F.lit("{"), F.array_join(F.map_values(found), ","), F.lit("}"))
 
-def _key_of(member: Column) -> Column:
-    """The key that the text begins with, its escapes resolved; empty if it begins with none."""
 
-    def decoded(quoted: Column) -> Column:
-        plain = F.substring(quoted, 2, F.length(quoted) - 2)
-        return F.when(quoted.contains("\\"), F.get_json_object(quoted, "$")).otherwise(plain)
+# The rest builds SQL about a variable `text`. Expressions this large are slow to assemble column by column.
 
-    return F.coalesce(_once(F.regexp_extract(member, _KEY, 1), decoded), F.regexp_extract(member, _KEY, 1))
 
+def _of_text(text: ColumnOrName, expression: str) -> Column:
+    return F.call_function("transform", F.array(text), F.expr(f"text -> {expression}"))[0]
 
-def _last_per_key(entries: Column) -> Column:
-    def distinct(keys: Column) -> Column:
-        final = F.filter(entries, lambda entry, index: F.array_position(keys, entry["key"]) == F.size(keys) - index)
-        return F.when(F.size(F.array_distinct(keys)) < F.size(keys), final).otherwise(entries)
 
-    return F.map_from_entries(_once(F.reverse(entries["key"]), distinct))
+def _let(name: str, value: str, expression: str) -> str:
+    """The expression, with the value computed a single time however often it is named."""
+    return f"transform(array({value}), {name} -> {expression})[0]"
 
 
-def _braced(text: Column) -> Column:
-    return F.concat(F.lit("{"), text, F.lit("}"))
+def _flawless(schema: str) -> str:
+    # Spark stops reading after the first value and would accept `{} junk`. Only if the text is exactly
+    # one value does the closing key come back in the second element.
+    wrapped = f"""'{{"{_OPENING_KEY}":[' || text || ',{{"{_CLOSING_KEY}":true}}]}}'"""
+    element = ", ".join(filter(None, [schema, f"{_CLOSING_KEY} boolean"]))
+    read = f"from_json({wrapped}, '{_OPENING_KEY} array<struct<{element}>>, flaw string', {_STRICT})"
+    pair = f"read.{_OPENING_KEY}"
+    intact = f"read.flaw IS NULL AND size({pair}) = 2 AND get({pair}, 1).{_CLOSING_KEY}"
+    return _let("read", read, f"if({intact}, {pair}[0], NULL)")
+
+
+def _members() -> str:
+    ends_member = "state.depth = 1 AND right(step, 1) IN (',', '}')"
+    whole_member = "btrim(state.member || left(step, length(step) - 1), ' \t\r\n')"
+    fold = f"""aggregate(
+        {_STEPS},
+        named_struct('depth', 0, 'member', '', 'done', cast(array() AS array<string>)),
+        (state, step) -> named_struct(
+            'depth', state.depth + {_NESTING},
+            'member', if(state.depth = 0 OR {ends_member}, '', state.member || step),
+            'done', if({ends_member}, array_append(state.done, {whole_member}), state.done)
+        )
+    )"""
+    entries = f"transform(array_remove({fold}.done, ''), member -> struct({_key_of('member')} AS key, member AS value))"
+    is_last = "NOT array_contains(slice(keys, place + 2, size(keys)), entry.key)"
+    distinct = f"if(size(array_distinct(keys)) < size(keys), filter(entries, (entry, place) -> {is_last}), entries)"
+    found = _let("entries", entries, _let("keys", "entries.key", distinct))
+    return f"if({_flawless('')} IS NULL, NULL, map_from_entries({found}))"
 
 
-def _object_of(found: Column) -> Column:
-    return _braced(F.array_join(F.map_values(found), ","))
+def _key_of(member: str) -> str:
+    """The key that a text begins with, its escapes resolved; empty if it begins with none."""
+    unescaped = "coalesce(get_json_object(quoted, '$'), quoted)"
+    decoded = f"if(contains(quoted, chr(92)), {unescaped}, substr(quoted, 2, length(quoted) - 2))"
+    return _let("quoted", f"regexp_extract({member}, r'{_KEY}', 1)", decoded)
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with the value computed a single time however often `use` mentions it."""
-    return F.transform(F.array(value), use)[0]
+def _may_name(text: str, key: str) -> str:
+    return rf"(contains({text}, '{key}') OR contains({text}, r'\u'))"
