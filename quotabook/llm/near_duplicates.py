@@ -10,11 +10,13 @@
 
 A bucket too large for a task is cut into blocks that each get a copy of its most typical document, the
 anchor. Whatever is then connected to the anchor needs no comparing among itself, so a huge group of near
-copies takes linear work. The remaining strays meet every block, and no link is lost.
+copies takes linear work. The remaining strays then meet every text of a size that they could still be linked
+with. Shingles that a stray alone has narrow that range, so pages that share no more than a template meet none.
 """
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
@@ -25,8 +27,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotabook.llm.tables import settled, unused_name
-from quotabook.llm.texts import Words, computed_from, offsets_of, readable, scrambled, struct_of
+from quotabook.llm.tables import settled, text_key, unused_name
+from quotabook.llm.texts import Words, computed_from, offsets_of, readable, scrambled, slices, struct_of
 from quotabook.scaling.components import connected_components
 from quotabook.scaling.sizes import shuffle_partitions
 from quotabook.sources.scratch import materialize
@@ -36,6 +38,8 @@ _LINKS = "bucket bigint, a bigint, b bigint"
 _SHINGLES_AT_ONCE = 2048
 # In sizing a block, a long text counts as one document for each so many bytes.
 _DOCUMENT_BYTES = 8192
+# The sizes of the sets in one class differ by less than this factor.
+_SIZE_CLASS = 1.02
 
 
 @dataclass(frozen=True)
@@ -92,6 +96,18 @@ class MinHashJoin:
             n_bytes=pc.binary_length(texts).cast(pa.int64()),
         )
 
+    def set_sizes(self, texts: pa.Array) -> pa.Array:
+        return pa.array(map(len, self.shingle_sets(texts)), pa.int64())
+
+    def shingle_holders(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per slice of the texts and `shingle`: the number of its `holders`, and the `text_key` of one."""
+        for batch in batches:
+            for part in slices(batch["text"]):
+                sets = self.shingle_sets(batch["text"][part])
+                keys = np.repeat(batch["text_key"][part].to_numpy(), [len(shingles) for shingles in sets])
+                shingles, first, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+                yield pa.record_batch({"shingle": shingles.view(np.int64), "holders": holders, "text_key": keys[first]})
+
     def links_in_block(self, block: pa.Table) -> pa.Table:
         """Join the block's `probing` rows with its `posted` ones, and say which `label` joins which other."""
         sets = self.shingle_sets(block["text"])
@@ -192,24 +208,25 @@ def _bucket_members(texts: DataFrame, originals: DataFrame, join: MinHashJoin) -
     """Each text in the buckets of its prefix lists, with the coordinates of those lists as `prefix`."""
     postings = originals.select("doc_id", "load", F.posexplode("signature").alias("coordinate", "value"))
     lists = postings.groupBy("value", "coordinate").agg(F.count("*").alias("length"), F.min("doc_id").alias("bucket"))
-    # A document that is alone in most of its lists cannot reach the threshold, and stops here.
+    collisions = F.aggregate("lists.length", F.lit(0).cast("bigint"), lambda total, length: total + length - 1)
+    # A document that is alone in most of its lists cannot reach the threshold, and has no prefix.
+    prefix_length = F.size("lists") - join.least_collisions + 1
     prefixes = materialize(
         postings.join(materialize(lists.where("length > 1")), ["value", "coordinate"])
         .groupBy("doc_id", "load")
         .agg(F.sort_array(F.collect_list(F.struct("length", "coordinate", "bucket"))).alias("lists"))
-        .withColumn("shared", F.size("lists"))
-        .where(F.col("shared") >= join.least_collisions)
-        .select("doc_id", "load", "shared", F.inline(F.slice("lists", 1, F.col("shared") - join.least_collisions + 1)))
+        .where(prefix_length > 0)
+        .select("doc_id", "load", collisions.alias("collisions"), F.inline(F.slice("lists", 1, prefix_length)))
         .groupBy("doc_id", "load", "bucket")
-        .agg(F.max("shared").alias("shared"), F.collect_list("coordinate").alias("prefix"))
+        .agg(F.max("collisions").alias("collisions"), F.collect_list("coordinate").alias("prefix"))
     )
     buckets = prefixes.groupBy("bucket").agg(
         F.count("*").alias("documents"),
         _blocks_needed(join).alias("blocks"),
-        F.max_by("doc_id", F.struct("shared", "doc_id")).alias("anchor"),
+        F.max_by("doc_id", F.struct("collisions", "doc_id")).alias("anchor"),
     )
     members = prefixes.join(materialize(buckets.where("documents > 1")), "bucket").join(texts, "doc_id")
-    return materialize(members.drop("shared", "documents").withColumn("text", readable("text")))
+    return materialize(members.drop("collisions", "documents").withColumn("text", readable("text")))
 
 
 def _confirmed_links(members: DataFrame, join: MinHashJoin) -> DataFrame:
@@ -222,16 +239,44 @@ def _confirmed_links(members: DataFrame, join: MinHashJoin) -> DataFrame:
         return links.select("a", "b")
 
     labelled = divided.join(links.toDF("bucket", "doc_id", "label"), ["bucket", "doc_id"], "left")
-    labelled = materialize(labelled.withColumn("label", F.coalesce("label", "doc_id")))
-    is_stray = F.col("label") != F.col("anchor")
-    turns = materialize(labelled.where(is_stray).groupBy("bucket").agg(_blocks_needed(join).alias("turns")))
-    labelled = labelled.join(turns, "bucket")
-    probing = labelled.where(is_stray).withColumns(
-        {"probing": F.lit(True), "turn": _own("turns"), "block": F.explode(_every("blocks"))}
+    labelled = _with_partner_sizes(labelled.withColumn("label", F.coalesce("label", "doc_id")).drop("blocks"), join)
+    return links.unionByName(_stray_links(labelled, join)).select("a", "b")
+
+
+def _with_partner_sizes(members: DataFrame, join: MinHashJoin) -> DataFrame:
+    """The members that can have a partner among the others, with their `size` and its `least` and `most`."""
+    size = computed_from("text", join.set_sizes, "bigint").alias("size")
+    members = materialize(members.select("*", text_key(), size))
+    private = (
+        members.select("text_key", "text")
+        .distinct()
+        .mapInArrow(join.shingle_holders, "shingle bigint, holders bigint, text_key bigint")
+        .groupBy("shingle")
+        .agg(F.sum("holders").alias("holders"), F.min("text_key").alias("text_key"))
+        .where("holders = 1")
+        .groupBy("text_key")
+        .agg(F.count("*").alias("private"))
     )
-    posted = labelled.withColumns({"probing": F.lit(False), "turn": F.explode(_every("turns")), "block": _own("blocks")})
-    meetings = probing.unionByName(posted).withColumn("posted", ~F.col("probing"))
-    return links.unionByName(_join_blocks(meetings, join, "block", "turn")).select("a", "b")
+    # A link needs an overlap of percent / (100 + percent) of both sizes together.
+    bounds = {
+        "least": F.expr(f"(size * {join.percent} + 99) div 100"),
+        "most": F.expr(f"(size - coalesce(private, 0)) * {100 + join.percent} div {join.percent} - size"),
+    }
+    return materialize(members.join(private, "text_key", "left").withColumns(bounds).where("least <= most"))
+
+
+def _stray_links(members: DataFrame, join: MinHashJoin) -> DataFrame:
+    """Let each `turn` of a bucket's strays meet each `block` of its members, class by class of the members' sizes."""
+    least, own, most = (F.floor(F.log(_SIZE_CLASS, name)) for name in ("least", "size", "most"))
+    strays = members.where("label <> anchor").withColumn("size_class", F.explode(F.sequence(least, most)))
+    members, place = members.withColumn("size_class", own), ["bucket", "size_class"]
+    turns = strays.groupBy(place).agg(_blocks_needed(join).alias("turns"))
+    meetings = materialize(turns.join(members.groupBy(place).agg(_blocks_needed(join).alias("blocks")), place))
+    probing = {"probing": F.lit(True), "turn": _own("turns"), "block": F.explode(_every("blocks"))}
+    posted = {"probing": F.lit(False), "turn": F.explode(_every("turns")), "block": _own("blocks")}
+    probes = strays.join(meetings, place).withColumns(probing)
+    rows = probes.unionByName(members.join(meetings, place).withColumns(posted))
+    return _join_blocks(rows.withColumn("posted", ~F.col("probing")), join, "size_class", "block", "turn")
 
 
 def _join_blocks(rows: DataFrame, join: MinHashJoin, *block: str) -> DataFrame:

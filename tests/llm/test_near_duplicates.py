@@ -56,6 +56,16 @@ def test_a_group_cut_into_blocks_loses_no_link(spark, as_if_large):
     assert_same_rows(rows_of(near_duplicate_groups(documents(spark, texts.items()), join)), expected)
 
 
+def test_pages_that_share_only_a_template_are_linked_through_shorter_ones_alone(spark):
+    template = prose(1, 150)
+    texts = {seed: f"{template} {prose(seed, 14 + seed % 20, 'bb')}" for seed in range(10, 90)}
+    texts |= {5: f"{template} ka", 95: edited(texts[39], 1, 1), 96: prose(1, 135)}
+    join = MinHashJoin(shingle_words=3, percent=85, block_documents=8)
+    expected = exact_groups(texts, join)
+    assert 10 < sum(row["kept"] for row in expected) < 60
+    assert_same_rows(rows_of(near_duplicate_groups(documents(spark, texts.items()), join)), expected)
+
+
 def test_the_threshold_is_inclusive_and_only_ascii_case_is_ignored(spark):
     numbered = [f"w{number}" for number in range(60)]
     texts = {
@@ -82,7 +92,7 @@ def test_one_of_each_group_stays_among_odd_rows(spark, odd_docs):
     copies = documents(spark, [(20, edited(LONG_TEXT, 500, 1)), (21, prose(6)), (22, ""), (None, prose(1))])
     kept = drop_near_duplicates(odd_docs.union(with_clashing_columns(copies)))
     assert kept.columns == odd_docs.columns
-    assert Counter(row["doc_id"] for row in rows_of(kept)) == dict.fromkeys([1, 2, 3, 4, 5, 6, 22, -(2**63)], 1) | {None: 3}
+    assert Counter(row["doc_id"] for row in rows_of(kept)) == Counter([1, 2, 3, 4, 5, 6, 22, -(2**63), *[None] * 3])
 
 
 def test_no_documents(no_docs):
