@@ -4,7 +4,8 @@ As in Drain (He and others, ICWS 2017), tokens that are plainly values are maske
 sends each line to a leaf by its token count and leading tokens. Within a leaf, a token that few lines have
 at its position is a variable field too, so "Posted by Ann in Cooking" becomes "Posted by <*> in <*>".
 Drain reads lines one by one; here the leaves are summarized by counts, which do not depend on any order
-and let a leaf of any size be spread over the cluster. Only hashes are shuffled until lines are cut out.
+and let a leaf of any size be spread over the cluster. Lines are counted as hashes, and only
+those of busy leaves are fetched again to be compared token by token.
 """
 
 from collections.abc import Iterator
@@ -160,7 +161,7 @@ def _learned_templates(texts: DataFrame, lines: DataFrame, tree: TemplateTree) -
         return F.transform("wanted.shapes", lambda shape: shape.withField("text", all_lines[shape["line"]]))
 
     examples = (
-        with_findings(texts, wanted, "wanted")
+        with_findings(texts, materialize(wanted), "wanted")
         .where("wanted IS NOT NULL")
         .select(F.inline(F.transform(F.array(F.split("text", "\n")), with_texts)[0]))
         .dropDuplicates(["shape"])

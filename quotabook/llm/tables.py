@@ -7,8 +7,12 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotabook.scaling.sizes import broadcast_up_to
 from quotabook.sources.scratch import new_location, scratch_scope
 
+# As Parquet. Sparing the whole corpus a shuffle is worth a larger broadcast than most joins are.
+_MOST_FINDINGS_BYTES = 8 * 2**20
+
 
 def settled[**Arguments](operator: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
     """Run the operator at once, keep its result in the shared folder and remove its intermediate tables."""
@@ -35,13 +39,18 @@ def text_key() -> Column:
     return F.xxhash64("text").alias("text_key")
 
 
+def sent_to_the_texts(findings: DataFrame) -> DataFrame:
+    """A written table of findings, to be broadcast if it is small. Otherwise the join shuffles both sides."""
+    return broadcast_up_to(findings, _MOST_FINDINGS_BYTES)
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """Add, as the struct `name`, each document's row of `findings`, or null if it has none.
 
-    `findings` holds at most one row per `doc_id` and `text_key`.
+    `findings` is a written table with at most one row per `doc_id` and `text_key`.
     """
     found, key = F.col(name), unused_name()
     same_document = F.col("doc_id").eqNullSafe(found["doc_id"]) & (F.col(key) == found["text_key"])
     # With the key as a column of its own, the texts are shuffled only if the caller goes on to use them.
     keyed = docs.withColumn(key, text_key())
-    return keyed.join(findings.select(F.struct("*").alias(name)), same_document, "left").drop(key)
+    return keyed.join(sent_to_the_texts(findings).select(F.struct("*").alias(name)), same_document, "left").drop(key)
