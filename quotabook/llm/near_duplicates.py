@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotabook.llm.tables import settled, text_key, unused_name
+from quotabook.llm.tables import sent_to_the_texts, settled, text_key, unused_name
 from quotabook.llm.texts import Words, computed_from, offsets_of, readable, scrambled, slices, struct_of
 from quotabook.scaling.components import connected_components
 from quotabook.scaling.sizes import shuffle_partitions
@@ -195,7 +195,7 @@ def drop_near_duplicates(docs: DataFrame, join: MinHashJoin = MinHashJoin()) ->
     """
     verdicts = near_duplicate_groups(docs, join).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
     set_aside = materialize(verdicts.where("NOT kept OR count > 1"))
-    single = docs.join(set_aside, "doc_id", "left_anti").select(docs["*"])
+    single = docs.join(sent_to_the_texts(set_aside), "doc_id", "left_anti").select(docs["*"])
     repeated_ids = set_aside.where("kept")
     if repeated_ids.isEmpty():
         return single
