@@ -59,7 +59,7 @@ def test_recall_of_paraphrases_with_the_benchmark_in_blocks(spark):
 def test_a_loose_match_needs_the_answer(spark):
     question, answer = prose(1, 40), "zebra crossing"
     loose = " ".join("so" if place % 4 == 0 else word for place, word in enumerate(question.split()))
-    texts = [f"{loose} {answer}", f"{loose} no idea", question.upper().replace(" ", "! "), prose(1, 16), prose(1, 10)]
+    texts = [f"{loose} {answer}", f"{loose} no idea", question.upper().replace(" ", "! "), prose(1, 10), prose(1, 9)]
     pages = [f"{prose(50 + n)} {text} {prose(90 + n)}" for n, text in enumerate(texts + [""] * 40)]
     docs = documents(spark, enumerate(pages))
     benchmark = spark.createDataFrame([("q1", question, answer)], "item_id string, text string, answer string")
