@@ -56,6 +56,13 @@ def test_recall_of_paraphrases_with_the_benchmark_in_blocks(spark):
         assert least <= round(leak["lcs_share"] * len(item)) <= most
 
 
+def test_a_short_item_is_found_although_it_has_leaked_so_often_that_its_words_are_common(spark):
+    items = [prose(1000 + number, 30 if number else 9) for number in range(60)]
+    texts = {n: f"{prose(n, n % 50)} {items[0] if n % 2 else ''} {prose(5000 + n, 40)}" for n in range(600)}
+    leaks = find_leaks(documents(spark, texts.items()), spark.createDataFrame(enumerate(items), BENCHMARK))
+    assert pairs(leaks, "doc_id", "item_id") == dict.fromkeys(range(1, 600, 2), 0)
+
+
 def test_a_loose_match_needs_the_answer(spark):
     question, answer = prose(1, 40), "zebra crossing"
     loose = " ".join("so" if place % 4 == 0 else word for place, word in enumerate(question.split()))
