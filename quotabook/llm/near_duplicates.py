@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotabook.llm.tables import sent_to_the_texts, settled, text_key, unused_name
+from quotabook.llm.tables import sent_to_the_texts, settled, text_key
 from quotabook.llm.texts import Words, computed_from, offsets_of, readable, scrambled, slices, struct_of
 from quotabook.scaling.components import connected_components
 from quotabook.scaling.sizes import shuffle_partitions
@@ -191,7 +191,7 @@ def near_duplicate_groups(docs: DataFrame, join: MinHashJoin = MinHashJoin()) ->
 def drop_near_duplicates(docs: DataFrame, join: MinHashJoin = MinHashJoin()) -> DataFrame:
     """One document of each of the `near_duplicate_groups`, with all its columns.
 
-    Of rows that repeat an id, the one with the greatest text stays. Rows without an id all stay.
+    Where its id is repeated, one row stays for each different text. Rows without an id all stay.
     """
     verdicts = near_duplicate_groups(docs, join).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
     set_aside = materialize(verdicts.where("NOT kept OR count > 1"))
@@ -199,9 +199,8 @@ def drop_near_duplicates(docs: DataFrame, join: MinHashJoin = MinHashJoin()) ->
     repeated_ids = set_aside.where("kept")
     if repeated_ids.isEmpty():
         return single
-    row = unused_name()
-    repeated = docs.select("doc_id", "text", F.struct("*").alias(row)).join(repeated_ids, "doc_id", "left_semi")
-    return single.union(repeated.groupBy("doc_id").agg(F.max_by(row, F.struct("text")).alias(row)).select(f"{row}.*"))
+    repeated = docs.join(sent_to_the_texts(repeated_ids), "doc_id", "left_semi").select(docs["*"])
+    return single.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def _bucket_members(texts: DataFrame, originals: DataFrame, join: MinHashJoin) -> DataFrame:

@@ -92,7 +92,7 @@ def test_one_of_each_group_stays_among_odd_rows(spark, odd_docs):
     copies = documents(spark, [(20, edited(LONG_TEXT, 500, 1)), (21, prose(6)), (22, ""), (None, prose(1))])
     kept = drop_near_duplicates(odd_docs.union(with_clashing_columns(copies)))
     assert kept.columns == odd_docs.columns
-    assert Counter(row["doc_id"] for row in rows_of(kept)) == Counter([1, 2, 3, 4, 5, 6, 22, -(2**63), *[None] * 3])
+    assert Counter(row["doc_id"] for row in rows_of(kept)) == Counter([1, 2, 3, 4, 5, 6, 6, 22, -(2**63), *[None] * 3])
 
 
 def test_no_documents(no_docs):
