@@ -166,3 +166,9 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_business, capsys
     plan_text = capsys.readouterr().out
     assert pushed_filter in plan_text
     assert f"{unread_column}:string" not in plan_text
+
+
+def test_the_constraint_check_finds_its_rows_in_one_pass_per_table(spark, small_business):
+    plan_text = migration.check_constraints(spark, small_business)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan_text.count("subscription_history AS table_name") == 1
+    assert plan_text.count("Join") == 1

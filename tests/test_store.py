@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotabook.plans import upkeep
 from quotabook.sources.ids import UsedIds
-from quotabook.sources.outputs import BILLING_EVENTS, REJECTED_USERS
+from quotabook.sources.outputs import BILLING_EVENTS, CHECKOUT_PAYMENTS, REJECTED_USERS
 from quotabook.sources.schemas import ACCESS, COMMANDS, DEVICES, HISTORY, SUBSCRIPTIONS, USERS
 from quotabook.sources.scratch import materialize, scratch_scope, shared_folder
 from quotabook.sources.store import Store
@@ -55,6 +55,19 @@ def test_a_long_feed_keeps_few_folders_and_its_consumers_their_place(spark, tmp_
         assert sorted(row.seq for row in unread) == [*range(version + 1, 51)]
 
 
+def test_upserts_are_folded_month_by_month(spark, tmp_path):
+    store, expected = Store(spark, str(tmp_path)), {}
+    for number in range(22):
+        months_ago = 2 if number == 0 else 1 if number < 4 else 0
+        row = {"event_id": f"{months_ago}-{number % 2}", "checkout_at": NOW - 31 * months_ago * DAY}
+        store.publish(upsert={CHECKOUT_PAYMENTS: frame(spark, CHECKOUT_PAYMENTS, [row | {"amount_paid": number}])})
+        expected[row["event_id"]] = number
+
+    assert pairs(store.read(CHECKOUT_PAYMENTS), "event_id", "amount_paid") == expected
+    oldest, *later = store.folders(CHECKOUT_PAYMENTS)
+    assert [oldest] == Store(spark, store.location, version=1).folders(CHECKOUT_PAYMENTS) and len(later) == 4
+
+
 def test_cleanup_leaves_recent_months_untouched(spark, store_of):
     store, ages = store_of({}), {1: 800, 2: 731, 3: 729, 4: 1}
     entries = [{"id": n, "created_at": NOW - days * DAY} for n, days in ages.items()] + [{"id": 5}]
