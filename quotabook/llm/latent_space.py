@@ -12,12 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotabook.llm.texts import Words, offsets_of, places_within, readable, slices
+from quotabook.llm.texts import Batches, Words, offsets_of, places_within, readable, rows_from
 
 BLOCK_WORDS = 12
 PASSAGE_WORDS = 2 * BLOCK_WORDS
 TERM_BUCKETS = 2**20
 
+_CELLS = "cell bigint, value bigint"
+_CELLS_AT_ONCE = 2**17
 _OVERSAMPLING = 8
 _PASSAGES_AT_ONCE = 128
 # Partial products are summed as integers, whose sum does not depend on the order in which tasks finish.
@@ -66,24 +68,22 @@ class LatentSpace:
             halves = (self.term_weights[blocks][:, None, :] @ rows)[:, 0]
             yield first, (halves[:-1] + halves[1:])[starts - starts[0]]
 
-    def gram_products(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gram_products(self, slices: Batches) -> Batches:
         """A task's share of AᵀA times the basis, A holding each passage at unit length times its text's `weight`."""
         product = np.zeros(self.basis.shape)
-        for batch in batches:
-            for part in slices(batch["text"]):
-                words = Words.alphanumeric(batch["text"][part])
-                passages = Passages.of(terms_of(words.hashes()), words.per_text)
-                terms = passages.terms()
-                values = self.term_weights[terms]
-                scales = batch["weight"][part].to_numpy()[passages.text] / np.square(values).sum(axis=1)
-                for first, vectors in self.vectors(passages):
-                    some = slice(first, first + len(vectors))
-                    columns, which = np.unique(terms[some] % len(self.basis), return_inverse=True)
-                    dense = np.zeros((len(columns), len(vectors)), np.float32)
-                    np.add.at(dense, (which, np.arange(len(vectors))[:, None]), values[some] * scales[some, None])
-                    product[columns] += dense @ vectors
-        cells = np.flatnonzero(product)
-        yield pa.record_batch({"cell": cells, "value": np.rint(product.ravel()[cells] * _FIXED_POINT).astype(np.int64)})
+        for texts in slices:
+            words = Words.alphanumeric(texts["text"])
+            passages = Passages.of(terms_of(words.hashes()), words.per_text)
+            terms = passages.terms()
+            values = self.term_weights[terms]
+            scales = texts["weight"].to_numpy()[passages.text] / np.square(values).sum(axis=1)
+            for first, vectors in self.vectors(passages):
+                some = slice(first, first + len(vectors))
+                columns, which = np.unique(terms[some] % len(self.basis), return_inverse=True)
+                dense = np.zeros((len(columns), len(vectors)), np.float32)
+                np.add.at(dense, (which, np.arange(len(vectors))[:, None]), values[some] * scales[some, None])
+                product[columns] += dense @ vectors
+        yield from _filled_cells(product.ravel(), _FIXED_POINT)
 
 
 def terms_of(hashes: np.ndarray) -> np.ndarray:
@@ -93,7 +93,7 @@ def terms_of(hashes: np.ndarray) -> np.ndarray:
 
 def term_weights(docs: DataFrame) -> np.ndarray:
     """Each term's inverse document frequency over all of `docs`, with a sign that makes collisions cancel."""
-    partial = docs.select(readable("text").alias("text")).mapInArrow(_document_counts, "cell bigint, value bigint")
+    partial = rows_from(docs.select(readable("text").alias("text")), _document_counts, _CELLS)
     counts = _summed(partial, TERM_BUCKETS)
     weights = np.log1p((counts[0] + 1) / (counts + 1))
     weights[0] = 0
@@ -112,7 +112,7 @@ def fit_latent_space(
     space = LatentSpace(weights, start)
 
     def times_gram() -> np.ndarray:
-        partial = texts.mapInArrow(space.gram_products, "cell bigint, value bigint")
+        partial = rows_from(texts, space.gram_products, _CELLS)
         return (_summed(partial, start.size) / _FIXED_POINT).astype(np.float32).reshape(start.shape)
 
     for _ in range(power_passes + 1):
@@ -121,18 +121,22 @@ def fit_latent_space(
     return replace(space, basis=space.basis @ rotation[:, ::-1][:, :dimensions])
 
 
-def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _document_counts(slices: Batches) -> Batches:
     """In how many of a task's documents each term occurs. Term 0 counts the documents."""
     counts = np.zeros(TERM_BUCKETS, np.int64)
-    for batch in batches:
-        counts[0] += len(batch)
-        for part in slices(batch["text"]):
-            words = Words.alphanumeric(batch["text"][part])
-            for terms in np.split(terms_of(words.hashes()), words.offsets[1:-1]):
-                # An indexed assignment counts a repeated term once.
-                counts[terms] += 1
-    cells = np.flatnonzero(counts)
-    yield pa.record_batch({"cell": cells, "value": counts[cells]})
+    for texts in slices:
+        counts[0] += len(texts)
+        words = Words.alphanumeric(texts["text"])
+        for terms in np.split(terms_of(words.hashes()), words.offsets[1:-1]):
+            # An indexed assignment counts a repeated term once.
+            counts[terms] += 1
+    yield from _filled_cells(counts)
+
+
+def _filled_cells(vector: np.ndarray, scale: int = 1) -> Batches:
+    for start in range(0, len(vector), _CELLS_AT_ONCE):
+        cells = start + np.flatnonzero(vector[start : start + _CELLS_AT_ONCE])
+        yield pa.record_batch({"cell": cells, "value": np.rint(vector[cells] * scale).astype(np.int64)})
 
 
 def _summed(partial: DataFrame, cells: int) -> np.ndarray:

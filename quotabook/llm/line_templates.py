@@ -8,7 +8,6 @@ and let a leaf of any size be spread over the cluster. Lines are counted as hash
 those of busy leaves are fetched again to be compared token by token.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotabook.llm.tables import settled, text_key, unused_name, with_findings
-from quotabook.llm.texts import Words, computed_from, places_within, readable, scrambled, slices, sums_within
+from quotabook.llm.texts import (
+    Batches,
+    Words,
+    computed_from,
+    places_within,
+    readable,
+    rows_from,
+    scrambled,
+    sums_within,
+)
 from quotabook.sources.scratch import materialize
 
 _VARIABLE = 0
@@ -40,11 +48,9 @@ class TemplateTree:
     least_fixed_share: float = 0.5
     least_leaf_share: float = 0.2
 
-    def lines(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def lines(self, slices: Batches) -> Batches:
         """The `leaf` and `shape` of every line that is not blank."""
-        for batch in batches:
-            for part in slices(batch["text"]):
-                yield self._lines_of(batch[part])
+        return map(self._lines_of, slices)
 
     def tokens(self, lines: pa.Array) -> pa.Array:
         words = Words.between_blanks(lines)
@@ -97,7 +103,7 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_f
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     keyed = texts.select("doc_id", text_key(), readable("text").alias("text"))
-    lines = materialize(keyed.mapInArrow(tree.lines, _LINES))
+    lines = materialize(rows_from(keyed, tree.lines, _LINES))
     # Most lines are almost alone in their leaf and need no second look.
     leaves = lines.groupBy("leaf").agg(
         F.count_if("first_in_document").alias("in_leaf"), (F.min("shape") < F.max("shape")).alias("varied")

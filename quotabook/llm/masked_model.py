@@ -9,7 +9,6 @@ others, 2010): in each step, tasks run Adam on their own shards of the corpus, a
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import batched
 
@@ -20,7 +19,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotabook.functions.columns import ColumnOrName
-from quotabook.llm.texts import Words, computed_from, offsets_of, readable, scrambled, slices, struct_of, sums_within
+from quotabook.llm.texts import (
+    Batches,
+    Words,
+    computed_from,
+    offsets_of,
+    readable,
+    rows_from,
+    scrambled,
+    slices,
+    struct_of,
+    sums_within,
+)
 from quotabook.sources.scratch import materialize, scratch_scope
 
 WINDOW = (-2, -1, 1, 2)
@@ -187,7 +197,7 @@ def tokens_of(texts: pa.Array) -> Words:
 def count_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
     """Count every token of the corpus. Only the `size` most frequent, and totals per ending, leave the cluster."""
     with scratch_scope(texts.sparkSession):
-        partial = texts.select("text").mapInArrow(_token_counts, "token bigint, ending bigint, count bigint")
+        partial = rows_from(texts.select("text"), _token_counts, "token bigint, ending bigint, count bigint")
         counts = materialize(partial.groupBy("token", "ending").agg(F.sum("count").alias("count")))
         frequent = counts.orderBy(F.desc("count"), "token").limit(size).toArrow()
         totals = counts.groupBy(F.col("ending") % ENDING_CLASSES).agg(F.sum("count"), F.count("*")).collect()
@@ -227,14 +237,13 @@ def _mixing_step(model: MaskedModel, texts: DataFrame, shards: int, rate: float)
     return replace(model, weights=means.sort_by("position")["mean"].to_numpy().astype(np.float32))
 
 
-def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _token_counts(parts: Batches) -> Batches:
     def counted(texts: pa.Array) -> pa.Table:
         words = tokens_of(texts)
         tokens = pa.table({"token": words.hashes().view(np.int64), "ending": _endings(words)})
         return tokens.group_by(["token", "ending"], use_threads=False).aggregate([([], "count_all")])
 
-    parts = (counted(batch["text"][part]) for batch in batches for part in slices(batch["text"]))
-    for several in batched(parts, _SLICES_PER_COUNT):
+    for several in batched((counted(part["text"]) for part in parts), _SLICES_PER_COUNT):
         merged = pa.concat_tables(several).group_by(["token", "ending"], use_threads=False)
         yield from merged.aggregate([("count_all", "sum")]).rename_columns({"count_all_sum": "count"}).to_batches()
 

@@ -16,7 +16,6 @@ with. Shingles that a stray alone has narrow that range, so pages that share no
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
@@ -28,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotabook.llm.tables import sent_to_the_texts, settled, text_key
-from quotabook.llm.texts import Words, computed_from, offsets_of, readable, scrambled, slices, struct_of
+from quotabook.llm.texts import Batches, Words, computed_from, offsets_of, readable, rows_from, scrambled, struct_of
 from quotabook.scaling.components import connected_components
 from quotabook.scaling.sizes import shuffle_partitions
 from quotabook.sources.scratch import materialize
@@ -99,14 +98,13 @@ class MinHashJoin:
     def set_sizes(self, texts: pa.Array) -> pa.Array:
         return pa.array(map(len, self.shingle_sets(texts)), pa.int64())
 
-    def shingle_holders(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shingle_holders(self, slices: Batches) -> Batches:
         """Per slice of the texts and `shingle`: the number of its `holders`, and the `text_key` of one."""
-        for batch in batches:
-            for part in slices(batch["text"]):
-                sets = self.shingle_sets(batch["text"][part])
-                keys = np.repeat(batch["text_key"][part].to_numpy(), [len(shingles) for shingles in sets])
-                shingles, first, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
-                yield pa.record_batch({"shingle": shingles.view(np.int64), "holders": holders, "text_key": keys[first]})
+        for texts in slices:
+            sets = self.shingle_sets(texts["text"])
+            keys = np.repeat(texts["text_key"].to_numpy(), [len(shingles) for shingles in sets])
+            shingles, first, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+            yield pa.record_batch({"shingle": shingles.view(np.int64), "holders": holders, "text_key": keys[first]})
 
     def links_in_block(self, block: pa.Table) -> pa.Table:
         """Join the block's `probing` rows with its `posted` ones, and say which `label` joins which other."""
@@ -246,10 +244,9 @@ def _with_partner_sizes(members: DataFrame, join: MinHashJoin) -> DataFrame:
     """The members that can have a partner among the others, with their `size` and its `least` and `most`."""
     size = computed_from("text", join.set_sizes, "bigint").alias("size")
     members = materialize(members.select("*", text_key(), size))
+    texts = members.select("text_key", "text").distinct()
     private = (
-        members.select("text_key", "text")
-        .distinct()
-        .mapInArrow(join.shingle_holders, "shingle bigint, holders bigint, text_key bigint")
+        rows_from(texts, join.shingle_holders, "shingle bigint, holders bigint, text_key bigint")
         .groupBy("shingle")
         .agg(F.sum("holders").alias("holders"), F.min("text_key").alias("text_key"))
         .where("holders = 1")

@@ -9,13 +9,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotabook.functions.columns import ColumnOrName
 
 SLICE_BYTES = 2**20
 
+Batches = Iterator[pa.RecordBatch]
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _NOT_BLANK = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 32
@@ -40,9 +43,26 @@ def computed_from(text: ColumnOrName, compute: Callable[[pa.Array], pa.Array], d
     def by_slice(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
 
+    _keep_batches_small(SparkSession.active())
     return by_slice(readable(text))
 
 
+def rows_from(texts: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """The rows that `compute` makes in each task. It is handed the rows of `texts`, a slice of `text` at a time."""
+
+    def by_slice(batches: Batches) -> Batches:
+        return compute(batch[part] for batch in batches for part in slices(batch["text"]))
+
+    _keep_batches_small(texts.sparkSession)
+    return texts.mapInArrow(by_slice, schema)
+
+
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Spark's default suits short rows; of texts it holds tens of megabytes per task, in several copies."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * SLICE_BYTES)
+
+
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
