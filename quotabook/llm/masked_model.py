@@ -199,7 +199,7 @@ def count_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
     with scratch_scope(texts.sparkSession):
         partial = rows_from(texts.select("text"), _token_counts, "token bigint, ending bigint, count bigint")
         counts = materialize(partial.groupBy("token", "ending").agg(F.sum("count").alias("count")))
-        frequent = counts.orderBy(F.desc("count"), "token").limit(size).toArrow()
+        frequent = _most_frequent(counts, size).toArrow()
         totals = counts.groupBy(F.col("ending") % ENDING_CLASSES).agg(F.sum("count"), F.count("*")).collect()
 
     hashes, endings, counts = (column.to_numpy() for column in frequent.columns)
@@ -224,13 +224,24 @@ def count_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
     )
 
 
+def _most_frequent(counts: DataFrame, size: int) -> DataFrame:
+    """The top rows. A histogram sets the bar first, or every partition would send that many to one task."""
+    level = F.floor(F.log(1.25, "count"))
+    reached, bar = 0, 0
+    for bar, tokens in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        reached += tokens
+        if reached >= size:
+            break
+    return counts.where(level >= bar).orderBy(F.desc("count"), "token").limit(size)
+
+
 def _mixing_step(model: MaskedModel, texts: DataFrame, shards: int, rate: float) -> MaskedModel:
     def train(shard: pa.Table) -> pa.Table:
         weights = model.trained_on(shard.sort_by("draw")["text"].combine_chunks(), rate)
         return pa.table({"position": np.arange(len(weights)), "weight": (weights * _FIXED_POINT).astype(np.int64)})
 
-    sharded = texts.withColumn("shard", F.pmod(F.xxhash64("draw"), shards)).groupBy("shard")
-    trained = sharded.applyInArrow(train, "position bigint, weight bigint")
+    sharded = texts.withColumn("shard", F.pmod(F.xxhash64("draw"), shards).cast("int")).repartitionById(shards, "shard")
+    trained = sharded.groupBy("shard").applyInArrow(train, "position bigint, weight bigint")
     means = trained.groupBy("position").agg((F.sum("weight") / F.count("*") / _FIXED_POINT).alias("mean")).toArrow()
     if not means.num_rows:
         return model
