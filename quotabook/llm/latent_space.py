@@ -21,7 +21,8 @@ TERM_BUCKETS = 2**20
 _CELLS = "cell bigint, value bigint"
 _CELLS_AT_ONCE = 2**17
 _OVERSAMPLING = 8
-_PASSAGES_AT_ONCE = 128
+_PASSAGES_AT_ONCE = 512
+_BLOCKS_IN_CACHE = 96
 # Partial products are summed as integers, whose sum does not depend on the order in which tasks finish.
 _FIXED_POINT = 2**24
 
@@ -64,10 +65,13 @@ class LatentSpace:
         for first in range(0, len(passages.text), _PASSAGES_AT_ONCE):
             starts = passages.first_block[first : first + _PASSAGES_AT_ONCE]
             blocks = passages.blocks[starts[0] : starts[-1] + 2]
-            rows = self.basis.take(blocks % len(self.basis), axis=0)
-            halves = (self.term_weights[blocks][:, None, :] @ rows)[:, 0]
+            parts = range(0, len(blocks), _BLOCKS_IN_CACHE)
+            halves = np.concatenate([self._projected(blocks[part : part + _BLOCKS_IN_CACHE]) for part in parts])
             yield first, (halves[:-1] + halves[1:])[starts - starts[0]]
 
+    def _projected(self, blocks: np.ndarray) -> np.ndarray:
+        return (self.term_weights[blocks][:, None, :] @ self.basis.take(blocks % len(self.basis), axis=0))[:, 0]
+
     def gram_products(self, slices: Batches) -> Batches:
         """A task's share of AᵀA times the basis, A holding each passage at unit length times its text's `weight`."""
         product = np.zeros(self.basis.shape)

@@ -63,6 +63,15 @@ def test_a_short_item_is_found_although_it_has_leaked_so_often_that_its_words_ar
     assert pairs(leaks, "doc_id", "item_id") == dict.fromkeys(range(1, 600, 2), 0)
 
 
+def test_a_long_item_is_found_by_a_quotation_from_anywhere_in_it(spark):
+    item = [f"word{number}" for number in range(3000)]
+    quoted = {start: item[start : start + 10] for start in (*range(50, 70), 2990)} | {-1: item, -2: item[60:69]}
+    docs = documents(spark, [(n, " ".join([prose(n), *words, prose(n + 1)])) for n, words in quoted.items()])
+    benchmark = spark.createDataFrame([(1, " ".join(item))], BENCHMARK)
+    leaks = find_leaks(docs, benchmark, LeakSearch(least_extent=0.1, least_cosine=0.1))
+    assert pairs(leaks, "doc_id", "item_id").keys() == quoted.keys() - {-2}
+
+
 def test_a_loose_match_needs_the_answer(spark):
     question, answer = prose(1, 40), "zebra crossing"
     loose = " ".join("so" if place % 4 == 0 else word for place, word in enumerate(question.split()))
