@@ -49,11 +49,6 @@ def _is_card(value: Column) -> Column:
     return F.when(F.length(_digits(value)).between(13, 19), luhn_sum % 10 == 0).otherwise(False)
 
 
-def _may_identify(value: Column) -> Column:
-    """Unlike a word or a small number, an identifier is fairly long and holds a digit, `_` or `@`."""
-    return (F.length(value) >= 6) & value.rlike("[0-9_@]")
-
-
 # Possessive loops and look-behinds keep the search linear, and off the stack, on texts of any length.
 _FORMATS = {
     "email": _Format(
@@ -68,10 +63,11 @@ _FORMATS = {
         lambda text: text.contains("+"),
         lambda value: F.length(_digits(value)).between(9, 15),
     ),
+    # Unlike a word or a small number, an identifier has six characters or more and holds a digit, `_` or `@`.
     DISCOVERED: _Format(
-        r"(?<![\p{L}0-9_@])(?<!\p{L}[./-])(?:\p{L}++[./-]?+)*+[0-9_@](?:[./-]?[\p{L}0-9_@]++)*+",
+        r"(?<![\p{L}0-9_@])(?<!\p{L}[./-])(?=[\p{L}0-9_@./-]{6})(?:\p{L}++[./-]?+)*+[0-9_@](?:[./-]?[\p{L}0-9_@]++)*+",
         lambda _: F.lit(True),
-        _may_identify,
+        lambda value: F.length(value) >= 6,
     ),
 }
 KINDS = tuple(_FORMATS)
