@@ -1,19 +1,20 @@
 """Enforcing the rules in the table definitions, which files cannot enforce by themselves."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from graphlib import TopologicalSorter
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotabook.functions.columns import labels_that_apply, map_of
+from quotabook.functions.columns import labels_that_apply
 from quotabook.functions.frames import union_all
 from quotabook.scaling.side_by_side import side_by_side
 from quotabook.scaling.sizes import broadcast_if_tiny
 from quotabook.sources.schemas import PLANS, ForeignKey, Table, Tables
 from quotabook.sources.scratch import materialize
 
-_PLACE = ("table_name", "column_name")
 _VALUE = ("number", "text")
 
 
@@ -53,66 +54,83 @@ def check_constraints(tables: Tables) -> DataFrame:
     table must be given too. One pass over a table finds its offending key values, shuffling only
     distinct ones. A second finds the rows that hold those, and checks each row by itself.
     """
-    keyed = [table for table in tables if _key_columns(table)]
-    counted = union_all(_values(table, tables) for table in keyed).groupBy(*_PLACE, *_VALUE).count()
-    offending = materialize(_offending_values(materialize(counted), keyed))
-    suspects = union_all(_values(table, tables, *_faults(table)) for table in tables)
+    # The checks on keys come first, as each of those needs one of 64 bits.
+    checks = sorted((check for table in tables for check in _checks(table)), key=lambda check: check.home is None)
+    offending = materialize(_offending_values(tables, checks))
+    # Rows that repeat a primary key cannot be told apart, so the key is listed once.
+    is_primary = F.col("check").isin([index for index, check in enumerate(checks) if check.rule == "primary_key"])
     breaches = (
-        suspects.join(offending.where("broken <> 'primary_key'"), [*_PLACE, *_VALUE], "left")
-        .selectExpr("table_name", "row_id", "column_name", "coalesce(rule, broken) AS rule")
-        .where("rule IS NOT NULL")
+        _findings(tables, checks, with_faults=True)
+        .join(offending.where(~is_primary).withColumn("offends", F.lit(True)), ["check", *_VALUE], "left")
+        .where("offends OR home IS NULL")
+        .select("row_id", "check")
+        .union(offending.where(is_primary).select("number", "check"))
     )
-    # Rows that repeat a primary key cannot be told apart, so the key is listed once.
-    repeated_keys = offending.where("broken = 'primary_key'").select("table_name", "number", "column_name", "broken")
-    return breaches.union(repeated_keys)
+    labels = ", ".join(f"array('{check.table.name}', '{check.column}', '{check.rule}')" for check in checks)
+    return breaches.selectExpr("row_id", f"array({labels})[check] AS label").selectExpr(
+        "label[0] AS table_name", "row_id", "label[1] AS column_name", "label[2] AS rule"
+    )
+
 
+class _Check(NamedTuple):
+    """A rule on a column. Either its values belong to a `home` column, or a `fault` shows in the row itself."""
 
-def _key_columns(table: Table) -> list[str]:
-    return list(dict.fromkeys([*table.key, *table.unique, *(link.column for link in table.foreign_keys)]))
+    table: Table
+    column: str
+    rule: str
+    home: tuple[Table, str] | None = None
+    fault: str | None = None
+
+
+def _checks(table: Table) -> Iterator[_Check]:
+    for rule, columns in (("primary_key", table.key), ("unique", table.unique)):
+        yield from (_Check(table, column, rule, home=(table, column)) for column in columns)
+    for link in table.foreign_keys:
+        yield _Check(table, link.column, "foreign_key", home=(link.parent, link.parent_column))
+    for column in table.required:
+        yield _Check(table, column, "required", fault=f"{column} IS NULL")
+    for column, most in table.max_lengths.items():
+        yield _Check(table, column, "length", fault=f"length({column}) > {most}")
 
 
-def _values(table: Table, tables: Tables, *faults: tuple[str, str, str]) -> DataFrame:
-    """One row per non-null value of a key column, as a `number` or a `text`, and one per `rule` that a row breaks."""
+def _findings(tables: Tables, checks: Sequence[_Check], with_faults: bool) -> DataFrame:
+    """Per row and `check`: its key value as a `number` or a `text`, and the check on that value's `home`.
 
-    def finding(condition: str, column: str, number: str = "NULL", text: str = "NULL", rule: str = "NULL") -> str:
-        value = f"bigint({number}) AS number, string({text}) AS text"
-        fields = f"'{column}' AS column_name, {value}, string({rule}) AS rule"
+    Checks go by their index. A fault has neither a value nor a home.
+    """
+    homes = {check.home: index for index, check in enumerate(checks) if check.home == (check.table, check.column)}
+
+    def finding(index: int, check: _Check) -> str:
+        if check.fault:
+            condition, home, number, text = check.fault, "NULL", "NULL", "NULL"
+        else:
+            condition, home = f"{check.column} IS NOT NULL", homes[check.home]
+            is_text = check.table.columns[check.column] == "string"
+            number, text = ("0", _comparable(check.column)) if is_text else (check.column, "''")
+        fields = f"{index} AS check, int({home}) AS home, bigint({number}) AS number, string({text}) AS text"
         return f"if({condition}, struct({fields}), NULL)"
 
-    findings = [finding(condition, column, rule=f"'{rule}'") for column, rule, condition in faults]
-    for column in _key_columns(table):
-        value = ("0", _comparable(column)) if table.columns[column] == "string" else (column, "''")
-        findings.append(finding(f"{column} IS NOT NULL", column, *value))
-    found = tables[table].selectExpr(
-        f"'{table.name}' AS table_name", f"{table.first_column} AS row_id", f"inline(array({', '.join(findings)}))"
+    findings = defaultdict(list)
+    for index, check in enumerate(checks):
+        if with_faults or check.home:
+            findings[check.table].append(finding(index, check))
+    return union_all(
+        tables[table].select(_row_id(table), F.expr(f"inline(array({', '.join(own)}))"))
+        for table, own in findings.items()
+    ).where("check IS NOT NULL")
+
+
+def _offending_values(tables: Tables, checks: Sequence[_Check]) -> DataFrame:
+    """The key values that their home column repeats or lacks, once for each `check` that this breaks."""
+    return (
+        _findings(tables, checks, with_faults=False)
+        .groupBy("home", *_VALUE)
+        .agg(F.expr("count_if(check = home) AS holders"), F.expr("bit_or(shiftleft(1L, check)) AS seen_by"))
+        .where("holders <> 1")
+        .withColumn("check", F.explode(F.sequence(F.lit(0), F.lit(sum(bool(check.home) for check in checks) - 1))))
+        .where("if(holders = 0, getbit(seen_by, check) = 1, check = home)")
+        .select("check", *_VALUE)
     )
-    return found.where("column_name IS NOT NULL")
-
-
-def _faults(table: Table) -> Iterator[tuple[str, str, str]]:
-    """The column, rule and SQL condition of each breach that shows in a row by itself."""
-    yield from ((column, "required", f"{column} IS NULL") for column in table.required)
-    yield from ((column, "length", f"length({column}) > {most}") for column, most in table.max_lengths.items())
-
-
-def _offending_values(counted: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """The distinct key values that are repeated where they must not be or name no parent, with the rule `broken`."""
-    place = F.concat_ws(".", *_PLACE)
-    once_only = {f"{table.name}.{column}": F.lit("unique") for table in tables for column in table.unique}
-    once_only |= {f"{table.name}.{column}": F.lit("primary_key") for table in tables for column in table.key}
-    repeated = counted.where("count > 1").withColumn("broken", map_of(once_only)[place]).where("broken IS NOT NULL")
-
-    parents = {
-        f"{table.name}.{link.column}": f"{link.parent.name}.{link.parent_column}"
-        for table in tables
-        for link in table.foreign_keys
-    }
-    children, their_parents = (F.lit(list(names)).cast("array<string>") for names in (parents, parents.values()))
-    parent = F.map_from_arrays(children, their_parents)[place]
-    present = counted.select(place.alias("parent"), *_VALUE).where(F.col("parent").isin(list(parents.values())))
-    naming = counted.withColumn("parent", parent).where("parent IS NOT NULL")
-    orphans = naming.join(present, ["parent", *_VALUE], "left_anti").withColumn("broken", F.lit("foreign_key"))
-    return repeated.unionByName(orphans.drop("parent")).drop("count")
 
 
 def screen_rows(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:

@@ -1,5 +1,6 @@
 """Reports on small, hand-checked tables."""
 
+import re
 from datetime import UTC, datetime
 from decimal import Decimal
 
@@ -170,5 +171,5 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_business, capsys
 
 def test_the_constraint_check_finds_its_rows_in_one_pass_per_table(spark, small_business):
     plan_text = migration.check_constraints(spark, small_business)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan_text.count("subscription_history AS table_name") == 1
+    assert len(re.findall(r"Relation \[.*,metadata#", plan_text)) == 1
     assert plan_text.count("Join") == 1
