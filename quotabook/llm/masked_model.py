@@ -6,6 +6,8 @@ is very frequent and otherwise its ending; corpus counts give the token within t
 
 Both parts learn from every document. The network is trained by iterative parameter mixing (McDonald and
 others, 2010): in each step, tasks run Adam on their own shards of the corpus, and Spark averages the results.
+The counts are a table that grows with the corpus. Tasks carry those of the most frequent tokens, and all
+other tokens are joined with the table, where none of them is frequent enough to be a hot key.
 """
 
 import math
@@ -15,10 +17,10 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotabook.functions.columns import ColumnOrName
+from quotabook.llm.tables import settled
 from quotabook.llm.texts import (
     Batches,
     Words,
@@ -31,7 +33,7 @@ from quotabook.llm.texts import (
     struct_of,
     sums_within,
 )
-from quotabook.sources.scratch import materialize, scratch_scope
+from quotabook.sources.scratch import materialize, new_location
 
 WINDOW = (-2, -1, 1, 2)
 OWN_CLASSES, ENDING_CLASSES = 48, 48
@@ -44,22 +46,27 @@ _EMBEDDING, _HIDDEN = 12, 32
 _LAYERS = ((EDGE + 1, _EMBEDDING), (_HIDDEN, len(WINDOW) * _EMBEDDING), (_HIDDEN, 1), (CLASSES, _HIDDEN), (CLASSES, 1))
 _BATCH_TOKENS = 1024
 _SLICES_PER_COUNT = 16
-# Weights are averaged as integers, whose sum does not depend on the order in which tasks finish.
+_COUNTS = "token bigint, ending bigint, count bigint"
+_SCORES = "n_tokens bigint, likelihood double, rare_tokens array<bigint>"
+# Weights and logarithms are summed as integers, whose sum does not depend on the order in which tasks finish.
 _FIXED_POINT = 2**20
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The most frequent tokens, sorted by hash. The rarer ones of a class share its remaining count evenly."""
+    """The most frequent tokens, sorted by hash, and the location of the table that counts all tokens."""
 
     hashes: np.ndarray
     ranks: np.ndarray
-    log_share: np.ndarray
-    log_share_if_rare: np.ndarray
+    log_counts: np.ndarray
     class_counts: np.ndarray
+    counts_location: str
 
-    def examples(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per token: the inputs of its window, its class, and its log-probability within that class."""
+    def examples(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Per token: the inputs of its window, its class, its log-probability within that, and its hash if it is rare.
+
+        A rare token is one that only the table counts, and is taken here to occur once. Others have the hash 0.
+        """
         hashes, endings = words.hashes(), _endings(words)
         distinct = pa.array(hashes).dictionary_encode()
         found = np.searchsorted(self.hashes[:-1], distinct.dictionary.to_numpy())[distinct.indices.to_numpy()]
@@ -72,7 +79,8 @@ class Vocabulary:
         padded = np.full(len(hashes) + reach * len(words.offsets), EDGE, np.int32)
         padded[places] = np.where(ranks < OWN_INPUTS, ranks, OWN_INPUTS + endings)
         windows = np.stack([padded[places + shift] for shift in WINDOW], axis=1)
-        return windows, classes, np.where(known, self.log_share[found], self.log_share_if_rare[classes])
+        log_shares = self.log_counts[found] * known - np.log(self.class_counts)[classes]
+        return windows, classes, log_shares, hashes * ~known
 
 
 class Network:
@@ -110,25 +118,32 @@ class Network:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained model, of 24 bytes per vocabulary entry and 70 KB of weights."""
+    """A trained model: 70 KB of weights, 24 bytes per frequent token, and a table in the shared folder."""
 
     vocabulary: Vocabulary
     weights: np.ndarray
 
-    def score(self, text: ColumnOrName = "text") -> Column:
-        """A struct of the text's `n_tokens` and `pseudo_log_likelihood`, in natural logarithms."""
-        return computed_from(text, self._scores, "n_tokens bigint, pseudo_log_likelihood double")
-
-    def log_probabilities(self, words: Words) -> np.ndarray:
-        """Of each token, given its neighbours."""
-        windows, classes, log_probabilities = self.vocabulary.examples(words)
+    def scores(self, texts: pa.Array) -> pa.Array:
+        """Each text's `n_tokens`, its `rare_tokens`, and its `likelihood` if each of those occurred once."""
+        words = tokens_of(texts)
+        log_probabilities, rare = self.log_probabilities(words)
+        places = np.flatnonzero(rare)
+        return struct_of(
+            n_tokens=words.per_text,
+            likelihood=sums_within(log_probabilities, words.offsets),
+            rare_tokens=pa.ListArray.from_arrays(np.searchsorted(places, words.offsets), rare[places].view(np.int64)),
+        )
+
+    def log_probabilities(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Of each token, given its neighbours; and the hashes of the rare ones, as in `Vocabulary.examples`."""
+        windows, classes, log_probabilities, rare = self.vocabulary.examples(words)
         network = Network(self.weights)
         # No batch spans two texts, so even the rounding of a text's score depends on that text alone.
         for first, end in zip(words.offsets.tolist(), words.offsets[1:].tolist()):
             for start in range(first, end, _BATCH_TOKENS):
                 batch = slice(start, min(start + _BATCH_TOKENS, end))
                 log_probabilities[batch] += network.log_probabilities(windows[batch], classes[batch])
-        return log_probabilities
+        return log_probabilities, rare
 
     def trained_on(self, texts: pa.Array, rate: float) -> np.ndarray:
         """The weights after one pass of Adam over the texts."""
@@ -136,7 +151,7 @@ class MaskedModel:
         network, random = Network(weights), np.random.default_rng(0)
         momentum, variance, updates = np.zeros_like(weights), np.zeros_like(weights), 0
         for part in slices(texts):
-            windows, classes, _ = self.vocabulary.examples(tokens_of(texts[part]))
+            windows, classes, *_ = self.vocabulary.examples(tokens_of(texts[part]))
             order = random.permutation(len(classes))
             for start in range(0, len(order), _BATCH_TOKENS):
                 batch, updates = order[start : start + _BATCH_TOKENS], updates + 1
@@ -147,11 +162,6 @@ class MaskedModel:
                 weights -= unbiased_rate * momentum / (np.sqrt(variance) + 1e-7)
         return weights
 
-    def _scores(self, texts: pa.Array) -> pa.Array:
-        words = tokens_of(texts)
-        totals = sums_within(self.log_probabilities(words), words.offsets)
-        return struct_of(n_tokens=words.per_text, pseudo_log_likelihood=totals)
-
 
 def train_masked_model(
     docs: DataFrame,
@@ -164,6 +174,7 @@ def train_masked_model(
     """Learn from all of `docs`. In an epoch, each of the `mixing_steps` trains on its own part of them.
 
     Shards follow from hashes of `doc_id` and `text`, so the model does not depend on how the rows are stored.
+    Tasks carry the counts of `vocabulary_size` tokens. From `OWN_INPUTS` up, that changes the plan but no score.
     """
     texts = docs.select(F.xxhash64("doc_id", "text").alias("draw"), readable("text").alias("text")).where("text <> ''")
     vocabulary = count_vocabulary(texts, vocabulary_size)
@@ -178,15 +189,29 @@ def train_masked_model(
     return model
 
 
+@settled
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """`doc_id`, `n_tokens`, `pseudo_log_likelihood` and `pseudo_perplexity` for each row, without a shuffle.
+    """`doc_id`, `n_tokens`, `pseudo_log_likelihood` (in natural logarithms) and `pseudo_perplexity` for each row.
 
-    Every token of a text counts, and one never seen in training has a finite score. A null or blank text has
+    Every token of a text counts, and one never seen in training scores as if seen once. A null or blank text has
     no tokens, a likelihood of 0 and a null perplexity. Rows with a null or repeated id are scored like any
     other, other columns are ignored, and an empty table gives an empty result.
     """
-    scores = docs.select("doc_id", model.score("text").alias("score")).select("doc_id", "score.*")
-    return scores.withColumn("pseudo_perplexity", F.exp(-F.try_divide("pseudo_log_likelihood", "n_tokens")))
+    scores = docs.select("doc_id", computed_from("text", model.scores, _SCORES).alias("score"))
+    # Once written, the row numbers hold whatever tasks are repeated.
+    scores = materialize(scores.select("doc_id", "score.*", F.monotonically_increasing_id().alias("row")))
+    repeated = docs.sparkSession.read.schema(_COUNTS).parquet(model.vocabulary.counts_location).where("count > 1")
+    gains = (
+        scores.select("row", F.explode("rare_tokens").alias("token"))
+        .join(repeated, "token")
+        .groupBy("row")
+        .agg((F.sum(F.rint(F.log("count") * _FIXED_POINT).cast("bigint")) / _FIXED_POINT).alias("gain"))
+    )
+    return (
+        scores.join(gains, "row", "left")
+        .selectExpr("doc_id", "n_tokens", "likelihood + coalesce(gain, 0D) AS pseudo_log_likelihood")
+        .withColumn("pseudo_perplexity", F.exp(-F.try_divide("pseudo_log_likelihood", "n_tokens")))
+    )
 
 
 def tokens_of(texts: pa.Array) -> Words:
@@ -196,20 +221,17 @@ def tokens_of(texts: pa.Array) -> Words:
 
 def count_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
     """Count every token of the corpus. Only the `size` most frequent, and totals per ending, leave the cluster."""
-    with scratch_scope(texts.sparkSession):
-        partial = rows_from(texts.select("text"), _token_counts, "token bigint, ending bigint, count bigint")
-        counts = materialize(partial.groupBy("token", "ending").agg(F.sum("count").alias("count")))
-        frequent = _most_frequent(counts, size).toArrow()
-        totals = counts.groupBy(F.col("ending") % ENDING_CLASSES).agg(F.sum("count"), F.count("*")).collect()
+    location = new_location(texts.sparkSession, "token-counts")
+    partial = rows_from(texts.select("text"), _token_counts, _COUNTS)
+    partial.groupBy("token", "ending").agg(F.sum("count").alias("count")).write.parquet(location)
+    table = texts.sparkSession.read.schema(_COUNTS).parquet(location)
+    hashes, endings, counts = (column.to_numpy() for column in _most_frequent(table, size).toArrow().columns)
 
-    hashes, endings, counts = (column.to_numpy() for column in frequent.columns)
     # Each class is credited with one token that has not been seen yet.
-    rare_count, rare_tokens = np.ones(CLASSES), np.ones(CLASSES)
-    for ending, count, tokens in totals:
+    rare_count = np.ones(CLASSES)
+    for ending, count in table.groupBy(F.col("ending") % ENDING_CLASSES).sum("count").collect():
         rare_count[OWN_CLASSES + ending] += count
-        rare_tokens[OWN_CLASSES + ending] += tokens
     rare_count -= np.bincount(OWN_CLASSES + endings % ENDING_CLASSES, counts, CLASSES)
-    rare_tokens -= np.bincount(OWN_CLASSES + endings % ENDING_CLASSES, None, CLASSES)
     classes = _classes(np.arange(len(hashes)), endings)
     class_counts = np.bincount(classes, counts, CLASSES) + rare_count
 
@@ -218,9 +240,9 @@ def count_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
     return Vocabulary(
         hashes=np.append(hashes[ranks], 0).view(np.uint64),
         ranks=np.append(ranks, 0),
-        log_share=np.append(np.log(counts / class_counts[classes])[ranks], 0),
-        log_share_if_rare=np.log(rare_count / rare_tokens / class_counts),
+        log_counts=np.append(np.log(counts)[ranks], 0),
         class_counts=class_counts,
+        counts_location=location,
     )
 
 

@@ -7,9 +7,18 @@ import pyarrow as pa
 import pytest
 
 from quotabook.llm import queries
-from quotabook.llm.masked_model import CLASSES, EDGE, WINDOW, Network, score_documents, tokens_of, train_masked_model
+from quotabook.llm.masked_model import (
+    CLASSES,
+    EDGE,
+    OWN_INPUTS,
+    WINDOW,
+    Network,
+    score_documents,
+    tokens_of,
+    train_masked_model,
+)
 from tests.comparing import pairs, rows_of
-from tests.llm.corpus import ODD_ROWS, documents
+from tests.llm.corpus import ODD_ROWS, documents, prose
 
 PHRASES = [f"open{number} middle{number} close{number}" for number in range(10)]
 
@@ -43,7 +52,7 @@ def test_a_masked_token_has_a_distribution_that_follows_both_sides(model):
 
     def chances(left, right):
         words = tokens_of(pa.array([f"{left} {token} {right}" for token in known]))
-        return dict(zip(known, np.exp(model.log_probabilities(words)[2::5])))
+        return dict(zip(known, np.exp(model.log_probabilities(words)[0][2::5])))
 
     agreeing = chances("close0 open3", "close3 open1")
     assert sum(agreeing.values()) == pytest.approx(1, abs=0.02)
@@ -63,6 +72,16 @@ def test_the_model_does_not_depend_on_partitioning(corpus, model):
     assert np.array_equal(train_masked_model(corpus.repartition(7), shard_tokens=30_000).weights, model.weights)
 
 
+def test_tokens_that_tasks_do_not_carry_are_scored_by_their_own_counts(spark, as_if_large):
+    training = documents(spark, [(seed, prose(seed, 300)) for seed in range(100)])
+    docs = training.union(documents(spark, [(100, prose(100, 300)), (101, prose(101, 50, "bb"))]))
+    few, everything = (train_masked_model(training, vocabulary_size=size) for size in (OWN_INPUTS, 10**6))
+    assert len(everything.vocabulary.hashes) > 10 * len(few.vocabulary.hashes)
+    scored = (score_documents(docs, trained) for trained in (few, everything))
+    joined, carried = (pairs(rows, "doc_id", "pseudo_log_likelihood") for rows in scored)
+    assert joined == pytest.approx(carried, abs=1e-3)
+
+
 def test_sample_beats_its_own_word_frequencies(spark, sample_folder):
     texts = pairs(queries.read_table(spark, sample_folder), "doc_id", "text")
     counts = Counter(word for text in texts.values() for word in text.lower().split())
