@@ -12,7 +12,7 @@ other tokens are joined with the table, where none of them is frequent enough to
 
 import math
 from dataclasses import dataclass, replace
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +43,16 @@ OWN_INPUTS, ENDING_INPUTS = 512, 10 * ENDING_CLASSES
 EDGE = OWN_INPUTS + ENDING_INPUTS
 
 _EMBEDDING, _HIDDEN = 12, 32
-_LAYERS = ((EDGE + 1, _EMBEDDING), (_HIDDEN, len(WINDOW) * _EMBEDDING), (_HIDDEN, 1), (CLASSES, _HIDDEN), (CLASSES, 1))
+_GROUPS = 8
+_GROUP_CLASSES = CLASSES // _GROUPS
+_LAYERS = (
+    (EDGE + 1, _EMBEDDING),
+    (_HIDDEN, len(WINDOW) * _EMBEDDING),
+    (_HIDDEN, 1),
+    (_GROUPS, _HIDDEN + 1),
+    (_GROUPS, _GROUP_CLASSES, _HIDDEN + 1),
+)
+_EMBEDDING_CELLS = np.arange((EDGE + 1) * _EMBEDDING).reshape(EDGE + 1, _EMBEDDING)
 _BATCH_TOKENS = 1024
 _SLICES_PER_COUNT = 16
 _COUNTS = "token bigint, ending bigint, count bigint"
@@ -67,53 +76,77 @@ class Vocabulary:
 
         A rare token is one that only the table counts, and is taken here to occur once. Others have the hash 0.
         """
-        hashes, endings = words.hashes(), _endings(words)
-        distinct = pa.array(hashes).dictionary_encode()
-        found = np.searchsorted(self.hashes[:-1], distinct.dictionary.to_numpy())[distinct.indices.to_numpy()]
+        distinct = pa.array(words.hashes()).dictionary_encode()
+        hashes, which = distinct.dictionary.to_numpy(), distinct.indices.to_numpy().astype(np.intp)
+        endings = np.empty(len(hashes), np.int64)
+        endings[which] = _endings(words)
+        # In ascending order, each search goes where the last one left the cache warm.
+        ascending, found = hashes.argsort(), np.empty(len(hashes), np.intp)
+        found[ascending] = np.searchsorted(self.hashes[:-1], hashes[ascending])
         known = self.hashes[found] == hashes
         ranks = np.where(known, self.ranks[found], OWN_INPUTS)
-        classes = _classes(ranks, endings)
+        classes = _classes(ranks, endings).astype(np.uint8)
+        log_shares = self.log_counts[found] * known - np.log(self.class_counts)[classes]
 
         reach = max(map(abs, WINDOW))
-        places = np.arange(len(hashes)) + reach * np.repeat(np.arange(1, len(words.offsets)), words.per_text)
-        padded = np.full(len(hashes) + reach * len(words.offsets), EDGE, np.int32)
-        padded[places] = np.where(ranks < OWN_INPUTS, ranks, OWN_INPUTS + endings)
+        places = np.arange(len(which)) + reach * np.repeat(np.arange(1, len(words.offsets)), words.per_text)
+        padded = np.full(len(which) + reach * len(words.offsets), EDGE, np.int16)
+        padded[places] = np.where(ranks < OWN_INPUTS, ranks, OWN_INPUTS + endings)[which]
         windows = np.stack([padded[places + shift] for shift in WINDOW], axis=1)
-        log_shares = self.log_counts[found] * known - np.log(self.class_counts)[classes]
-        return windows, classes, log_shares, hashes * ~known
+        return windows, classes[which], log_shares[which], (hashes * ~known)[which]
 
 
 class Network:
-    """Embeddings, one rectified layer and a softmax, as views of one vector of weights."""
+    """Embeddings, one rectified layer and a softmax in two levels, as views of one vector of weights.
+
+    The first level picks a group of classes and the second a class of that group (Morin and Bengio, 2005), so
+    a token needs the logits of its own group only. Tokens are sorted by group to multiply each group's at once.
+    A last hidden unit is always 1, and its weights are the biases of both levels.
+    """
 
     def __init__(self, weights: np.ndarray):
         parts = np.split(weights, offsets_of([math.prod(shape) for shape in _LAYERS])[1:-1])
-        self.embeddings, self.inner, self.inner_bias, self.outer, self.outer_bias = map(np.reshape, parts, _LAYERS)
+        self.embeddings, self.inner, self.inner_bias, self.to_group, self.to_class = map(np.reshape, parts, _LAYERS)
 
     def log_probabilities(self, windows: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        logits = self._forward(windows)[-1]
-        return logits[classes, np.arange(len(classes))] - np.log(np.exp(logits).sum(axis=0))
+        order, targets, runs = _by_group(classes)
+        tokens, found = np.arange(len(order)), np.empty(len(order))
+        found[order] = sum(
+            logits[target, tokens] - np.log(np.exp(logits).sum(axis=0))
+            for logits, target in zip(self._forward(windows.take(order, axis=0), runs)[2:], targets)
+        )
+        return found
 
     def gradient(self, windows: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """Of the mean negative log-probability."""
-        seen, hidden, logits = self._forward(windows)
-        error = np.exp(logits, out=logits)
-        error *= 1 / error.sum(axis=0)
-        error[classes, np.arange(len(classes))] -= 1
-        hidden_error = (self.outer.T @ error) * (hidden > 0)
-        seen_error = (self.inner.T @ hidden_error).reshape(len(WINDOW), _EMBEDDING, -1)
-        inputs = windows.T.astype(np.intp).ravel()
-        embeddings = np.stack([np.bincount(inputs, seen_error[:, d].ravel(), EDGE + 1) for d in range(_EMBEDDING)], 1)
-        parts = embeddings, hidden_error @ seen, hidden_error.sum(axis=1), error @ hidden.T, error.sum(axis=1)
-        return np.concatenate(parts, axis=None, dtype=self.inner.dtype) / len(classes)
-
-    def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        order, targets, runs = _by_group(classes)
+        windows = windows.take(order, axis=0)
+        seen, hidden, *logits = self._forward(windows, runs)
+        group_error, class_error = map(_softmax_error, logits, targets)
+        hidden_error = _products_by_run(self.to_class.mT[:, :-1], class_error, runs)
+        hidden_error += self.to_group.T[:-1] @ group_error
+        hidden_error *= hidden[:-1] > 0
+        cells, seen_error = _EMBEDDING_CELLS.take(windows, axis=0), hidden_error.T @ self.inner
+        parts = (
+            np.bincount(cells.ravel(), seen_error.ravel(), self.embeddings.size),
+            hidden_error @ seen,
+            hidden_error.sum(axis=1),
+            group_error @ hidden.T,
+            *(class_error[:, run] @ hidden[:, run].T for run in runs),
+        )
+        return np.concatenate(parts, axis=None, dtype=self.inner.dtype) * (1 / len(classes))
+
+    def _forward(self, windows: np.ndarray, runs: list[slice]) -> tuple[np.ndarray, ...]:
+        """The inputs, the hidden layer, the logits of the groups, and those of the classes of each token's group."""
         seen = self.embeddings.take(windows, axis=0).reshape(len(windows), -1)
-        hidden = np.maximum(self.inner @ seen.T + self.inner_bias, 0)
-        logits = self.outer @ hidden
-        logits += self.outer_bias
-        logits -= logits.max(axis=0)
-        return seen, hidden, logits
+        hidden = np.ones((_HIDDEN + 1, len(seen)), seen.dtype)
+        units = np.matmul(self.inner, seen.T, out=hidden[:-1])
+        units += self.inner_bias
+        np.maximum(units, 0, out=units)
+        groups, classes = self.to_group @ hidden, _products_by_run(self.to_class, hidden, runs)
+        for logits in groups, classes:
+            logits -= logits.max(axis=0)
+        return seen, hidden, groups, classes
 
 
 @dataclass(frozen=True)
@@ -179,7 +212,8 @@ def train_masked_model(
     texts = docs.select(F.xxhash64("doc_id", "text").alias("draw"), readable("text").alias("text")).where("text <> ''")
     vocabulary = count_vocabulary(texts, vocabulary_size)
     weights = np.random.default_rng(0).normal(0, 0.1, sum(map(math.prod, _LAYERS))).astype(np.float32)
-    Network(weights).outer_bias[:, 0] = np.log(vocabulary.class_counts / vocabulary.class_counts.sum())
+    network, shares = Network(weights), (vocabulary.class_counts / vocabulary.class_counts.sum()).reshape(_GROUPS, -1)
+    network.to_group[:, -1], network.to_class[:, :, -1] = np.log(shares.sum(axis=1)), np.log(shares)
     model = MaskedModel(vocabulary, weights)
 
     shards = math.ceil(vocabulary.class_counts.sum() / (mixing_steps * shard_tokens))
@@ -281,6 +315,30 @@ def _token_counts(parts: Batches) -> Batches:
         yield from merged.aggregate([("count_all", "sum")]).rename_columns({"count_all_sum": "count"}).to_batches()
 
 
+def _by_group(classes: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray], list[slice]]:
+    """The order that sorts tokens by group; in it, their groups and places within those; and each group's run."""
+    order = classes.argsort(kind="stable")
+    ordered = classes.take(order)
+    groups = ordered // _GROUP_CLASSES
+    starts = groups.searchsorted(np.arange(_GROUPS + 1, dtype=groups.dtype)).tolist()
+    return order, (groups, ordered - groups * _GROUP_CLASSES), [slice(*run) for run in pairwise(starts)]
+
+
+def _products_by_run(matrices: np.ndarray, columns: np.ndarray, runs: list[slice]) -> np.ndarray:
+    """Each run of the columns times its own matrix."""
+    products = np.empty((matrices.shape[1], columns.shape[1]), columns.dtype)
+    for matrix, run in zip(matrices, runs):
+        np.matmul(matrix, columns[:, run], out=products[:, run])
+    return products
+
+
+def _softmax_error(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    error = np.exp(logits, out=logits)
+    error *= 1 / error.sum(axis=0)
+    error[targets, np.arange(len(targets))] -= 1
+    return error
+
+
 def _endings(words: Words) -> np.ndarray:
     """A bucket for the last two bytes of each token."""
     data = words.joined.data
