@@ -51,8 +51,9 @@ def schedule_sources(
     docs: DataFrame,
     weights: Mapping[str | None, float] | None = None,
     *,
+    size: str | None = None,
     ceiling: float = 2.0,
-    block_documents: int = 8,
+    block_size: int = 8,
     cycle_slots: int = 4096,
     shuffle_by: Sequence[str] = ("doc_id",),
     seed: int = 0,
@@ -64,6 +65,10 @@ def schedule_sources(
     holds, but no more than `ceiling` times the average source, and those too small for a slot per cycle
     are scheduled as one.
 
+    If `size` names a column, such as a count of tokens, then shares, `block_size` and `position` are in its unit
+    instead of in documents. A document goes whole to the block in which it begins, so a source can be ahead by
+    the rest of one document too. A size that is null or under 1 counts as 1.
+
     `position` orders the rows. No document is repeated, so the mix ends when the first source runs out:
     later rows have `in_mix` false, and go on in the proportions of the sources that are left. Rows of a source
     without weight have a null schedule. A null source is a source like any other. The order within a source
@@ -77,8 +82,9 @@ def schedule_sources(
         _stream_of(F.col("source")).alias("origin"),
         F.shiftright(draw, 64 - lane_bits).alias("lane"),
         draw.alias("draw"),
+        (F.greatest(size, F.lit(1)) if size else F.lit(1)).cast("bigint").alias("units"),
     )
-    lanes = materialize(rows.groupBy("origin", "lane").agg(F.count("*").alias("size")))
+    lanes = materialize(rows.groupBy("origin", "lane").agg(F.sum("units").alias("size")))
     sizes = lanes.groupBy("origin").agg(F.sum("size").alias("size"))
     if weights is None:
         shares = materialize(_capped_shares(sizes, ceiling, cycle_slots))
@@ -91,14 +97,15 @@ def schedule_sources(
     passed = F.sum("size").over(Window.partitionBy("origin").orderBy("lane")) - F.col("size")
     lane_starts = lanes.join(origins, "origin").withColumn("before", F.col("before") + passed).drop("size")
     within_lane = Window.partitionBy("origin", "lane").orderBy("draw", *(F.col("row")[name] for name in shuffle_by))
+    reached = F.sum("units").over(within_lane.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ranked = (
-        rows.withColumn("place", F.row_number().over(within_lane) - 1)
+        rows.withColumn("place", reached - F.col("units"))
         .join(broadcast_if_tiny(materialize(lane_starts)), ["origin", "lane"])
-        .selectExpr("row", "stream", "before + place AS rank", f"(before + place) div {block_documents} AS block")
+        .selectExpr("row", "stream", "before + place AS rank", f"(before + place) div {block_size} AS block")
     )
 
     # The cycle holds no more slots, and so no more streams, than `cycle_slots` plus the given weights.
-    cycle = materialize(_cycle(shares, block_documents))
+    cycle = materialize(_cycle(shares, block_size))
     streams = cycle.where("turn = 0").drop("turn", "offset")
     scheduled = (
         ranked.join(F.broadcast(streams), "stream", "left")
@@ -112,7 +119,7 @@ def schedule_sources(
             "block * cycle div quota AS release",
             "((block + 1) * cycle - 1) div quota + 1 AS deadline",
             "slot",
-            f"slot * {block_documents} + rank % {block_documents} AS position",
+            f"slot * {block_size} + rank % {block_size} AS position",
             "coalesce(slot < horizon, false) AS in_mix",
         )
     )
@@ -152,7 +159,7 @@ def _capped_shares(sizes: DataFrame, ceiling: float, cycle_slots: int) -> DataFr
     return sizes.withColumns({"stream": F.when(share >= 1, F.col("origin")).otherwise(_SMALL_SOURCES), "share": share})
 
 
-def _cycle(shares: DataFrame, block_documents: int) -> DataFrame:
+def _cycle(shares: DataFrame, block_size: int) -> DataFrame:
     """One row per slot of a `cycle`: its `offset`, its `stream`, and which `turn` of that stream's `quota` it is.
 
     `horizon` is the first slot whose stream has no block left.
@@ -160,7 +167,7 @@ def _cycle(shares: DataFrame, block_documents: int) -> DataFrame:
     quota = F.floor(F.sum(F.col("share").cast("decimal(28,18)"))).cast("bigint")
     streams = (
         shares.groupBy("stream")
-        .agg(quota.alias("quota"), F.ceil(F.sum("size") / block_documents).alias("blocks"))
+        .agg(quota.alias("quota"), F.ceil(F.sum("size") / block_size).alias("blocks"))
         .where("quota > 0")
         .agg(F.sort_array(F.collect_list(F.struct("*"))).alias("streams"), F.sum("quota").alias("cycle"))
     )

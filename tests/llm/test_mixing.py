@@ -33,12 +33,26 @@ def test_no_source_strays_a_whole_block_from_its_share(spark, as_if_large):
     """Sorting by deadline alone would let the heavy source run far ahead of the twelve light ones."""
     weights = {"heavy": 15, "middle": 4} | {f"light{number}": 1 for number in range(12)}
     docs = sources(spark, dict.fromkeys(weights, 30) | {"heavy": 900, "middle": 200})
-    rows = rows_of(mix_sources(docs, weights, block_documents=3))
+    rows = rows_of(mix_sources(docs, weights, block_size=3))
     assert [row["position"] for row in rows] == list(range(len(rows)))
     assert_fair(rows, {name: Fraction(weight, 31) for name, weight in weights.items()})
     assert Counter(row["source"] for row in rows)["light0"] == 30
 
 
+def test_weights_hold_in_tokens_although_documents_differ_in_length(spark):
+    rows = [(n, "books", 50 + n % 40) for n in range(100)] + [(n, "chat", n % 7 or None) for n in range(100, 3000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, n_tokens int")
+    weights, block_size, longest = {"books": 0.25, "chat": 0.75}, 100, 89
+    mix = rows_of(mix_sources(docs, weights, size="n_tokens", block_size=block_size))
+    assert len({row["position"] for row in mix}) == len(mix)
+    assert sum(row["source"] == "chat" for row in mix) == 2900
+    had = Counter()
+    for row in mix:
+        assert row["block"] == had[row["source"]] // block_size and row["release"] <= row["slot"] < row["deadline"]
+        had[row["source"]] += row["n_tokens"] or 1
+        assert abs(had["books"] - weights["books"] * had.total()) < block_size + longest
+
+
 def test_sample_is_scheduled_whole_and_fairly_without_python(spark, sample_folder):
     schedule = queries.source_schedule(spark, sample_folder)
     rows = rows_of(schedule)
@@ -50,7 +64,7 @@ def test_sample_is_scheduled_whole_and_fairly_without_python(spark, sample_folde
 
 def test_a_dominant_source_is_capped_and_tiny_ones_are_pooled(spark):
     docs = sources(spark, {"huge": 600, "a": 100, None: 100} | {f"tiny{number}": 1 for number in range(5)})
-    rows = rows_of(schedule_sources(docs, block_documents=1, cycle_slots=100))
+    rows = rows_of(schedule_sources(docs, block_size=1, cycle_slots=100))
     assert {row["source"]: round(row["weight"], 2) for row in rows if row["source"] in ("huge", None, "tiny0")} == {
         "huge": 0.5, None: 0.24, "tiny0": 0.01
     }
@@ -77,7 +91,7 @@ def test_impossible_weights(spark, weights):
 
 
 def test_odd_rows_and_none(odd_docs, no_docs):
-    schedule = schedule_sources(odd_docs.withColumn("weight", F.lit("old")), block_documents=2)
+    schedule = schedule_sources(odd_docs.withColumn("weight", F.lit("old")), block_size=2)
     assert schedule.columns == [*odd_docs.columns, *SCHEDULE]
     rows = rows_of(schedule)
     assert len({row["position"] for row in rows}) == len(ODD_ROWS)
