@@ -56,6 +56,17 @@ def test_recall_of_paraphrases_with_the_benchmark_in_blocks(spark):
         assert least <= round(leak["lcs_share"] * len(item)) <= most
 
 
+def test_blocks_that_share_a_scan_find_what_they_find_one_by_one(spark):
+    items = {number: prose(1000 + number, 30) for number in range(40)}
+    docs = documents(spark, [(n, f"{prose(n)} {items.get(n, '')} {prose(200 + n)}") for n in range(60)])
+    benchmark = spark.createDataFrame(items.items(), BENCHMARK).coalesce(1)
+    half = sum(map(len, items.values())) // 2 + len(items)
+    searches = (LeakSearch(block_chars=half, blocks_per_scan=count) for count in (1, 2))
+    one_by_one, shared = (rows_of(find_leaks(docs, benchmark, search)) for search in searches)
+    assert_same_rows(shared, one_by_one)
+    assert {(leak["doc_id"], leak["item_id"]) for leak in shared} == {(number, number) for number in items}
+
+
 def test_a_short_item_is_found_although_it_has_leaked_so_often_that_its_words_are_common(spark):
     items = [prose(1000 + number, 30 if number else 9) for number in range(60)]
     texts = {n: f"{prose(n, n % 50)} {items[0] if n % 2 else ''} {prose(5000 + n, 40)}" for n in range(600)}
