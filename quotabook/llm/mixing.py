@@ -5,8 +5,9 @@ floor(j / w), its release, and must have run before slot ceil((j + 1) / w), its
 the released block with the earliest deadline. Wherever the mix is cut, every source is then less than
 one block away from its share.
 
-Weights are whole numbers of slots per cycle, so the schedule repeats. One cycle is worked out, and every
-block finds its slot from it by arithmetic. All of this is built-in Spark expressions.
+Weights are whole numbers of slots per cycle, which is as long as it takes to hold them exactly. Its slots are
+worked out in ranges, all at once, each from the very blocks that a single pass would have left waiting there.
+All of this is built-in Spark expressions.
 """
 
 import math
@@ -23,29 +24,54 @@ from quotabook.sources.scratch import materialize
 SCHEDULE = ("weight", "block", "release", "deadline", "slot", "position", "in_mix")
 
 _LANES_PER_PARTITION = 4
-# The sources that share a weight form a stream. Most streams are one source, named "=" and the source.
-_NO_SOURCE, _SMALL_SOURCES = "none", "small"
+# Floating-point weights are no more precise than one slot in this many.
+_FLOAT_STEPS = 2**53
 
-# The fold keeps how many blocks each stream has had, and the stream and block that each slot took.
-_EARLIEST_DEADLINE_FIRST = """
+# Sources of equal quota have the same releases and deadlines, so they wait as one batch and go member by member.
+_BATCHES = "array<struct<deadline: bigint, quota: bigint, turn: bigint, member: bigint, members: bigint>>"
+
+# The fold keeps the waiting batches in order of deadline, and the one that each slot took.
+_EARLIEST_DEADLINE_FIRST = f"""
     aggregate(
-        sequence(0L, cycle - 1),
-        named_struct('had', transform(streams, _ -> 0L), 'turns', cast(array() AS array<struct<i: int, turn: bigint>>)),
+        sequence(first_slot, last_slot),
+        named_struct('queue', cast(array() AS {_BATCHES}), 'turns', cast(array() AS {_BATCHES})),
         (state, now) -> transform(
-            array(array_min(transform(state.had, (had, i) -> if(
-                had * cycle div streams[i].quota <= now,
-                named_struct('deadline', ((had + 1) * cycle - 1) div streams[i].quota + 1, 'i', i),
-                null
-            ))).i),
-            chosen -> named_struct(
-                'had', transform(state.had, (had, i) -> if(i = chosen, had + 1, had)),
-                'turns', array_append(state.turns, named_struct('i', chosen, 'turn', state.had[chosen]))
+            array(coalesce(sort_array(concat(state.queue, try_element_at(arrivals, now))), state.queue)),
+            queue -> named_struct(
+                'queue', concat(
+                    transform(
+                        filter(array(queue[0]), head -> head.member + 1 < head.members),
+                        head -> struct(head.deadline, head.quota, head.turn, head.member + 1 AS member, head.members)
+                    ),
+                    slice(queue, 2, size(queue))
+                ),
+                'turns', array_append(state.turns, queue[0])
             )
         )[0],
         state -> state.turns
     )
 """
 
+# From the latest deadline down, as many of a batch still wait as fit the room of all batches released since.
+_STILL_WAITING = """
+    aggregate(
+        sequence(0, size(latest) - 1),
+        named_struct('rooms', latest.room, 'waiting', cast(array() AS array<bigint>)),
+        (state, i) -> transform(
+            array(least(
+                latest[i].members,
+                array_min(filter(state.rooms, (room, k) -> latest[k].release >= latest[i].release))
+            )),
+            stay -> named_struct(
+                'rooms',
+                transform(state.rooms, (room, k) -> if(latest[k].release >= latest[i].release, room - stay, room)),
+                'waiting', array_append(state.waiting, stay)
+            )
+        )[0],
+        state -> zip_with(latest, state.waiting, (batch, stay) -> named_struct('batch', batch, 'waiting', stay))
+    )
+"""
+
 
 def schedule_sources(
     docs: DataFrame,
@@ -54,16 +80,15 @@ def schedule_sources(
     size: str | None = None,
     ceiling: float = 2.0,
     block_size: int = 8,
-    cycle_slots: int = 4096,
+    range_slots: int = 1024,
     shuffle_by: Sequence[str] = ("doc_id",),
     seed: int = 0,
 ) -> DataFrame:
     """Every row with its place in the mix, in the columns of `SCHEDULE`, which replace any of those names.
 
-    `weights` are relative shares of documents per `source`, kept exactly if a cycle of `cycle_slots` can hold
-    them and rounded to one otherwise; `weight` is the share in force. By default a source weighs what it
-    holds, but no more than `ceiling` times the average source, and those too small for a slot per cycle
-    are scheduled as one.
+    `weights` are relative shares of documents per `source`; `weight` is the share of the slots. By default a source
+    weighs the blocks that it fills, but no more than `ceiling` times the average source would, so every source under
+    that ceiling is in the mix whole. A task works out `range_slots` slots at a time, which changes no result.
 
     If `size` names a column, such as a count of tokens, then shares, `block_size` and `position` are in its unit
     instead of in documents. A document goes whole to the block in which it begins, so a source can be ahead by
@@ -79,49 +104,49 @@ def schedule_sources(
     draw = F.xxhash64(F.lit(seed), *shuffle_by)
     rows = docs.select(
         F.struct("*").alias("row"),
-        _stream_of(F.col("source")).alias("origin"),
+        _origin_of(F.col("source")).alias("origin"),
         F.shiftright(draw, 64 - lane_bits).alias("lane"),
         draw.alias("draw"),
         (F.greatest(size, F.lit(1)) if size else F.lit(1)).cast("bigint").alias("units"),
     )
     lanes = materialize(rows.groupBy("origin", "lane").agg(F.sum("units").alias("size")))
     sizes = lanes.groupBy("origin").agg(F.sum("size").alias("size"))
-    if weights is None:
-        shares = materialize(_capped_shares(sizes, ceiling, cycle_slots))
-    else:
-        shares = materialize(_given_shares(sizes, weights, cycle_slots))
+    sizes = sizes.withColumn("blocks", F.expr(f"(size - 1) div {block_size} + 1"))
+    quotas = _capped_quotas(sizes, ceiling, block_size) if weights is None else _given_quotas(sizes, weights)
+    member = F.row_number().over(Window.partitionBy("quota").orderBy("origin")).cast("bigint") - 1
+    sources = materialize(quotas.where("quota IS NOT NULL").withColumn("member", member))
+    cycle = sources.agg(F.sum("quota")).first()[0] or 1
+    turns = broadcast_if_tiny(materialize(_turns(sources, cycle, range_slots)))
+
+    def with_slots(blocks: DataFrame) -> DataFrame:
+        # Blocks without a quota keep a turn of their own, or the join would send them all to one task.
+        keyed = blocks.withColumn("turn", F.expr("coalesce(block % quota, block)"))
+        slot = F.expr(f"(block div quota) * {cycle} + offset")
+        return keyed.join(turns, ["quota", "member", "turn"], "left").withColumn("slot", slot)
+
+    # The first slot whose source has no block left.
+    horizon = with_slots(sources.withColumnRenamed("blocks", "block")).agg(F.min("slot")).first()[0] or 0
 
     # A lane is a range of the hash, so a source of any size is numbered by many tasks at once.
-    earlier = Window.partitionBy("stream").orderBy("origin").rowsBetween(Window.unboundedPreceding, -1)
-    origins = shares.select("origin", "stream", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
     passed = F.sum("size").over(Window.partitionBy("origin").orderBy("lane")) - F.col("size")
-    lane_starts = lanes.join(origins, "origin").withColumn("before", F.col("before") + passed).drop("size")
+    lane_starts = lanes.select("origin", "lane", passed.alias("before"))
+    lane_starts = lane_starts.join(sources.select("origin", "quota", "member"), "origin", "left")
     within_lane = Window.partitionBy("origin", "lane").orderBy("draw", *(F.col("row")[name] for name in shuffle_by))
     reached = F.sum("units").over(within_lane.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ranked = (
         rows.withColumn("place", reached - F.col("units"))
         .join(broadcast_if_tiny(materialize(lane_starts)), ["origin", "lane"])
-        .selectExpr("row", "stream", "before + place AS rank", f"(before + place) div {block_size} AS block")
+        .selectExpr("row", "quota", "member", "before + place AS rank", f"(before + place) div {block_size} AS block")
     )
-
-    # The cycle holds no more slots, and so no more streams, than `cycle_slots` plus the given weights.
-    cycle = materialize(_cycle(shares, block_size))
-    streams = cycle.where("turn = 0").drop("turn", "offset")
-    scheduled = (
-        ranked.join(F.broadcast(streams), "stream", "left")
-        .withColumn("turn", F.col("block") % F.col("quota"))
-        .join(F.broadcast(cycle.select("stream", "turn", "offset")), ["stream", "turn"], "left")
-        .withColumn("slot", F.expr("(block div quota) * cycle + offset"))
-        .selectExpr(
-            "row",
-            "coalesce(quota / cycle, 0D) AS weight",
-            "block",
-            "block * cycle div quota AS release",
-            "((block + 1) * cycle - 1) div quota + 1 AS deadline",
-            "slot",
-            f"slot * {block_size} + rank % {block_size} AS position",
-            "coalesce(slot < horizon, false) AS in_mix",
-        )
+    scheduled = with_slots(ranked).selectExpr(
+        "row",
+        f"coalesce(quota / {cycle}, 0D) AS weight",
+        "block",
+        f"{_floor_of('block', cycle, 'quota')} AS release",
+        f"{_ceiling_of('block + 1', cycle, 'quota')} AS deadline",
+        "slot",
+        f"slot * {block_size} + rank % {block_size} AS position",
+        f"coalesce(slot < {horizon}, false) AS in_mix",
     )
     added = unused_name()
     unpacked = scheduled.select("row.*", F.struct(*SCHEDULE).alias(added))
@@ -133,45 +158,98 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     return schedule_sources(docs, weights, **options).where("in_mix").drop("in_mix").orderBy("position")
 
 
-def _stream_of(source: Column) -> Column:
-    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(_NO_SOURCE))
+def _origin_of(source: Column) -> Column:
+    """A key for the source that is never null."""
+    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit("none"))
 
 
-def _given_shares(sizes: DataFrame, weights: Mapping[str | None, float], cycle_slots: int) -> DataFrame:
-    """Add each origin's `stream` and its `share` of a cycle, in slots."""
+def _floor_of(count: str, times: str | int, over: str | int) -> str:
+    """SQL for count * times / over, rounded down. The product may be beyond 64 bits."""
+    return f"(cast({count} AS decimal(19)) * {times} div {over})"
+
+
+def _ceiling_of(count: str, times: str | int, over: str | int) -> str:
+    """Like `_floor_of`, rounded up."""
+    return f"((cast({count} AS decimal(19)) * {times} + {over} - 1) div {over})"
+
+
+def _given_quotas(sizes: DataFrame, weights: Mapping[str | None, float]) -> DataFrame:
+    """Add each origin's `quota` of slots in a cycle, which is null if it has no weight."""
     if not any(weights.values()) or min(weights.values()) < 0:
         raise ValueError("weights must not be negative, nor all be zero")
-    total = sum(weights.values())
-    shares = {source: Fraction(weight / total).limit_denominator() for source, weight in weights.items() if weight}
-    slots = min(math.lcm(*(share.denominator for share in shares.values())), cycle_slots)
+    least = min(filter(None, weights.values()))
+    ratios = {source: Fraction(weight / least).limit_denominator(10**9) for source, weight in weights.items() if weight}
+    finest = math.ceil(_FLOAT_STEPS / sum(ratios.values()))
+    scale = min(math.lcm(*(ratio.denominator for ratio in ratios.values())), finest)
     quotas = F.map_from_arrays(
-        F.array(*(_stream_of(F.lit(source)) for source in shares)),
-        F.lit([max(round(share * slots), 1) for share in shares.values()]),
+        F.array(*(_origin_of(F.lit(source)) for source in ratios)),
+        F.lit([round(ratio * scale) for ratio in ratios.values()]),
+    )
+    return sizes.withColumn("quota", F.try_element_at(quotas, "origin").cast("bigint"))
+
+
+def _capped_quotas(sizes: DataFrame, ceiling: float, block_size: int) -> DataFrame:
+    """Like `_given_quotas`, from the sizes themselves."""
+    most = math.ceil(ceiling * (sizes.agg(F.avg("size")).first()[0] or 0) / block_size)
+    return sizes.withColumn("quota", F.least("blocks", F.lit(most)))
+
+
+def _turns(sources: DataFrame, cycle: int, range_slots: int) -> DataFrame:
+    """One row per slot of the cycle, as far as any block reaches: its `offset`, `quota`, `member` and `turn`."""
+    last_deadline = F.max(F.expr(_ceiling_of("least(blocks + 1, quota)", cycle, "quota")))
+    slots = sources.agg(last_deadline).first()[0] or 1
+    length = min(range_slots, slots)
+    parts = sources.sparkSession.range(-(-slots // length)).selectExpr(f"id * {length} AS first_slot")
+    # Different quotas are few: k of them take a cycle of at least k * k / 2 slots.
+    quotas = sources.groupBy("quota").agg(F.count("*").alias("members"))
+    # A range has the batches released in it, and for any other quota the last one released before it.
+    batches = materialize(
+        parts.crossJoin(F.broadcast(quotas))
+        .withColumn("first_turn", F.expr(_ceiling_of("first_slot", "quota", cycle)))
+        .withColumn("last_turn", F.expr(_ceiling_of(f"first_slot + {length}", "quota", cycle)) - 1)
+        .withColumn("turn", F.explode(F.sequence(F.least("first_turn", "last_turn"), "last_turn")))
+        .withColumn("release", F.expr(_floor_of("turn", cycle, "quota")))
+        .withColumn("deadline", F.expr(_ceiling_of("turn + 1", cycle, "quota")))
+    )
+    released = batches.where("release >= first_slot").withColumn("member", F.lit(0).cast("bigint"))
+    return (
+        released.unionByName(_carried_over(batches, length), allowMissingColumns=True)
+        .where(F.col("first_slot") < slots)
+        .repartition(shuffle_partitions(sources.sparkSession), "first_slot")
+        .groupBy("first_slot", F.greatest("release", "first_slot").alias("arrival"))
+        .agg(F.collect_list(F.struct("deadline", "quota", "turn", "member", "members")).alias("batches"))
+        .groupBy("first_slot")
+        .agg(F.map_from_entries(F.collect_list(F.struct("arrival", "batches"))).alias("arrivals"))
+        .withColumn("last_slot", F.col("first_slot") + length - 1)
+        .select("first_slot", F.posexplode(F.expr(_EARLIEST_DEADLINE_FIRST)).alias("step", "taken"))
+        .selectExpr("first_slot + step AS offset", "taken.quota", "taken.member", "taken.turn")
     )
-    return sizes.withColumns({"stream": F.col("origin"), "share": F.try_element_at(quotas, "origin")})
-
-
-def _capped_shares(sizes: DataFrame, ceiling: float, cycle_slots: int) -> DataFrame:
-    """Like `_given_shares`, from the sizes themselves."""
-    sizes = materialize(sizes)
-    capped = F.least("size", F.lit(math.ceil(ceiling * (sizes.agg(F.avg("size")).first()[0] or 0))))
-    share = capped * cycle_slots / (sizes.agg(F.sum(capped)).first()[0] or 1)
-    return sizes.withColumns({"stream": F.when(share >= 1, F.col("origin")).otherwise(_SMALL_SOURCES), "share": share})
 
 
-def _cycle(shares: DataFrame, block_size: int) -> DataFrame:
-    """One row per slot of a `cycle`: its `offset`, its `stream`, and which `turn` of that stream's `quota` it is.
+def _carried_over(batches: DataFrame, length: int) -> DataFrame:
+    """The batches that still wait at the `first_slot` of a range, each with its next `member`.
 
-    `horizon` is the first slot whose stream has no block left.
+    The backlog before a slot is the blocks released less the slots gone, in whatever order they ran. Of the blocks
+    released up to a batch, no more can still wait than the least backlog since, the batch's *room*. Within those
+    bounds, the ones that wait are those with the latest deadlines.
     """
-    quota = F.floor(F.sum(F.col("share").cast("decimal(28,18)"))).cast("bigint")
-    streams = (
-        shares.groupBy("stream")
-        .agg(quota.alias("quota"), F.ceil(F.sum("size") / block_size).alias("blocks"))
-        .where("quota > 0")
-        .agg(F.sort_array(F.collect_list(F.struct("*"))).alias("streams"), F.sum("quota").alias("cycle"))
+    end, is_latest = F.col("first_slot") + length, F.col("turn") == F.col("last_turn")
+    part = Window.partitionBy("first_slot")
+    backwards = part.orderBy(F.desc("release"))
+    released_by_end = F.sum(F.when(is_latest, (F.col("turn") + 1) * F.col("members"))).over(part)
+    backlog = F.col("released") - F.sum("members").over(backwards) - F.col("release")
+    least_later = F.min("backlog").over(backwards.rangeBetween(Window.unboundedPreceding, -1))
+    batch = F.struct("deadline", "quota", "turn", "members", "release", "room")
+    return (
+        batches.withColumn("released", released_by_end)
+        .withColumn("backlog", F.when(F.col("release") >= F.col("first_slot"), backlog))
+        .withColumn("room", F.least(least_later, F.col("released") - end))
+        .where(is_latest)
+        .withColumn("room", F.min("room").over(Window.partitionBy("quota", "turn").orderBy("first_slot")))
+        .repartition(shuffle_partitions(batches.sparkSession), "first_slot")
+        .groupBy("first_slot")
+        .agg(F.sort_array(F.collect_list(batch), asc=False).alias("latest"))
+        .select(end.alias("first_slot"), F.inline(F.expr(_STILL_WAITING)))
+        .where("waiting > 0")
+        .selectExpr("first_slot", "batch.*", "batch.members - waiting AS member")
     )
-    slots = streams.select("*", F.posexplode(F.expr(_EARLIEST_DEADLINE_FIRST)).alias("offset", "taken"))
-    slots = slots.selectExpr("cycle", "offset", "taken.turn", "inline(array(streams[taken.i]))")
-    first_gap = "min(if(turn = blocks % quota, (blocks div quota) * cycle + offset, null))"
-    return slots.withColumn("horizon", F.expr(first_gap).over(Window.partitionBy("cycle"))).drop("blocks")

@@ -62,17 +62,49 @@ def test_sample_is_scheduled_whole_and_fairly_without_python(spark, sample_folde
     assert not any(word in schedule._jdf.queryExecution().toString() for word in ("Python", "Arrow", "RDD"))
 
 
-def test_a_dominant_source_is_capped_and_tiny_ones_are_pooled(spark):
+def test_a_dominant_source_is_capped_and_tiny_ones_have_their_own_weight(spark):
     docs = sources(spark, {"huge": 600, "a": 100, None: 100} | {f"tiny{number}": 1 for number in range(5)})
-    rows = rows_of(schedule_sources(docs, block_size=1, cycle_slots=100))
-    assert {row["source"]: round(row["weight"], 2) for row in rows if row["source"] in ("huge", None, "tiny0")} == {
-        "huge": 0.5, None: 0.24, "tiny0": 0.01
+    rows = rows_of(schedule_sources(docs, block_size=1, range_slots=100))
+    assert {row["source"]: row["weight"] for row in rows if row["source"] in ("huge", None, "tiny0")} == {
+        "huge": 202 / 407, None: 100 / 407, "tiny0": 1 / 407
     }
     mixed = Counter(row["source"] for row in rows if row["in_mix"])
     assert mixed["a"] == mixed[None] == 100 and 200 <= mixed["huge"] <= 207
     assert len({row["position"] for row in rows}) == len(rows)
 
 
+@pytest.mark.parametrize(
+    "sizes",
+    [[12_000] * 20 + [110, 50, 1], [20 + number % 37 for number in range(5000)]],
+    ids=["rare sources", "thousands of sources"],
+)
+def test_sources_under_the_ceiling_keep_all_their_documents(spark, sizes):
+    docs = spark.createDataFrame(enumerate(sizes), "source int, size int")
+    docs = docs.selectExpr("source", "explode(sequence(1, size)) AS doc_id")
+    assert mix_sources(docs).select("position").distinct().count() == sum(sizes)
+
+
+@pytest.mark.parametrize("range_slots", [1, 7, 64])
+def test_ranges_of_slots_equal_a_single_pass(spark, range_slots):
+    sizes = {f"s{number:02}": size for number, size in enumerate([211, 97, 40, 40, 13, 7, 7, 7, 5, 3, 2, 1, 1, 1])}
+    total, had, expected = sum(sizes.values()), Counter(), []
+    for slot in range(total):
+        released = (name for name in sizes if had[name] * total // sizes[name] <= slot)
+        expected.append(min(released, key=lambda name: (math.ceil((had[name] + 1) * total / sizes[name]), sizes[name])))
+        had[expected[-1]] += 1
+    rows = rows_of(mix_sources(sources(spark, sizes), ceiling=100, block_size=1, range_slots=range_slots))
+    assert [row["source"] for row in rows] == expected
+    assert_fair(rows, {name: Fraction(size, total) for name, size in sizes.items()})
+
+
+def test_given_weights_are_not_rounded(spark):
+    weights = {"a": math.pi, "b": math.e, "c": math.sqrt(2), "rare": 0.001}
+    rows = rows_of(schedule_sources(sources(spark, dict.fromkeys(weights, 50) | {"rare": 1}), weights))
+    for row in rows:
+        assert row["weight"] == pytest.approx(weights[row["source"]] / sum(weights.values()), rel=1e-9)
+        assert row["release"] <= row["slot"] < row["deadline"]
+
+
 def test_the_order_follows_the_seed_and_not_the_partitions(spark):
     docs, weights = sources(spark, {"a": 200, "b": 50, "unweighted": 3}), {"a": 0.7, "b": 0.3}
     rows = rows_of(schedule_sources(docs, weights))
