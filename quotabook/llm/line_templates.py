@@ -30,7 +30,7 @@ from quotabook.sources.scratch import materialize
 
 _VARIABLE = 0
 _MARKS_A_VALUE = bytes(byte in b"0123456789@/" for byte in range(256))
-_LINES = "doc_id bigint, text_key bigint, line int, leaf bigint, shape bigint, first_in_document boolean"
+_LINES = "doc_id bigint, text_key bigint, line int, leaf bigint, shape bigint, first_in_document boolean, needed int"
 
 
 @dataclass(frozen=True)
@@ -41,15 +41,20 @@ class TemplateTree:
     masked is a *shape*. A template must keep `least_fixed_share` of its tokens, so a row of figures equals
     only itself. A token or learned template is common if it is in `least_documents` and in `least_leaf_share`
     of its leaf; a learned template must also keep a token beyond the leading ones.
+
+    A template recurs if it is in `least_documents`. A line of `long_tokens` or more is not repeated by chance,
+    so for its shape `least_documents_if_long` suffice.
     """
 
     leading_tokens: int = 2
     least_documents: int = 5
     least_fixed_share: float = 0.5
     least_leaf_share: float = 0.2
+    long_tokens: int = 50
+    least_documents_if_long: int = 2
 
     def lines(self, slices: Batches) -> Batches:
-        """The `leaf` and `shape` of every line that is not blank."""
+        """The `leaf` and `shape` of every line that is not blank, and the documents `needed` for that to recur."""
         return map(self._lines_of, slices)
 
     def tokens(self, lines: pa.Array) -> pa.Array:
@@ -72,6 +77,7 @@ class TemplateTree:
         leaves = sums_within(placed_tokens * (places < self.leading_tokens), offsets) + sizes.view(np.uint64)
         first_in_document = np.zeros(len(filled), bool)
         first_in_document[np.unique(shapes + document.view(np.uint64), return_index=True)[1]] = True
+        if_long = min(self.least_documents_if_long, self.least_documents)
         return pa.record_batch(
             {
                 "doc_id": docs["doc_id"].take(document),
@@ -80,6 +86,7 @@ class TemplateTree:
                 "leaf": leaves.view(np.int64),
                 "shape": shapes.view(np.int64),
                 "first_in_document": first_in_document,
+                "needed": np.where(sizes >= self.long_tokens, if_long, self.least_documents).astype(np.int32),
             }
         )
 
@@ -105,20 +112,24 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_f
     keyed = texts.select("doc_id", text_key(), readable("text").alias("text"))
     lines = materialize(rows_from(keyed, tree.lines, _LINES))
     # Most lines are almost alone in their leaf and need no second look.
-    leaves = lines.groupBy("leaf").agg(
+    leaves = lines.groupBy("leaf", "needed").agg(
         F.count_if("first_in_document").alias("in_leaf"), (F.min("shape") < F.max("shape")).alias("varied")
     )
-    lines = materialize(lines.join(materialize(leaves.where(F.col("in_leaf") >= tree.least_documents)), "leaf"))
+    lines = materialize(lines.join(materialize(leaves.where("in_leaf >= needed").drop("needed")), "leaf"))
 
-    learned = materialize(_learned_templates(texts, lines.where("varied"), tree))
+    busy = lines.where(F.col("varied") & (F.col("in_leaf") >= tree.least_documents))
+    learned = materialize(_learned_templates(texts, busy, tree))
     document = F.struct("doc_id", "text_key")
-    lines = lines.join(learned, "shape", "left").withColumn("template", F.coalesce("template", "shape"))
+    # A line counts both for its own shape and for the template learned from it.
+    generalised = busy.join(learned, "shape").withColumn("needed", F.lit(tree.least_documents))
+    lines = lines.withColumn("template", F.col("shape")).unionByName(generalised)
     recurring = (
-        lines.select("template", "doc_id", "text_key")
+        lines.select("template", "needed", "doc_id", "text_key")
         .distinct()
-        .groupBy("template")
+        .groupBy("template", "needed")
         .agg(F.count("*").alias("documents"), F.min(document).alias("first"))
-        .where(F.col("documents") >= tree.least_documents)
+        .where("documents >= needed")
+        .select("template", "first")
     )
     dropped = lines.join(materialize(recurring), "template")
     if keep_first:

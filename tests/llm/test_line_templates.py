@@ -19,6 +19,7 @@ def cleaned_by_hand(texts: dict[int, str], tree: TemplateTree = TemplateTree())
             holders[shape].add(doc_id)
             leaves[len(shape), shape[: tree.leading_tokens]].add(shape)
 
+    long_holders = {shape: ids for shape, ids in holders.items() if len(shape) >= tree.long_tokens}
     for (size, _), shapes in leaves.items():
         enough = max(tree.least_documents, tree.least_leaf_share * sum(len(holders[shape]) for shape in shapes))
         support = Counter(placed for shape in shapes for _ in holders[shape] for placed in enumerate(shape))
@@ -31,7 +32,9 @@ def cleaned_by_hand(texts: dict[int, str], tree: TemplateTree = TemplateTree())
                 holders.update(dict.fromkeys(members, set().union(*(holders[shape] for shape in members))))
 
     def stays(doc_id, line):
-        ids = holders[shape_of(line)]
+        ids, own = holders[shape_of(line)], long_holders.get(shape_of(line), ())
+        if len(own) >= tree.least_documents_if_long and doc_id != min(own):
+            return False
         return len(ids) < tree.least_documents or doc_id == min(ids)
 
     return {doc_id: "\n".join(x for x in text.split("\n") if stays(doc_id, x)) for doc_id, text in texts.items()}
@@ -57,6 +60,16 @@ def test_variable_fields_are_generalised_and_content_is_not(spark, as_if_large):
     assert set(pairs(drop_recurring_lines(docs, keep_first=False), "doc_id", "lines_dropped").values()) == {3}
 
 
+def test_a_long_line_recurs_from_two_documents_on(spark):
+    long, short, alone = prose(1, 50), prose(2, 49), prose(3, 74)
+    texts = {1: f"{long}\n{short}", 2: f"{short}\n{long}", 3: f"{alone}\n{alone}"}
+    # These make a learned template, which is in too few documents, but one of them is also repeated as it is.
+    variants = [f"{prose(4, 60)} {ending}" for ending in "abcdef"]
+    texts |= {4: "\n".join(variants[:5]), 5: "\n".join(variants[4:])}
+    cleaned = drop_recurring_lines(documents(spark, texts.items()))
+    assert pairs(cleaned, "doc_id", "text") == texts | {2: short, 5: variants[5]}
+
+
 def test_odd_rows_and_none(spark, odd_docs, no_docs):
     many_lines = LONG_TEXT[:300_000].replace(" ", "\n")
     rest = {10: "", 11: "\nkept", 12: "\n" + many_lines, 13: "\n", 14: ""}
