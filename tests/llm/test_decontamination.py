@@ -79,10 +79,19 @@ def test_a_long_item_is_found_by_a_quotation_from_anywhere_in_it(spark):
     quoted = {start: item[start : start + 10] for start in (*range(50, 70), 2990)} | {-1: item, -2: item[60:69]}
     docs = documents(spark, [(n, " ".join([prose(n), *words, prose(n + 1)])) for n, words in quoted.items()])
     benchmark = spark.createDataFrame([(1, " ".join(item))], BENCHMARK)
-    leaks = find_leaks(docs, benchmark, LeakSearch(least_extent=0.1, least_cosine=0.1))
+    leaks = find_leaks(docs, benchmark)
     assert pairs(leaks, "doc_id", "item_id").keys() == quoted.keys() - {-2}
 
 
+def test_a_quotation_of_common_words_is_found_for_every_item_that_has_it(spark):
+    common = "ka lo mi tu ren sha po vel ni dor".split()
+    items = [" ".join([prose(n, 14 + n, "bb"), *common, prose(9 + n, 20, "bb")]) for n in range(2)]
+    texts = {n: " ".join([prose(n, n), *common, prose(100 + n, n % 3 * 20)]) for n in range(30)}
+    texts |= {30: " ".join([prose(30), *common[:9]]), 31: " ".join([*common[9:], prose(31)])}
+    report = contamination_report(documents(spark, texts.items()), spark.createDataFrame(enumerate(items), BENCHMARK))
+    assert pairs(report, "doc_id", "n_items") == dict.fromkeys(range(30), 2) | {30: 0, 31: 0}
+
+
 def test_a_loose_match_needs_the_answer(spark):
     question, answer = prose(1, 40), "zebra crossing"
     loose = " ".join("so" if place % 4 == 0 else word for place, word in enumerate(question.split()))
