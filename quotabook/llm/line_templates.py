@@ -5,21 +5,26 @@ sends each line to a leaf by its token count and leading tokens. Within a leaf,
 at its position is a variable field too, so "Posted by Ann in Cooking" becomes "Posted by <*> in <*>".
 Drain reads lines one by one; here the leaves are summarized by counts, which do not depend on any order
 and let a leaf of any size be spread over the cluster. Lines are counted as hashes, and only
-those of busy leaves are fetched again to be compared token by token.
+those of busy leaves are fetched again to be compared token by token. The lines of a learned template leave
+their leaf and the rest is searched again; a leaf too crowded to show any is split by a further token.
 """
 
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotabook.functions.frames import union_all
 from quotabook.llm.tables import settled, text_key, unused_name, with_findings
 from quotabook.llm.texts import (
     Batches,
     Words,
     computed_from,
+    offsets_of,
     places_within,
     readable,
     rows_from,
@@ -31,6 +36,8 @@ from quotabook.sources.scratch import materialize
 _VARIABLE = 0
 _MARKS_A_VALUE = bytes(byte in b"0123456789@/" for byte in range(256))
 _LINES = "doc_id bigint, text_key bigint, line int, leaf bigint, shape bigint, first_in_document boolean, needed int"
+_SHAPE = ("shape", "leaf", "branch", "documents", "least_fixed")
+_FIXED_TOKENS = pa.schema({"shape": pa.int64(), "leaf": pa.int64(), "fixed": pa.list_(pa.int64())})
 
 
 @dataclass(frozen=True)
@@ -40,10 +47,12 @@ class TemplateTree:
     Tokens lie between ASCII white space; one with a digit, `@` or `/` is a value. A line with its values
     masked is a *shape*. A template must keep `least_fixed_share` of its tokens, so a row of figures equals
     only itself. A token or learned template is common if it is in `least_documents` and in `least_leaf_share`
-    of its leaf; a learned template must also keep a token beyond the leading ones.
+    of what is left of its leaf or branch; a learned template must also keep a token beyond the leading ones.
 
     A template recurs if it is in `least_documents`. A line of `long_tokens` or more is not repeated by chance,
     so for its shape `least_documents_if_long` suffice.
+
+    A branch of up to `task_tokens` is searched in one task and a larger one by the cluster, with the same result.
     """
 
     leading_tokens: int = 2
@@ -52,6 +61,7 @@ class TemplateTree:
     least_leaf_share: float = 0.2
     long_tokens: int = 50
     least_documents_if_long: int = 2
+    task_tokens: int = 2**19
 
     def lines(self, slices: Batches) -> Batches:
         """The `leaf` and `shape` of every line that is not blank, and the documents `needed` for that to recur."""
@@ -61,6 +71,50 @@ class TemplateTree:
         words = Words.between_blanks(lines)
         return pa.ListArray.from_arrays(words.offsets, self._masked(words, words.offsets).view(np.int64))
 
+    def templates(self, branches: Batches) -> Batches:
+        """The `fixed` tokens of each shape that has a template, from rows that hold all `shapes` of a branch."""
+        for batch in branches:
+            shapes, found = batch["shapes"].flatten(), []
+            names, documents = (shapes.field(name).to_numpy() for name in ("shape", "documents"))
+            tokens = shapes.field("tokens")
+            offsets = offsets_of(batch["shapes"].value_lengths().to_numpy())
+            for row, branch in enumerate(batch.select(["leaf", "least_fixed"]).to_pylist()):
+                start, end = offsets[row : row + 2].tolist()
+                table = tokens[start:end].flatten().to_numpy().reshape(end - start, -1)
+                for members, fixed in self._search(table, documents[start:end], branch["least_fixed"]):
+                    found += (branch | {"shape": name, "fixed": fixed} for name in names[start + members])
+            yield pa.RecordBatch.from_pylist(found, _FIXED_TOKENS)
+
+    def _search(self, tokens: np.ndarray, documents: np.ndarray, least_fixed: float) -> Iterator[tuple]:
+        """The rows and the tokens of each template, by the passes of `_proposed_templates` and `_judged_templates`."""
+        placed = tokens + np.arange(tokens.shape[1])
+        branches = [np.arange(len(tokens))]
+        while branches:
+            rows = branches.pop()
+            total = documents[rows].sum()
+            if total < self.least_documents:
+                continue
+            enough = max(self.least_documents, self.least_leaf_share * total)
+            kinds = np.unique(placed[rows].ravel(), return_inverse=True)[1]
+            support = np.bincount(kinds, np.repeat(documents[rows], tokens.shape[1]))[kinds].reshape(len(rows), -1)
+            support[tokens[rows] == _VARIABLE] = 0
+            viable = (support >= self.least_documents).sum(axis=1) >= least_fixed
+            rows, support = rows[viable], support[viable]
+            if not len(rows):
+                continue
+            common, proposals = tokens[rows] * (support >= enough), defaultdict(list)
+            for member in np.flatnonzero(np.count_nonzero(common, axis=1) >= least_fixed):
+                proposals[common[member].tobytes()].append(member)
+            if accepted := [members for members in proposals.values() if documents[rows[members]].sum() >= enough]:
+                yield from ((rows[members], common[members[0]]) for members in accepted)
+                branches.append(np.delete(rows, np.concatenate(accepted)))
+            elif (support[0] == total).sum() >= least_fixed:
+                yield rows, tokens[rows[0]] * (support[0] == total)
+            else:
+                further = placed[rows, (support * (support < total)).argmax(axis=1)]
+                order = np.argsort(further)
+                branches += np.split(rows[order], np.flatnonzero(np.diff(further[order])) + 1)
+
     def _lines_of(self, docs: pa.RecordBatch) -> pa.RecordBatch:
         words = Words.between_blanks(docs["text"])
         line_starts = np.append(0, np.flatnonzero(words.joined.data == ord("\n")) + 1)
@@ -164,14 +218,13 @@ def drop_recurring_lines(
 
 
 def _learned_templates(texts: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The `template` of each `shape` that has one in common with enough of its leaf."""
-    enough = F.greatest(F.lit(tree.least_documents), tree.least_leaf_share * F.col("in_leaf"))
-    shapes = lines.groupBy("shape", "leaf", "in_leaf").agg(
+    """The `template` of each `shape` that has one in common with enough others of its leaf."""
+    shapes = lines.groupBy("shape", "leaf").agg(
         F.count_if("first_in_document").alias("documents"),
         F.min(F.struct("doc_id", "text_key", "line")).alias("example"),
     )
     wanted = shapes.groupBy("example.doc_id", "example.text_key").agg(
-        F.collect_list(F.struct("example.line", "shape", "leaf", "in_leaf", "documents")).alias("shapes")
+        F.collect_list(F.struct("example.line", "shape", "leaf", "documents")).alias("shapes")
     )
 
     def with_texts(all_lines):
@@ -184,25 +237,94 @@ def _learned_templates(texts: DataFrame, lines: DataFrame, tree: TemplateTree) -
         .dropDuplicates(["shape"])
     )
     tokens = computed_from("text", tree.tokens, "array<bigint>")
-    shapes = materialize(examples.withColumn("tokens", tokens).drop("text"))
+    least_fixed = F.greatest(F.lit(tree.leading_tokens + 1), tree.least_fixed_share * F.size("tokens"))
+    # A branch is a part of a leaf that is searched by itself, and at first the whole leaf.
+    shapes = materialize(
+        examples.withColumn("tokens", tokens)
+        .withColumns({"branch": F.col("leaf"), "least_fixed": least_fixed})
+        .select(*_SHAPE, "tokens")
+    )
+
+    # Every pass takes lines out of a branch or splits it, so in the end no shape is left.
+    learned = []
+    while True:
+        sizes = shapes.groupBy("branch").agg(F.sum(F.size("tokens")).alias("size"))
+        large = materialize(sizes.where(F.col("size") > tree.task_tokens))
+        learned.append(_templates_by_task(shapes.join(large, "branch", "anti"), tree))
+        if large.isEmpty():
+            return union_all(learned)
+        proposed = materialize(_proposed_templates(shapes.join(large, "branch", "semi"), tree))
+        judged = materialize(_judged_templates(proposed, tree))
+        learned.append(judged.where("template IS NOT NULL").select("shape", "template"))
+        shapes = judged.where("template IS NULL")
+
 
-    # A position has at most 1 / least_leaf_share common tokens, so a leaf's list of them is short.
-    common = (
-        shapes.select("leaf", "in_leaf", "documents", F.posexplode("tokens").alias("position", "token"))
+def _templates_by_task(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The `template` of each `shape` that has one, in branches small enough to be searched to the end in a task."""
+    members = F.collect_list(F.struct("shape", "documents", "tokens")).alias("shapes")
+    branches = shapes.groupBy("branch", "leaf", "least_fixed").agg(members)
+    found = branches.mapInArrow(tree.templates, "shape bigint, leaf bigint, fixed array<bigint>")
+    nothing = F.lit(0).cast("bigint")
+    placed = F.transform("fixed", lambda token, position: F.when(token != _VARIABLE, F.xxhash64(position, token)))
+    combined = F.aggregate(F.array_compact(placed), nothing, lambda so_far, token: so_far.bitwiseXOR(token))
+    return found.select("shape", F.xxhash64("leaf", combined).alias("template"))
+
+
+def _enough(tree: TemplateTree) -> Column:
+    return F.greatest(F.lit(tree.least_documents), tree.least_leaf_share * F.col("in_branch"))
+
+
+def _proposed_templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The shapes that have enough tokens in `least_documents` of their branch to make a template.
+
+    `common` is the template of a shape's common tokens and `shared` that of the tokens which the whole branch has,
+    if those are enough. `further` is the most frequent of its tokens that only a part of the branch has.
+    """
+    tokens = (
+        shapes.select(*_SHAPE, F.posexplode("tokens").alias("position", "token"))
         .where(F.col("token") != _VARIABLE)
-        .groupBy("leaf", "in_leaf", F.xxhash64("position", "token").alias("placed"))
-        .agg(F.sum("documents").alias("documents"))
-        .where(F.col("documents") >= enough)
-        .groupBy("leaf")
-        .agg(F.collect_list("placed").alias("common"))
+        .withColumn("placed", F.xxhash64("position", "token"))
     )
-    fixed = F.array_intersect(F.transform("tokens", lambda token, position: F.xxhash64(position, token)), "common")
-    least_fixed = F.greatest(F.lit(tree.leading_tokens + 1), tree.least_fixed_share * F.size("tokens"))
-    generalised = materialize(
-        shapes.join(materialize(common), "leaf")
-        .where(F.size(fixed) >= least_fixed)
-        .select("shape", "in_leaf", "documents", F.xxhash64("leaf", fixed).alias("template"))
+    frequent = materialize(
+        tokens.groupBy("branch", "placed")
+        .agg(F.sum("documents").alias("support"))
+        .where(F.col("support") >= tree.least_documents)
+        .join(shapes.groupBy("branch").agg(F.sum("documents").alias("in_branch")), "branch")
+    )
+    support, placed = F.col("support"), F.col("placed")
+
+    def template_of(fixed: Column) -> Column:
+        return F.when(F.count_if(fixed) >= F.col("least_fixed"), F.xxhash64("leaf", F.bit_xor(F.when(fixed, placed))))
+
+    further = F.max(F.when(support < F.col("in_branch"), F.struct(support, -F.col("position"), placed)))
+    return (
+        tokens.join(frequent, ["branch", "placed"])
+        .groupBy(*_SHAPE, "in_branch")
+        .agg(
+            F.count("*").alias("frequent"),
+            template_of(support >= _enough(tree)).alias("common"),
+            template_of(support == F.col("in_branch")).alias("shared"),
+            further["placed"].alias("further"),
+        )
+        .where("frequent >= least_fixed")
+        .join(shapes.select("shape", "tokens").hint("merge"), "shape")
     )
-    templates = generalised.groupBy("template", "in_leaf").agg(F.sum("documents").alias("documents"))
-    accepted = materialize(templates.where(F.col("documents") >= enough).select("template"))
-    return generalised.join(accepted, "template").select("shape", "template")
+
+
+def _judged_templates(proposed: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each shape with its accepted `template`, or with none and the `branch` in which the search goes on."""
+    # A pass accepts at most 1 / least_leaf_share templates in a branch, so their list is short.
+    accepted = materialize(
+        proposed.where("common IS NOT NULL")
+        .groupBy("branch", "in_branch", "common")
+        .agg(F.sum("documents").alias("documents"))
+        .where(F.col("documents") >= _enough(tree))
+        .groupBy("branch")
+        .agg(F.collect_list("common").alias("accepted"))
+    )
+    crowded, common = F.isnull("accepted"), F.col("common")
+    changes = {
+        "template": F.when(crowded, F.col("shared")).when(F.array_contains("accepted", common), common),
+        "branch": F.when(crowded, F.xxhash64("branch", "further")).otherwise(F.col("branch")),
+    }
+    return proposed.join(accepted, "branch", "left").withColumns(changes).select(*_SHAPE, "tokens", "template")

@@ -1,6 +1,8 @@
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from quotabook.llm import queries
 from quotabook.llm.line_templates import TemplateTree, drop_recurring_lines
 from tests.comparing import assert_same_rows, pairs, rows_of
@@ -19,17 +21,33 @@ def cleaned_by_hand(texts: dict[int, str], tree: TemplateTree = TemplateTree())
             holders[shape].add(doc_id)
             leaves[len(shape), shape[: tree.leading_tokens]].add(shape)
 
+    def learn(shapes, least_fixed):
+        total = sum(len(holders[shape]) for shape in shapes)
+        enough = max(tree.least_documents, tree.least_leaf_share * total)
+        support = Counter(placed for shape in shapes for _ in holders[shape] for placed in enumerate(shape))
+
+        def fixed(shape, bar):
+            return tuple(p for p in enumerate(shape) if p[1] and support[p] >= bar)
+
+        shapes = [shape for shape in shapes if len(fixed(shape, tree.least_documents)) >= least_fixed]
+        common = {shape: fixed(shape, enough) for shape in shapes}
+        counts = Counter(common[shape] for shape in shapes for _ in holders[shape])
+        if found := {shape: t for shape, t in common.items() if len(t) >= least_fixed and counts[t] >= enough}:
+            return found | learn(common.keys() - found.keys(), least_fixed)
+        if all(len(fixed(shape, total)) >= least_fixed for shape in shapes):
+            return {shape: fixed(shape, total) for shape in shapes}
+        branches = defaultdict(list)
+        for shape in shapes:
+            branches[max((p for p in fixed(shape, 1) if support[p] < total), key=support.get)].append(shape)
+        return {shape: t for branch in branches.values() for shape, t in learn(branch, least_fixed).items()}
+
     long_holders = {shape: ids for shape, ids in holders.items() if len(shape) >= tree.long_tokens}
     for (size, _), shapes in leaves.items():
-        enough = max(tree.least_documents, tree.least_leaf_share * sum(len(holders[shape]) for shape in shapes))
-        support = Counter(placed for shape in shapes for _ in holders[shape] for placed in enumerate(shape))
         templates = defaultdict(list)
-        for shape in shapes:
-            templates[tuple(p for p in enumerate(shape) if p[1] and support[p] >= enough)].append(shape)
-        for fixed, members in templates.items():
-            long_enough = len(fixed) >= max(tree.leading_tokens + 1, tree.least_fixed_share * size)
-            if long_enough and sum(len(holders[shape]) for shape in members) >= enough:
-                holders.update(dict.fromkeys(members, set().union(*(holders[shape] for shape in members))))
+        for shape, template in learn(shapes, max(tree.leading_tokens + 1, tree.least_fixed_share * size)).items():
+            templates[template].append(shape)
+        for members in templates.values():
+            holders.update(dict.fromkeys(members, set().union(*(holders[shape] for shape in members))))
 
     def stays(doc_id, line):
         ids, own = holders[shape_of(line)], long_holders.get(shape_of(line), ())
@@ -70,6 +88,19 @@ def test_a_long_line_recurs_from_two_documents_on(spark):
     assert pairs(cleaned, "doc_id", "text") == texts | {2: short, 5: variants[5]}
 
 
+@pytest.mark.parametrize("tree", [TemplateTree(), TemplateTree(task_tokens=0)], ids=["in a task", "by the cluster"])
+def test_templates_are_learned_beside_a_hot_line_and_in_a_crowded_leaf(spark, tree):
+    def name(number):
+        return "".join("abcdefghij"[int(digit)] for digit in str(number))
+
+    texts = dict.fromkeys(range(100), "Posted by admin in News")
+    texts |= {n: f"Posted by {name(n)} on {name(n)}ing" for n in range(100, 105)}
+    texts |= {n: f"Filed under {name(n)} {name(n // 5)} {name(n)}ing" for n in range(200, 260)}
+    content = {n: f"Filed under {name(n)} {name(n)} {name(n)}" for n in range(300, 320)}
+    cleaned = drop_recurring_lines(documents(spark, (texts | content).items()), tree)
+    assert pairs(cleaned.where("text != ''"), "doc_id", "text").keys() == {0, 100, *range(200, 260, 5), *content}
+
+
 def test_odd_rows_and_none(spark, odd_docs, no_docs):
     many_lines = LONG_TEXT[:300_000].replace(" ", "\n")
     rest = {10: "", 11: "\nkept", 12: "\n" + many_lines, 13: "\n", 14: ""}
