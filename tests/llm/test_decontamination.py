@@ -92,6 +92,16 @@ def test_a_quotation_of_common_words_is_found_for_every_item_that_has_it(spark):
     assert pairs(report, "doc_id", "n_items") == dict.fromkeys(range(30), 2) | {30: 0, 31: 0}
 
 
+def test_items_of_few_words_are_matched_whole(spark):
+    # The questions and answers are made up for the test.
+    items = [(1, "Capital of Veldor?", "Shapo"), (2, "河的北边有几座桥，哪一座最长", None), (3, "2 + 2?", "4"), (4, "?", None)]
+    leaking = {1: f"{prose(1)} CAPITAL of veldor:\nshapo. {prose(2)}", 2: "请问河的北边有几座桥哪一座最长呢", 3: "Sums\n2+2\n= 4"}
+    clean = ["Capital of Veldor? Shapoki", "Capital of Veldor?", "Shapo", "河的北边有几座桥", "rows 2, 2, 4 and 5", "?", None]
+    docs = documents(spark, [*leaking.items(), *enumerate(clean, 10)]).coalesce(1)
+    leaks = find_leaks(docs, spark.createDataFrame(items, f"{BENCHMARK}, answer string"))
+    assert sorted((leak["doc_id"], leak["item_id"]) for leak in rows_of(leaks)) == [(1, 1), (2, 2), (3, 3)]
+
+
 def test_a_loose_match_needs_the_answer(spark):
     question, answer = prose(1, 40), "zebra crossing"
     loose = " ".join("so" if place % 4 == 0 else word for place, word in enumerate(question.split()))
