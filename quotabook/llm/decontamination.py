@@ -1,8 +1,8 @@
 """Finding benchmark items in a corpus, word for word or paraphrased, by latent semantic retrieval.
 
 1. Term weights are counted over the whole corpus.
-2. A randomised SVD is fitted to the benchmark's passages and, for how words go together, a bounded sample of
-   the corpus's. The benchmark weighs most, because it is its passages that must stay distinct.
+2. A randomised SVD is fitted to the benchmark's passages and, for how words go together, every passage of
+   the corpus. The benchmark weighs most, because it is its passages that must stay distinct.
 3. Every passage of every document is folded into that space and compared with the benchmark's by cosine.
    Common words weigh too little there, so passages that share a hashed run of words are hits as well.
 4. Around each hit, the longest common subsequence of words and the presence of the answer decide.
@@ -24,13 +24,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotabook.functions.frames import union_all
-from quotabook.llm.latent_space import PASSAGE_WORDS, LatentSpace, Passages, fit_latent_space, term_weights, terms_of
+from quotabook.llm.latent_space import (
+    PASSAGE_WORDS,
+    CorpusAxes,
+    LatentSpace,
+    Passages,
+    corpus_axes,
+    fit_latent_space,
+    term_weights,
+    terms_of,
+)
 from quotabook.llm.tables import settled, text_key, unused_name, with_findings
 from quotabook.llm.texts import Batches, Words, offsets_of, places_within, readable, rows_from, sums_within
 from quotabook.sources.scratch import materialize
 
 _SCORES = ("cosine", "lcs_share", "answer_share")
-_EXCERPT_CHARS = 600
 _PRESENCE_COLUMNS = 2048
 _WORD_PAIRS_AT_ONCE = 2**24
 _RUN_BUCKET_BITS = 20
@@ -52,9 +60,9 @@ class LeakSearch:
     where all its letters and digits stand in a row. If those take under 16 bytes, any text may have them by chance,
     so they must also have their lines to themselves.
 
-    The space is fitted to excerpts of at most `sample_documents`, weighing `sample_weight` times as much as
-    a block of the benchmark, which has about `block_chars` characters. A scan carries `blocks_per_scan` of them,
-    of about 15 MB each by default.
+    The space is fitted to the whole corpus, weighing at most `corpus_weight` times as much as a block of the
+    benchmark, which has about `block_chars` characters. A scan carries `blocks_per_scan` of them, of about 15 MB
+    each by default.
     """
 
     least_cosine: float = 0.4
@@ -67,8 +75,7 @@ class LeakSearch:
     least_words: int = 8
     dimensions: int = 128
     columns: int = 2**14
-    sample_documents: int = 512
-    sample_weight: float = 0.25
+    corpus_weight: float = 0.25
     block_chars: int = 100_000
     blocks_per_scan: int = 8
 
@@ -359,8 +366,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     found = [no_leaks]
     indexes = (_ShortItems(block.toArrow()) for block in blocks(short=True))
     if chars.get(False):
-        weights, sample = term_weights(docs), materialize(_excerpts(texts, search.sample_documents))
-        indexes = chain(indexes, (_indexed(block, sample, weights, search) for block in blocks(short=False)))
+        weights = term_weights(docs)
+        corpus = corpus_axes(docs, weights, search.dimensions, search.columns)
+        indexes = chain(indexes, (_indexed(block, corpus, weights, search) for block in blocks(short=False)))
     for together in batched(indexes, search.blocks_per_scan):
         scan = partial(_leaks_of, together, search)
         found.append(materialize(rows_from(texts, scan, no_leaks.schema.simpleString())))
@@ -404,16 +412,10 @@ def _leaks_of(indexes: Sequence[_Index], search: LeakSearch, slices: Batches) ->
             yield from index.leaks(part)
 
 
-def _excerpts(texts: DataFrame, count: int) -> DataFrame:
-    """An excerpt each of at most `count` different texts, chosen by their hashes."""
-    start = F.pmod(F.shiftright("text_key", 20), F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1)))
-    excerpts = texts.select("text_key", F.substring("text", start + 1, _EXCERPT_CHARS).alias("text"))
-    return excerpts.groupBy(F.pmod("text_key", count)).agg(F.min_by("text", "text_key").alias("text")).select("text")
-
-
-def _indexed(block: DataFrame, sample: DataFrame, weights: np.ndarray, search: LeakSearch) -> _Index:
+def _indexed(block: DataFrame, corpus: CorpusAxes, weights: np.ndarray, search: LeakSearch) -> _Index:
     items = block.orderBy("text", "item_id").toArrow()
-    block_chars = sum(map(len, items["text"].to_pylist()))
-    sample_weight = search.sample_weight * min(block_chars / (search.sample_documents * _EXCERPT_CHARS), 1)
-    fitted = block.select("text", F.lit(1.0).alias("weight")).union(sample.withColumn("weight", F.lit(sample_weight)))
-    return _Index(items, fit_latent_space(fitted, weights, search.dimensions, search.columns), search)
+    words = Words.alphanumeric(items["text"])
+    background = corpus.weighing(search.corpus_weight, len(Passages.of(terms_of(words.hashes()), words.per_text).text))
+    fitted = block.select("text", F.lit(1.0).alias("weight"))
+    space = fit_latent_space(fitted, weights, search.dimensions, search.columns, background=background)
+    return _Index(items, space, search)

@@ -20,9 +20,16 @@ TERM_BUCKETS = 2**20
 
 _CELLS = "cell bigint, value bigint"
 _CELLS_AT_ONCE = 2**17
+_STRIPS = "start bigint, cells binary"
+_STRIP_CELLS = 2**13
 _OVERSAMPLING = 8
+# A smaller share of the largest eigenvalue is lost in single precision.
+_LEAST_EIGENVALUE = 1e-6
 _PASSAGES_AT_ONCE = 512
+_PASSAGES_PER_PRODUCT = 2**14
 _BLOCKS_IN_CACHE = 96
+# Longer sums drift in single precision.
+_TERMS_PER_SUM = 128
 # Partial products are summed as integers, whose sum does not depend on the order in which tasks finish.
 _FIXED_POINT = 2**24
 
@@ -60,10 +67,10 @@ class LatentSpace:
     term_weights: np.ndarray
     basis: np.ndarray
 
-    def vectors(self, passages: Passages) -> Iterator[tuple[int, np.ndarray]]:
+    def vectors(self, passages: Passages, at_once: int = _PASSAGES_AT_ONCE) -> Iterator[tuple[int, np.ndarray]]:
         """The passages' coordinates, a bounded number at a time, each time with the number of the first."""
-        for first in range(0, len(passages.text), _PASSAGES_AT_ONCE):
-            starts = passages.first_block[first : first + _PASSAGES_AT_ONCE]
+        for first in range(0, len(passages.text), at_once):
+            starts = passages.first_block[first : first + at_once]
             blocks = passages.blocks[starts[0] : starts[-1] + 2]
             parts = range(0, len(blocks), _BLOCKS_IN_CACHE)
             halves = np.concatenate([self._projected(blocks[part : part + _BLOCKS_IN_CACHE]) for part in parts])
@@ -73,21 +80,66 @@ class LatentSpace:
         return (self.term_weights[blocks][:, None, :] @ self.basis.take(blocks % len(self.basis), axis=0))[:, 0]
 
     def gram_products(self, slices: Batches) -> Batches:
-        """A task's share of AᵀA times the basis, A holding each passage at unit length times its text's `weight`."""
-        product = np.zeros(self.basis.shape)
+        """A task's share of AᵀA times the basis, A holding each passage at unit length times its text's `weight`.
+
+        One further cell counts the passages.
+        """
+        cells = np.zeros(self.basis.size + 1)
+        product = cells[:-1].reshape(self.basis.shape)
         for texts in slices:
             words = Words.alphanumeric(texts["text"])
             passages = Passages.of(terms_of(words.hashes()), words.per_text)
-            terms = passages.terms()
-            values = self.term_weights[terms]
-            scales = texts["weight"].to_numpy()[passages.text] / np.square(values).sum(axis=1)
-            for first, vectors in self.vectors(passages):
+            weights = texts["weight"].to_numpy().astype(np.float32)[passages.text]
+            cells[-1] += len(weights)
+            for first, vectors in self.vectors(passages, _PASSAGES_PER_PRODUCT):
                 some = slice(first, first + len(vectors))
-                columns, which = np.unique(terms[some] % len(self.basis), return_inverse=True)
-                dense = np.zeros((len(columns), len(vectors)), np.float32)
-                np.add.at(dense, (which, np.arange(len(vectors))[:, None]), values[some] * scales[some, None])
-                product[columns] += dense @ vectors
-        yield from _filled_cells(product.ravel(), _FIXED_POINT)
+                starts = passages.first_block[some]
+                blocks, starts = passages.blocks[starts[0] : starts[-1] + 2], starts - starts[0]
+                squares = np.square(self.term_weights[blocks]).sum(axis=1)
+                vectors *= (weights[some] / (squares[starts] + squares[starts + 1]))[:, None]
+                # A block's words are in the passage that it opens and in the one before.
+                opened = np.zeros((len(blocks) + 1, vectors.shape[1]), np.float32)
+                opened[starts + 1] = vectors
+                self._add_by_column(product, blocks.ravel(), opened[1:] + opened[:-1])
+        yield from _filled_strips(cells)
+
+    def _add_by_column(self, product: np.ndarray, terms: np.ndarray, per_block: np.ndarray) -> None:
+        """Add each term's weight times its block's vector to the row of the term's column."""
+        places = np.flatnonzero(terms > 0)
+        columns = (terms[places] % len(product)).astype(np.min_scalar_type(len(product)))
+        places, counts = places[np.argsort(columns, kind="stable")], np.bincount(columns)
+        values, blocks, offsets = self.term_weights.take(terms[places]), places // BLOCK_WORDS, offsets_of(counts)
+
+        def sums(firsts: np.ndarray, count: int) -> Iterator[tuple[slice, np.ndarray]]:
+            own, step = firsts[:, None] + np.arange(count), _BLOCKS_IN_CACHE * BLOCK_WORDS // count
+            own_values, own_blocks = values[own][:, None, :], blocks[own]
+            for some in (slice(start, start + step) for start in range(0, len(firsts), step)):
+                vectors = per_block.take(own_blocks[some], axis=0)
+                yield some, (own_values[some] @ vectors if count > 1 else own_values[some] * vectors)[:, 0]
+
+        # Sums of equally many terms make one stack of matrix products.
+        rests, rest_sums = counts % _TERMS_PER_SUM, np.zeros(product.shape, np.float32)
+        for count in np.unique(rests[rests > 0]).tolist():
+            alike = np.flatnonzero(rests == count)
+            for some, found in sums(offsets[alike], count):
+                rest_sums[alike[some]] = found
+        product += rest_sums
+        for column in np.flatnonzero(counts > rests).tolist():
+            firsts = np.arange(offsets[column] + rests[column], offsets[column + 1], _TERMS_PER_SUM)
+            for _, found in sums(firsts, _TERMS_PER_SUM):
+                product[column] += found.sum(axis=0)
+
+
+@dataclass(frozen=True)
+class CorpusAxes:
+    """The right singular vectors of all of a corpus's `passages`, each times its singular value."""
+
+    axes: np.ndarray
+    passages: int
+
+    def weighing(self, weight: float, passages: int) -> np.ndarray:
+        """The axes, scaled so that the corpus counts as at most so many `passages` of that `weight`."""
+        return self.axes * (weight * min(passages / max(self.passages, 1), 1)) ** 0.5
 
 
 def terms_of(hashes: np.ndarray) -> np.ndarray:
@@ -104,20 +156,33 @@ def term_weights(docs: DataFrame) -> np.ndarray:
     return (weights * np.random.default_rng(0).choice([-1, 1], TERM_BUCKETS)).astype(np.float32)
 
 
+def corpus_axes(docs: DataFrame, weights: np.ndarray, dimensions: int, columns: int) -> CorpusAxes:
+    """A randomised SVD of every passage of `docs` in one pass, by Nyström's method (Tropp and others, 2017)."""
+    space = _random_space(weights, dimensions, columns)
+    product, passages = _gram_product(docs.select(readable("text").alias("text"), F.lit(1.0).alias("weight")), space)
+    values, vectors = np.linalg.eigh(space.basis.T @ product)
+    kept = values > _LEAST_EIGENVALUE * values[-1]
+    return CorpusAxes((product @ (vectors[:, kept] / np.sqrt(values[kept]))).astype(np.float32), passages)
+
+
 def fit_latent_space(
-    texts: DataFrame, weights: np.ndarray, dimensions: int, columns: int, power_passes: int = 1
+    texts: DataFrame,
+    weights: np.ndarray,
+    dimensions: int,
+    columns: int,
+    power_passes: int = 1,
+    background: np.ndarray | None = None,
 ) -> LatentSpace:
     """The leading right singular vectors of the passages of `texts`, which has `text` and `weight`.
 
     The passages stay on the executors and are read `power_passes` + 2 times. Only matrices of `columns` by
-    about `dimensions` are factorised here.
+    about `dimensions` are factorised here. `background` holds the axes of further passages to be fitted with them.
     """
-    start = np.random.default_rng(0).standard_normal((columns, dimensions + _OVERSAMPLING), np.float32)
-    space = LatentSpace(weights, start)
+    space = _random_space(weights, dimensions, columns)
 
     def times_gram() -> np.ndarray:
-        partial = rows_from(texts, space.gram_products, _CELLS)
-        return (_summed(partial, start.size) / _FIXED_POINT).astype(np.float32).reshape(start.shape)
+        product = _gram_product(texts, space)[0].astype(np.float32)
+        return product if background is None else product + background @ (background.T @ space.basis)
 
     for _ in range(power_passes + 1):
         space = replace(space, basis=np.ascontiguousarray(np.linalg.qr(times_gram()).Q))
@@ -125,6 +190,36 @@ def fit_latent_space(
     return replace(space, basis=space.basis @ rotation[:, ::-1][:, :dimensions])
 
 
+def _random_space(weights: np.ndarray, dimensions: int, columns: int) -> LatentSpace:
+    shape = columns, dimensions + _OVERSAMPLING
+    return LatentSpace(weights, np.random.default_rng(0).standard_normal(shape, np.float32))
+
+
+def _gram_product(texts: DataFrame, space: LatentSpace) -> tuple[np.ndarray, int]:
+    """The tasks' `gram_products`, added up on the cluster, and the number of passages."""
+    strips = rows_from(texts, space.gram_products, _STRIPS).repartition("start").mapInArrow(_added_strips, _STRIPS)
+    cells = np.zeros(space.basis.size + 1)
+    for strip in strips.toArrow().to_pylist():
+        cells[strip["start"] : strip["start"] + _STRIP_CELLS] = np.frombuffer(strip["cells"], "<i8") / _FIXED_POINT
+    return cells[:-1].reshape(space.basis.shape), int(cells[-1])
+
+
+def _filled_strips(vector: np.ndarray) -> Batches:
+    """A dense vector in strips, since a row for each cell would cost more to shuffle than to compute."""
+    for start in range(0, len(vector), _STRIP_CELLS):
+        if (cells := vector[start : start + _STRIP_CELLS]).any():
+            yield pa.record_batch({"start": [start], "cells": [cells.astype("<f4").tobytes()]})
+
+
+def _added_strips(batches: Batches) -> Batches:
+    sums: dict[int, np.ndarray] = {}
+    for strip in (strip for batch in batches for strip in batch.to_pylist()):
+        cells = np.rint(np.frombuffer(strip["cells"], "<f4") * _FIXED_POINT).astype("<i8")
+        sums[strip["start"]] = sums.get(strip["start"], 0) + cells
+    for start, cells in sums.items():
+        yield pa.record_batch({"start": [start], "cells": [cells.tobytes()]})
+
+
 def _document_counts(slices: Batches) -> Batches:
     """In how many of a task's documents each term occurs. Term 0 counts the documents."""
     counts = np.zeros(TERM_BUCKETS, np.int64)

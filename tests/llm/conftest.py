@@ -1,6 +1,13 @@
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from quotabook.llm import decontamination
+from quotabook.llm.latent_space import fit_latent_space, terms_of
+from quotabook.llm.texts import Words
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
 
 
@@ -14,3 +21,21 @@ def odd_docs(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> D
 @pytest.fixture(scope="session")
 def no_docs(odd_docs: DataFrame) -> DataFrame:
     return odd_docs.where("n_chars < 0")
+
+
+@pytest.fixture
+def share_in_space(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], float]:
+    """How much of a passage's length lies in the latent space that the leak search fitted last."""
+    spaces = []
+
+    def fit_and_keep(*arguments, **options):
+        spaces.append(fit_latent_space(*arguments, **options))
+        return spaces[-1]
+
+    def share(passage: str) -> float:
+        space, terms = spaces[-1], terms_of(Words.alphanumeric(pa.array([passage])).hashes())
+        vector = np.bincount(terms % len(space.basis), space.term_weights[terms], len(space.basis))
+        return np.linalg.norm(vector @ space.basis) / np.linalg.norm(vector)
+
+    monkeypatch.setattr(decontamination, "fit_latent_space", fit_and_keep)
+    return share

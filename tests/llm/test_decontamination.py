@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotabook.llm import queries
 from quotabook.llm.decontamination import LeakSearch, contamination_report, decontaminate, find_leaks
-from quotabook.llm.latent_space import Passages, fit_latent_space, term_weights, terms_of
+from quotabook.llm.latent_space import Passages, corpus_axes, fit_latent_space, term_weights, terms_of
 from quotabook.llm.texts import Words
 from tests.comparing import assert_same_rows, pairs, rows_of
 from tests.llm.corpus import LONG_TEXT, documents, edited, prose, with_clashing_columns
@@ -129,6 +129,28 @@ def test_the_randomised_basis_is_nearly_the_best(spark):
     assert np.square(matrix @ basis).sum() > 0.99 * best
 
 
+def test_every_document_shapes_the_space(spark, share_in_space):
+    rare = [prose(number, 20, "bb") for number in range(60)]
+    texts = rare + [prose(1, 20) + "!" * number for number in range(2000)]
+    find_leaks(documents(spark, enumerate(texts)), spark.createDataFrame([(1, prose(500, 30))], BENCHMARK))
+    assert min(map(share_in_space, rare)) > 0.99
+
+
+def test_the_axes_of_a_corpus_of_few_topics_give_its_exact_gram_matrix(spark):
+    columns = 256
+    texts = [prose(number % 8, 5 + 9 * (number % 8)) for number in range(900)] + [f"{prose(9, 12)} " * 9000, "", "?"]
+    docs = documents(spark, enumerate([*texts, None]))
+    weights = term_weights(docs)
+    corpus = corpus_axes(docs, weights, 64, columns)
+
+    words = Words.alphanumeric(pa.array(texts))
+    terms = Passages.of(terms_of(words.hashes()), words.per_text).terms()
+    values = weights[terms] / np.linalg.norm(weights[terms], axis=1, keepdims=True)
+    matrix = np.array([np.bincount(row % columns, own, columns) for row, own in zip(terms, values)])
+    assert corpus.passages == len(matrix)
+    assert np.allclose(corpus.axes @ corpus.axes.T, matrix.T @ matrix, rtol=1e-4, atol=0.01)
+
+
 def test_odd_rows_and_odd_items(spark, odd_docs, as_if_large):
     item = prose(500, 30)
     benchmark = spark.createDataFrame([(None, item), (1, item), (1, item), (2, None), (3, ""), (4, "ka lo")], BENCHMARK)
