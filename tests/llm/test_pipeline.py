@@ -34,6 +34,13 @@ def test_each_stage_takes_out_what_it_is_for(spark, folder):
     assert all(row["n_chars"] == len(row["text"]) for row in mix)
 
 
+def test_the_leak_search_learns_from_both_ends_of_a_long_text(spark, folder, share_in_space):
+    opening, closing = prose(1, 24, "bb"), prose(2, 24, "cc")
+    docs = documents(spark, [(1, f"{opening} {'ka ' * 2400}{closing}"), (2, ITEM)])
+    assert [row["doc_id"] for row in rows_of(corpus_pipeline.remove_benchmark_leaks(spark, docs, folder))] == [1]
+    assert min(share_in_space(opening), share_in_space(closing)) > 0.99
+
+
 def test_odd_rows(spark, folder, odd_docs):
     odd_docs.write.parquet(f"{folder}/documents.parquet")
     mix = corpus_pipeline.run(spark, folder)
