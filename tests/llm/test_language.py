@@ -1,10 +1,13 @@
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from quotabook.llm import queries
 from quotabook.llm.language import STRETCH_BYTES, CrossParser, keep_identified, learn_languages
+from quotabook.llm.phrase_counts import COMMON_SHARE
 from tests.comparing import rows_of
 from tests.llm.corpus import SYLLABLES, documents, prose
 
@@ -90,3 +93,42 @@ def test_nothing_is_identified_without_labels(spark, odd_docs, no_docs):
     assert verdicts(spark, ignorant, [prose(1)]) == [{"language": "und", "score": 0, "phrase_bytes": 1}]
     assert keep_identified(odd_docs, ignorant).isEmpty()
     assert keep_identified(no_docs, ignorant).isEmpty()
+
+
+def test_learning_from_whole_texts_equals_counting_every_place(spark):
+    rows = [(seed, prose(seed, 100, lang), lang) for lang in SYLLABLES for seed in range(200)]
+    rows += [(200, "xy", lang) for lang in SYLLABLES]
+    texts = [f"{prose(300, 12, lang)} xy {prose(301, 3)}" for lang in SYLLABLES]
+
+    def bits(lang, text):
+        words = [f"{word} " for _, known, label in rows if label == lang for word in known.split()]
+        places = Counter(word[start : start + 8] for word in map(str.encode, words) for start in range(len(word)))
+        counts, longest_at = Counter(), Counter()
+        for rest, count in places.items():
+            counts.update({rest[: end + 1]: count for end in range(len(rest))})
+        common = {key for key, count in counts.items() if len(key) == 1 or count >= COMMON_SHARE * places.total()}
+        assert len(common) < len(counts)
+
+        def longest(rest):
+            return next((rest[:size] for size in range(8, 1, -1) if rest[:size] in common), rest[:1])
+
+        for rest, count in places.items():
+            longest_at[longest(rest)] += count
+        rest, total = f"{text} ".encode(), 0
+        while phrase := longest(rest):
+            total += math.log2((places.total() + len(common) + 1) / (longest_at[phrase] + 1))
+            rest = rest.removeprefix(phrase)
+        return total
+
+    with_copies = documents(spark, rows + rows[:5] * 20).repartition(5)
+    for text, verdict in zip(texts, verdicts(spark, learn_languages(with_copies, excerpts=None), texts), strict=True):
+        (best, language), (second, _), _ = sorted((bits(lang, text), lang) for lang in SYLLABLES)
+        assert (verdict["language"], verdict["score"]) == (language, pytest.approx(1 - best / second, rel=1e-12))
+
+
+def test_learning_from_whole_texts_takes_odd_rows_and_bounds_the_labels(labelled, odd_docs, no_docs):
+    kept = keep_identified(odd_docs, learn_languages(odd_docs, excerpts=None))
+    assert sorted(row["doc_id"] or 0 for row in rows_of(kept)) == [0, 1, 1, 5, 6, 6]
+    assert learn_languages(no_docs, excerpts=None).parsers == {}
+    with pytest.raises(ValueError, match="more than 2 languages"):
+        learn_languages(labelled, excerpts=None, most_languages=2)

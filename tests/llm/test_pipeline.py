@@ -41,6 +41,14 @@ def test_the_leak_search_learns_from_both_ends_of_a_long_text(spark, folder, sha
     assert min(share_in_space(opening), share_in_space(closing)) > 0.99
 
 
+def test_languages_are_learned_from_both_ends_of_a_long_text(spark, folder):
+    opening, closing = prose(1, 40, "cc"), "αυτό δεν είναι γνωστή γλώσσα"
+    labelled = [(1, f"{opening} {prose(2, 2000)} {closing}", "aa"), (2, prose(3, 2000, "bb"), "bb")]
+    docs = documents(spark, [*labelled, (3, opening, None), (4, closing, None), (5, "שפה לא מוכרת", None)])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder)
+    assert sorted(row["doc_id"] for row in rows_of(kept)) == [1, 2, 3, 4]
+
+
 def test_odd_rows(spark, folder, odd_docs):
     odd_docs.write.parquet(f"{folder}/documents.parquet")
     mix = corpus_pipeline.run(spark, folder)
